@@ -1,0 +1,61 @@
+"""Checking many references between tables in one shuffle."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from recadero.operators.reshape import stack
+
+
+def reference_counts(
+    children: Mapping[str, DataFrame],
+    parents: Mapping[str, Mapping[str, DataFrame]],
+    sentinel: int | None = None,
+) -> DataFrame:
+    """Classify the rows behind every reference from a child table's column to a parent's ids.
+
+    ``parents[table][column]`` is a frame whose first column holds the ids referred to. The result
+    has one row per ``child_table`` and ``child_column``, even for an empty child, and splits its
+    ``total_rows`` into ``null_rows``, ``sentinel_rows``, ``orphan_rows`` and ``matched_rows``;
+    ``orphan_ids`` counts distinct dangling values.
+
+    Each child is scanned once. Child values and parent ids are then counted together instead of
+    joined, so a hot value shrinks before the shuffle and a repeated parent id multiplies nothing.
+    """
+    references = [(table, column) for table, columns in parents.items() for column in columns]
+    pieces = []
+    for table, columns in parents.items():
+        first = references.index((table, next(iter(columns))))
+        values = children[table].select(F.posexplode(F.array(*columns)).alias("place", "value"))
+        pieces.append(values.select(F.col("place") + first, "value", F.lit(1), F.lit(False)))
+    for number, (table, column) in enumerate(references):
+        parent = parents[table][column]
+        pieces.append(parent.select(F.lit(number), parent.columns[0], F.lit(0), F.lit(True)))
+    placeholders = pieces[0].sparkSession.range(0, len(references), numPartitions=1)
+    pieces.append(placeholders.select(F.col("id").cast("int"), F.lit(None), F.lit(0), F.lit(False)))
+
+    value = F.col("value")
+    kind = (
+        F.when(value.isNull(), "null")
+        .when(value == F.lit(sentinel), "sentinel")
+        .when(F.col("in_parent"), "matched")
+        .otherwise("orphan")
+    )
+    tables, columns = (F.lit(list(names))[F.col("reference")] for names in zip(*references))
+    return (
+        stack(piece.toDF("reference", "value", "rows", "in_parent") for piece in pieces)
+        .groupBy("reference", "value")
+        .agg(F.sum("rows").alias("rows"), F.bool_or("in_parent").alias("in_parent"))
+        .groupBy(tables.alias("child_table"), columns.alias("child_column"))
+        .agg(
+            F.sum("rows").alias("total_rows"),
+            *(
+                F.sum(F.when(kind == name, F.col("rows")).otherwise(0)).alias(f"{name}_rows")
+                for name in ("null", "sentinel", "orphan", "matched")
+            ),
+            F.count_if(kind == "orphan").alias("orphan_ids"),
+        )
+    )
