@@ -5,9 +5,9 @@ A month is active if any service has an event in it. Clients with the same name
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType
 
 from recadero.domain import MONTH_NAMES
 from recadero.functions.temporal import month_label, month_name
@@ -15,28 +15,27 @@ from recadero.operators.sizing import array_literal
 from recadero.session import materialize
 from recadero.warehouse.star import Star, StarLocation, open_star
 
-MONTH = ("Ano", "Numero_Mes")
-
-Month = tuple[int, int]
+NAME = "Nombre_Cliente"
 
 
 def client_month_grid(spark: SparkSession, source: StarLocation) -> DataFrame:
     """Count the services of every client name in every active month, zeros included."""
-    matrix, months = _matrix(open_star(spark, source))
-    listed = array_literal(
-        [dict(zip(MONTH, month)) for month in months], StructType.fromDDL("Ano int, Numero_Mes int")
-    )
+    matrix, active = _matrix(open_star(spark, source))
+    counts = F.array(*map(str, active)).cast("array<bigint>")
     # Sorting before the names expand into their months sorts that many times fewer rows.
-    cells = matrix.orderBy(F.asc_nulls_first("Nombre_Cliente")).select(
-        "Nombre_Cliente", "services", F.posexplode(listed).alias("place", "month")
+    cells = (
+        matrix.select(NAME, counts.alias("counts"))
+        .orderBy(F.asc_nulls_first(NAME))
+        .select("*", F.posexplode(array_literal(active, IntegerType())).alias("place", "month"))
     )
+    year, month = (F.col("month") / 100).cast("int"), F.col("month") % 100
     return cells.select(
-        "Nombre_Cliente",
-        "month.Ano",
-        month_name(F.col("month.Numero_Mes")).alias("Nombre_Mes"),
-        "month.Numero_Mes",
-        F.get("services", F.col("place")).alias("Total_Servicios"),
-        month_label(F.col("month.Ano"), F.col("month.Numero_Mes")).alias("Mes_Ano"),
+        NAME,
+        year.alias("Ano"),
+        month_name(month).alias("Nombre_Mes"),
+        month.alias("Numero_Mes"),
+        F.get("counts", "place").alias("Total_Servicios"),
+        month_label(year, month).alias("Mes_Ano"),
     )
 
 
@@ -47,56 +46,57 @@ def client_month_pivot(spark: SparkSession, source: StarLocation) -> DataFrame:
     """
     star = open_star(spark, source)
     matrix, active = _matrix(star)
-    return _month_columns(matrix, active, star.calendar.months, separator="_")
+    shown = [100 * year + month for year, month in star.calendar.months]
+    idle = {str(month): F.lit(None).cast("bigint") for month in shown if month not in active}
+    return _labelled(matrix.withColumns(idle), shown, separator="_")
 
 
 def client_month_matrix(spark: SparkSession, source: StarLocation) -> DataFrame:
     """Lay out services per client name and active month, under labels such as ``Enero 2024``."""
-    matrix, active = _matrix(open_star(spark, source))
-    return _month_columns(matrix, active, active, separator=" ")
+    return _labelled(*_matrix(open_star(spark, source)), separator=" ")
 
 
 def client_month_density(spark: SparkSession, source: StarLocation) -> DataFrame:
     """Report the size of the client by month matrix and the percentage of its cells in use."""
-    matrix, _ = _matrix(open_star(spark, source))
-    cells = F.zeroifnull(F.sum(F.size("services")))
-    used = F.zeroifnull(F.sum(F.size(F.array_remove("services", 0))))
-    return matrix.dropna(subset="Nombre_Cliente").agg(
-        F.count("*").alias("clientes_totales"),
-        F.zeroifnull(F.max(F.size("services"))).cast("bigint").alias("meses_totales"),
-        cells.alias("celdas_totales"),
-        used.alias("celdas_con_datos"),
-        F.try_divide(100.0 * used, cells).alias("densidad_datos"),
+    counts, active = _counts(open_star(spark, source))
+    names, used = F.count("*"), F.zeroifnull(F.sum("months"))
+    cells = names * len(active)
+    return (
+        counts.dropna(subset=NAME)
+        .groupBy(NAME)
+        .agg(F.count_distinct("month").alias("months"))
+        .agg(
+            names.alias("clientes_totales"),
+            F.when(names > 0, len(active)).otherwise(0).cast("bigint").alias("meses_totales"),
+            cells.alias("celdas_totales"),
+            used.alias("celdas_con_datos"),
+            F.try_divide(100.0 * used, cells).alias("densidad_datos"),
+        )
     )
 
 
-def _matrix(star: Star) -> tuple[DataFrame, list[Month]]:
-    """Per client name, array ``services`` with a count for each active month; and those months.
+def _counts(star: Star) -> tuple[DataFrame, list[int]]:
+    """Each client's ``count`` of services per ``month``, as in 202406; and the active months.
 
-    Without an active month there are no rows. The calendar bounds the list of months.
+    A client without services has one row of nulls. Without an active month there are no rows.
     """
-    counts = materialize(
-        star.per_service(star.dated_events(), by=MONTH, keys=["Cliente_Key"])
-        .groupBy("Cliente_Key", *MONTH)
-        .count()
-    )
-    months = sorted(map(tuple, counts.select(*MONTH).distinct().collect()))
-
-    def services_in(year: int, month: int) -> Column:
-        in_month = (F.col("Ano") == year) & (F.col("Numero_Mes") == month)
-        return F.sum(F.when(in_month, F.col("count")).otherwise(0))
-
-    services = F.array(*(services_in(*month) for month in months)).cast("array<bigint>")
-    clients = star.client.where(F.lit(bool(months))).join(counts, "Cliente_Key", "left")
-    return clients.groupBy("Nombre_Cliente").agg(services.alias("services")), months
-
-
-def _month_columns(
-    matrix: DataFrame, active: list[Month], shown: list[Month], separator: str
-) -> DataFrame:
-    def column(year: int, month: int) -> Column:
-        place = active.index((year, month)) if (year, month) in active else len(active)
-        return F.get("services", place).alias(f"{MONTH_NAMES[month - 1]}{separator}{year}")
-
-    named = matrix.dropna(subset="Nombre_Cliente")
-    return named.select("Nombre_Cliente", *(column(*month) for month in shown))
+    month = (100 * F.col("Ano") + F.col("Numero_Mes")).alias("month")
+    services = star.per_service(star.dated(star.events), by=[month], keys=["Cliente_Key"])
+    counts = materialize(services.groupBy("Cliente_Key", "month").count())
+    # The calendar bounds this list.
+    active = sorted(row.month for row in counts.select("month").distinct().collect())
+    clients = star.client.where(F.lit(bool(active)))
+    return clients.join(counts, "Cliente_Key", "left"), active
+
+
+def _matrix(star: Star) -> tuple[DataFrame, list[int]]:
+    """Per client name, a column of counts for each active month; and those months."""
+    counts, active = _counts(star)
+    columns = [f"sum(if(month = {month}, count, 0)) AS `{month}`" for month in active]
+    matrix = counts.groupBy(NAME).agg(*map(F.expr, columns)) if active else counts.select(NAME)
+    return matrix, active
+
+
+def _labelled(matrix: DataFrame, months: list[int], separator: str) -> DataFrame:
+    labels = (f"{MONTH_NAMES[month % 100 - 1]}{separator}{month // 100}" for month in months)
+    return matrix.dropna(subset=NAME).select(NAME, *map(str, months)).toDF(NAME, *labels)

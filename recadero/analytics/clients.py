@@ -10,6 +10,7 @@ from recadero.functions.temporal import month_start
 from recadero.operators.joins import spread_join
 from recadero.operators.picks import top_per_group
 from recadero.operators.reshape import top
+from recadero.operators.sizing import broadcast_if_small
 from recadero.warehouse.star import Star, StarLocation, open_star
 
 
@@ -48,7 +49,7 @@ def segment_usage(spark: SparkSession, source: StarLocation) -> DataFrame:
     star = open_star(spark, source)
     return (
         star.active_services("Cliente_Key", "Urgencia_Servicio_Key")
-        .join(star.urgency, "Urgencia_Servicio_Key")
+        .join(broadcast_if_small(star.urgency), "Urgencia_Servicio_Key")
         .groupBy("Cliente_Key", "Categoria_Urgencia")
         .count()
         .join(star.client, "Cliente_Key")

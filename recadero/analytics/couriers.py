@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recadero.analytics.incidents import with_incident_flag
 from recadero.analytics.lifecycle import delivery_micros, first_time_in
 from recadero.domain import ASSIGNED, DELIVERED, FINISHED, REQUESTED
 from recadero.functions.temporal import as_hours
+from recadero.operators.joins import with_codes
+from recadero.operators.picks import value_counts
 from recadero.operators.quantiles import median, ranked
 from recadero.operators.reshape import top, with_count_rank
 from recadero.operators.spans import overlap_profile
 from recadero.session import materialize
 from recadero.sources.operational import SourceLocation, open_sources
+from recadero.sources.schemas import VEHICLE_LIST
 from recadero.warehouse.model import EVENT_TIME, SERVICE, STATE_NAME
 from recadero.warehouse.star import LiveStar, Star, StarLocation, open_star
 
@@ -100,5 +103,22 @@ def courier_scorecard(spark: SparkSession, source: SourceLocation) -> DataFrame:
     return with_count_rank(materialize(cards), "services", "volume_rank")
 
 
+def courier_vehicle_usage(spark: SparkSession, source: SourceLocation) -> DataFrame:
+    """Rank the vehicle types that each courier uses, to show how usual the usual one really is."""
+    sources = open_sources(spark, source)
+    uses = value_counts(sources.services, "mensajero_id", "tipo_vehiculo_id")
+    names = sources.codes(VEHICLE_LIST, "tipo_vehiculo_id", "vehicle")
+    courier, services = Window.partitionBy("mensajero_id"), F.col("count")
+    rank = F.row_number().over(courier.orderBy(services.desc(), "tipo_vehiculo_id"))
+    return with_codes(uses.join(_courier_ids(LiveStar(sources)), "mensajero_id"), names).select(
+        "mensajero_id",
+        "tipo_vehiculo_id",
+        "vehicle",
+        services.alias("services"),
+        (services / F.sum(services).over(courier)).alias("share"),
+        rank.alias("vehicle_rank"),
+    )
+
+
 def _courier_ids(star: Star) -> DataFrame:
     return star.courier.select(COURIER, F.col("Mensajero_ID_Operacional").alias("mensajero_id"))

@@ -2,22 +2,34 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recadero import domain
 from recadero.analytics.lifecycle import (
     delivery_micros,
+    last_time_in,
     phases,
     requests_with_outcome,
+    state_visits,
     with_origin_city,
 )
 from recadero.domain import MAX_DELIVERY_HOURS, MAX_PHASE_HOURS
-from recadero.functions.temporal import MICROS_PER_HOUR, as_hours, micros_between, month_start
+from recadero.functions.temporal import (
+    MICROS_PER_HOUR,
+    as_hours,
+    instant,
+    micros_between,
+    month_start,
+    within_hours,
+)
 from recadero.operators.quantiles import percentile, ranked
 from recadero.operators.reshape import top
+from recadero.operators.sizing import broadcast_if_small
 from recadero.session import materialize
-from recadero.warehouse.model import SERVICE
+from recadero.warehouse.model import EVENT_TIME, SERVICE, STATE_NAME
 from recadero.warehouse.star import Star, StarLocation, open_star
 
 # A quantile sketch's rank is off by at most one part in this many.
@@ -33,6 +45,48 @@ def avg_delivery_hours(
     return services.agg(as_hours(F.avg("micros")).alias("Tiempo_Promedio_Total_Horas"))
 
 
+def service_delivery_times(
+    spark: SparkSession, source: StarLocation, *, max_hours: float = MAX_DELIVERY_HOURS
+) -> DataFrame:
+    """List each finished service's start, closing and hours, marking those that means leave out."""
+    star = open_star(spark, source)
+    services = star.per_service(
+        star.events_in(),
+        F.min(EVENT_TIME).alias("started_at"),
+        last_time_in(domain.FINISHED).alias("closed_at"),
+    )
+    duration = micros_between(F.col("started_at"), F.col("closed_at"))
+    return services.dropna(subset="closed_at").withColumns(
+        {"hours": as_hours(duration), "is_outlier": ~within_hours(duration, max_hours)}
+    )
+
+
+def stalled_services(
+    spark: SparkSession, source: StarLocation, *, idle_hours: float = 24.0
+) -> DataFrame:
+    """List the open services that had been silent for ``idle_hours`` when the calendar ended.
+
+    A service is open until it is finished or cancelled. Only timed events in known states count.
+    """
+    star = open_star(spark, source)
+    now = instant(star.calendar.last + timedelta(days=1))
+    by_then = f"date({EVENT_TIME}) <= DATE '{star.calendar.last}'"
+    measures = {"last_at": f"max(if({by_then}, {EVENT_TIME}, NULL))"}
+    visits, latest = F.col("visits"), F.try_element_at("visits", F.lit(-1))
+    ended = F.arrays_overlap(visits[STATE_NAME], F.lit([domain.FINISHED, domain.CANCELLED]))
+    return (
+        state_visits(star, measures, "last_at")
+        .where(~ended.eqNullSafe(True))
+        .select(
+            F.col(SERVICE).alias("servicio_id"),
+            latest[STATE_NAME].alias("state_name"),
+            latest["last_at"].alias("last_event_at"),
+            as_hours(micros_between(latest["last_at"], now)).alias("idle_hours"),
+        )
+        .where(F.col("idle_hours") >= idle_hours)
+    )
+
+
 def phase_delays(
     spark: SparkSession, source: StarLocation, *, max_hours: float = MAX_PHASE_HOURS
 ) -> DataFrame:
@@ -112,7 +166,7 @@ def promised_time_compliance(spark: SparkSession, source: StarLocation) -> DataF
     )
     return (
         requests_with_outcome(star, [domain.DELIVERED], keys=["Urgencia_Servicio_Key"])
-        .join(star.urgency, "Urgencia_Servicio_Key")
+        .join(broadcast_if_small(star.urgency), "Urgencia_Servicio_Key")
         .groupBy(month_start(requested).alias("request_month"), urgency)
         .agg(
             F.count("*").alias("services"),

@@ -10,7 +10,8 @@ from recadero.domain import DAY_PARTS, REQUESTED, WEEKDAY_NAMES
 from recadero.functions.classify import day_part
 from recadero.functions.temporal import month_label, month_name, weekday_name
 from recadero.operators.reshape import fill_days
-from recadero.warehouse.model import EVENT_TIME
+from recadero.operators.sizing import broadcast_if_small
+from recadero.warehouse.model import EVENT_TIME, SERVICE
 from recadero.warehouse.star import Star, StarLocation, open_star
 
 DAYS_IN_52_WEEKS = 364
@@ -20,7 +21,7 @@ def services_by_month(spark: SparkSession, source: StarLocation) -> DataFrame:
     """Count the services with any event in each month, in calendar order."""
     star = open_star(spark, source)
     return (
-        _count_services(star, star.dated_events(), "Ano", "Numero_Mes")
+        _count_services(star, star.dated(star.events), "Ano", "Numero_Mes")
         .orderBy("Ano", "Numero_Mes")
         .select(
             "Ano",
@@ -34,9 +35,8 @@ def services_by_month(spark: SparkSession, source: StarLocation) -> DataFrame:
 def requests_by_weekday(spark: SparkSession, source: StarLocation) -> DataFrame:
     """Count the services requested on each weekday, Monday first."""
     star = open_star(spark, source)
-    requested = star.events_in(REQUESTED).join(star.date, "Fecha_Key")
     return (
-        _count_services(star, requested, "Numero_Dia_Semana")
+        _count_services(star, star.dated(star.events_in(REQUESTED)), "Numero_Dia_Semana")
         .orderBy("Numero_Dia_Semana")
         .select(
             weekday_name(F.col("Numero_Dia_Semana")).alias("Nombre_Dia_Semana"), "Total_Servicios"
@@ -50,7 +50,7 @@ def requests_by_hour(spark: SparkSession, source: StarLocation) -> DataFrame:
     With the default exact time match, only requests recorded on a whole minute have that key.
     """
     star = open_star(spark, source)
-    requested = star.events_in(REQUESTED).join(star.time, "Hora_Key")
+    requested = star.events_in(REQUESTED).join(broadcast_if_small(star.time), "Hora_Key")
     return _count_services(star, requested, "Hora_Del_Dia").orderBy("Hora_Del_Dia")
 
 
@@ -59,21 +59,24 @@ def requests_by_day_part(spark: SparkSession, source: StarLocation) -> DataFrame
     star = open_star(spark, source)
     cell = ["Numero_Dia_Semana", "Franja_Horaria"]
     requested = (
-        star.events_in(REQUESTED)
-        .join(star.date, "Fecha_Key")
-        .withColumn("Franja_Horaria", day_part(F.hour(EVENT_TIME)))
+        star.dated(star.events_in(REQUESTED))
+        .withColumn("hour", F.hour(EVENT_TIME))
+        .withColumn("Franja_Horaria", day_part(F.col("hour")))
     )
     cells = spark.range(1, len(WEEKDAY_NAMES) + 1, numPartitions=1).select(
-        F.col("id").cast("int"), F.explode(F.lit(list(DAY_PARTS)))
+        F.col("id").cast("int"), F.explode(F.lit(list(DAY_PARTS))), F.lit(True)
     )
     return (
-        cells.toDF(*cell)
-        .join(_count_services(star, requested, *cell), cell, "left")
+        star.per_service(requested, by=cell)
+        .unionByName(cells.toDF(*cell, "is_listed"), allowMissingColumns=True)
+        .groupBy(*cell)
+        .agg(F.count(SERVICE).alias("Total_Servicios"), F.bool_or("is_listed").alias("is_listed"))
+        .where("is_listed")
         .select(
             "Numero_Dia_Semana",
             weekday_name(F.col("Numero_Dia_Semana")).alias("Nombre_Dia_Semana"),
             "Franja_Horaria",
-            F.zeroifnull("Total_Servicios").alias("Total_Servicios"),
+            "Total_Servicios",
         )
     )
 

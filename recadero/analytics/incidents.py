@@ -13,10 +13,9 @@ from recadero.analytics.lifecycle import delivery_micros, phases
 from recadero.domain import ASSIGNED, PICKED_UP
 from recadero.functions.temporal import as_hours, hours_between
 from recadero.operators.asof import as_of_join
-from recadero.operators.joins import spread_join
+from recadero.operators.joins import spread_join, with_codes
 from recadero.operators.picks import most_frequent, value_counts
 from recadero.operators.reshape import grand_total
-from recadero.operators.sizing import slice_sample
 from recadero.session import materialize
 from recadero.sources import schemas
 from recadero.sources.operational import SourceLocation, open_sources
@@ -53,18 +52,18 @@ def incident_state_as_of(spark: SparkSession, source: SourceLocation) -> DataFra
         spread_by="fecha_novedad",
         like=dated.select(SERVICE),
     )
+    found = [FACT_KEY, STATE_KEY, EVENT_TIME]
     matched = as_of_join(
-        reports,
+        materialize(reports),
         star.events_in(),
         SERVICE,
         "fecha_novedad",
         EVENT_TIME,
-        [FACT_KEY, STATE_KEY, EVENT_TIME],
+        found,
         ties=[STATE_KEY, FACT_KEY],
-        sampler=lambda _: slice_sample(dated),
-    ).join(star.state, STATE_KEY, "left")
+    )
     is_timed = F.col(EVENT_TIME).isNotNull()
-    return matched.select(
+    return with_codes(matched, star.state).select(
         F.col(SERVICE).alias("servicio_id"),
         "tipo_novedad_id",
         "fecha_novedad",
@@ -75,8 +74,10 @@ def incident_state_as_of(spark: SparkSession, source: SourceLocation) -> DataFra
 
 
 def incident_delay_impact(spark: SparkSession, source: SourceLocation) -> DataFrame:
-    """Count the reports of each incident type, and compare its services' delivery time with that
-    of services without any incident."""
+    """Count the reports of each incident type, and show how much longer its services take.
+
+    The baseline is the mean delivery time of services without any incident.
+    """
     sources = open_sources(spark, source)
     star = LiveStar(sources)
     reports = sources.incidents.groupBy(F.col("servicio_id").alias(SERVICE), "tipo_novedad_id").agg(
@@ -143,9 +144,9 @@ def with_incident_flag(services: DataFrame, incidents: DataFrame) -> DataFrame:
 
 
 def _events_per_description(star: Star) -> DataFrame:
+    services = star.per_service(star.events, F.count("*").alias("events"), keys=["Novedad_Key"])
     return (
-        star.per_service(star.events, F.count("*").alias("events"), keys=["Novedad_Key"])
-        .join(star.incident, "Novedad_Key")
+        with_codes(services, star.incident)
         .groupBy("Descripcion_Novedad")
         .agg(F.sum("events").alias("Total_Ocurrencias"))
     )

@@ -5,19 +5,24 @@ These are the shared definitions behind the analyses. Durations are whole micros
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recadero.domain import FINISHED, MAX_DELIVERY_HOURS, MAX_PHASE_HOURS, REQUESTED
 from recadero.functions.temporal import micros_between, within_hours
-from recadero.operators.windows import SlicedWindow, last_before
+from recadero.operators.sizing import broadcast_if_small
+from recadero.operators.slices import Slices
+from recadero.operators.windows import previous, with_previous
 from recadero.warehouse.model import EVENT_TIME, FACT_KEY, SERVICE, STATE_KEY, STATE_NAME
 from recadero.warehouse.star import Star
 
 PHASE_SEPARATOR = " -> "
 
+# Up to this many states get columns of their own while a service's visits are aggregated.
+MAX_STATES_AS_COLUMNS = 24
+
 
 def first_time_in(state: str) -> Column:
     """Aggregate: the earliest time of an event in ``state``."""
@@ -53,19 +58,53 @@ def requests_with_outcome(
     """``requests`` with ``outcome_at``: the first event in an outcome state from the request on."""
     events = star.events_in(REQUESTED, *outcomes)
     events = events.withColumn("is_outcome", F.col(STATE_NAME) != REQUESTED)
-    request_time = F.when(~F.col("is_outcome"), F.col(EVENT_TIME))
-    window = SlicedWindow.fit([SERVICE], [EVENT_TIME, "is_outcome", FACT_KEY], events)
-    events = window.scan(events, earlier_request=last_before(request_time))
-    in_time = F.col("is_outcome") & F.col("earlier_request").isNotNull()
+    slices = Slices(events, [SERVICE], [EVENT_TIME, "is_outcome", FACT_KEY])
+    time, is_outcome = F.col(EVENT_TIME), F.col("is_outcome")
+    # In time order, the outcome that is wanted is the first to follow directly on a request.
+    follows_request = ~previous("is_outcome") & previous(EVENT_TIME).isNotNull()
     services = star.per_service(
-        events,
-        F.min(request_time).alias("requested_at"),
-        F.min(F.when(in_time, F.col(EVENT_TIME))).alias("outcome_at"),
+        with_previous(events, slices, EVENT_TIME, "is_outcome"),
+        F.min(F.when(~is_outcome, time)).alias("requested_at"),
+        F.min(F.when(is_outcome & follows_request, time)).alias("outcome_at"),
         keys=keys,
     )
     return services.where(F.col("requested_at").isNotNull())
 
 
+def state_visits(
+    star: Star, measures: Mapping[str, str], order: str, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Per service, array ``visits``: a struct for each known state that it has been in.
+
+    A struct holds the state's key and name and the ``measures``, SQL aggregates of the service's
+    events in that state; the state is left out if the first of them is null. The array is sorted
+    by field ``order``, then by state, and may begin with nulls.
+
+    With columns per state, a service is one row before the only shuffle. A list of states too long
+    for that is aggregated per state first.
+    """
+
+    def visit(fields: dict[str, Column]) -> Column:
+        sorting_first = dict.fromkeys([order, STATE_KEY, *fields])
+        described = F.struct(*(fields[name].alias(name) for name in sorting_first))
+        return F.when(fields[next(iter(measures))].isNotNull(), described)
+
+    def visit_to(key: int, name: str | None) -> Column:
+        only = f"FILTER (WHERE {STATE_KEY} = {key})"
+        fields = {field: F.expr(f"{measure} {only}") for field, measure in measures.items()}
+        return visit({**fields, STATE_KEY: F.lit(key), STATE_NAME: F.lit(name).cast("string")})
+
+    states = star.state.select(STATE_KEY, STATE_NAME).limit(MAX_STATES_AS_COLUMNS + 1).collect()
+    if 0 < len(states) <= MAX_STATES_AS_COLUMNS:
+        visits = F.array(*(visit_to(*state) for state in sorted(states)))
+        return star.per_service(star.events, F.sort_array(visits).alias("visits"), keys=keys)
+
+    aggregates = (F.expr(measure).alias(name) for name, measure in measures.items())
+    rows = star.per_service(star.events_in(), *aggregates, by=[STATE_KEY, STATE_NAME], keys=keys)
+    visits = F.collect_list(visit({c: rows[c] for c in (*measures, STATE_KEY, STATE_NAME)}))
+    return rows.groupBy(SERVICE, *keys).agg(F.sort_array(visits).alias("visits"))
+
+
 def phases(star: Star, keys: Sequence[str] = (), max_hours: float = MAX_PHASE_HOURS) -> DataFrame:
     """One row per service and phase: ``from_state``, ``to_state``, ``Fase`` and ``micros``.
 
@@ -73,33 +112,29 @@ def phases(star: Star, keys: Sequence[str] = (), max_hours: float = MAX_PHASE_HO
     runs from the last event of one state to the first of the next that the service visited. It is
     kept if both have a time and a name, the names differ and the wait is below ``max_hours``.
 
-    Only the first and last event of each visit matter, and those are aggregates. The window
-    therefore sees one row per state, even for a service with billions of events.
+    Only the first and last event of each visit matter, and those are aggregates, so no service's
+    events are ever sorted.
     """
-    entered = F.when(F.count(EVENT_TIME) == F.count("*"), F.min(EVENT_TIME))
-    visits = star.per_service(
-        star.events,
-        entered.alias("entered_at"),
-        F.max(EVENT_TIME).alias("left_at"),
-        by=[STATE_KEY],
-        keys=keys,
-    ).join(star.state.select(STATE_KEY), STATE_KEY)
-    in_order = Window.partitionBy(SERVICE).orderBy(STATE_KEY)
-    steps = visits.select(
+    # An untimed event enters its state long before any real time, so that phase is not kept.
+    measures = {
+        "entered_at": f"min(coalesce({EVENT_TIME}, TIMESTAMP_NTZ '-99999-01-01'))",
+        "left_at": f"max({EVENT_TIME})",
+    }
+    steps = (
+        state_visits(star, measures, STATE_KEY, keys)
+        .selectExpr("*", "posexplode(visits) AS (place, visit)")
+        .selectExpr(SERVICE, *keys, "get(visits, place - 1) AS earlier", "visit")
+    )
+    from_state, to_state = F.col(f"earlier.{STATE_NAME}"), F.col(f"visit.{STATE_NAME}")
+    left, entered = F.col("earlier.left_at"), F.col("visit.entered_at")
+    wait = micros_between(left, entered)
+    return steps.where((from_state != to_state) & within_hours(wait, max_hours)).select(
         SERVICE,
         *keys,
-        F.lag(STATE_KEY).over(in_order).alias("from_key"),
-        F.col(STATE_KEY).alias("to_key"),
-        micros_between(F.lag("left_at").over(in_order), F.col("entered_at")).alias("micros"),
-    )
-    names = star.state.select(STATE_KEY, STATE_NAME)
-    return (
-        steps.where(within_hours(F.col("micros"), max_hours))
-        .join(names.toDF("from_key", "from_state"), "from_key")
-        .join(names.toDF("to_key", "to_state"), "to_key")
-        .where(F.col("from_state") != F.col("to_state"))
-        .withColumn("Fase", F.concat("from_state", F.lit(PHASE_SEPARATOR), "to_state"))
-        .drop("from_key", "to_key")
+        from_state.alias("from_state"),
+        to_state.alias("to_state"),
+        F.concat(from_state, F.lit(PHASE_SEPARATOR), to_state).alias("Fase"),
+        wait.alias("micros"),
     )
 
 
@@ -109,6 +144,6 @@ def with_origin_city(star: Star, services: DataFrame, how: str = "inner") -> Dat
     cities = star.geography.select("Geografia_Key", "Ciudad_ID_Operacional")
     return (
         star.lookup(services, sites, how)
-        .join(cities.toDF("Geografia_Key", "ciudad_id"), "Geografia_Key", how)
+        .join(broadcast_if_small(cities.toDF("Geografia_Key", "ciudad_id")), "Geografia_Key", how)
         .drop("Sede_Origen_Key", "Geografia_Key")
     )

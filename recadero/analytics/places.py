@@ -2,20 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from recadero.analytics.lifecycle import delivery_micros
+from recadero.functions.temporal import as_hours
 from recadero.operators.graph import page_rank
 from recadero.operators.reshape import top
 from recadero.warehouse.star import Star, StarLocation, open_star
 
+_ENDS = ("Sede_Origen_Key", "Geografia_Destino_Key")
+
 
 def top_routes(spark: SparkSession, source: StarLocation, *, limit: int = 20) -> DataFrame:
     """Rank the most used routes from an origin city to a destination city."""
-    routes = _known_routes(open_star(spark, source))
+    star = open_star(spark, source)
+    routes = _between_known_cities(star, _traffic(star))
     return top(routes, "services", limit, "origin_city_id", "destination_city_id")
 
 
+def route_delivery_times(spark: SparkSession, source: StarLocation) -> DataFrame:
+    """Give each route's finished services with their mean and longest delivery time."""
+    star = open_star(spark, source)
+    services = star.per_service(star.events_in(), delivery_micros().alias("micros"), keys=_ENDS)
+    routes = _by_route(star, services.dropna(subset="micros")).agg(
+        F.count("*").alias("deliveries"),
+        as_hours(F.avg("micros")).alias("mean_hours"),
+        as_hours(F.max("micros")).alias("max_hours"),
+    )
+    return _between_known_cities(star, routes)
+
+
 def city_activity(spark: SparkSession, source: StarLocation) -> DataFrame:
     """Count the services that leave and reach each city; a local trip is one in the total."""
     star = open_star(spark, source)
@@ -36,8 +53,9 @@ def city_activity(spark: SparkSession, source: StarLocation) -> DataFrame:
 
 def city_hub_rank(spark: SparkSession, source: StarLocation, *, damping: float = 0.85) -> DataFrame:
     """Score cities as hubs: PageRank over the routes between cities, weighted by services."""
+    star = open_star(spark, source)
     edges = (
-        _known_routes(open_star(spark, source))
+        _between_known_cities(star, _traffic(star))
         .select("origin_city_id", "destination_city_id", "services")
         .toDF("source", "target", "weight")
         .where(F.col("source") != F.col("target"))
@@ -45,25 +63,20 @@ def city_hub_rank(spark: SparkSession, source: StarLocation, *, damping: float =
     return page_rank(edges, damping).toDF("ciudad_id", "hub_score")
 
 
-def _traffic(star: Star) -> DataFrame:
-    """``services`` per pair of ``origin`` and ``destination`` geography keys, known or not."""
+def _by_route(star: Star, services: DataFrame) -> GroupedData:
+    """Group services by their ``origin`` and ``destination`` geography keys, known or not."""
     sites = star.site.select("Sede_Key", "Geografia_Key").toDF("Sede_Origen_Key", "origin")
-    services = star.active_services("Sede_Origen_Key", "Geografia_Destino_Key")
-    return (
-        star.lookup(services, sites, "left")
-        .groupBy("origin", F.col("Geografia_Destino_Key").alias("destination"))
-        .agg(F.count("*").alias("services"))
-    )
+    located = star.lookup(services, sites, "left")
+    return located.groupBy("origin", F.col("Geografia_Destino_Key").alias("destination"))
+
+
+def _traffic(star: Star) -> DataFrame:
+    return _by_route(star, star.active_services(*_ENDS)).agg(F.count("*").alias("services"))
 
 
-def _known_routes(star: Star) -> DataFrame:
-    """The traffic between known cities, with geography in its two roles."""
+def _between_known_cities(star: Star, routes: DataFrame) -> DataFrame:
+    """Swap the two keys of each route for the id and name of its cities: geography in two roles."""
     cities = star.geography.select("Geografia_Key", "Ciudad_ID_Operacional", "Ciudad")
-    return (
-        _traffic(star)
-        .join(cities.toDF("origin", "origin_city_id", "origin_city"), "origin")
-        .join(cities.toDF("destination", "destination_city_id", "destination_city"), "destination")
-        .select(
-            "origin_city_id", "origin_city", "destination_city_id", "destination_city", "services"
-        )
-    )
+    for role in ("destination", "origin"):
+        routes = cities.toDF(role, f"{role}_city_id", f"{role}_city").join(routes, role).drop(role)
+    return routes

@@ -7,15 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from recadero.analytics.lifecycle import PHASE_SEPARATOR, requests, requests_with_outcome
+from recadero.analytics.lifecycle import (
+    PHASE_SEPARATOR,
+    requests,
+    requests_with_outcome,
+    state_visits,
+)
 from recadero.domain import BEFORE_FIRST_STATE, CANCELLED, FINISHED, MAIN_FLOW, MAX_PHASE_HOURS
 from recadero.functions.classify import flow_position
 from recadero.functions.temporal import hours_between, month_start
-from recadero.operators.eventlog import previous, transition_times, with_previous
-from recadero.operators.joins import spread_join
+from recadero.operators.eventlog import transition_times
+from recadero.operators.joins import with_codes
 from recadero.operators.markov import absorption
 from recadero.operators.reshape import grand_total
-from recadero.operators.windows import SlicedWindow, last_before
+from recadero.operators.slices import Slices
+from recadero.operators.windows import previous, sum_before, with_previous, with_scans
 from recadero.sources.operational import SourceLocation, open_sources
 from recadero.warehouse.model import EVENT_ID, EVENT_TIME, FACT_KEY, SERVICE, STATE_KEY, STATE_NAME
 from recadero.warehouse.star import LiveStar, StarLocation, open_star
@@ -23,24 +29,18 @@ from recadero.warehouse.star import LiveStar, StarLocation, open_star
 
 def state_transitions(spark: SparkSession, source: SourceLocation) -> DataFrame:
     """List every event with the state and time of the one before it in process order."""
-    sources = open_sources(spark, source)
-    star = LiveStar(sources)
-    steps = with_previous(
-        star.events_in(),
-        SERVICE,
-        [STATE_KEY, EVENT_TIME, FACT_KEY],
-        [STATE_NAME, EVENT_TIME],
-        like=star.events,
-    )
-    services = sources.services.select(F.col("id").alias(SERVICE))
-    steps = spread_join(
-        steps, services, SERVICE, spread_by=FACT_KEY, like=star.events.select(SERVICE)
-    )
-    came_from = F.when(F.col("previous").isNull(), BEFORE_FIRST_STATE)
-    return steps.select(
+    star = LiveStar(open_sources(spark, source))
+    # The names are looked up after the shuffle, which then moves only numbers.
+    events, names = star.events_in().drop(STATE_NAME), star.state.select(STATE_KEY, STATE_NAME)
+    slices = Slices(events, [SERVICE], [STATE_KEY, EVENT_TIME, FACT_KEY])
+    steps = star.per_event(with_previous(events, slices, STATE_KEY, EVENT_TIME), slices)
+    steps = steps.withColumn("from_key", previous(STATE_KEY))
+    named = with_codes(steps, names, names.toDF("from_key", "from_name"))
+    came_from = F.when(F.col("from_key").isNull(), BEFORE_FIRST_STATE).otherwise(F.col("from_name"))
+    return named.select(
         F.col(FACT_KEY).alias(EVENT_ID),
         SERVICE,
-        came_from.otherwise(previous(STATE_NAME)).alias("Estado_Anterior"),
+        came_from.alias("Estado_Anterior"),
         STATE_NAME,
         previous(EVENT_TIME).alias("Timestamp_Anterior"),
         EVENT_TIME,
@@ -51,17 +51,13 @@ def state_transitions(spark: SparkSession, source: SourceLocation) -> DataFrame:
 def process_variants(spark: SparkSession, source: StarLocation) -> DataFrame:
     """Discover the paths that services take, each state placed at its first visit."""
     star = open_star(spark, source)
-    visits = star.per_service(
-        star.events_in().dropna(subset=STATE_NAME),
-        F.min(EVENT_TIME).alias("first_at"),
-        by=[STATE_KEY, STATE_NAME],
-    ).dropna(subset="first_at")
-    path = F.sort_array(F.collect_list(F.struct("first_at", STATE_KEY, STATE_NAME)))[STATE_NAME]
+    services = state_visits(star, {"first_at": f"min({EVENT_TIME})"}, "first_at")
+    names = F.col("visits")[STATE_NAME]
+    # A service without a timed visit to a named state has only nulls here, and is not counted.
     variants = (
-        visits.groupBy(SERVICE)
-        .agg(F.array_join(path, PHASE_SEPARATOR).alias("variant"))
-        .groupBy("variant")
-        .agg(F.count("*").alias("services"))
+        services.groupBy(F.array_join(names, PHASE_SEPARATOR).alias("variant"))
+        .agg(F.count(F.array_max(names)).alias("services"))
+        .where(F.col("services") > 0)
     )
     return variants.withColumn("share", F.col("services") / grand_total(variants, "services"))
 
@@ -69,22 +65,26 @@ def process_variants(spark: SparkSession, source: StarLocation) -> DataFrame:
 def process_conformance(spark: SparkSession, source: StarLocation) -> DataFrame:
     """Check each service against the main flow for skipped, repeated and backward steps."""
     star = open_star(spark, source)
-    events = star.events_in(*MAIN_FLOW).dropna(subset=EVENT_TIME)
-    events = events.withColumn("position", flow_position(F.col(STATE_NAME)))
-    steps = with_previous(events, SERVICE, [EVENT_TIME, "position", FACT_KEY], ["position"])
-    visited = F.bit_count(F.bit_or(_position_bit(F.col("position"))))
+    events = star.events_in(*MAIN_FLOW).withColumn("place", flow_position(F.col(STATE_NAME)))
+    slices = Slices(events, [SERVICE], [EVENT_TIME, "place", FACT_KEY])
+    # Untimed events sort first. They are passed over here, as a filter would parse all times twice.
+    position = F.when(F.col(EVENT_TIME).isNotNull(), F.col("place"))
+    is_backward = previous(EVENT_TIME).isNotNull() & (position < previous("place"))
+    furthest, visited = F.max(position), F.bit_count(F.bit_or(_position_bit(position)))
     deviations = {
-        "skipped_states": F.max("position") - visited,
-        "repeated_events": F.count("*") - visited,
-        "backward_steps": F.count_if(F.col("position") < previous("position")),
+        "skipped_states": furthest - visited,
+        "repeated_events": F.count(position) - visited,
+        "backward_steps": F.count_if(is_backward),
     }
-    services = star.per_service(
-        steps,
-        F.max("position").alias("furthest_position"),
-        *(count.alias(name) for name, count in deviations.items()),
-    )
-    return services.withColumnRenamed(SERVICE, "servicio_id").withColumn(
-        "conforms", F.greatest(*deviations) == 0
+    return (
+        star.per_service(
+            with_previous(events, slices, EVENT_TIME, "place"),
+            furthest.alias("furthest_position"),
+            *(count.alias(name) for name, count in deviations.items()),
+        )
+        .dropna(subset="furthest_position")
+        .withColumnRenamed(SERVICE, "servicio_id")
+        .withColumn("conforms", F.greatest(*deviations) == 0)
     )
 
 
@@ -141,21 +141,21 @@ def state_completion_outlook(spark: SparkSession, source: StarLocation) -> DataF
     Each client's observed moves, up to a service's first closing, make a Markov chain.
     """
     star = open_star(spark, source)
-    is_closing = F.col(STATE_NAME).eqNullSafe(FINISHED)
-    events = star.events_in().dropna(subset=EVENT_TIME).withColumn("is_goal", is_closing)
-    steps = SlicedWindow.fit([SERVICE], [EVENT_TIME, STATE_KEY, FACT_KEY], star.events).scan(
-        events,
-        previous=last_before(F.col(STATE_KEY)),
-        closed_before=last_before(F.when(F.col("is_goal"), True)),
+    events = star.events_in().withColumn("is_goal", F.col(STATE_NAME).eqNullSafe(FINISHED))
+    slices = Slices(events, [SERVICE], [EVENT_TIME, STATE_KEY, FACT_KEY])
+    is_timed = F.col(EVENT_TIME).isNotNull()
+    steps = with_scans(
+        with_previous(events, slices, EVENT_TIME, STATE_KEY),
+        slices,
+        {"closings": sum_before((F.col("is_goal") & is_timed).cast("bigint"))},
+        contributing=events.where("is_goal"),
     )
-    move = [STATE_KEY, "previous", "is_goal"]
-    visits = star.per_service(
-        steps.where(F.col("closed_before").isNull()),
-        F.count("*").alias("visits"),
-        by=move,
-        keys=["Cliente_Key"],
+    came_from = F.when(previous(EVENT_TIME).isNotNull(), previous(STATE_KEY))
+    arrivals = (
+        star.per_event(steps.where(is_timed & (F.col("closings") == 0)), slices, ["Cliente_Key"])
+        .groupBy("Cliente_Key", STATE_KEY, came_from.alias("previous"), "is_goal")
+        .agg(F.count("*").alias("visits"))
     )
-    arrivals = visits.groupBy("Cliente_Key", *move).agg(F.sum("visits").alias("visits"))
     outlook = absorption(
         arrivals.join(star.client, "Cliente_Key").withColumnsRenamed(
             {"Cliente_ID_Operacional": "group", STATE_KEY: "state"}

@@ -37,7 +37,10 @@ def demand_rollup(spark: SparkSession, source: SourceLocation) -> DataFrame:
     star = LiveStar(sources)
     month, city = TIME_LEVELS["month"], PLACE_LEVELS["city"]
     service_months = star.per_service(
-        star.dated_events(), F.count("*").alias("events"), by=month, keys=["Geografia_Destino_Key"]
+        star.dated(star.events),
+        F.count("*").alias("events"),
+        by=month,
+        keys=["Geografia_Destino_Key"],
     )
     marks = {level: _opens_period(columns) for level, columns in TIME_LEVELS.items()}
     sums = [F.sum(name).alias(name) for name in ("events", *marks)]

@@ -18,4 +18,5 @@ SELECT d.*,
             THEN avg(d.requests) OVER (PARTITION BY d.ciudad_id ORDER BY d.day ROWS 6 PRECEDING)
             END AS mean_7_days,
        earlier.requests AS requests_year_before
-FROM dense d LEFT JOIN dense earlier ON earlier.ciudad_id = d.ciudad_id AND earlier.day = d.day - 364
+FROM dense d
+LEFT JOIN dense earlier ON earlier.ciudad_id = d.ciudad_id AND earlier.day = d.day - 364

@@ -1,6 +1,7 @@
 -- uses: active_services, main_flow
 WITH journeys AS (
-    SELECT date_trunc('month', requested_at)::DATE AS request_month, list(DISTINCT position) AS visited
+    SELECT date_trunc('month', requested_at)::DATE AS request_month,
+           list(DISTINCT position) AS visited
     FROM active_services JOIN linked_events USING (servicio_id) JOIN main_flow USING (state_name)
     WHERE requested_at IS NOT NULL
     GROUP BY servicio_id, requested_at

@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from recadero.functions.temporal import event_time
 from recadero.history.edits import CLIENT_ATTRIBUTES, CLIENT_ID, client_edits, receive_client_edits
-from recadero.operators.asof import as_of_join
 from recadero.operators.joins import spread_join
 from recadero.operators.keys import with_missing_keys
 from recadero.operators.picks import first_per_group
-from recadero.operators.sizing import slice_sample
-from recadero.operators.versioning import first_versions, versions_from_log
+from recadero.operators.versioning import first_versions, versions_from_log, with_valid_version
 from recadero.session import materialize
 from recadero.sources.operational import SourceLocation, open_sources
 from recadero.sources.store import Store
@@ -46,8 +44,9 @@ def scd2_client_history(
 def merge_client_edits(store: Store, log: DataFrame) -> DataFrame:
     """Merge change log rows into the stored client history, commit, and return the history.
 
-    A version is identified by its client and start. One that a backdated edit has made redundant
-    is removed, and its key is never given again.
+    A version is identified by its client and start. New ones take the next keys, in the order in
+    which their edits were captured. One that a backdated edit has made redundant is removed, and
+    its key is never given again.
     """
     edits = receive_client_edits(store, RECEIVED_EDITS, log)
     stored = spread_join(
@@ -60,17 +59,17 @@ def merge_client_edits(store: Store, log: DataFrame) -> DataFrame:
     replayed = client_versions(stored.where(F.col("valid_from").isNull()), edits)
 
     identity = F.struct(CLIENT_ID, "valid_from").alias("identity")
-    content = F.struct(*replayed.columns)
+    content = F.struct(*replayed.drop("cambio_id").columns)
     compared = stored.select(identity, "Cliente_Key", content.alias("old")).join(
-        replayed.select(identity, content.alias("new")), "identity", "full"
+        replayed.select(identity, "cambio_id", content.alias("new")), "identity", "full"
     )
     changes = materialize(
         compared.where(~F.col("old").eqNullSafe(F.col("new")))
         .withColumn("row", F.coalesce("new", "old"))
-        .select("Cliente_Key", "row.*", F.col("new").isNull().alias("removed"))
+        .select("Cliente_Key", "row.*", "cambio_id", F.col("new").isNull().alias("removed"))
     )
     last_key = store.notes["last_client_version_key"]
-    keyed = with_missing_keys(changes, "Cliente_Key", [CLIENT_ID, "version"], last_key)
+    keyed = with_missing_keys(changes, "Cliente_Key", "cambio_id", last_key)
     store.upsert(CLIENT_HISTORY, keyed, deleted=F.col("removed"))
     store.commit(last_client_version_key=last_key + changes.where("Cliente_Key IS NULL").count())
     return store.read(CLIENT_HISTORY)
@@ -94,25 +93,12 @@ def fact_client_as_of(spark: SparkSession, source: SourceLocation) -> DataFrame:
         "servicio_id",
         event_time(F.col("fecha"), F.col("hora")).alias(EVENT_TIME),
     )
-
-    def sample_before_joining(_: DataFrame) -> DataFrame | None:
-        sample = slice_sample(events)
-        return None if sample is None else sample.join(payers, "servicio_id")
-
-    described = ["version", *CLIENT_ATTRIBUTES]
-    matched = as_of_join(
-        spread_join(events, payers, "servicio_id", spread_by=EVENT_ID).drop("servicio_id"),
+    linked = spread_join(events, payers, "servicio_id", spread_by=EVENT_ID)
+    return with_valid_version(
+        linked.select(EVENT_ID, CLIENT_ID, EVENT_TIME),
         versions,
         CLIENT_ID,
         EVENT_TIME,
-        "valid_from",
-        [*described, "valid_to"],
-        sampler=sample_before_joining,
-    )
-    still_valid = F.col("valid_to").isNull() | (F.col(EVENT_TIME) < F.col("valid_to"))
-    return matched.select(
-        EVENT_ID,
-        F.col(CLIENT_ID).alias("cliente_id"),
-        EVENT_TIME,
-        *(F.when(still_valid, F.col(column)).alias(column) for column in described),
-    )
+        ["version", *CLIENT_ATTRIBUTES],
+        spread_by=EVENT_ID,
+    ).withColumnRenamed(CLIENT_ID, "cliente_id")

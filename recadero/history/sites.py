@@ -35,7 +35,7 @@ def scd2_site_history(
     sources = open_sources(spark, source)
     store = open_target(spark, target, SITE_HISTORY)
     if SITE_HISTORY not in store:
-        opening = first_versions(with_dense_key(sources.sites, "Sede_Key", ["sede_id"]))
+        opening = first_versions(with_dense_key(sources.sites, "Sede_Key", "sede_id"))
         store.commit(last_site_key=store.replace(SITE_HISTORY, opening, key=["Sede_Key"]).count())
     for as_of in sorted(snapshots):
         if as_of >= _last_snapshot(store):

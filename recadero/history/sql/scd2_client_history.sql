@@ -1,10 +1,12 @@
 -- The keys are those of a history that took all edits in one merge.
 -- uses: client_edits
 WITH states AS (
-    SELECT cliente_id, NULL::TIMESTAMP AS since, false AS deletes, nombre, sector FROM cliente
+    SELECT cliente_id, NULL::TIMESTAMP AS since, false AS deletes, nombre, sector,
+           NULL::BIGINT AS cambio_id
+    FROM cliente
     UNION ALL (
         SELECT DISTINCT ON (cliente_id, fecha_cambio)
-               cliente_id, fecha_cambio, deletes, nombre, sector
+               cliente_id, fecha_cambio, deletes, nombre, sector, cambio_id
         FROM client_edits ORDER BY cambio_id DESC
     )
 ),
@@ -19,7 +21,7 @@ bounded AS (
     SELECT *, lead(since) OVER (PARTITION BY cliente_id ORDER BY since NULLS FIRST) AS valid_to
     FROM turns
 )
-SELECT row_number() OVER (ORDER BY since IS NOT NULL, cliente_id, since) AS Cliente_Key,
+SELECT row_number() OVER (ORDER BY cambio_id NULLS FIRST, cliente_id) AS Cliente_Key,
        cliente_id AS Cliente_ID_Operacional,
        (row_number() OVER (PARTITION BY cliente_id ORDER BY since NULLS FIRST))::INT AS version,
        nombre AS Nombre_Cliente, sector AS Industria_Cliente, since AS valid_from, valid_to,

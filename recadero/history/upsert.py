@@ -56,7 +56,7 @@ def upsert_clients(warehouse: Store, log: DataFrame) -> DataFrame:
         .select("Cliente_Key", CLIENT_ID, "saved.*", "is_deleted", "updated_at")
     )
     last_key = highest_key(stored, "Cliente_Key")
-    warehouse.upsert(DIM_CLIENT, with_missing_keys(changed, "Cliente_Key", [CLIENT_ID], last_key))
+    warehouse.upsert(DIM_CLIENT, with_missing_keys(changed, "Cliente_Key", CLIENT_ID, last_key))
     warehouse.commit()
     return warehouse.read(DIM_CLIENT)
 

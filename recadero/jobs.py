@@ -31,6 +31,7 @@ from recadero.plans import (
     audit,
     export,
     extract,
+    housekeeping,
     incremental,
     periods,
     refresh,
@@ -64,13 +65,15 @@ TOPICS: dict[str, tuple[Job, ...]] = {
     ),
     "Other ways to load": (
         audit.load_audit,
-        periods.period_partitioned_load,
+        periods.load_by_period,
         periods.reload_period,
+        periods.period_partitioned_load,
         validated.fact_validated_load,
         incremental.fact_incremental_load,
         export.warehouse_database_load,
         summaries.accumulating_snapshot,
         summaries.approx_period_counts,
+        housekeeping.superseded_folders,
     ),
     "History": (
         dim_client_upsert,
@@ -85,7 +88,12 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         constraint_report,
         referential_integrity,
     ),
-    "Reporting": (reporting.business_report, reporting.warehouse_sql),
+    "Reporting": (
+        reporting.answer_questions,
+        reporting.query_warehouse,
+        reporting.business_report,
+        reporting.warehouse_sql,
+    ),
     "Demand": (
         demand.services_by_month,
         demand.requests_by_weekday,
@@ -112,15 +120,19 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         couriers.courier_busy_hours,
         couriers.courier_scorecard,
         couriers.courier_peak_load,
+        couriers.courier_vehicle_usage,
     ),
     "Places": (
         places.top_routes,
+        places.route_delivery_times,
         places.city_activity,
         places.city_hub_rank,
         duplicates.approx_frequent_destinations,
     ),
     "Delays": (
         delays.avg_delivery_hours,
+        delays.service_delivery_times,
+        delays.stalled_services,
         delays.phase_delays,
         delays.slowest_phases,
         delays.approx_phase_percentiles,

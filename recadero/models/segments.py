@@ -11,6 +11,7 @@ from recadero.analytics.lifecycle import requests
 from recadero.domain import DAY_PARTS, HIGH_URGENCY, MEDIUM_URGENCY
 from recadero.functions.classify import day_part
 from recadero.functions.temporal import is_weekend
+from recadero.operators.joins import with_codes
 from recadero.session import materialize, side_by_side
 from recadero.sources.targets import Target, store_table
 from recadero.warehouse.star import Star, StarLocation, open_star
@@ -39,7 +40,7 @@ def client_usage_clusters(
         F.count("*").alias("clients"), *(F.avg(share).alias(f"mean_{share}") for share in PROFILE)
     )
     distance = F.sqrt(sum((F.col(share) - F.col(f"mean_{share}")) ** 2 for share in PROFILE))
-    return members.join(store_table(spark, target, CLUSTERS, means), "cluster").select(
+    return with_codes(members, store_table(spark, target, CLUSTERS, means)).select(
         "cliente_id", "requests", "cluster", distance.alias("distance")
     )
 
@@ -47,8 +48,7 @@ def client_usage_clusters(
 def usage_profiles(star: Star) -> DataFrame:
     """Per known client with a request: their number and the ``PROFILE`` shares of them."""
     counts = (
-        requests(star, keys=["Cliente_Key", "Urgencia_Servicio_Key"])
-        .join(star.urgency, "Urgencia_Servicio_Key", "left")
+        with_codes(requests(star, keys=["Cliente_Key", "Urgencia_Servicio_Key"]), star.urgency)
         .groupBy("Cliente_Key")
         .agg(
             F.count("*").alias("requests"),

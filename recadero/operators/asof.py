@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recadero.operators.sizing import slice_sample
-from recadero.operators.windows import SlicedWindow, first_after, last_before
+from recadero.operators.sizing import fits_broadcast, slice_sample
+from recadero.operators.slices import Slices
+from recadero.operators.windows import first_after, last_before, with_scans
 
 
 def as_of_join(
@@ -21,36 +22,35 @@ def as_of_join(
     *,
     ties: Sequence[str] = (),
     forward: bool = False,
-    sampler: Callable[[DataFrame], DataFrame | None] = slice_sample,
 ) -> DataFrame:
     """Add ``values`` of the ``timeline`` row with the same ``key`` that is last at or before each
     row's ``time``; nulls if there is none or the row has no key or time.
 
     With ``forward``, the first at or after it. Timeline rows of one instant are ordered by ``ties``
     and a null timeline time is before all others. Both tables are sorted into one sequence, so the
-    cost is their sum, not the product that a range join has for a busy key. ``sampler`` can
-    offer a cheaper way to a ``slice_sample`` of ``rows``.
+    cost is their sum, not the product that a range join has for a busy key. Both are scanned more
+    than once, so materialize one that is costly.
     """
-    order = [time, "_side", "_ties", "_spread"]
+    asked_for = rows.select(key)
+    if fits_broadcast(asked_for):
+        timeline = timeline.join(asked_for, key, "left_semi")
+    tie_columns = {f"_tie_{column}": column for column in ties}
     marks = timeline.where(F.col(key).isNotNull()).select(
         key,
         F.col(timeline_time).alias(time),
         F.lit(1 if forward else -1).alias("_side"),
-        (F.struct(*ties) if ties else F.lit(0)).alias("_ties"),
-        F.lit(0).alias("_spread"),
+        *(F.col(column).alias(name) for name, column in tie_columns.items()),
         F.struct(*values).alias("_values"),
     )
+    probes = rows.withColumns({"_side": F.lit(0), "_spread": F.hash(*rows.columns)})
+    sequence = probes.unionByName(marks, allowMissingColumns=True)
 
-    def as_probes(frame: DataFrame) -> DataFrame:
-        blanks = {c: F.lit(None).cast(marks.schema[c].dataType) for c in ("_ties", "_values")}
-        return frame.withColumns({"_side": F.lit(0), "_spread": F.hash(*frame.columns), **blanks})
-
-    sample = sampler(rows)
-    probe_sample = None if sample is None else as_probes(sample)
-    window = SlicedWindow([key], order, slice_sample(marks), probe_sample)
+    order = [time, "_side", *tie_columns, "_spread"]
+    slices = Slices(sequence, [key], order, [slice_sample(marks), slice_sample(probes)])
     nearest = (first_after if forward else last_before)(F.col("_values"))
-    matched = window.scan(as_probes(rows).unionByName(marks, True), _nearest=nearest)
+    is_probe = F.col("_side") == 0
+    matched = with_scans(sequence, slices, {"_nearest": nearest}, sequence.where(~is_probe))
     found = F.when(F.col(time).isNotNull(), F.col("_nearest"))
-    return matched.where(F.col("_side") == 0).select(
+    return matched.where(is_probe).select(
         *rows.columns, *(found[value].alias(value) for value in values)
     )

@@ -4,28 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recadero.functions.temporal import as_hours, micros_between, within_hours
-from recadero.operators.windows import SlicedWindow, last_before
-
-
-def with_previous(
-    log: DataFrame,
-    case: str,
-    order: Sequence[str],
-    columns: Sequence[str],
-    like: DataFrame | None = None,
-) -> DataFrame:
-    """Add ``previous``: a struct of ``columns`` from the case's row before, null for its first."""
-    window = SlicedWindow.fit([case], order, log if like is None else like)
-    return window.scan(log, previous=last_before(F.struct(*columns)))
-
-
-def previous(column: str) -> Column:
-    """One of the columns that ``with_previous`` took from the row before."""
-    return F.col("previous")[column]
+from recadero.operators.slices import Slices
+from recadero.operators.windows import previous, with_previous
 
 
 def transition_times(
@@ -37,11 +21,14 @@ def transition_times(
     time are ignored, as are steps within one state and waits of ``max_hours`` or more.
     """
     rows = log.select(case, time, *ties, state).dropna(subset=[case, state, time])
-    # Exact copies tie on the whole order and could not be spread, so they are merged first.
-    steps = with_previous(rows.distinct(), case, [time, *ties, state], [state, time], like=rows)
+    slices = Slices(rows, [case], [time, *ties, state])
+    if slices.has_crowded_tie:
+        # Exact copies add no transition and cannot be spread, so a mass of them is merged first.
+        rows = rows.distinct()
     wait = micros_between(previous(time), F.col(time))
     return (
-        steps.where((previous(state) != F.col(state)) & within_hours(wait, max_hours))
+        with_previous(rows, slices, state, time)
+        .where((previous(state) != F.col(state)) & within_hours(wait, max_hours))
         .groupBy(previous(state).alias("from_state"), F.col(state).alias("to_state"))
         .agg(F.count("*").alias("transitions"), as_hours(F.avg(wait)).alias("mean_hours"))
     )

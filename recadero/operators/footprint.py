@@ -9,7 +9,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recadero.operators.sizing import is_small
+from recadero.operators.sizing import fits_broadcast
 
 MAX_BLOCKS = 10_000
 MAX_RANGES = 16
@@ -42,7 +42,7 @@ class Footprint:
 
     def prune(self, table: DataFrame, column: str, until: str | None = None) -> DataFrame:
         """The rows whose ``column``, or whose span from it to ``until``, meets the footprint."""
-        if is_small(table) or self._ranges is None:
+        if fits_broadcast(table) or self._ranges is None:
             return table
         meets = (
             (F.col(until or column) >= self._literal(low)) & (F.col(column) <= self._literal(high))

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recadero.operators.joins import spread_join
-from recadero.operators.windows import SlicedWindow, group_min
+from recadero.operators.slices import Slices
+from recadero.operators.windows import group_min, with_scans
 from recadero.session import materialize
 
 # Up to this many edges, a few megabytes, iterating in memory beats a Spark job per iteration.
@@ -22,9 +23,9 @@ def links_by_shared_value(traits: DataFrame, node: str) -> DataFrame:
 
     Each node is linked to the lowest one that shares the value: one link per row, not per pair.
     """
-    value = [column for column in traits.columns if column != node]
-    window = SlicedWindow.fit(value, [node], traits)
-    return window.scan(traits.distinct(), lowest=group_min(F.col(node))).select(node, "lowest")
+    slices = Slices(traits, [column for column in traits.columns if column != node], [node])
+    linked = with_scans(traits.distinct(), slices, {"lowest": group_min(F.col(node))}, traits)
+    return linked.select(node, "lowest")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from recadero.operators.sizing import (
     SAMPLE_ROWS_PER_SLICE,
     array_literal,
+    broadcast_if_small,
     fits_broadcast,
     slice_sample,
 )
@@ -33,32 +34,33 @@ def spread_join(
     *,
     spread_by: str,
     like: DataFrame | None = None,
+    provided: Column | None = None,
 ) -> DataFrame:
     """``rows.join(lookup, key, how)`` on an integer id, for inner, left, semi and anti joins.
 
     If Spark finds ``lookup`` small enough to broadcast, skew does not matter. Otherwise the rows
     of each hot key are dealt to several tasks by a hash of column ``spread_by``, and only those
     keys' lookup rows are repeated. Hashing, unlike a random salt, gives a retried task the same
-    rows. ``like`` is a one-column frame with the same spread of keys that is cheaper to sample.
+    rows. ``like`` is a one-column frame with the same spread of keys that is cheaper to sample,
+    and ``provided`` is a further join condition.
     """
-    if fits_broadcast(lookup):
-        return rows.join(lookup, key, how)
-    hot = hot_keys(rows.select(key) if like is None else like)
+    hot = {} if fits_broadcast(lookup) else hot_keys(rows.select(key) if like is None else like)
     if not hot:
-        return rows.join(lookup, key, how)
+        return _join(rows, lookup, [key], how, provided)
 
     ids = sorted((value for value in hot if value is not None), key=hot.get, reverse=True)
     slices_by_id = F.map_from_arrays(
         array_literal(ids, LongType()), array_literal([hot[value] for value in ids], LongType())
     )
+    value = F.col(key)
     slices = (
-        F.when(F.col(key).isNull(), hot.get(None, 1))
-        .when(F.col(key).isin(ids), slices_by_id[F.col(key)])
+        F.when(value.isNull(), hot.get(None, 1))
+        .when(value.isin(ids), slices_by_id[value])
         .otherwise(1)
     )
     dealt = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), slices))
     repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return dealt.join(repeated, [key, _SALT], how).drop(_SALT)
+    return _join(dealt, repeated, [key, _SALT], how, provided).drop(_SALT)
 
 
 def with_lookups(
@@ -73,3 +75,21 @@ def with_lookups(
         key = lookup.columns[0]
         rows = spread_join(rows, lookup, key, "left", spread_by=spread_by, like=like.select(key))
     return rows
+
+
+def with_codes(rows: DataFrame, *code_lists: DataFrame) -> DataFrame:
+    """``with_lookups`` for reference tables that do not grow with activity."""
+    for codes in code_lists:
+        rows = rows.join(broadcast_if_small(codes), codes.columns[0], "left")
+    return rows
+
+
+def _join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, provided: Column | None
+) -> DataFrame:
+    if provided is None:
+        return rows.join(lookup, keys, how)
+    renamed = {key: f"_lookup_{key}" for key in keys}
+    same_keys = [F.col(key) == F.col(other) for key, other in renamed.items()]
+    joined = rows.join(lookup.withColumnsRenamed(renamed), [*same_keys, provided], how)
+    return joined.drop(*renamed.values())

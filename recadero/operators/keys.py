@@ -1,51 +1,93 @@
-"""Dense surrogate keys without sending the table through one task."""
+"""Dense surrogate keys without sending the table through one task.
+
+Rows are numbered inside ranges of a unique id, and each range starts after the rows of those
+before it. The keys depend on the rows alone, not on their partitioning or on retries.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from recadero.operators.sizing import array_literal
-from recadero.operators.windows import SLICE, SlicedWindow
+from recadero.operators.sizing import (
+    SAMPLE_ROWS_PER_SLICE,
+    SLICES_PER_PARTITION,
+    array_literal,
+    shuffle_partitions,
+    slice_sample,
+)
+
+RANGE = "_range"
+
+# The low bits of ``monotonically_increasing_id`` count the rows of a partition.
+_PLACE_IN_PARTITION = (1 << 33) - 1
+
+
+class IdRanges:
+    """Consecutive ranges of the unique integer ``column``, with about as many ``rows`` each."""
+
+    def __init__(self, rows: DataFrame, column: str) -> None:
+        self.column, self._cuts = column, []
+        if (sample := slice_sample(rows.select(F.col(column).cast("double")))) is not None:
+            ids = sorted(row[0] for row in sample.collect())
+            slices = len(ids) // SAMPLE_ROWS_PER_SLICE
+            count = min(slices, max(shuffle_partitions(rows), slices // SLICES_PER_PARTITION))
+            self._cuts = sorted({ids[len(ids) * n // count] for n in range(1, count)})
+
+    def __len__(self) -> int:
+        return len(self._cuts) + 1
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the number of their range, from 0, in column ``RANGE``."""
+        if not self._cuts:
+            return rows.withColumn(RANGE, F.lit(0))
+        splits = [-math.inf, *self._cuts, math.inf]
+        ranged = Bucketizer(splits=splits, inputCol=self.column, outputCol=RANGE).transform(rows)
+        return ranged.withColumn(RANGE, F.col(RANGE).cast("int"))
+
+    def number(
+        self, rows: DataFrame, key: str, sizes: Mapping[int, int], after: int = 0
+    ) -> DataFrame:
+        """Put a ``key`` column first, given how many of the ``rows`` each range holds.
+
+        A partition is exactly one range, sorted by the unique id, so a row has the same place in
+        it on every attempt. Files written from the result cover one stretch of ids each.
+        """
+        starts = accumulate((sizes.get(n, 0) for n in range(len(self) - 1)), initial=after + 1)
+        start = F.get(array_literal(list(starts), LongType()), RANGE)
+        place = F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_PARTITION)
+        return (
+            self.assign(rows)
+            .repartitionById(len(self), RANGE)
+            .sortWithinPartitions(self.column)
+            .select((start + place).alias(key), "*")
+            .drop(RANGE)
+        )
 
 
 def with_dense_key(
-    rows: DataFrame,
-    key: str,
-    order: Sequence[str],
-    *,
-    after: int = 0,
-    like: DataFrame | None = None,
-    census: DataFrame | None = None,
+    rows: DataFrame, key: str, by: str, *, after: int = 0, like: DataFrame | None = None
 ) -> DataFrame:
-    """Put a ``key`` column first that counts from ``after + 1``, without gaps, in unique ``order``.
+    """Put a ``key`` column first that counts from ``after + 1``, without gaps, in order of ``by``.
 
-    Rows are numbered inside ranges of the order, and each range starts after the rows of those
-    before it. The keys depend on the rows alone, not on their partitioning or on retries.
-
-    Two optional frames with the order columns spare evaluating a costly ``rows`` again: ``like``
-    is sampled to choose the ranges, and ``census``, which must hold exactly the same order values
-    as ``rows``, is counted per range.
+    ``like`` has about the same ids, under the same name, and is sampled in place of ``rows``.
     """
-    census = rows if census is None else census
-    window = SlicedWindow.fit([], order, census if like is None else like)
-    sizes = {}
-    if window.slice_count > 1:
-        sizes = dict(window.sliced(census.select(*order)).groupBy(SLICE).count().collect())
-    starts = accumulate((sizes.get(n, 0) for n in range(window.slice_count - 1)), initial=after)
-    start = F.get(array_literal(list(starts), LongType()), F.col(SLICE))
-    place = F.row_number().over(Window.partitionBy(SLICE).orderBy(*order))
-    return window.sliced(rows).select((start + place).alias(key), *rows.columns)
-
-
-def with_missing_keys(rows: DataFrame, key: str, order: Sequence[str], after: int) -> DataFrame:
+    ranges, sizes = IdRanges(rows if like is None else like, by), {}
+    if len(ranges) > 1:
+        sizes = dict(ranges.assign(rows).groupBy(RANGE).count().collect())
+    return ranges.number(rows, key, sizes, after)
+
+
+def with_missing_keys(rows: DataFrame, key: str, by: str, after: int) -> DataFrame:
     """Keep the keys that ``rows`` has, and number the rows without one from ``after + 1``."""
     unnumbered = rows.where(F.col(key).isNull()).drop(key)
-    numbered = with_dense_key(unnumbered, key, order, after=after)
+    numbered = with_dense_key(unnumbered, key, by, after=after)
     return rows.where(F.col(key).isNotNull()).unionByName(numbered)
 
 

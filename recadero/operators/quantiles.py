@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recadero.operators.windows import SlicedWindow, group_total, sum_before
+from recadero.operators.slices import Slices
+from recadero.operators.windows import group_total, sum_before, with_scans
 
 
 def ranked(rows: DataFrame, group: Sequence[str], value: str, tie: str) -> DataFrame:
@@ -20,8 +21,8 @@ def ranked(rows: DataFrame, group: Sequence[str], value: str, tie: str) -> DataF
     ``rows`` is scanned more than once, so materialize it if it is costly.
     """
     counted = F.col(value).isNotNull().cast("bigint")
-    window = SlicedWindow.fit(group, [value, tie], rows)
-    return window.scan(rows, _lower=sum_before(counted), _size=group_total(counted))
+    scans = {"_lower": sum_before(counted), "_size": group_total(counted)}
+    return with_scans(rows, Slices(rows, group, [value, tie]), scans)
 
 
 def percentile(value: str, percent: int) -> Column:

@@ -9,15 +9,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-# Session settings. Input below either of them is not worth splitting.
+# Session settings: input below the first two is not worth splitting, and a reference table up to
+# the third is broadcast.
 SMALL_INPUT_BYTES = "spark.recadero.smallInputBytes"
 MIN_SLICE_ROWS = "spark.recadero.minSliceRows"
-_DEFAULTS = {SMALL_INPUT_BYTES: 1 << 20, MIN_SLICE_ROWS: 10_000}
+REFERENCE_TABLE_BYTES = "spark.recadero.referenceTableBytes"
+_DEFAULTS = {SMALL_INPUT_BYTES: 1 << 20, MIN_SLICE_ROWS: 10_000, REFERENCE_TABLE_BYTES: 10 << 20}
 
 # A slice is the unit of work that a hot key is cut into: a small share of one shuffle partition.
 SLICES_PER_PARTITION = 8
 SAMPLE_ROWS_PER_SLICE = 16
 MAX_SLICES = 1 << 16
+PREFERRED_SLICE_ROWS = 2_000_000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -35,19 +38,31 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _setting(rows, SMALL_INPUT_BYTES)
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark a reference table, such as a code list, for broadcast if its size allows.
+
+    Such a table has few keys, so shuffling the large side by them would leave most tasks idle. The
+    mark prevents that on a cluster that has turned automatic broadcasts off.
+    """
+    fits = estimated_bytes(rows) <= _setting(rows, REFERENCE_TABLE_BYTES)
+    return F.broadcast(rows) if fits else rows
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def slice_sample(rows: DataFrame) -> DataFrame | None:
     """A uniform sample in which ``SAMPLE_ROWS_PER_SLICE`` rows stand for one slice of ``rows``.
 
-    Its size follows the number of shuffle partitions, not the data, and stays near a million rows
-    at most. It only guides how work is split, never a result. None if one slice holds everything.
+    It stays near a million rows at most, whatever the data, and only guides how work is split,
+    never a result. None if one slice holds everything.
     """
     if is_small(rows):
         return None
     count = rows.count()
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(
-        count // _setting(rows, MIN_SLICE_ROWS), SLICES_PER_PARTITION * partitions, MAX_SLICES
-    )
+    wanted = max(SLICES_PER_PARTITION * shuffle_partitions(rows), count // PREFERRED_SLICE_ROWS)
+    slices = min(wanted, count // _setting(rows, MIN_SLICE_ROWS), MAX_SLICES)
     if slices < 2:
         return None
     return rows.sample(fraction=min(1.0, SAMPLE_ROWS_PER_SLICE * slices / count), seed=0)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recadero.functions.temporal import micros_between, time_slot
-from recadero.operators.windows import SlicedWindow, last_before, sum_before
+from recadero.operators.slices import Slices
+from recadero.operators.windows import previous, sum_before, with_previous, with_scans
 
 
 def overlap_profile(spans: DataFrame, group: str, span_id: str, start: str, end: str) -> DataFrame:
@@ -23,11 +24,11 @@ def overlap_profile(spans: DataFrame, group: str, span_id: str, start: str, end:
         F.struct(F.col(end).alias("at"), F.lit(-1).alias("change")),
     )
     points = spans.select(group, span_id, F.inline(ends))
-    swept = SlicedWindow.fit([group], ["at", "change", span_id], points).scan(
-        points, open_before=sum_before(F.col("change")), previous_at=last_before(F.col("at"))
-    )
+    slices = Slices(points, [group], ["at", "change", span_id])
+    scans = {"open_before": sum_before(F.col("change"))}
+    swept = with_scans(with_previous(points, slices, "at"), slices, scans, contributing=points)
     open_after = F.col("open_before") + F.col("change")
-    covered = F.when(F.col("open_before") > 0, micros_between(F.col("previous_at"), F.col("at")))
+    covered = F.when(F.col("open_before") > 0, micros_between(previous("at"), F.col("at")))
     return swept.groupBy(group).agg(
         F.count_if(F.col("change") > 0).alias("spans"),
         F.max(open_after).alias("peak"),

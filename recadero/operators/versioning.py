@@ -12,10 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recadero.functions.temporal import instant
+from recadero.operators.asof import as_of_join
+from recadero.operators.joins import spread_join
 from recadero.operators.keys import with_dense_key
-from recadero.operators.windows import SlicedWindow, first_after, last_before, sum_before
+from recadero.operators.sizing import slice_sample
+from recadero.operators.slices import Slices
+from recadero.operators.windows import first_after, last_before, sum_before, with_scans
 from recadero.session import materialize
 
+# Up to this many versions of a key, trying each on a row is cheaper than sorting the rows.
+MAX_VERSIONS_TO_TRY = 128
+
 
 def first_versions(rows: DataFrame) -> DataFrame:
     """``rows`` as versions that have always been valid and still are."""
@@ -36,25 +43,56 @@ def versions_from_log(
     """Replay a log with at most one row per ``key`` and ``time`` into numbered versions.
 
     A row whose ``deleted`` column holds closes the open version. Any other row closes it and opens
-    a new one, unless it leaves all ``tracked`` columns as they are. A null time is the state before
-    the log began. ``like`` has the key and time columns and is sampled in place of the log.
+    a new one, unless it leaves all ``tracked`` columns as they are; the version keeps that row's
+    columns. A null time is the state before the log began. ``like`` has the key and time columns
+    and is sampled in place of the log.
     """
-    window = SlicedWindow.fit([key], [time], log if like is None else like)
-    states = log.select(key, time, F.when(~F.col(deleted), F.struct(*tracked)).alias("state"))
-    compared = window.scan(states, before=last_before(F.struct("state")))
-    turns = compared.where(~F.col("state").eqNullSafe(F.col("before.state"))).drop("before")
-
-    opens = F.col("state").isNotNull()
-    bounded = window.scan(
-        turns, earlier=sum_before(opens.cast("bigint")), valid_to=first_after(F.col(time))
+    slices = Slices(log, [key], [time], None if like is None else [slice_sample(like)])
+    state = F.col("_state")
+    states = log.withColumn("_state", F.when(~F.col(deleted), F.struct(*tracked)))
+    compared = with_scans(states, slices, {"_before": last_before(F.struct(state))})
+    turns = compared.where(~state.eqNullSafe(F.col("_before._state")))
+
+    opens = state.isNotNull()
+    scans = {"_earlier": sum_before(opens.cast("bigint")), "valid_to": first_after(F.col(time))}
+    return (
+        with_scans(turns, slices, scans)
+        .where(opens)
+        .select(
+            key,
+            (F.col("_earlier") + 1).cast("int").alias("version"),
+            *(column for column in log.columns if column not in (key, time, deleted)),
+            F.col(time).alias("valid_from"),
+            "valid_to",
+            F.col("valid_to").isNull().alias("is_current"),
+        )
     )
-    return bounded.where(opens).select(
-        key,
-        (F.col("earlier") + 1).cast("int").alias("version"),
-        "state.*",
-        F.col(time).alias("valid_from"),
-        "valid_to",
-        F.col("valid_to").isNull().alias("is_current"),
+
+
+def with_valid_version(
+    rows: DataFrame,
+    versions: DataFrame,
+    key: str,
+    time: str,
+    values: Sequence[str],
+    *,
+    spread_by: str,
+) -> DataFrame:
+    """Add ``values`` of the version that was valid for each row's ``key`` at its ``time``, if any.
+
+    ``versions`` is scanned more than once, so materialize it if it is costly.
+    """
+    moment = F.col(time)
+    has_begun = F.coalesce(F.col("valid_from") <= moment, moment.isNotNull())
+    has_not_ended = F.col("valid_to").isNull() | (moment < F.col("valid_to"))
+    if versions.groupBy(key).count().where(F.col("count") > MAX_VERSIONS_TO_TRY).isEmpty():
+        periods = versions.select(key, "valid_from", "valid_to", *values)
+        is_valid = has_begun & has_not_ended
+        matched = spread_join(rows, periods, key, "left", spread_by=spread_by, provided=is_valid)
+        return matched.select(*rows.columns, *values)
+    latest = as_of_join(materialize(rows), versions, key, time, "valid_from", [*values, "valid_to"])
+    return latest.select(
+        *rows.columns, *(F.when(has_not_ended, F.col(value)).alias(value) for value in values)
     )
 
 
@@ -87,4 +125,4 @@ def snapshot_changes(
     )
     arrived = differences.where(F.col("new").isNotNull()).select(key, "new.*")
     opened = first_versions(arrived).withColumn("valid_from", instant(as_of))
-    return closed.unionByName(with_dense_key(opened, surrogate, [key], after=last_surrogate))
+    return closed.unionByName(with_dense_key(opened, surrogate, key, after=last_surrogate))

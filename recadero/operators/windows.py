@@ -1,35 +1,50 @@
-"""Ordered windows for groups of any size.
+"""Ordered window functions for groups of any size.
 
-``Window.partitionBy(group)`` sorts each group in one task, which fails when one group holds a
-third of a table. ``SlicedWindow`` cuts such groups into consecutive slices, runs the window in each
-slice, and then hands every slice a one-row summary of the others. The result is exactly that of
-the plain window wherever the cuts fall, and the rows are still shuffled only once.
+Each function runs inside the ``Slices`` of a group, and every slice is told the little that it has
+to know about the others. The result is exactly that of a plain window wherever the cuts fall, and
+the rows are still shuffled only once. Results keep column ``SLICE``.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from recadero.operators.sizing import SAMPLE_ROWS_PER_SLICE, array_literal, slice_sample
+from recadero.operators.slices import SLICE, Slices
 
-SLICE = "_slice"
 
-_FULL_PRECISION = {
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-}
+def with_previous(rows: DataFrame, slices: Slices, *columns: str) -> DataFrame:
+    """Add ``previous(column)`` for some of the order columns; null in a group's first row.
+
+    ``slices`` must have been sampled from these very rows. Every cut is then the last row of its
+    slice, so the row before the first of the next is known without another pass.
+    """
+    in_order = Window.partitionBy(*slices.group, SLICE).orderBy(*slices.order)
+    follows_a_row = F.lag(F.lit(True)).over(in_order)
+    lags = {
+        _previous_name(column): F.when(follows_a_row, F.lag(column).over(in_order)).otherwise(
+            slices.bound(column)
+        )
+        for column in columns
+    }
+    return slices.assign(rows).withColumns(lags)
+
+
+def previous(column: str) -> Column:
+    """The value that ``with_previous`` took from the row before."""
+    return F.col(_previous_name(column))
 
 
 @dataclass(frozen=True)
 class Scan:
-    """A window function whose result can be put together from slices."""
+    """A window aggregate whose result can be put together from slices.
+
+    ``fold`` aggregates ``value`` over the frame. ``summarise`` reduces a slice to one value, given
+    each row's position, and ``combine`` joins the result inside a slice to that over the summaries.
+    """
 
     value: Column
     fold: Callable[[Column], Column]
@@ -45,7 +60,7 @@ class Scan:
 
 
 def last_before(value: Column) -> Scan:
-    """The nearest non-null ``value`` in an earlier row. Wrap it in a struct for a plain lag."""
+    """The nearest non-null ``value`` in an earlier row."""
     return Scan(
         value,
         fold=_last_present,
@@ -85,6 +100,47 @@ def group_min(value: Column) -> Scan:
     return _whole_group(value, F.min)
 
 
+def with_scans(
+    rows: DataFrame,
+    slices: Slices,
+    scans: Mapping[str, Scan],
+    contributing: DataFrame | None = None,
+) -> DataFrame:
+    """``rows`` with one more column per scan.
+
+    The large groups are read a second time to summarise their slices. If only some rows can affect
+    the scans, giving those as ``contributing`` spares reading the others.
+    """
+    partition = [*slices.group, SLICE]
+    inside = {name: scan.over(scan.value, partition, slices.order) for name, scan in scans.items()}
+    scanned = slices.assign(rows).withColumns(inside)
+    if not slices:
+        return scanned.withColumns(
+            {name: scan.combine(F.col(name), F.lit(None)) for name, scan in scans.items()}
+        )
+    # One row per slice, and the number of slices does not grow with the data.
+    carried = F.broadcast(_carried(rows if contributing is None else contributing, slices, scans))
+    whole = {name: s.combine(F.col(name), F.col("_carried")[name]) for name, s in scans.items()}
+    return scanned.join(carried, SLICE, "left").withColumns(whole).drop("_carried")
+
+
+def _carried(rows: DataFrame, slices: Slices, scans: Mapping[str, Scan]) -> DataFrame:
+    """For each slice of a large group, what each scan brings in from the group's other slices."""
+    position = F.struct(*slices.order)
+    summaries = (
+        slices.assign(rows.where(slices.may_be_cut()))
+        .groupBy(SLICE)
+        .agg(*(scan.summarise(position).alias(name) for name, scan in scans.items()))
+    )
+    carried = (s.over(F.col(name), slices.group, [SLICE]).alias(name) for name, s in scans.items())
+    return (
+        slices.numbers()
+        .join(F.broadcast(summaries), SLICE, "left")
+        .withColumns({column: slices.bound(column) for column in slices.group})
+        .select(SLICE, F.struct(*carried).alias("_carried"))
+    )
+
+
 def _whole_group(value: Column, aggregate: Callable[[Column], Column]) -> Scan:
     return Scan(
         value,
@@ -95,110 +151,9 @@ def _whole_group(value: Column, aggregate: Callable[[Column], Column]) -> Scan:
     )
 
 
-class SlicedWindow:
-    """A window by ``group`` in ascending ``order``, nulls first.
-
-    The cuts come from ``samples`` as ``slice_sample`` takes them. Rows that tie on the whole order
-    stay in one slice, so the order should end in a column that tells them apart.
-    """
-
-    def __init__(
-        self, group: Sequence[str], order: Sequence[str], *samples: DataFrame | None
-    ) -> None:
-        self.group, self.order = list(group), list(order)
-        points = [sample.select(*group, *order) for sample in samples if sample is not None]
-        self._cuts = self._choose_cuts(reduce(DataFrame.union, points)) if points else []
-
-    @classmethod
-    def fit(cls, group: Sequence[str], order: Sequence[str], like: DataFrame) -> SlicedWindow:
-        """A window cut to suit ``like``, a cheap frame with the same spread as the real rows."""
-        return cls(group, order, slice_sample(like.select(*group, *order)))
-
-    @property
-    def slice_count(self) -> int:
-        return len(self._cuts) + 1
-
-    def sliced(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with column ``SLICE``: how many cuts lie at or before each row.
-
-        This is a binary search with one projection per halving, so it runs in generated code.
-        """
-        point = F.struct(*self.group, *self.order)
-        point_type = _struct_of(rows, [*self.group, *self.order])
-        found = F.lit(0)
-        for level in reversed(range(max(1, len(self._cuts).bit_length()))):
-            midpoints = array_literal(self._cuts[(1 << level) - 1 :: 2 << level], point_type)
-            upper_half = F.when(F.get(midpoints, found) <= point, 1).otherwise(0)
-            rows = rows.withColumn(SLICE, 2 * found + upper_half)
-            found = F.col(SLICE)
-        return rows
-
-    def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
-        """``rows`` with one more column per scan."""
-        if not self._cuts:
-            return rows.withColumns(
-                {
-                    name: s.combine(s.over(s.value, self.group, self.order), F.lit(None))
-                    for name, s in scans.items()
-                }
-            )
-        partition = [*self.group, SLICE]
-        inside = self.sliced(rows).withColumns(
-            {name: s.over(s.value, partition, self.order) for name, s in scans.items()}
-        )
-        same_slice = [F.col(c).eqNullSafe(F.col(f"_carried_{c}")) for c in partition]
-        # Cut groups have at most two slices per cut between them, whatever the size of the data.
-        carried = F.broadcast(self._carried(rows, scans))
-        return inside.join(carried, same_slice, "left").select(
-            *rows.columns,
-            *(
-                s.combine(F.col(name), F.col(f"_carried_{name}")).alias(name)
-                for name, s in scans.items()
-            ),
-        )
-
-    def _choose_cuts(self, sample: DataFrame) -> list[dict]:
-        """Evenly spaced points of the sorted sample, without those that fall in small groups."""
-        points = F.sort_array(F.collect_list(F.struct(*self.group, *self.order)))
-
-        def is_cut(point: Column, index: Column) -> Column:
-            earlier = F.get("points", index - SAMPLE_ROWS_PER_SLICE // 2)
-            same_group = [point[column].eqNullSafe(earlier[column]) for column in self.group]
-            on_step = (index > 0) & (index % SAMPLE_ROWS_PER_SLICE == 0)
-            return reduce(lambda left, right: left & right, same_group, on_step)
-
-        cuts = F.to_json(F.filter("points", is_cut), _FULL_PRECISION)
-        return json.loads(sample.agg(points.alias("points")).select(cuts).first()[0])
-
-    def _carried(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
-        """For each slice of a cut group, what each scan brings in from the other slices."""
-        position = F.struct(*self.order)
-        summaries = (
-            self.sliced(rows.where(self._in_cut_group(rows)))
-            .groupBy(*self.group, SLICE)
-            .agg(*(s.summarise(position).alias(name) for name, s in scans.items()))
-        )
-        return summaries.select(
-            *(F.col(column).alias(f"_carried_{column}") for column in [*self.group, SLICE]),
-            *(
-                s.over(F.col(name), self.group, [SLICE]).alias(f"_carried_{name}")
-                for name, s in scans.items()
-            ),
-        )
-
-    def _in_cut_group(self, rows: DataFrame) -> Column:
-        groups = dict.fromkeys(tuple(cut.get(c) for c in self.group) for cut in self._cuts)
-        if all(len(group) == 1 and isinstance(group[0], int) for group in groups):
-            # A list of ids reaches the file scan, which a comparison of structs does not.
-            return F.col(self.group[0]).isin([group[0] for group in groups])
-        group_type = _struct_of(rows, self.group)
-        listed = array_literal([dict(zip(self.group, group)) for group in groups], group_type)
-        return F.array_contains(listed, F.struct(*self.group))
-
-
 def _last_present(value: Column) -> Column:
     return F.last(value, ignorenulls=True)
 
 
-def _struct_of(rows: DataFrame, columns: Sequence[str]) -> StructType:
-    return StructType([StructField(name, rows.schema[name].dataType) for name in columns])
+def _previous_name(column: str) -> str:
+    return f"_previous_{column}"

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from recadero.operators.footprint import Footprint
 from recadero.operators.joins import spread_join
-from recadero.operators.keys import with_dense_key
 from recadero.plans.steps import check_sources
 from recadero.plans.tables import write_missing_dimensions
 from recadero.session import materialize
@@ -20,8 +19,8 @@ from recadero.sources.operational import SourceLocation, Sources, open_sources
 from recadero.sources.store import Store
 from recadero.sources.targets import Target, target_folder
 from recadero.warehouse import model
-from recadero.warehouse.fact import batch_fact_rows, incident_keys, latest_incidents, linked
-from recadero.warehouse.model import EVENT_ID, FACT, FACT_KEY, SERVICE, LoadSettings
+from recadero.warehouse.fact import for_batch, latest_incidents, numbered_fact, with_incident_key
+from recadero.warehouse.model import EVENT_ID, FACT, SERVICE, LoadSettings
 
 logger = logging.getLogger(__name__)
 
@@ -102,7 +101,8 @@ def _merge_incidents(warehouse: Store, incidents: DataFrame) -> DataFrame:
 
 
 def _corrections(warehouse: Store, superseding: DataFrame, batch: int) -> DataFrame:
-    keys = incident_keys(superseding, warehouse.read(model.DIM_INCIDENT)).toDF(SERVICE, "new_key")
+    keyed = with_incident_key(superseding, warehouse.read(model.DIM_INCIDENT))
+    keys = keyed.select("servicio_id", "Novedad_Key").toDF(SERVICE, "new_key")
     stored = Footprint.of_ids(superseding, "servicio_id").prune(warehouse.read(FACT), SERVICE)
     return (
         spread_join(stored, keys, SERVICE, spread_by=EVENT_ID)
@@ -114,20 +114,24 @@ def _corrections(warehouse: Store, superseding: DataFrame, batch: int) -> DataFr
 def _insert_events(
     sources: Sources, warehouse: Store, events: DataFrame, batch: int, settings: LoadSettings
 ) -> int:
-    unseen = events
+    """Append the events that the fact lacks, and return their number."""
     if FACT in warehouse:
-        stored = Footprint.of_ids(events, "id").prune(warehouse.read(FACT), EVENT_ID)
-        unseen = events.join(stored.select(F.col(EVENT_ID).alias("id")), "id", "left_anti")
-    services = Footprint.of_ids(events, "servicio_id").prune(sources.services, "id")
-    new = materialize(linked(unseen, services, like=events))
-    count = new.count()
-    if count == 0 and FACT in warehouse:
-        return 0
-
-    numbered = with_dense_key(new, FACT_KEY, ["id"], after=warehouse.notes.get("last_fact_key", 0))
+        events = materialize(_missing_events(sources, warehouse, events))
+        if events.isEmpty():
+            return 0
     received = sources.with_tables({schemas.INCIDENTS: warehouse.read(LATEST_INCIDENTS)})
-    rows = batch_fact_rows(numbered, received, warehouse.read, settings.time_match)
+    last_key = warehouse.notes.get("last_fact_key", 0)
+    rows = numbered_fact(for_batch(received, events), warehouse.read, settings.time_match, last_key)
     rows = rows.withColumns({"inserted_batch": F.lit(batch), "changed_batch": F.lit(batch)})
     warehouse.declare(FACT, rows.schema, key=[EVENT_ID])
-    warehouse.append(FACT, rows)
-    return count
+    return warehouse.append(FACT, rows).count()
+
+
+def _missing_events(sources: Sources, warehouse: Store, events: DataFrame) -> DataFrame:
+    """The ``events`` that have a service but no fact row yet."""
+    stored = Footprint.of_ids(events, "id").prune(warehouse.read(FACT), EVENT_ID)
+    unseen = events.join(stored.select(F.col(EVENT_ID).alias("id")), "id", "left_anti")
+    services = Footprint.of_ids(events, "servicio_id").prune(sources.services, "id")
+    known = services.select(F.col("id").alias("servicio_id"))
+    like = events.select("servicio_id")
+    return spread_join(unseen, known, "servicio_id", "left_semi", spread_by="id", like=like)

@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from recadero.functions.temporal import UNKNOWN_PERIOD, period_label
 from recadero.operators.footprint import Footprint
-from recadero.operators.keys import with_dense_key
+from recadero.operators.joins import with_codes
 from recadero.plans.tables import rewrite_dimensions
-from recadero.session import materialize
 from recadero.sources.operational import SourceLocation, Sources, open_sources
 from recadero.sources.store import Store
 from recadero.sources.targets import Target, target_folder
 from recadero.warehouse import model
-from recadero.warehouse.fact import batch_fact_rows, linked, numbered_fact
+from recadero.warehouse.fact import count_linked, for_batch, numbered_fact
 from recadero.warehouse.model import FACT, FACT_COLUMNS, FACT_KEY, SERVICE, LoadSettings
 
 PERIOD = "period"
@@ -66,7 +65,7 @@ def reload_period(
     warehouse = Store(spark, target).require(model.TABLES)
     if PERIOD not in warehouse.read(FACT).columns:
         raise ValueError(f"the fact at {warehouse.root} is not stored by period")
-    rows = _with_period(_rows_of_period(sources, warehouse, period, settings), warehouse)
+    rows = _fact_around(sources, warehouse, period, settings)
     warehouse.replace_partitions(FACT, rows, PERIOD, only=period)
 
     keys = warehouse.read(FACT).select(FACT_KEY, PERIOD)
@@ -95,31 +94,31 @@ def period_summary(warehouse: Store) -> DataFrame:
 def _store_by_period(sources: Sources, folder: str, settings: LoadSettings) -> Store:
     warehouse = Store(sources.spark, folder)
     rewrite_dimensions(sources, warehouse, settings)
-    fact = numbered_fact(sources, warehouse.read, settings.time_match)
-    warehouse.replace_partitions(FACT, _with_period(fact, warehouse), PERIOD)
+    warehouse.replace_partitions(FACT, _fact_by_period(sources, warehouse, settings), PERIOD)
     warehouse.commit()
     return warehouse
 
 
-def _periods(warehouse: Store) -> DataFrame:
-    day = F.col("Fecha_Completa")
-    return warehouse.read(model.DIM_DATE).select(
-        "Fecha_Key", day.alias("fecha"), period_label(day).alias(PERIOD)
-    )
+def _with_period(rows: DataFrame, day: str, warehouse: Store) -> DataFrame:
+    """Add the period of column ``day``, which is ``Fecha_Key`` or the date ``fecha``."""
+    calendar = warehouse.read(model.DIM_DATE).withColumnRenamed("Fecha_Completa", "fecha")
+    periods = calendar.select(day, period_label(F.col("fecha")).alias(PERIOD))
+    return with_codes(rows, periods).fillna({PERIOD: UNKNOWN_PERIOD})
 
 
-def _with_period(fact: DataFrame, warehouse: Store) -> DataFrame:
-    period = F.coalesce(PERIOD, F.lit(UNKNOWN_PERIOD)).alias(PERIOD)
-    dated = fact.join(_periods(warehouse), "Fecha_Key", "left")
-    return dated.select(FACT_KEY, *FACT_COLUMNS, period)
+def _fact_by_period(
+    sources: Sources, warehouse: Store, settings: LoadSettings, after: int = 0
+) -> DataFrame:
+    fact = numbered_fact(sources, warehouse.read, settings.time_match, after)
+    return _with_period(fact, "Fecha_Key", warehouse).select(FACT_KEY, *FACT_COLUMNS, PERIOD)
 
 
-def _rows_of_period(
+def _fact_around(
     sources: Sources, warehouse: Store, period: str, settings: LoadSettings
 ) -> DataFrame:
-    """Number the bare events first, so that only the period's own go through the lookups."""
-    events = linked(sources.events, sources.services)
-    numbered = with_dense_key(events, FACT_KEY, ["id"], like=sources.events)
-    dated = numbered.join(_periods(warehouse), "fecha", "left")
-    own = dated.where(F.coalesce(PERIOD, F.lit(UNKNOWN_PERIOD)) == period).select(*numbered.columns)
-    return batch_fact_rows(materialize(own), sources, warehouse.read, settings.time_match)
+    """The fact rows from a period's first event id to its last. Earlier events are only counted."""
+    own = _with_period(sources.events, "fecha", warehouse).where(F.col(PERIOD) == period)
+    first, last = own.agg(F.min("id"), F.max("id")).first()
+    earlier = count_linked(sources.events.where(F.col("id") < first), sources.services)
+    stretch = for_batch(sources, sources.events.where(F.col("id").between(first, last)))
+    return _fact_by_period(stretch, warehouse, settings, after=earlier.first()[0])

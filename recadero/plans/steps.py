@@ -87,8 +87,8 @@ STEPS = {
 
 # Tables of one stage do not depend on one another, only on those of earlier stages.
 STAGES = (
-    tuple(table for table in model.DIMENSIONS if table != model.DIM_SITE),
-    (model.DIM_SITE,),
+    (model.DIM_DATE, model.DIM_TIME, model.DIM_CLIENT, model.DIM_GEOGRAPHY),
+    (model.DIM_SITE, model.DIM_COURIER, model.DIM_URGENCY, model.DIM_STATE, model.DIM_INCIDENT),
     (model.FACT,),
 )
 

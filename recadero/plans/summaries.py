@@ -47,7 +47,7 @@ def approx_period_counts(
 def daily_sketches(star: Star) -> DataFrame:
     """Per ``day``: its ``events``, and sketches of its ``services`` and known ``clients``."""
     service_days = star.per_service(
-        star.dated_events(),
+        star.dated(star.events),
         F.count("*").alias("events"),
         by=[F.col("Fecha_Completa").alias("day")],
         keys=["Cliente_Key"],

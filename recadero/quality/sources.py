@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from recadero.domain import Calendar
 from recadero.functions.temporal import event_time, minute_of_day, month_start, period_label
 from recadero.operators.references import reference_counts
+from recadero.operators.sizing import broadcast_if_small
 from recadero.sources import schemas
 from recadero.sources.operational import SourceLocation, open_sources
 
@@ -59,7 +60,7 @@ def source_reconciliation(
             minute_of_day(clock, whole_minutes_only=True).alias("minute"),
         )
         .count()
-        .join(states, F.col("estado_id") == F.col("known_state"), "left")
+        .join(broadcast_if_small(states), F.col("estado_id") == F.col("known_state"), "left")
     )
 
     def events_where(condition: Column, count: Column = F.col("count")) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recadero.domain import UNKNOWN_KEY
@@ -55,6 +55,7 @@ def constraint_report(
 
 
 def check_references(read: TableReader) -> DataFrame:
+    """The rows of ``referential_integrity`` for any set of warehouse tables."""
     tables = {table: read(table) for table in model.TABLES}
     parents = {
         child: {column: tables[parent] for column, parent in keys.items()}
@@ -72,21 +73,32 @@ def check_references(read: TableReader) -> DataFrame:
 
 
 def check_constraints(read: TableReader) -> DataFrame:
+    """The rows of ``constraint_report`` for any set of warehouse tables."""
     checks = []
     for table in model.TABLES:
         rows = read(table)
         if required := model.NOT_NULL.get(table):
-            nulls = {column: F.count_if(F.col(column).isNull()) for column in required}
+            nulls = {column: f"count_if({column} IS NULL)" for column in required}
             checks.append(_violations(table, rows, "not_null", nulls))
-        # Counted apart from the nulls, so that only the checked column is shuffled.
-        for column in (model.surrogate_key(table), *model.UNIQUE_BESIDES_KEY.get(table, ())):
-            repeats = {column: F.count(column) - F.count_distinct(column)}
+        checks.append(_repeated_keys(table, rows))
+        for column in model.UNIQUE_BESIDES_KEY.get(table, ()):
+            repeats = {column: f"count({column}) - count(DISTINCT {column})"}
             checks.append(_violations(table, rows, "unique", repeats))
     return stack(checks).withColumn("passed", F.col("violations") == 0)
 
 
-def _violations(table: str, rows: DataFrame, rule: str, counts: dict[str, Column]) -> DataFrame:
-    totals = rows.agg(*(count.alias(column) for column, count in counts.items()))
-    return totals.unpivot([], list(counts), "column_name", "violations").select(
-        F.lit(table).alias("table_name"), "column_name", F.lit(rule).alias("rule"), "violations"
+def _repeated_keys(table: str, rows: DataFrame) -> DataFrame:
+    """Keys are dense, so 64 of them are shuffled as the bits of one number."""
+    key = model.surrogate_key(table)
+    words = rows.groupBy(F.shiftright(key, 6)).agg(
+        F.count(key).alias("keys"), F.expr(f"bit_or(shiftleft(1L, int({key} & 63))) AS seen")
+    )
+    return _violations(table, words, "unique", {key: "zeroifnull(sum(keys - bit_count(seen)))"})
+
+
+def _violations(table: str, rows: DataFrame, rule: str, counts: dict[str, str]) -> DataFrame:
+    """One report row per column of ``counts``, which gives the SQL aggregate that counts for it."""
+    pairs = ", ".join(f"'{column}', {count}" for column, count in counts.items())
+    return rows.selectExpr(f"explode(map({pairs})) AS (column_name, violations)").selectExpr(
+        f"'{table}' AS table_name", "column_name", f"'{rule}' AS rule", "violations"
     )

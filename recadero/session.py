@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +35,11 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether the session is in local mode, where tasks share the application's memory."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
 
@@ -85,3 +90,8 @@ def side_by_side(
         yield from (future.result() for future in running)
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """The results of a few different ``actions``, run ``side_by_side``."""
+    return list(side_by_side(spark, lambda action: action(), actions))

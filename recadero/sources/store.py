@@ -180,9 +180,9 @@ class Store:
         self.version += 1
 
     def folders(self) -> set[str]:
-        """The paths of the data folders that the tables use now."""
+        """The paths of the data folders that the tables use now, wholly or in part."""
         return {
-            f"{self.root}/{folder}"
+            "/".join([self.root, *folder.split("/")[:2]])
             for table in self._tables.values()
             for folder in table["rows"] + table["changes"]
         }

@@ -12,12 +12,13 @@ from recadero.analytics.lifecycle import first_time_in
 from recadero.domain import ASSIGNED, REQUESTED
 from recadero.functions.temporal import instant
 from recadero.operators.footprint import Footprint
+from recadero.operators.joins import with_codes
 from recadero.sources import schemas
 from recadero.sources.operational import FolderSources, Sources
 from recadero.sources.store import Store
 from recadero.sources.targets import Target, open_target
 from recadero.streaming.feed import Feed, SourceFolder, batch_star
-from recadero.warehouse.model import EVENT_TIME, SERVICE, STATE_KEY
+from recadero.warehouse.model import EVENT_TIME, SERVICE
 
 ALERTS = "unassigned_alerts"
 WAITING = "waiting_requests"
@@ -80,7 +81,7 @@ def _update_milestones(
     """Bring the batch's services up to date and return their rows."""
     star = batch_star(sources, events, services)
     news = star.per_service(
-        star.events.join(star.state, STATE_KEY, "left"),
+        with_codes(star.events, star.state),
         first_time_in(REQUESTED).alias("new_request"),
         first_time_in(ASSIGNED).alias("new_assignment"),
         F.max(EVENT_TIME).alias("newest"),

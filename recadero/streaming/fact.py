@@ -10,7 +10,7 @@ from recadero.sources.operational import FolderSources
 from recadero.sources.store import Store
 from recadero.sources.targets import Target, open_target
 from recadero.streaming.feed import Feed, SourceFolder
-from recadero.warehouse.fact import batch_fact_rows
+from recadero.warehouse.fact import fact_rows, for_batch
 from recadero.warehouse.model import EVENT_ID, FACT_TYPES, LoadSettings
 
 LIVE_FACT = "live_fact"
@@ -35,7 +35,8 @@ def stream_fact_load(
     warehouse.declare(LIVE_FACT, ", ".join(f"{name} {kind}" for name, kind in columns.items()))
 
     def merge(events: DataFrame, tables: Store) -> None:
-        tables.append(LIVE_FACT, batch_fact_rows(events, sources, tables.read, settings.time_match))
+        rows = fact_rows(for_batch(sources, events), tables.read, settings.time_match)
+        tables.append(LIVE_FACT, rows)
 
     job = f"stream_fact_load({settings.time_match.value})"
     return feed.run(job, feed.read(sources, schemas.EVENTS), warehouse, merge).read(LIVE_FACT)

@@ -64,15 +64,14 @@ class Feed:
         store.commit(stream=job)
 
         def apply(batch: DataFrame, number: int) -> None:
-            tables = Store(store.spark, store.root)
-            if number <= tables.notes.get("batch", -1):
+            if number <= store.notes.get("batch", -1):
                 logger.info("%s: batch %d was stored before the last stop", job, number)
                 return
-            merge(batch, tables)
-            for name in tables.names:
-                if tables.pending_upserts(name) >= self.compact_after:
-                    tables.compact(name)
-            tables.commit(batch=number)
+            merge(batch, store)
+            for name in store.names:
+                if store.pending_upserts(name) >= self.compact_after:
+                    store.compact(name)
+            store.commit(batch=number)
             logger.info("%s: stored batch %d", job, number)
 
         writer = rows.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
@@ -81,7 +80,7 @@ class Feed:
         else:
             writer = writer.trigger(processingTime=f"{self.poll_seconds} seconds")
         writer.start().awaitTermination()
-        return Store(store.spark, store.root)
+        return store
 
 
 def batch_star(sources: Sources, events: DataFrame, services: Footprint | None = None) -> LiveStar:

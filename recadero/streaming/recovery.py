@@ -12,6 +12,7 @@ from recadero.domain import DELIVERED
 from recadero.functions.temporal import event_time, hours_between
 from recadero.operators.asof import as_of_join
 from recadero.operators.footprint import Footprint
+from recadero.operators.sizing import broadcast_if_small
 from recadero.sources import schemas
 from recadero.sources.operational import FolderSources
 from recadero.sources.store import Store
@@ -44,7 +45,7 @@ def stream_incident_recovery(
     states = sources.codes(schemas.STATE_LIST, "estado_id", "name")
     deliveries = (
         feed.read(sources, schemas.EVENTS)
-        .join(states.where(F.col("name") == DELIVERED), "estado_id")
+        .join(broadcast_if_small(states.where(F.col("name") == DELIVERED)), "estado_id")
         .select("servicio_id", event_time(F.col("fecha"), F.col("hora")).alias("delivered_at"))
     )
     reports = feed.read(sources, schemas.INCIDENTS).select("servicio_id", "fecha_novedad")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recadero.operators.footprint import Footprint
+from recadero.operators.joins import with_codes
 from recadero.sources import schemas
 from recadero.sources.operational import FolderSources, Sources
 from recadero.sources.store import Store
@@ -55,6 +56,6 @@ def _merge(sources: Sources, events: DataFrame, store: Store) -> None:
             F.least("earliest", "first_seen_at").alias("first_seen_at"),
             (F.col("added") + F.zeroifnull("event_count")).alias("event_count"),
         )
-        .join(sources.codes(schemas.STATE_LIST, "estado_id", "state_name"), "estado_id", "left")
     )
-    store.upsert(SERVICE_STATUS, status)
+    names = sources.codes(schemas.STATE_LIST, "estado_id", "state_name")
+    store.upsert(SERVICE_STATUS, with_codes(status, names))

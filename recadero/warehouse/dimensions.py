@@ -12,7 +12,7 @@ from recadero import domain
 from recadero.domain import Calendar
 from recadero.functions.classify import day_part, urgency_class
 from recadero.functions.temporal import is_weekend, iso_weekday, month_name, weekday_name
-from recadero.operators.joins import spread_join, with_lookups
+from recadero.operators.joins import spread_join, with_codes, with_lookups
 from recadero.operators.keys import with_dense_key
 from recadero.operators.picks import most_frequent, value_counts
 from recadero.sources import schemas
@@ -96,27 +96,23 @@ def site_members(sources: Sources) -> DataFrame:
 
 def site_dimension(sources: Sources, read: TableReader) -> DataFrame:
     """Every site, pointing to its owner (null if unknown) and its city (-1 if unknown)."""
-    sites = with_lookups(
-        site_members(sources),
-        key_map(read, model.DIM_GEOGRAPHY, "ciudad_id"),
-        key_map(read, model.DIM_CLIENT, "cliente_id"),
-        spread_by="Sede_ID_Operacional",
-    ).select(
+    owners = key_map(read, model.DIM_CLIENT, "cliente_id")
+    owned = with_lookups(site_members(sources), owners, spread_by="Sede_ID_Operacional")
+    sites = with_codes(owned, key_map(read, model.DIM_GEOGRAPHY, "ciudad_id")).select(
         "Sede_ID_Operacional",
         "Nombre_Sede",
         "Cliente_Key",
         "Direccion_Sede",
         F.coalesce("Geografia_Key", F.lit(domain.UNKNOWN_KEY)).alias("Geografia_Key"),
     )
-    return _numbered(model.DIM_SITE, sites, sources.sites, keeps_all=True)
+    return _numbered(model.DIM_SITE, sites, sources.sites)
 
 
 def usual_vehicles(sources: Sources) -> DataFrame:
     """Per courier, the vehicle type on most of their services; its name is null if unlisted."""
     names = sources.codes(schemas.VEHICLE_LIST, "tipo_vehiculo_id", "vehicle")
     return (
-        value_counts(sources.services, "mensajero_id", "tipo_vehiculo_id")
-        .join(names, "tipo_vehiculo_id", "left")
+        with_codes(value_counts(sources.services, "mensajero_id", "tipo_vehiculo_id"), names)
         .groupBy("mensajero_id")
         .agg(
             most_frequent("tipo_vehiculo_id").alias("tipo_vehiculo_id"),
@@ -192,10 +188,8 @@ def _place_in_list() -> Column:
     return F.row_number().over(Window.partitionBy("lista").orderBy("id")).cast("bigint")
 
 
-def _numbered(
-    dimension: str, members: DataFrame, source: DataFrame, keeps_all: bool = False
-) -> DataFrame:
+def _numbered(dimension: str, members: DataFrame, source: DataFrame) -> DataFrame:
     """Number ``members``, whose ids are some, or all, of those in ``source``'s first column."""
     key, natural = model.DIMENSION_KEYS[dimension]
-    ids = source.select(F.col(source.columns[0]).alias(natural))
-    return with_dense_key(members, key, [natural], like=ids, census=ids if keeps_all else None)
+    ids = source.withColumnRenamed(source.columns[0], natural)
+    return with_dense_key(members, key, natural, like=ids)

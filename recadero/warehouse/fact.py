@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from recadero.domain import NO_INCIDENT_KEY, UNKNOWN_KEY
 from recadero.functions.temporal import event_time, minute_of_day
 from recadero.operators.footprint import Footprint
-from recadero.operators.joins import spread_join, with_lookups
-from recadero.operators.keys import with_dense_key
+from recadero.operators.joins import spread_join, with_codes, with_lookups
+from recadero.operators.keys import RANGE, IdRanges
 from recadero.operators.picks import first_per_group
+from recadero.session import together
 from recadero.sources import schemas
 from recadero.sources.operational import Sources
 from recadero.warehouse import model
@@ -28,11 +29,15 @@ from recadero.warehouse.model import (
 )
 
 
-def linked(events: DataFrame, services: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """The events whose service exists. ``like`` is sampled for hot services in their place."""
-    known = services.select(F.col("id").alias("servicio_id"))
-    like = (events if like is None else like).select("servicio_id")
-    return spread_join(events, known, "servicio_id", "left_semi", spread_by="id", like=like)
+def count_linked(events: DataFrame, services: DataFrame, *by: str) -> DataFrame:
+    """Column ``count``: the events whose service exists, per value of ``by``."""
+    return (
+        events.groupBy("servicio_id", *by)
+        .count()
+        .join(services.select(F.col("id").alias("servicio_id")), "servicio_id")
+        .groupBy(*by)
+        .agg(F.zeroifnull(F.sum("count")).alias("count"))
+    )
 
 
 def latest_incidents(incidents: DataFrame, *ties: str) -> DataFrame:
@@ -44,14 +49,12 @@ def latest_incidents(incidents: DataFrame, *ties: str) -> DataFrame:
     return first_per_group(incidents.dropna(subset="servicio_id"), ["servicio_id"], order)
 
 
-def incident_keys(latest: DataFrame, incident_dimension: DataFrame) -> DataFrame:
-    """``servicio_id`` and ``Novedad_Key`` of latest incidents; an unlisted type counts as none."""
+def with_incident_key(rows: DataFrame, incident_dimension: DataFrame) -> DataFrame:
+    """Swap ``tipo_novedad_id`` for ``Novedad_Key``; a null or unlisted type counts as none."""
     types = incident_dimension.where(F.col("Novedad_Key") != NO_INCIDENT_KEY).select(
         F.col("Novedad_ID_Operacional").alias("tipo_novedad_id"), "Novedad_Key"
     )
-    return latest.join(types, "tipo_novedad_id", "left").select(
-        "servicio_id", F.coalesce("Novedad_Key", F.lit(NO_INCIDENT_KEY)).alias("Novedad_Key")
-    )
+    return with_codes(rows, types).drop("tipo_novedad_id").fillna({"Novedad_Key": NO_INCIDENT_KEY})
 
 
 def enriched_events(sources: Sources) -> DataFrame:
@@ -87,99 +90,75 @@ def service_keys(sources: Sources, read: TableReader) -> DataFrame:
         key_map(read, model.DIM_SITE, "sede_id", "Sede_Origen_Key"),
         spread_by="usuario_id",
     )
-    destinations = with_lookups(
-        sources.destinations.withColumnRenamed("id", "destino_id"),
-        key_map(read, model.DIM_GEOGRAPHY, "ciudad_id", "Geografia_Destino_Key"),
-        spread_by="destino_id",
-    )
-    services = sources.services.withColumnRenamed("id", "servicio_id")
-    incidents = incident_keys(latest_incidents(sources.incidents), read(model.DIM_INCIDENT))
-    # The destination comes last so that its long address passes through the fewest shuffles.
-    resolved = with_lookups(
-        services.join(incidents, "servicio_id", "left"),
-        key_map(read, model.DIM_URGENCY, "tipo_servicio_id"),
+    services = with_lookups(
+        sources.services.withColumnRenamed("id", "servicio_id"),
+        origins.select("usuario_id", "Sede_Origen_Key"),
         key_map(read, model.DIM_CLIENT, "cliente_id"),
         key_map(read, model.DIM_COURIER, "mensajero_id"),
-        origins.select("usuario_id", "Sede_Origen_Key"),
-        destinations.select("destino_id", "Geografia_Destino_Key", "direccion"),
         spread_by="servicio_id",
-        like=sources.services,
     )
-    defaults = {
-        "Mensajero_Key": UNKNOWN_KEY,
-        "Urgencia_Servicio_Key": UNKNOWN_KEY,
-        "Novedad_Key": NO_INCIDENT_KEY,
-    }
-    return resolved.select(
-        "servicio_id",
-        "Cliente_Key",
-        "Sede_Origen_Key",
-        "Geografia_Destino_Key",
-        *(F.coalesce(key, F.lit(default)).alias(key) for key, default in defaults.items()),
-        F.col("direccion").alias("Direccion_Destino"),
+    # The destination comes last so that its long address passes through the fewest shuffles.
+    services = with_lookups(
+        services.join(latest_incidents(sources.incidents), "servicio_id", "left"),
+        sources.destinations.toDF("destino_id", "ciudad_id", "Direccion_Destino"),
+        spread_by="servicio_id",
+        like=sources.services,
     )
-
-
-def fact_rows(
-    events: DataFrame,
-    services: DataFrame,
-    read: TableReader,
-    time_match: TimeMatch = TimeMatch.EXACT,
-) -> DataFrame:
-    """Fact rows, under the event's own id, for the ``events`` of the given ``service_keys``.
-
-    Events that have been numbered already keep their key.
-    """
-    own_key = [FACT_KEY] if FACT_KEY in events.columns else []
-    minutes = read(model.DIM_TIME).select(
-        (60 * F.col("Hora_Del_Dia") + F.col("Minuto_De_La_Hora")).alias("minute"), "Hora_Key"
+    services = with_codes(
+        with_incident_key(services, read(model.DIM_INCIDENT)),
+        key_map(read, model.DIM_URGENCY, "tipo_servicio_id"),
+        key_map(read, model.DIM_GEOGRAPHY, "ciudad_id", "Geografia_Destino_Key"),
     )
-    minute = minute_of_day(F.col("hora"), whole_minutes_only=time_match is TimeMatch.EXACT)
-    return (
-        spread_join(events, services, "servicio_id", spread_by="id")
-        .withColumn("minute", minute)
-        .join(key_map(read, model.DIM_DATE, "fecha"), "fecha", "left")
-        .join(minutes, "minute", "left")
-        .join(key_map(read, model.DIM_STATE, "estado_id"), "estado_id", "left")
-        .withColumns(
-            {
-                EVENT_ID: F.col("id"),
-                model.SERVICE: F.col("servicio_id"),
-                model.EVENT_TIME: event_time(F.col("fecha"), F.col("hora")),
-                "Contador_Estados": F.lit(1),
-            }
-        )
-        .select(EVENT_ID, *own_key, *FACT_COLUMNS)
+    shared = [column for column in FACT_COLUMNS if column in services.columns]
+    return services.select("servicio_id", *shared).fillna(
+        {"Mensajero_Key": UNKNOWN_KEY, "Urgencia_Servicio_Key": UNKNOWN_KEY}
     )
 
 
-def batch_fact_rows(
-    events: DataFrame, sources: Sources, read: TableReader, time_match: TimeMatch = TimeMatch.EXACT
-) -> DataFrame:
-    """``fact_rows`` for a batch of events, looking up only services near those that it names."""
-    footprint = Footprint.of_ids(events, "servicio_id")
-    nearby = sources.with_tables(
+def for_batch(sources: Sources, events: DataFrame) -> Sources:
+    """``sources`` with just a batch of ``events``, and only the records near those it names."""
+    near_events = Footprint.of_ids(events, "servicio_id")
+    services = near_events.prune(sources.services, "id")
+    return sources.with_tables(
         {
-            schemas.SERVICES: footprint.prune(sources.services, "id"),
-            schemas.INCIDENTS: footprint.prune(sources.incidents, "servicio_id"),
+            schemas.EVENTS: events,
+            schemas.SERVICES: services,
+            schemas.INCIDENTS: near_events.prune(sources.incidents, "servicio_id"),
+            schemas.DESTINATIONS: Footprint.of_ids(services, "destino_id").prune(
+                sources.destinations, "id"
+            ),
         }
     )
-    return fact_rows(events, service_keys(nearby, read), read, time_match)
 
 
-def numbered_fact(
+def fact_rows(
     sources: Sources, read: TableReader, time_match: TimeMatch = TimeMatch.EXACT
 ) -> DataFrame:
-    """All fact rows with their dense key, in event id order, and still with the event id."""
-    rows = fact_rows(sources.events, service_keys(sources, read), read, time_match)
-    event_id = F.col("id").alias(EVENT_ID)
-    return with_dense_key(
-        rows,
-        FACT_KEY,
-        [EVENT_ID],
-        like=sources.events.select(event_id),
-        census=linked(sources.events, sources.services).select(event_id),
-    )
+    """The fact rows of all linked events, under the event's own id."""
+    rows = spread_join(sources.events, service_keys(sources, read), "servicio_id", spread_by="id")
+    return _with_event_columns(rows, read, time_match).select(EVENT_ID, *FACT_COLUMNS)
+
+
+def numbered_fact(
+    sources: Sources, read: TableReader, time_match: TimeMatch = TimeMatch.EXACT, after: int = 0
+) -> DataFrame:
+    """``fact_rows`` with a dense key too, which counts from ``after + 1`` in event id order."""
+
+    def join_services() -> DataFrame:
+        # Spark overestimates a chain of lookups, and would sooner broadcast a few events.
+        services = service_keys(sources, read).hint("merge")
+        return spread_join(sources.events, services, "servicio_id", spread_by="id")
+
+    def measure_ranges() -> tuple[IdRanges, dict[int, int]]:
+        ranges = IdRanges(sources.events, "id")
+        if len(ranges) == 1:
+            return ranges, {}
+        sizes = count_linked(ranges.assign(sources.events), sources.services, RANGE)
+        return ranges, dict(sizes.collect())
+
+    rows, (ranges, sizes) = together(sources.spark, join_services, measure_ranges)
+    rows = _with_event_columns(ranges.number(rows, FACT_KEY, sizes, after), read, time_match)
+    return rows.select(EVENT_ID, FACT_KEY, *FACT_COLUMNS)
 
 
 def fact_table(
@@ -187,3 +166,24 @@ def fact_table(
 ) -> DataFrame:
     """The fact as the warehouse stores it."""
     return numbered_fact(sources, read, time_match).drop(EVENT_ID)
+
+
+def _with_event_columns(rows: DataFrame, read: TableReader, time_match: TimeMatch) -> DataFrame:
+    """Add the fact columns that come from the event itself."""
+    minutes = read(model.DIM_TIME).selectExpr(
+        "60 * Hora_Del_Dia + Minuto_De_La_Hora AS minute", "Hora_Key"
+    )
+    clock = F.col("hora")
+    parsed = rows.withColumns(
+        {
+            "minute": minute_of_day(clock, whole_minutes_only=time_match is TimeMatch.EXACT),
+            model.EVENT_TIME: event_time(F.col("fecha"), clock),
+            "Contador_Estados": F.lit(1),
+        }
+    )
+    return with_codes(
+        parsed.withColumnsRenamed({"id": EVENT_ID, "servicio_id": model.SERVICE}),
+        key_map(read, model.DIM_DATE, "fecha"),
+        minutes,
+        key_map(read, model.DIM_STATE, "estado_id"),
+    )

@@ -14,13 +14,15 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recadero.domain import NO_INCIDENT_KEY, Calendar
+from recadero.domain import Calendar
 from recadero.functions.temporal import event_time, minute_of_day
-from recadero.operators.joins import spread_join, with_lookups
+from recadero.operators.joins import spread_join, with_codes, with_lookups
+from recadero.operators.sizing import broadcast_if_small
+from recadero.operators.slices import Slices
 from recadero.sources.operational import SourceLocation, Sources, open_sources
 from recadero.sources.store import Store
 from recadero.warehouse import dimensions, model
-from recadero.warehouse.fact import incident_keys, latest_incidents
+from recadero.warehouse.fact import latest_incidents, with_incident_key
 from recadero.warehouse.model import SERVICE, STATE_KEY, STATE_NAME, LoadSettings, TimeMatch
 
 
@@ -37,7 +39,7 @@ class Star(ABC):
 
     calendar: Calendar
     events: DataFrame
-    """The fact's event-level columns. Whatever is counted has to pass through ``per_service``."""
+    """The fact's event-level columns. Pass what counts through ``per_service`` or ``per_event``."""
 
     date = _dimension_property(model.DIM_DATE)
     time = _dimension_property(model.DIM_TIME)
@@ -54,17 +56,17 @@ class Star(ABC):
         states = self.state.select(STATE_KEY, STATE_NAME)
         if state_names:
             states = states.where(F.col(STATE_NAME).isin(*state_names))
-        return self.events.join(states, STATE_KEY)
+        return self.events.join(broadcast_if_small(states), STATE_KEY)
 
     def events_with_state(self) -> DataFrame:
         """All events with their state's name. One in an unknown state counts as untimed."""
         states = self.state.select(STATE_KEY, STATE_NAME, F.lit(True).alias("is_known"))
         time = F.when(F.col("is_known"), F.col(model.EVENT_TIME))
-        return self.events.join(states, STATE_KEY, "left").withColumn(model.EVENT_TIME, time)
+        return with_codes(self.events, states).withColumn(model.EVENT_TIME, time)
 
-    def dated_events(self) -> DataFrame:
-        """The events dated in the calendar, with the date dimension's columns."""
-        return self.events.join(self.date, "Fecha_Key")
+    def dated(self, events: DataFrame) -> DataFrame:
+        """The ``events`` dated in the calendar, with the date dimension's columns."""
+        return events.join(broadcast_if_small(self.date), "Fecha_Key")
 
     def active_services(self, *keys: str) -> DataFrame:
         """One row per service that has an event, with the fact's service-level ``keys``."""
@@ -89,6 +91,10 @@ class Star(ABC):
         has shrunk to a few rows by the time anything is shuffled.
         """
 
+    @abstractmethod
+    def per_event(self, events: DataFrame, slices: Slices, keys: Sequence[str] = ()) -> DataFrame:
+        """Keep the sliced ``events`` of existing services, and add ``keys``."""
+
     @abstractmethod
     def _dimension(self, name: str) -> DataFrame:
         """A dimension with all its columns."""
@@ -112,6 +118,9 @@ class StoredStar(Star):
     def per_service(self, events, *aggregates, by=(), keys=()):
         return _grouped(events, [SERVICE, *by, *keys], aggregates)
 
+    def per_event(self, events, slices, keys=()):
+        return events
+
     def _dimension(self, name):
         return self._store.read(name).drop(model.LOADED_AT)
 
@@ -153,6 +162,9 @@ class LiveStar(Star):
         grouped = _grouped(events, [SERVICE, *by], aggregates)
         return grouped.join(self._service_keys(keys), SERVICE)
 
+    def per_event(self, events, slices, keys=()):
+        return slices.join(events, self._service_keys(keys))
+
     def _dimension(self, name):
         sources = self.sources
         if name == model.DIM_DATE:
@@ -187,9 +199,8 @@ class LiveStar(Star):
             lookups.append(destinations.select("destino_id", "ciudad_id"))
         services = with_lookups(services, *lookups, spread_by=SERVICE)
         if "Novedad_Key" in keys:
-            latest = incident_keys(latest_incidents(sources.incidents), self.incident)
-            services = services.join(latest.toDF(SERVICE, "Novedad_Key"), SERVICE, "left")
-            services = services.fillna({"Novedad_Key": NO_INCIDENT_KEY})
+            latest = latest_incidents(sources.incidents).withColumnRenamed("servicio_id", SERVICE)
+            services = with_incident_key(services.join(latest, SERVICE, "left"), self.incident)
         columns = (F.col(self._KEY_SOURCES.get(key, key)).alias(key) for key in keys)
         return services.select(SERVICE, *columns)
 

@@ -4,25 +4,31 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from recadero import plain_sql
-from recadero.operators.sizing import MIN_SLICE_ROWS, SMALL_INPUT_BYTES
+from recadero.operators.sizing import MIN_SLICE_ROWS, REFERENCE_TABLE_BYTES, SMALL_INPUT_BYTES
 from recadero.sources.schemas import SCHEMAS
 
 Tables = Mapping[str, Sequence[Sequence]]
 
+CLICKS = pa.schema(
+    dict(event_id=pa.int64(), ts=pa.timestamp("us"), user_id=pa.int64(), event_type=pa.string())
+)
+
 # With these, small tables take the paths of large ones: nothing is broadcast, hot keys are split.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    REFERENCE_TABLE_BYTES: "-1",
     SMALL_INPUT_BYTES: "-1",
     MIN_SLICE_ROWS: "1",
 }
@@ -32,36 +38,53 @@ def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
-def arrow_table(table: str, rows: Sequence[Sequence]) -> pa.Table:
-    """Rows of an operational table; dates and times may be given as ISO text."""
-    schema = to_arrow_schema(SCHEMAS[table])
+def started_ahead(request, compute: Callable) -> Iterator[dict[str, Future]]:
+    """For a fixture: start ``compute(**parameters)`` for each selected test that uses it.
+
+    Jobs on small tables mostly wait for the scheduler, so several at once finish much sooner.
+    """
+    tests = [
+        test
+        for test in request.session.items
+        if test.module is request.module and request.fixturename in test.fixturenames
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {test.name: pool.submit(compute, **test.callspec.params) for test in tests}
+    pool.shutdown(cancel_futures=True)
+
+
+def arrow_table(schema: pa.Schema, rows: Sequence[Sequence]) -> pa.Table:
+    """``rows`` under ``schema``; dates and times may be given as ISO text."""
     columns = list(zip(*rows)) or [[] for _ in schema]
-    return pa.table([pa.array(c).cast(field.type) for c, field in zip(columns, schema)], schema=schema)
+    arrays = [pa.array(column).cast(field.type) for column, field in zip(columns, schema)]
+    return pa.table(arrays, schema=schema)
+
 
+def write_rows(path: Path, table: str, rows: Sequence[Sequence]) -> None:
+    """Write one Parquet file with rows of an operational table."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(to_arrow_schema(SCHEMAS[table]), rows), path)
 
-def write_tables(folder: Path, tables: Tables) -> str:
-    """Write all operational tables, empty where ``tables`` has none, and return the folder."""
-    folder.mkdir(parents=True, exist_ok=True)
+
+def write_tables(folder: Path, tables: Tables, clicks: Sequence[Sequence] = ()) -> str:
+    """Write all operational tables, empty where ``tables`` has none, and a generic event log."""
     for table in SCHEMAS:
-        pq.write_table(arrow_table(table, tables.get(table, [])), folder / f"{table}.parquet")
+        write_rows(folder / f"{table}.parquet", table, tables.get(table, []))
+    pq.write_table(arrow_table(CLICKS, clicks), folder / "events.parquet")
     return str(folder)
 
 
+def files_under(folder: str | Path) -> dict[Path, int]:
+    """Every file with the time at which it was written, to tell whether anything was touched."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def failing(rows: DataFrame, column: str) -> DataFrame:
+    """``rows`` with a column that makes any task that reads it fail."""
+    broken = F.when(F.col(rows.columns[0]).isNotNull(), F.raise_error("made to fail"))
+    return rows.withColumn(column, broken.otherwise(F.col(column)))
+
+
 def run_sql(folder: str, text: str) -> pa.Table:
     """Run a complete DuckDB statement over the Parquet tables of a folder."""
     with duckdb.connect() as connection:
@@ -100,7 +123,7 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
         if actual[name].equals(expected[name]):
             continue
         for row, pair in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
-            assert _alike(*pair), (actual.slice(row, 1).to_pylist(), expected.slice(row, 1).to_pylist())
+            assert _alike(*pair), [table.slice(row, 1).to_pylist() for table in (actual, expected)]
 
 
 def physical_plan(frame: DataFrame) -> str:
