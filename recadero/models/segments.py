@@ -72,7 +72,8 @@ def _traits() -> list[Column]:
 
 def _best_k_means(points: DataFrame, clusters: int) -> KMeansModel:
     def fit(seed: int) -> KMeansModel:
-        k_means = KMeans(k=clusters, seed=seed, initSteps=clusters, maxIter=100, tol=1e-4)
+        # The block solver fails when there are fewer distinct profiles than clusters.
+        k_means = KMeans(k=clusters, seed=seed, initSteps=clusters, maxIter=100, solver="row")
         return k_means.setPredictionCol("cluster").fit(points)
 
     models = side_by_side(points.sparkSession, fit, range(STARTS))

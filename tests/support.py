@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from recadero import plain_sql
 from recadero.operators.sizing import MIN_SLICE_ROWS, REFERENCE_TABLE_BYTES, SMALL_INPUT_BYTES
 from recadero.sources.schemas import SCHEMAS
+from recadero.warehouse import model
 
 Tables = Mapping[str, Sequence[Sequence]]
 
@@ -25,6 +26,19 @@ CLICKS = pa.schema(
     dict(event_id=pa.int64(), ts=pa.timestamp("us"), user_id=pa.int64(), event_type=pa.string())
 )
 
+WAREHOUSE_SQL = (
+    "dim_date",
+    "dim_time",
+    "dim_client",
+    "dim_geography",
+    "dim_site",
+    "dim_courier",
+    "dim_urgency",
+    "dim_state",
+    "dim_incident",
+    "fact_state_change",
+)
+
 # With these, small tables take the paths of large ones: nothing is broadcast, hot keys are split.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -126,6 +140,12 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
             assert _alike(*pair), [table.slice(row, 1).to_pylist() for table in (actual, expected)]
 
 
+def assert_warehouse_of(folder: str, read: model.TableReader) -> None:
+    """The ten tables are those that the operational tables in ``folder`` should give."""
+    for table, name in zip(model.TABLES, WAREHOUSE_SQL, strict=True):
+        assert_same(read(table), stated(folder, name))
+
+
 def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 

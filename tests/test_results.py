@@ -7,6 +7,7 @@ import inspect
 import pytest
 
 from recadero import plain_sql
+from recadero.analytics import lifecycle
 from recadero.jobs import JOBS
 from tests.support import assert_same, physical_plan, started_ahead, stated
 
@@ -46,3 +47,9 @@ def test_job_matches_its_sql(request, outcomes, tables, job):
     assert_same(actual, expected)
     assert tables == "empty" or expected.num_rows > 0
     assert not [operator for operator in NEVER_IN_A_PLAN if operator in plan]
+
+
+@pytest.mark.parametrize("job", ["phase_delays", "process_variants", "stalled_services"])
+def test_a_list_of_states_too_long_for_columns_changes_nothing(spark, messy, monkeypatch, job):
+    monkeypatch.setattr(lifecycle, "MAX_STATES_AS_COLUMNS", 2)
+    assert_same(JOBS[job](spark, messy), stated(messy, job))
