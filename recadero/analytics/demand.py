@@ -9,8 +9,8 @@ from recadero.analytics.lifecycle import requests, with_origin_city
 from recadero.domain import DAY_PARTS, REQUESTED, WEEKDAY_NAMES
 from recadero.functions.classify import day_part
 from recadero.functions.temporal import month_label, month_name, weekday_name
+from recadero.operators.joins import with_codes
 from recadero.operators.reshape import fill_days
-from recadero.operators.sizing import broadcast_if_small
 from recadero.warehouse.model import EVENT_TIME, SERVICE
 from recadero.warehouse.star import Star, StarLocation, open_star
 
@@ -50,7 +50,7 @@ def requests_by_hour(spark: SparkSession, source: StarLocation) -> DataFrame:
     With the default exact time match, only requests recorded on a whole minute have that key.
     """
     star = open_star(spark, source)
-    requested = star.events_in(REQUESTED).join(broadcast_if_small(star.time), "Hora_Key")
+    requested = with_codes(star.events_in(REQUESTED), star.time)
     return _count_services(star, requested, "Hora_Del_Dia").orderBy("Hora_Del_Dia")
 
 
@@ -107,6 +107,6 @@ def daily_requests(star: Star) -> DataFrame:
 
 
 def _count_services(star: Star, events: DataFrame, *groups: str) -> DataFrame:
-    """``Total_Servicios``: the exact number of distinct services among each group's events."""
-    services = star.per_service(events, by=groups)
-    return services.groupBy(*groups).agg(F.count("*").alias("Total_Servicios"))
+    """``Total_Servicios``: the exact number of distinct services in each non-null group."""
+    services = star.per_service(events, by=groups).groupBy(*groups)
+    return services.agg(F.count(groups[-1]).alias("Total_Servicios")).where("Total_Servicios > 0")

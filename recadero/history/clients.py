@@ -12,6 +12,7 @@ from recadero.operators.keys import with_missing_keys
 from recadero.operators.picks import first_per_group
 from recadero.operators.versioning import first_versions, versions_from_log, with_valid_version
 from recadero.session import materialize
+from recadero.sources import schemas
 from recadero.sources.operational import SourceLocation, open_sources
 from recadero.sources.store import Store
 from recadero.sources.targets import Target, open_target
@@ -31,6 +32,7 @@ def scd2_client_history(
     captured edits. A stored version keeps its key.
     """
     sources = open_sources(spark, source)
+    sources.check(schemas.CLIENTS, schemas.EDITS)
     store = open_target(spark, target, CLIENT_HISTORY)
     if CLIENT_HISTORY not in store:
         clients = client_dimension(sources).select(

@@ -13,6 +13,7 @@ from recadero.history.edits import EDIT_ORDER, SITE_ATTRIBUTES, site_edits
 from recadero.operators.keys import highest_key, with_dense_key
 from recadero.operators.picks import first_per_group
 from recadero.operators.versioning import first_versions, snapshot_changes
+from recadero.sources import schemas
 from recadero.sources.operational import SourceLocation, Sources, open_sources
 from recadero.sources.store import Store
 from recadero.sources.targets import Target, open_target
@@ -33,6 +34,7 @@ def scd2_site_history(
     Snapshots older than the last one in the stored history are passed over.
     """
     sources = open_sources(spark, source)
+    sources.check(schemas.SITES, schemas.EDITS)
     store = open_target(spark, target, SITE_HISTORY)
     if SITE_HISTORY not in store:
         opening = first_versions(with_dense_key(sources.sites, "Sede_Key", "sede_id"))

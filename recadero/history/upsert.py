@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from recadero.history.edits import CLIENT_ATTRIBUTES, CLIENT_ID, EDIT_ORDER, receive_client_edits
 from recadero.operators.keys import highest_key, with_missing_keys
 from recadero.session import materialize
+from recadero.sources import schemas
 from recadero.sources.operational import SourceLocation, open_sources
 from recadero.sources.store import Store
 from recadero.sources.targets import Target, open_target
@@ -25,6 +26,7 @@ def dim_client_upsert(
     New clients take the next keys. Deleted ones keep their row, since facts still point to it.
     """
     sources = open_sources(spark, source)
+    sources.check(schemas.CLIENTS, schemas.EDITS)
     warehouse = open_target(spark, target, DIM_CLIENT)
     if DIM_CLIENT not in warehouse:
         _store_unedited(warehouse, client_dimension(sources))

@@ -166,6 +166,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
     "Models": (
         dispatch.delivery_time_model,
         dispatch.incident_risk_model,
+        dispatch.score_services,
         forecast.demand_forecast,
         segments.client_usage_clusters,
     ),

@@ -89,6 +89,17 @@ def incident_risk_model(
     return _score(model, predict_risk, later, "risk").select("servicio_id", "had_incident", "risk")
 
 
+def score_services(
+    spark: SparkSession, source: SourceLocation, target: Target, *, since: date = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Score the services requested from ``since`` on with the two models stored at ``target``."""
+    services = dispatch_features(open_sources(spark, source))
+    services = services.where(F.col("requested_at") >= instant(since))
+    services = predict_hours(load_model(spark, target, DELIVERY_TIME_MODEL), services)
+    services = predict_risk(load_model(spark, target, INCIDENT_RISK_MODEL), services)
+    return services.select("servicio_id", "requested_at", "predicted_hours", "risk")
+
+
 def dispatch_features(sources: Sources, *aggregates: Column) -> DataFrame:
     """What is known of each requested service at dispatch, and any ``aggregates`` of its events."""
     star = LiveStar(sources)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recadero.operators.sizing import fits_broadcast, slice_sample
+from recadero.operators.sizing import fits_broadcast
 from recadero.operators.slices import Slices
 from recadero.operators.windows import first_after, last_before, with_scans
 
@@ -45,8 +45,7 @@ def as_of_join(
     probes = rows.withColumns({"_side": F.lit(0), "_spread": F.hash(*rows.columns)})
     sequence = probes.unionByName(marks, allowMissingColumns=True)
 
-    order = [time, "_side", *tie_columns, "_spread"]
-    slices = Slices(sequence, [key], order, [slice_sample(marks), slice_sample(probes)])
+    slices = Slices(sequence, [key], [time, "_side", *tie_columns, "_spread"])
     nearest = (first_after if forward else last_before)(F.col("_values"))
     is_probe = F.col("_side") == 0
     matched = with_scans(sequence, slices, {"_nearest": nearest}, sequence.where(~is_probe))

@@ -44,7 +44,12 @@ def spread_join(
     rows. ``like`` is a one-column frame with the same spread of keys that is cheaper to sample,
     and ``provided`` is a further join condition.
     """
-    hot = {} if fits_broadcast(lookup) else hot_keys(rows.select(key) if like is None else like)
+    if fits_broadcast(lookup):
+        return _join(rows, lookup, [key], how, provided)
+    if how == "inner":
+        # Spark overestimates a lookup made by joins, and would sooner broadcast compressed rows.
+        lookup = lookup.hint("merge")
+    hot = hot_keys(rows.select(key) if like is None else like)
     if not hot:
         return _join(rows, lookup, [key], how, provided)
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, DataType
 SMALL_INPUT_BYTES = "spark.recadero.smallInputBytes"
 MIN_SLICE_ROWS = "spark.recadero.minSliceRows"
 REFERENCE_TABLE_BYTES = "spark.recadero.referenceTableBytes"
-_DEFAULTS = {SMALL_INPUT_BYTES: 1 << 20, MIN_SLICE_ROWS: 10_000, REFERENCE_TABLE_BYTES: 10 << 20}
+_DEFAULTS = {SMALL_INPUT_BYTES: 512 << 10, MIN_SLICE_ROWS: 10_000, REFERENCE_TABLE_BYTES: 10 << 20}
 
 # A slice is the unit of work that a hot key is cut into: a small share of one shuffle partition.
 SLICES_PER_PARTITION = 8

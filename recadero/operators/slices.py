@@ -34,26 +34,17 @@ class Slices:
     """Where the large groups of ``rows`` are cut along their ascending ``order``, nulls first.
 
     The slices of large groups are numbered from 1, in order; a small group stays whole, as slice 0.
-    The cuts are rows of a ``slice_sample`` of ``rows``, or of the ``samples`` given in its place.
+    The cuts are sampled from ``rows``, but any frame with the same columns can be sliced by them.
     Rows that tie on the whole order stay together, so it should end in a column that parts them.
     """
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        group: Sequence[str],
-        order: Sequence[str],
-        samples: Sequence[DataFrame | None] | None = None,
-    ) -> None:
+    def __init__(self, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> None:
         self.group, self.order = list(group), list(order)
         self._spark = rows.sparkSession
-        rows = rows.select(*group, *order)
-        samples = [slice_sample(rows)] if samples is None else samples
         self._point = F.struct(*group, F.lit(True).alias("_is_row"), *order)
         self._bounds: list[dict] = []
-        if drawn := [sample for sample in samples if sample is not None]:
-            pooled = reduce(lambda a, b: a.unionByName(b, True), drawn, rows.limit(0))
-            points = pooled.select(self._point.alias("point"))
+        if (sample := slice_sample(rows.select(*group, *order))) is not None:
+            points = sample.select(self._point.alias("point"))
             self._point_type = points.schema["point"].dataType
             self._bounds = self._lower_bounds(points)
 

@@ -15,7 +15,6 @@ from recadero.functions.temporal import instant
 from recadero.operators.asof import as_of_join
 from recadero.operators.joins import spread_join
 from recadero.operators.keys import with_dense_key
-from recadero.operators.sizing import slice_sample
 from recadero.operators.slices import Slices
 from recadero.operators.windows import first_after, last_before, sum_before, with_scans
 from recadero.session import materialize
@@ -47,7 +46,7 @@ def versions_from_log(
     columns. A null time is the state before the log began. ``like`` has the key and time columns
     and is sampled in place of the log.
     """
-    slices = Slices(log, [key], [time], None if like is None else [slice_sample(like)])
+    slices = Slices(log if like is None else like, [key], [time])
     state = F.col("_state")
     states = log.withColumn("_state", F.when(~F.col(deleted), F.struct(*tracked)))
     compared = with_scans(states, slices, {"_before": last_before(F.struct(state))})

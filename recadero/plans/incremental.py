@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from recadero.operators.footprint import Footprint
 from recadero.operators.joins import spread_join
 from recadero.plans.steps import check_sources
 from recadero.plans.tables import write_missing_dimensions
-from recadero.session import materialize
+from recadero.session import dropping_intermediates, materialize, together
 from recadero.sources import schemas
 from recadero.sources.operational import SourceLocation, Sources, open_sources
 from recadero.sources.store import Store
@@ -59,6 +60,7 @@ def dated_batches(sources: Sources, cutoffs: Sequence[date]) -> Iterator[Batch]:
         yield number, events, incidents
 
 
+@dropping_intermediates()
 def merge_batch(
     sources: Sources,
     target: str,
@@ -75,14 +77,18 @@ def merge_batch(
     commit, so a stop leaves the previous table and a repeated batch finds nothing to do.
     """
     warehouse = Store(sources.spark, target)
-    if FACT in warehouse and "inserted_batch" not in warehouse.read(FACT).columns:
+    if FACT in warehouse and "inserted_batch" not in warehouse.read_as_inserted(FACT).columns:
         raise ValueError(f"the fact at {target} was not loaded in batches and cannot take one")
     check_sources(sources, model.TABLES)
     write_missing_dimensions(sources, warehouse, settings)
 
     superseding = _merge_incidents(warehouse, incidents)
-    if FACT in warehouse and not superseding.isEmpty():
-        warehouse.upsert(FACT, _corrections(warehouse, superseding, batch))
+    if FACT in warehouse:
+        _, events = together(
+            sources.spark,
+            partial(_correct_incidents, warehouse, superseding, batch),
+            partial(_missing_events, sources, warehouse.read_as_inserted(FACT), events),
+        )
     inserted = _insert_events(sources, warehouse, events, batch, settings)
     warehouse.commit(last_fact_key=warehouse.notes.get("last_fact_key", 0) + inserted)
     logger.info("batch %d: inserted %d fact rows", batch, inserted)
@@ -100,38 +106,40 @@ def _merge_incidents(warehouse: Store, incidents: DataFrame) -> DataFrame:
     return warehouse.upsert(LATEST_INCIDENTS, latest_incidents(candidates, "new").where("new"))
 
 
-def _corrections(warehouse: Store, superseding: DataFrame, batch: int) -> DataFrame:
-    keyed = with_incident_key(superseding, warehouse.read(model.DIM_INCIDENT))
-    keys = keyed.select("servicio_id", "Novedad_Key").toDF(SERVICE, "new_key")
-    stored = Footprint.of_ids(superseding, "servicio_id").prune(warehouse.read(FACT), SERVICE)
-    return (
-        spread_join(stored, keys, SERVICE, spread_by=EVENT_ID)
-        .where(F.col("new_key") != F.col("Novedad_Key"))
-        .withColumns({"Novedad_Key": F.col("new_key"), "changed_batch": F.lit(batch)})
+def _correct_incidents(warehouse: Store, superseding: DataFrame, batch: int) -> None:
+    """Rewrite the stored rows to which a superseding incident gives another key."""
+    if superseding.isEmpty():
+        return
+    types = superseding.select(F.col("servicio_id").alias(SERVICE), "tipo_novedad_id")
+    nearby = Footprint.of_ids(types, SERVICE).prune(warehouse.read(FACT), SERVICE)
+    affected = spread_join(nearby, types, SERVICE, spread_by=EVENT_ID)
+    rekeyed = with_incident_key(
+        affected.withColumnRenamed("Novedad_Key", "stored_key"), warehouse.read(model.DIM_INCIDENT)
     )
+    changed = rekeyed.where(F.col("Novedad_Key") != F.col("stored_key"))
+    warehouse.upsert(FACT, changed.withColumn("changed_batch", F.lit(batch)))
+
+
+def _missing_events(sources: Sources, stored: DataFrame, events: DataFrame) -> DataFrame:
+    """The ``events`` that have a service but no stored row yet."""
+    nearby = Footprint.of_ids(events, "id").prune(stored, EVENT_ID)
+    unseen = events.join(nearby.select(F.col(EVENT_ID).alias("id")), "id", "left_anti")
+    services = Footprint.of_ids(events, "servicio_id").prune(sources.services, "id")
+    known = services.select(F.col("id").alias("servicio_id"))
+    like = events.select("servicio_id")
+    linked = spread_join(unseen, known, "servicio_id", "left_semi", spread_by="id", like=like)
+    return materialize(linked)
 
 
 def _insert_events(
     sources: Sources, warehouse: Store, events: DataFrame, batch: int, settings: LoadSettings
 ) -> int:
-    """Append the events that the fact lacks, and return their number."""
-    if FACT in warehouse:
-        events = materialize(_missing_events(sources, warehouse, events))
-        if events.isEmpty():
-            return 0
+    """Append rows for new ``events``, and return their number."""
+    if FACT in warehouse and events.isEmpty():
+        return 0
     received = sources.with_tables({schemas.INCIDENTS: warehouse.read(LATEST_INCIDENTS)})
     last_key = warehouse.notes.get("last_fact_key", 0)
     rows = numbered_fact(for_batch(received, events), warehouse.read, settings.time_match, last_key)
     rows = rows.withColumns({"inserted_batch": F.lit(batch), "changed_batch": F.lit(batch)})
     warehouse.declare(FACT, rows.schema, key=[EVENT_ID])
     return warehouse.append(FACT, rows).count()
-
-
-def _missing_events(sources: Sources, warehouse: Store, events: DataFrame) -> DataFrame:
-    """The ``events`` that have a service but no fact row yet."""
-    stored = Footprint.of_ids(events, "id").prune(warehouse.read(FACT), EVENT_ID)
-    unseen = events.join(stored.select(F.col(EVENT_ID).alias("id")), "id", "left_anti")
-    services = Footprint.of_ids(events, "servicio_id").prune(sources.services, "id")
-    known = services.select(F.col("id").alias("servicio_id"))
-    like = events.select("servicio_id")
-    return spread_join(unseen, known, "servicio_id", "left_semi", spread_by="id", like=like)

@@ -86,7 +86,9 @@ def fact_state_change(
 
 def state_events_enriched(spark: SparkSession, source: SourceLocation) -> DataFrame:
     """Show what the fact is built from: each event with its service's operational ids."""
-    return enriched_events(open_sources(spark, source))
+    sources = open_sources(spark, source)
+    check_sources(sources, [model.FACT])
+    return enriched_events(sources)
 
 
 def load_table(

@@ -6,6 +6,9 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import partial
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -24,6 +27,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The folders that ``materialize`` has written within the current ``dropping_intermediates``.
+_intermediates: ContextVar[list[Folder]] = ContextVar("intermediates")
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -67,10 +73,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     later steps prune columns and lets Spark see its true size. It goes when the application ends.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "intermediate")
-    rows.write.parquet(path)
-    Folder(spark, path).remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = Folder(spark, scratch_folder(spark, "intermediate"))
+    rows.write.parquet(folder.path)
+    folder.remove_at_exit()
+    _intermediates.get([]).append(folder)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def dropping_intermediates() -> Iterator[None]:
+    """Remove what ``materialize`` wrote inside the block on leaving it, as after each batch."""
+    made: list[Folder] = []
+    token = _intermediates.set(made)
+    try:
+        yield
+    finally:
+        _intermediates.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def side_by_side(
@@ -86,7 +106,8 @@ def side_by_side(
         return
     pool = ThreadPoolExecutor(at_once)
     try:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        in_thread = (inheritable_thread_target(spark)(partial(action, item)) for item in items)
+        running = [pool.submit(copy_context().run, task) for task in in_thread]
         yield from (future.result() for future in running)
     finally:
         pool.shutdown(cancel_futures=True)

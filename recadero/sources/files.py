@@ -51,6 +51,11 @@ class Folder:
         if self.exists(name) or not self._fs.rename(pending, self._child(name)):
             raise FileExistsError(f"{self.path}/{name}")
 
+    def remove(self) -> None:
+        """Drop the folder now. Only for folders that the application made itself."""
+        self._fs.delete(self._child(""), True)
+        self._fs.cancelDeleteOnExit(self._child(""))
+
     def remove_at_exit(self) -> None:
         """Drop the folder when the application ends. Only for folders that it made itself."""
         self._fs.deleteOnExit(self._child(""))

@@ -66,15 +66,19 @@ class Store:
 
     def read(self, name: str) -> DataFrame:
         """The table's current rows. Without pending upserts this is a plain Parquet scan."""
-        table = self.require([name])._tables[name]
-        rows = self._scan(table["rows"], self._schema(name))
+        rows, table = self.read_as_inserted(name), self._tables[name]
         if not table["changes"]:
             return rows
-        changes = self._changes(name, table["changes"])
+        changes = newest = self._changes(name, table["changes"])
+        if len(table["changes"]) > 1:
+            newest = first_per_group(changes, table["key"], [F.desc(_CHANGE_NUMBER)])
         same_key = [rows[column].eqNullSafe(changes[column]) for column in table["key"]]
-        newest = first_per_group(changes, table["key"], [F.desc(_CHANGE_NUMBER)])
         return rows.join(changes, same_key, "left_anti").unionByName(self._saved(newest))
 
+    def read_as_inserted(self, name: str) -> DataFrame:
+        """The table before its pending upserts: a cheaper way to columns that these never alter."""
+        return self._scan(self.require([name])._tables[name]["rows"], self._schema(name))
+
     def declare(self, name: str, schema: StructType | str, key: Sequence[str] = ()) -> None:
         """Start an empty table unless it exists. Only a table with a ``key`` takes upserts."""
         if name not in self:

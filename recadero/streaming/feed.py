@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from recadero.operators.footprint import Footprint
+from recadero.session import dropping_intermediates
 from recadero.sources import schemas
 from recadero.sources.files import Folder
 from recadero.sources.operational import FolderSources, Sources
@@ -67,7 +68,8 @@ class Feed:
             if number <= store.notes.get("batch", -1):
                 logger.info("%s: batch %d was stored before the last stop", job, number)
                 return
-            merge(batch, store)
+            with dropping_intermediates():
+                merge(batch, store)
             for name in store.names:
                 if store.pending_upserts(name) >= self.compact_after:
                     store.compact(name)

@@ -41,10 +41,10 @@ def _merge(sources: Sources, events: DataFrame, store: Store) -> None:
     star, days = batch_star(sources, events), Footprint.of_days(events, "fecha")
     hour = hour_start(F.col(EVENT_TIME)).alias("hour_start")
     counted = days.prune(store.read(COUNTED_REQUESTS), "day")
+    requested, timed = star.events_in(REQUESTED), F.count(EVENT_TIME).alias("timed")
+    services = star.per_service(requested, timed, by=[hour], keys=["Sede_Origen_Key"])
     requests = (
-        star.per_service(star.events_in(REQUESTED), by=[hour], keys=["Sede_Origen_Key"])
-        .dropna(subset="hour_start")
-        .transform(lambda services: with_origin_city(star, services, "left"))
+        with_origin_city(star, services.where("timed > 0"), "left")
         .join(counted, [SERVICE, "hour_start"], "left_anti")
         .withColumn("day", F.col("hour_start").cast("date"))
     )

@@ -15,7 +15,8 @@ from recadero.operators.footprint import Footprint
 from recadero.operators.joins import spread_join, with_codes, with_lookups
 from recadero.operators.keys import RANGE, IdRanges
 from recadero.operators.picks import first_per_group
-from recadero.session import together
+from recadero.operators.sizing import fits_broadcast
+from recadero.session import materialize, together
 from recadero.sources import schemas
 from recadero.sources.operational import Sources
 from recadero.warehouse import model
@@ -116,17 +117,20 @@ def service_keys(sources: Sources, read: TableReader) -> DataFrame:
 
 
 def for_batch(sources: Sources, events: DataFrame) -> Sources:
-    """``sources`` with just a batch of ``events``, and only the records near those it names."""
-    near_events = Footprint.of_ids(events, "servicio_id")
-    services = near_events.prune(sources.services, "id")
+    """``sources`` for just a batch of ``events``, so that the lookups cost what the batch does."""
+    named = events.select(F.col("servicio_id").alias("id"))
+    near_events = Footprint.of_ids(named, "id")
+    services = sources.services
+    if not fits_broadcast(services):
+        nearby = near_events.prune(services, "id")
+        services = materialize(nearby.join(named.distinct(), "id", "left_semi"))
+    near_services = Footprint.of_ids(services, "destino_id")
     return sources.with_tables(
         {
             schemas.EVENTS: events,
             schemas.SERVICES: services,
             schemas.INCIDENTS: near_events.prune(sources.incidents, "servicio_id"),
-            schemas.DESTINATIONS: Footprint.of_ids(services, "destino_id").prune(
-                sources.destinations, "id"
-            ),
+            schemas.DESTINATIONS: near_services.prune(sources.destinations, "id"),
         }
     )
 
@@ -135,28 +139,17 @@ def fact_rows(
     sources: Sources, read: TableReader, time_match: TimeMatch = TimeMatch.EXACT
 ) -> DataFrame:
     """The fact rows of all linked events, under the event's own id."""
-    rows = spread_join(sources.events, service_keys(sources, read), "servicio_id", spread_by="id")
-    return _with_event_columns(rows, read, time_match).select(EVENT_ID, *FACT_COLUMNS)
+    rows = _with_event_columns(_with_service_keys(sources, read), read, time_match)
+    return rows.select(EVENT_ID, *FACT_COLUMNS)
 
 
 def numbered_fact(
     sources: Sources, read: TableReader, time_match: TimeMatch = TimeMatch.EXACT, after: int = 0
 ) -> DataFrame:
     """``fact_rows`` with a dense key too, which counts from ``after + 1`` in event id order."""
-
-    def join_services() -> DataFrame:
-        # Spark overestimates a chain of lookups, and would sooner broadcast a few events.
-        services = service_keys(sources, read).hint("merge")
-        return spread_join(sources.events, services, "servicio_id", spread_by="id")
-
-    def measure_ranges() -> tuple[IdRanges, dict[int, int]]:
-        ranges = IdRanges(sources.events, "id")
-        if len(ranges) == 1:
-            return ranges, {}
-        sizes = count_linked(ranges.assign(sources.events), sources.services, RANGE)
-        return ranges, dict(sizes.collect())
-
-    rows, (ranges, sizes) = together(sources.spark, join_services, measure_ranges)
+    rows, (ranges, sizes) = together(
+        sources.spark, lambda: _with_service_keys(sources, read), lambda: _event_ranges(sources)
+    )
     rows = _with_event_columns(ranges.number(rows, FACT_KEY, sizes, after), read, time_match)
     return rows.select(EVENT_ID, FACT_KEY, *FACT_COLUMNS)
 
@@ -168,6 +161,19 @@ def fact_table(
     return numbered_fact(sources, read, time_match).drop(EVENT_ID)
 
 
+def _event_ranges(sources: Sources) -> tuple[IdRanges, dict[int, int]]:
+    """Ranges of event ids and the fact rows in each, counted without the costly lookups."""
+    ranges = IdRanges(sources.events, "id")
+    if len(ranges) == 1:
+        return ranges, {}
+    sizes = count_linked(ranges.assign(sources.events), sources.services, RANGE)
+    return ranges, dict(sizes.collect())
+
+
+def _with_service_keys(sources: Sources, read: TableReader) -> DataFrame:
+    return spread_join(sources.events, service_keys(sources, read), "servicio_id", spread_by="id")
+
+
 def _with_event_columns(rows: DataFrame, read: TableReader, time_match: TimeMatch) -> DataFrame:
     """Add the fact columns that come from the event itself."""
     minutes = read(model.DIM_TIME).selectExpr(

@@ -16,7 +16,11 @@ from recadero.warehouse.model import LoadSettings, TimeMatch
 from tests.support import rows_of, sorted_rows
 
 DIMENSIONS = {
-    model.DIM_CLIENT: [(1, 100, "Acme", "Salud"), (2, 200, "Beta", None), (3, 300, "Cero", "Retail")],
+    model.DIM_CLIENT: [
+        (1, 100, "Acme", "Salud"),
+        (2, 200, "Beta", None),
+        (3, 300, "Cero", "Retail"),
+    ],
     model.DIM_GEOGRAPHY: [
         (1, 10, "Cali", "Valle", "Colombia"),
         (2, 20, "Medellín", "Antioquia", "Colombia"),
@@ -108,7 +112,8 @@ def test_calendar_and_clock(warehouse):
     days, minutes = (sorted_rows(warehouse.read(t)) for t in (model.DIM_DATE, model.DIM_TIME))
     assert (len(days), len(minutes)) == (1096, 1440)
     assert days[0] == (1, date(2023, 1, 1), 2023, 1, 1, "Enero", 1, 7, "Domingo", True)
-    assert minutes[359:361] == [(360, "05:59:00", 5, 59, "Madrugada"), (361, "06:00:00", 6, 0, "Mañana")]
+    assert minutes[359] == (360, "05:59:00", 5, 59, "Madrugada")
+    assert minutes[360] == (361, "06:00:00", 6, 0, "Mañana")
 
 
 def test_fact(warehouse):

@@ -77,7 +77,10 @@ def test_versions_of_a_client_that_is_renamed_deleted_and_revived(spark, tmp_pat
         (5, "D", deleted, None),
         (4, "I", revived, "Acme SA"),
     ]
-    log = [(n, "cliente", op, at, 100, None, name, "Salud", None, None) for n, op, at, name in edits]
+    log = [
+        (number, "cliente", operation, time, 100, None, name, "Salud", None, None)
+        for number, operation, time, name in edits
+    ]
     source = write_tables(tmp_path, {**GOLDEN, schemas.EDITS: log})
 
     history = scd2_client_history(spark, source).where(f"{CLIENT_ID} = 100")

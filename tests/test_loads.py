@@ -85,9 +85,10 @@ def test_validated_load_puts_each_row_in_the_fact_or_in_quarantine(spark, golden
     with caplog.at_level(logging.INFO, "recadero"):
         rejected = fact_validated_load(spark, golden, tmp_path)
     assert "accepted 6 fact rows, rejected 6" in caplog.messages
-    assert sorted_rows(rejected)[3:] == [
-        (7, 2, "Geografia_Destino_Key"),
-        (11, 4, "Hora_Key,Sede_Origen_Key,Geografia_Destino_Key,Direccion_Destino,Timestamp_Estado"),
+    many = "Hora_Key,Sede_Origen_Key,Geografia_Destino_Key,Direccion_Destino,Timestamp_Estado"
+    assert sorted_rows(rejected) == [
+        *((event_id, 2, "Geografia_Destino_Key") for event_id in (4, 5, 6, 7)),
+        (11, 4, many),
         (12, 5, "Fecha_Key"),
     ]
     warehouse = Store(spark, tmp_path)

@@ -52,17 +52,18 @@ def test_delivery_time_beats_the_median_and_can_be_scored_later(spark, sample, s
 
     assert error(scored.predicted_hours) <= 0.8 * error(services[~services.held_out].hours.median())
 
-    model = dispatch.load_model(spark, tmp_path, dispatch.DELIVERY_TIME_MODEL)
-    again = dispatch.predict_hours(model, dispatch.dispatch_features(open_sources(spark, sample)))
-    np.testing.assert_allclose(by_service(again).predicted_hours[scored.index], scored.predicted_hours)
+    risks = by_service(dispatch.incident_risk_model(spark, sample, tmp_path))
+    again = by_service(dispatch.score_services(spark, sample, tmp_path))
+    np.testing.assert_allclose(again.predicted_hours, scored.predicted_hours)
+    np.testing.assert_allclose(again.risk, risks.risk)
 
 
 def test_incident_risk_ranks_well_without_the_incidents_it_predicts(spark, sample, services):
     result = dispatch.incident_risk_model(spark, sample)
     scored = by_service(result)
     assert scored.had_incident.equals(services[services.held_out].affected)
-    affected, spared = (scored.risk[scored.had_incident == flag].to_numpy() for flag in (True, False))
-    assert (affected[:, None] > spared).mean() >= 0.6
+    risks, affected = scored.risk.to_numpy(), scored.had_incident.to_numpy()
+    assert (risks[affected, None] > risks[~affected]).mean() >= 0.6
     assert scored.risk.mean() == pytest.approx(scored.had_incident.mean(), abs=0.05)
 
     sources = open_sources(spark, sample)
@@ -110,7 +111,8 @@ def test_clusters_are_compact_and_stored(spark, scale, tmp_path):
     means = clients.groupby("cluster")[list(PROFILE)].mean()
     distances = np.linalg.norm(points[:, None] - means.to_numpy(), axis=2)
     assert list(means.index) == [0, 1, 2, 3]
-    np.testing.assert_allclose(clients.distance, distances[clients.index, clients.cluster], atol=1e-9)
+    to_own_mean = distances[clients.index, clients.cluster]
+    np.testing.assert_allclose(clients.distance, to_own_mean, atol=1e-9)
     assert (distances.argmin(axis=1) == clients.cluster).mean() >= 0.98
     assert (clients.distance**2).sum() <= 0.6 * ((points - points.mean(axis=0)) ** 2).sum()
 

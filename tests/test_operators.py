@@ -97,9 +97,9 @@ class TestSlices:
         assert_same(scanned.select(*plain.columns), plain)
 
         lagged = windows.with_previous(rows, slices, "time", "id")
-        assert sorted_rows(
-            lagged.select("id", windows.previous("time"), windows.previous("id"))
-        ) == sorted_rows(rows.select("id", F.lag("time").over(in_order), F.lag("id").over(in_order)))
+        found = lagged.select("id", *map(windows.previous, slices.order))
+        expected = rows.select("id", *(F.lag(column).over(in_order) for column in slices.order))
+        assert sorted_rows(found) == sorted_rows(expected)
 
     def test_join_reuses_the_shuffle_of_the_window(self, log, labels):
         slices = Slices(log, ["key"], ["id"])

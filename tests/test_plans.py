@@ -31,13 +31,15 @@ def test_events_are_aggregated_before_their_only_shuffle(large, sample, job):
     assert "Window" not in plan
 
 
-@pytest.mark.parametrize("job", ["state_transitions", "process_conformance", "incident_state_as_of"])
+@pytest.mark.parametrize(
+    "job", ["state_transitions", "process_conformance", "daily_backlog", "incident_state_as_of"]
+)
 def test_ordered_events_are_shuffled_by_service_and_slice(large, sample, job):
     plan = physical_plan(JOBS[job](large, sample))
     assert ["Servicio_ID_Operacional", "_slice"] in shuffle_keys(plan)
 
 
-def test_without_automatic_broadcasts_the_fact_is_not_shuffled_by_code(spark, messy, messy_warehouse):
+def test_the_fact_is_never_shuffled_by_a_code(spark, messy, messy_warehouse):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     fact = fact_table(open_sources(session, messy), Store(session, messy_warehouse).read)

@@ -16,7 +16,7 @@ from recadero.sources.store import MissingTableError, Store
 from tests.support import assert_same, assert_warehouse_of, files_under, rows_of, stated
 
 
-def test_each_answer_is_saved_and_the_warehouse_is_untouched(spark, messy, messy_warehouse, tmp_path):
+def test_answers_are_saved_outside_the_warehouse(spark, messy, messy_warehouse, tmp_path):
     before = files_under(messy_warehouse)
     summary = answer_questions(spark, messy_warehouse, tmp_path)
     assert_same(summary, stated(messy, "business_report"))
@@ -39,7 +39,7 @@ def test_a_missing_warehouse_is_reported_and_nothing_is_created(spark, tmp_path)
 
 
 def test_every_table_can_be_queried_by_name(spark, messy, messy_warehouse):
-    assert_warehouse_of(messy, lambda name: query_warehouse(spark, messy_warehouse, f"TABLE {name}"))
+    assert_warehouse_of(messy, lambda t: query_warehouse(spark, messy_warehouse, f"TABLE {t}"))
 
 
 def test_a_query_may_have_comments_named_parts_and_an_order(spark, messy_warehouse):

@@ -1,11 +1,19 @@
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from recadero.plans.export import warehouse_database_load
-from recadero.session import materialize, shared_folder, side_by_side
+from recadero.session import (
+    dropping_intermediates,
+    materialize,
+    shared_folder,
+    side_by_side,
+    together,
+)
 
 
 def on_a_cluster(settings):
@@ -18,6 +26,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_only_the_intermediates_of_a_block_are_dropped_after_it(spark):
+    outside = materialize(spark.range(5))
+    with dropping_intermediates():
+        (inside,) = together(spark, lambda: materialize(outside))
+    paths = (Path(urlparse(rows.inputFiles()[0]).path) for rows in (outside, inside))
+    assert [path.exists() for path in paths] == [True, False]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(on_a_cluster({"spark.checkpoint.dir": "hdfs:///work/"})) == "hdfs:///work"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

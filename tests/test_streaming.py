@@ -61,7 +61,7 @@ def test_late_rows_and_a_restart_change_nothing(request, outcomes, messy, job):
 
 
 @pytest.mark.parametrize("batch_is_stored", [False, True])
-def test_a_batch_that_spark_replays_counts_once(spark, golden, tmp_path, monkeypatch, batch_is_stored):
+def test_a_replayed_batch_counts_once(spark, golden, tmp_path, monkeypatch, batch_is_stored):
     feed, target = Feed(batch_files=1, inbox=tmp_path), tmp_path / "target"
     deliver(tmp_path, GOLDEN[schemas.EVENTS][::2])
     deliver(tmp_path, GOLDEN[schemas.EVENTS][1::2])
@@ -73,17 +73,20 @@ def test_a_batch_that_spark_replays_counts_once(spark, golden, tmp_path, monkeyp
         if notes.get("batch") == 1:
             raise RuntimeError("made to fail")
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made to fail"):
-        patch.setattr(Store, "commit", crash_in_second_batch)
+    monkeypatch.setattr(Store, "commit", crash_in_second_batch)
+    with pytest.raises(StreamingQueryException, match="made to fail"):
         stream_service_status(spark, golden, target, feed=feed)
+    monkeypatch.undo()
     status = stream_service_status(spark, golden, target, feed=feed)
     assert_same(status, stated(golden, "stream_service_status"))
 
 
 def test_an_alert_needs_no_further_event_and_a_late_one_withdraws_it(spark, golden, tmp_path):
+    feed = Feed(inbox=tmp_path)
+
     def alerted_after(arrival):
         deliver(tmp_path, [arrival])
-        alerts = stream_unassigned_alerts(spark, golden, tmp_path / "out", feed=Feed(inbox=tmp_path))
+        alerts = stream_unassigned_alerts(spark, golden, tmp_path / "out", feed=feed)
         return rows_of(alerts.select("servicio_id"))
 
     assert alerted_after(event(1, 1, 1, "2024-05-02 10:00:00")) == []
