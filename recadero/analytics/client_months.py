@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from recadero.domain import MONTH_NAMES
+from recadero.functions.literals import array_literal
 from recadero.functions.temporal import month_label, month_name
-from recadero.operators.sizing import array_literal
 from recadero.session import materialize
 from recadero.warehouse.star import Star, StarLocation, open_star
 

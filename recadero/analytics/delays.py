@@ -13,7 +13,6 @@ from recadero.analytics.lifecycle import (
     last_time_in,
     phases,
     requests_with_outcome,
-    state_visits,
     with_origin_city,
 )
 from recadero.domain import MAX_DELIVERY_HOURS, MAX_PHASE_HOURS
@@ -29,7 +28,7 @@ from recadero.operators.quantiles import percentile, ranked
 from recadero.operators.reshape import top
 from recadero.operators.sizing import broadcast_if_small
 from recadero.session import materialize
-from recadero.warehouse.model import EVENT_TIME, SERVICE, STATE_NAME
+from recadero.warehouse.model import EVENT_TIME, SERVICE, STATE_KEY, STATE_NAME
 from recadero.warehouse.star import Star, StarLocation, open_star
 
 # A quantile sketch's rank is off by at most one part in this many.
@@ -70,18 +69,21 @@ def stalled_services(
     """
     star = open_star(spark, source)
     now = instant(star.calendar.last + timedelta(days=1))
-    by_then = f"date({EVENT_TIME}) <= DATE '{star.calendar.last}'"
-    measures = {"last_at": f"max(if({by_then}, {EVENT_TIME}, NULL))"}
-    visits, latest = F.col("visits"), F.try_element_at("visits", F.lit(-1))
-    ended = F.arrays_overlap(visits[STATE_NAME], F.lit([domain.FINISHED, domain.CANCELLED]))
+    is_past = F.col(EVENT_TIME) < now
+    is_end = is_past & F.col(STATE_NAME).isin(domain.FINISHED, domain.CANCELLED)
+    services = star.per_service(
+        star.events_in(),
+        F.max(F.when(is_past, F.struct(EVENT_TIME, STATE_KEY, STATE_NAME))).alias("latest"),
+        F.count_if(is_end).alias("endings"),
+    )
+    last_time = F.col("latest")[EVENT_TIME]
     return (
-        state_visits(star, measures, "last_at")
-        .where(~ended.eqNullSafe(True))
+        services.where(F.col("endings") == 0)
         .select(
             F.col(SERVICE).alias("servicio_id"),
-            latest[STATE_NAME].alias("state_name"),
-            latest["last_at"].alias("last_event_at"),
-            as_hours(micros_between(latest["last_at"], now)).alias("idle_hours"),
+            F.col("latest")[STATE_NAME].alias("state_name"),
+            last_time.alias("last_event_at"),
+            as_hours(micros_between(last_time, now)).alias("idle_hours"),
         )
         .where(F.col("idle_hours") >= idle_hours)
     )

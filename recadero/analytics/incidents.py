@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recadero.analytics.lifecycle import delivery_micros, phases
+from recadero.analytics.lifecycle import delivery_micros, phase_label, phases
 from recadero.domain import ASSIGNED, PICKED_UP
 from recadero.functions.temporal import as_hours, hours_between
 from recadero.operators.asof import as_of_join
@@ -123,7 +123,7 @@ def client_friction(spark: SparkSession, source: SourceLocation) -> DataFrame:
     )
     pickups = (
         phases(star, keys=["Cliente_Key"])
-        .where((F.col("from_state") == ASSIGNED) & (F.col("to_state") == PICKED_UP))
+        .where(F.col("Fase") == phase_label(ASSIGNED, PICKED_UP))
         .groupBy("Cliente_Key")
         .agg(as_hours(F.avg("micros")).alias("mean_pickup_hours"))
     )

@@ -6,12 +6,15 @@ These are the shared definitions behind the analyses. Durations are whole micros
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import pairwise, product, starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from recadero.domain import FINISHED, MAX_DELIVERY_HOURS, MAX_PHASE_HOURS, REQUESTED
-from recadero.functions.temporal import micros_between, within_hours
+from recadero.functions.literals import array_literal
+from recadero.functions.temporal import as_micros, micros_between, within_hours
 from recadero.operators.sizing import broadcast_if_small
 from recadero.operators.slices import Slices
 from recadero.operators.windows import previous, with_previous
@@ -20,9 +23,6 @@ from recadero.warehouse.star import Star
 
 PHASE_SEPARATOR = " -> "
 
-# Up to this many states get columns of their own while a service's visits are aggregated.
-MAX_STATES_AS_COLUMNS = 24
-
 
 def first_time_in(state: str) -> Column:
     """Aggregate: the earliest time of an event in ``state``."""
@@ -71,70 +71,54 @@ def requests_with_outcome(
     return services.where(F.col("requested_at").isNotNull())
 
 
-def state_visits(
-    star: Star, measures: Mapping[str, str], order: str, keys: Sequence[str] = ()
-) -> DataFrame:
-    """Per service, array ``visits``: a struct for each known state that it has been in.
-
-    A struct holds the state's key and name and the ``measures``, SQL aggregates of the service's
-    events in that state; the state is left out if the first of them is null. The array is sorted
-    by field ``order``, then by state, and may begin with nulls.
+def times_per_state(
+    star: Star, times: Mapping[str, str], keys: Sequence[str] = ()
+) -> tuple[DataFrame, list[str | None]]:
+    """Per service, an array for each SQL aggregate in ``times``; and the names of the states.
 
-    With columns per state, a service is one row before the only shuffle. A list of states too long
-    for that is aggregated per state first.
+    The arrays and the names have a place for each known state, in process order. The states are a
+    short list kept by hand, so each can have columns of its own, and a service is down to one row
+    before the only shuffle.
     """
+    states = sorted(star.state.select(STATE_KEY, STATE_NAME).collect())
+    aggregates = [
+        F.expr(f"{time} FILTER (WHERE {STATE_KEY} = {key}) AS {name}_{place}")
+        for name, time in times.items()
+        for place, (key, _) in enumerate(states)
+    ]
 
-    def visit(fields: dict[str, Column]) -> Column:
-        sorting_first = dict.fromkeys([order, STATE_KEY, *fields])
-        described = F.struct(*(fields[name].alias(name) for name in sorting_first))
-        return F.when(fields[next(iter(measures))].isNotNull(), described)
+    def as_array(name: str) -> str:
+        places = ", ".join(f"{name}_{place}" for place in range(len(states)))
+        return f"cast(array({places}) AS array<timestamp_ntz>) AS {name}"
 
-    def visit_to(key: int, name: str | None) -> Column:
-        only = f"FILTER (WHERE {STATE_KEY} = {key})"
-        fields = {field: F.expr(f"{measure} {only}") for field, measure in measures.items()}
-        return visit({**fields, STATE_KEY: F.lit(key), STATE_NAME: F.lit(name).cast("string")})
+    services = star.per_service(star.events, *aggregates, keys=keys)
+    return services.selectExpr(SERVICE, *keys, *map(as_array, times)), [name for _, name in states]
 
-    states = star.state.select(STATE_KEY, STATE_NAME).limit(MAX_STATES_AS_COLUMNS + 1).collect()
-    if 0 < len(states) <= MAX_STATES_AS_COLUMNS:
-        visits = F.array(*(visit_to(*state) for state in sorted(states)))
-        return star.per_service(star.events, F.sort_array(visits).alias("visits"), keys=keys)
 
-    aggregates = (F.expr(measure).alias(name) for name, measure in measures.items())
-    rows = star.per_service(star.events_in(), *aggregates, by=[STATE_KEY, STATE_NAME], keys=keys)
-    visits = F.collect_list(visit({c: rows[c] for c in (*measures, STATE_KEY, STATE_NAME)}))
-    return rows.groupBy(SERVICE, *keys).agg(F.sort_array(visits).alias("visits"))
+def phase_label(start: str | None, end: str | None) -> str | None:
+    """The name of the phase between two states; None unless they have different names."""
+    return None if None in (start, end) or start == end else start + PHASE_SEPARATOR + end
 
 
 def phases(star: Star, keys: Sequence[str] = (), max_hours: float = MAX_PHASE_HOURS) -> DataFrame:
-    """One row per service and phase: ``from_state``, ``to_state``, ``Fase`` and ``micros``.
+    """One row per service and phase, with its label ``Fase`` and its wait in ``micros``.
 
     A service's events are taken in process order, then by time with untimed ones first. A phase
     runs from the last event of one state to the first of the next that the service visited. It is
-    kept if both have a time and a name, the names differ and the wait is below ``max_hours``.
+    kept if it has a label, both events have a time and the wait is below ``max_hours``.
 
-    Only the first and last event of each visit matter, and those are aggregates, so no service's
+    Only the first and last event in each state matter, and those are aggregates, so no service's
     events are ever sorted.
     """
     # An untimed event enters its state long before any real time, so that phase is not kept.
-    measures = {
-        "entered_at": f"min(coalesce({EVENT_TIME}, TIMESTAMP_NTZ '-99999-01-01'))",
-        "left_at": f"max({EVENT_TIME})",
-    }
-    steps = (
-        state_visits(star, measures, STATE_KEY, keys)
-        .selectExpr("*", "posexplode(visits) AS (place, visit)")
-        .selectExpr(SERVICE, *keys, "get(visits, place - 1) AS earlier", "visit")
-    )
-    from_state, to_state = F.col(f"earlier.{STATE_NAME}"), F.col(f"visit.{STATE_NAME}")
-    left, entered = F.col("earlier.left_at"), F.col("visit.entered_at")
-    wait = micros_between(left, entered)
-    return steps.where((from_state != to_state) & within_hours(wait, max_hours)).select(
-        SERVICE,
-        *keys,
-        from_state.alias("from_state"),
-        to_state.alias("to_state"),
-        F.concat(from_state, F.lit(PHASE_SEPARATOR), to_state).alias("Fase"),
-        wait.alias("micros"),
+    first = f"min(coalesce({EVENT_TIME}, TIMESTAMP_NTZ '-99999-01-01'))"
+    services, names = times_per_state(star, {"entry": first, "exit": f"max({EVENT_TIME})"}, keys)
+    labels = array_literal(starmap(phase_label, product(names, names)), StringType())
+    label = F.get(labels, F.col("origin") * len(names) + F.col("place"))
+    return (
+        _with_steps(services, len(names))
+        .select(SERVICE, *keys, label.alias("Fase"), as_micros(F.col("wait")).alias("micros"))
+        .where(F.isnotnull("Fase") & within_hours(F.col("micros"), max_hours))
     )
 
 
@@ -147,3 +131,19 @@ def with_origin_city(star: Star, services: DataFrame, how: str = "inner") -> Dat
         .join(broadcast_if_small(cities.toDF("Geografia_Key", "ciudad_id")), "Geografia_Key", how)
         .drop("Sede_Origen_Key", "Geografia_Key")
     )
+
+
+def _with_steps(services: DataFrame, state_count: int) -> DataFrame:
+    """A row per state that a service visited, and one of nulls for each other state.
+
+    A row holds the state's ``place``, that of the state visited before, ``origin``, and the
+    ``wait`` from the ``exit`` of that state to the ``entry`` of this.
+    """
+    places = ", ".join(f"nvl2(entry[{place}], {place}, NULL)" for place in range(state_count))
+    visited = (f"get(visited, {number})" for number in range(-1, max(state_count, 1)))
+    steps = ", ".join(
+        f"struct({start} AS origin, {end} AS place, get(entry, {end}) - get(exit, {start}) AS wait)"
+        for start, end in pairwise(visited)
+    )
+    in_order = f"sort_array(cast(array({places}) AS array<int>)) AS visited"
+    return services.selectExpr("*", in_order).selectExpr("*", f"inline(array({steps}))")

@@ -72,7 +72,11 @@ def period_label(day: Column) -> Column:
 
 def micros_between(start: Column, end: Column) -> Column:
     """Whole microseconds from ``start`` to ``end``. Limits compare on these, without rounding."""
-    return F.call_function("div", end - start, F.expr("INTERVAL '0.000001' SECOND"))
+    return as_micros(end - start)
+
+
+def as_micros(interval: Column) -> Column:
+    return F.call_function("div", interval, F.expr("INTERVAL '0.000001' SECOND"))
 
 
 def as_hours(micros: Column) -> Column:

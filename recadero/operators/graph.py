@@ -22,9 +22,12 @@ def links_by_shared_value(traits: DataFrame, node: str) -> DataFrame:
     """Links that connect all nodes with equal values in the other columns of ``traits``.
 
     Each node is linked to the lowest one that shares the value: one link per row, not per pair.
+    Values are compared by their SHA-256 digest, so that long texts are not shuffled.
     """
-    slices = Slices(traits, [column for column in traits.columns if column != node], [node])
-    linked = with_scans(traits.distinct(), slices, {"lowest": group_min(F.col(node))}, traits)
+    digest = F.sha2(F.to_json(F.struct(*traits.drop(node).columns)), 256)
+    digests = traits.select(node, digest.alias("digest"))
+    slices = Slices(digests, ["digest"], [node])
+    linked = with_scans(digests.distinct(), slices, {"lowest": group_min(F.col(node))}, digests)
     return linked.select(node, "lowest")
 
 

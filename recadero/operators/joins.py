@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
+from recadero.functions.literals import is_among
 from recadero.operators.sizing import (
     SAMPLE_ROWS_PER_SLICE,
-    array_literal,
     broadcast_if_small,
     fits_broadcast,
     slice_sample,
@@ -53,16 +54,7 @@ def spread_join(
     if not hot:
         return _join(rows, lookup, [key], how, provided)
 
-    ids = sorted((value for value in hot if value is not None), key=hot.get, reverse=True)
-    slices_by_id = F.map_from_arrays(
-        array_literal(ids, LongType()), array_literal([hot[value] for value in ids], LongType())
-    )
-    value = F.col(key)
-    slices = (
-        F.when(value.isNull(), hot.get(None, 1))
-        .when(value.isin(ids), slices_by_id[value])
-        .otherwise(1)
-    )
+    slices = _slice_count(key, hot)
     dealt = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), slices))
     repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), slices - 1)))
     return _join(dealt, repeated, [key, _SALT], how, provided).drop(_SALT)
@@ -89,6 +81,15 @@ def with_codes(rows: DataFrame, *code_lists: DataFrame) -> DataFrame:
     return rows
 
 
+def _slice_count(key: str, hot: dict[int | None, int]) -> Column:
+    """Each key's slices, rounded up to a power of two so that a row meets only a few lists."""
+    keys_by_count = defaultdict(list)
+    for value, count in hot.items():
+        keys_by_count[1 << (count - 1).bit_length()].append(value)
+    counts = (F.when(is_among(key, keys), count) for count, keys in sorted(keys_by_count.items()))
+    return F.coalesce(*counts, F.lit(1))
+
+
 def _join(
     rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, provided: Column | None
 ) -> DataFrame:

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from recadero.functions.literals import array_literal
 from recadero.operators.sizing import (
     SAMPLE_ROWS_PER_SLICE,
     SLICES_PER_PARTITION,
-    array_literal,
     shuffle_partitions,
     slice_sample,
 )
@@ -60,7 +60,7 @@ class IdRanges:
         it on every attempt. Files written from the result cover one stretch of ids each.
         """
         starts = accumulate((sizes.get(n, 0) for n in range(len(self) - 1)), initial=after + 1)
-        start = F.get(array_literal(list(starts), LongType()), RANGE)
+        start = F.get(array_literal(starts, LongType()), RANGE)
         place = F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_PARTITION)
         return (
             self.assign(rows)

@@ -15,12 +15,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recadero.operators.sizing import (
-    SAMPLE_ROWS_PER_SLICE,
-    array_literal,
-    fits_broadcast,
-    slice_sample,
-)
+from recadero.functions.literals import array_literal, is_among
+from recadero.operators.sizing import SAMPLE_ROWS_PER_SLICE, fits_broadcast, slice_sample
 
 SLICE = "_slice"
 
@@ -81,9 +77,8 @@ class Slices:
 
     def may_be_cut(self) -> Column:
         """A cheap test that all rows of large groups pass. As a filter it reaches the file scan."""
-        leading, values = F.col(self.group[0]), {b.get(self.group[0]) for b in self._bounds}
-        listed = leading.isin(sorted(values - {None}))
-        return listed | leading.isNull() if None in values else listed
+        leading = self.group[0]
+        return is_among(leading, {bound.get(leading) for bound in self._bounds})
 
     def bound(self, column: str) -> Column:
         """A column of the cut after which a row's slice begins.

@@ -7,9 +7,10 @@ import inspect
 import pytest
 
 from recadero import plain_sql
-from recadero.analytics import lifecycle
 from recadero.jobs import JOBS
-from tests.support import assert_same, physical_plan, started_ahead, stated
+from recadero.sources import schemas
+from tests.datasets import catalog, messy_tables
+from tests.support import assert_same, physical_plan, started_ahead, stated, write_tables
 
 STATED = sorted(set(JOBS) & set(plain_sql.names()))
 READ_THE_WAREHOUSE_TOO = [
@@ -50,6 +51,8 @@ def test_job_matches_its_sql(request, outcomes, tables, job):
 
 
 @pytest.mark.parametrize("job", ["phase_delays", "process_variants", "stalled_services"])
-def test_a_list_of_states_too_long_for_columns_changes_nothing(spark, messy, monkeypatch, job):
-    monkeypatch.setattr(lifecycle, "MAX_STATES_AS_COLUMNS", 2)
-    assert_same(JOBS[job](spark, messy), stated(messy, job))
+def test_a_long_list_of_states_works_too(spark, tmp_path, job):
+    tables = messy_tables()
+    tables[schemas.CATALOG] += catalog(estado={code: f"Paso '{code}'" for code in range(20, 100)})
+    source = write_tables(tmp_path, tables)
+    assert_same(JOBS[job](spark, source), stated(source, job))
