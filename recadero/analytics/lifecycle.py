@@ -5,16 +5,13 @@ These are the shared definitions behind the analyses. Durations are whole micros
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from itertools import pairwise, product, starmap
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from recadero.domain import FINISHED, MAX_DELIVERY_HOURS, MAX_PHASE_HOURS, REQUESTED
-from recadero.functions.literals import array_literal
-from recadero.functions.temporal import as_micros, micros_between, within_hours
+from recadero.functions.temporal import micros_between, within_hours
 from recadero.operators.sizing import broadcast_if_small
 from recadero.operators.slices import Slices
 from recadero.operators.windows import previous, with_previous
@@ -71,54 +68,56 @@ def requests_with_outcome(
     return services.where(F.col("requested_at").isNotNull())
 
 
-def times_per_state(
-    star: Star, times: Mapping[str, str], keys: Sequence[str] = ()
-) -> tuple[DataFrame, list[str | None]]:
-    """Per service, an array for each SQL aggregate in ``times``; and the names of the states.
+def state_visits(star: Star, keys: Sequence[str] = (), **times: str) -> tuple[DataFrame, list[str]]:
+    """One row per service with a column per known state, and those columns' names in process order.
 
-    The arrays and the names have a place for each known state, in process order. The states are a
-    short list kept by hand, so each can have columns of its own, and a service is down to one row
+    Such a column is a struct of the ``times``, SQL aggregates over the service's events in the
+    state, followed by the state's ``place`` and ``name``. It is null if the first time is.
+
+    The states are a short list kept by hand. With columns for each, a service is down to one row
     before the only shuffle.
     """
-    states = sorted(star.state.select(STATE_KEY, STATE_NAME).collect())
-    aggregates = [
-        F.expr(f"{time} FILTER (WHERE {STATE_KEY} = {key}) AS {name}_{place}")
-        for name, time in times.items()
-        for place, (key, _) in enumerate(states)
-    ]
-
-    def as_array(name: str) -> str:
-        places = ", ".join(f"{name}_{place}" for place in range(len(states)))
-        return f"cast(array({places}) AS array<timestamp_ntz>) AS {name}"
-
-    services = star.per_service(star.events, *aggregates, keys=keys)
-    return services.selectExpr(SERVICE, *keys, *map(as_array, times)), [name for _, name in states]
-
-
-def phase_label(start: str | None, end: str | None) -> str | None:
-    """The name of the phase between two states; None unless they have different names."""
-    return None if None in (start, end) or start == end else start + PHASE_SEPARATOR + end
+    states = sorted(star.state.select(STATE_KEY, STATE_NAME).collect()) or [("NULL", None)]
+    aggregates, visits = [], {}
+    for place, (key, name) in enumerate(states):
+        in_state = f"FILTER (WHERE {STATE_KEY} = {key})"
+        aggregates += [f"{time} {in_state} AS {field}_{place}" for field, time in times.items()]
+        fields = [*(f"{field}_{place} AS {field}" for field in times), f"{place} AS place"]
+        visit = F.struct(*map(F.expr, fields), F.lit(name).cast("string").alias("name"))
+        visits[f"visit_{place}"] = F.when(visit[next(iter(times))].isNotNull(), visit)
+    services = star.per_service(star.events, *map(F.expr, aggregates), keys=keys)
+    return services.withColumns(visits), list(visits)
 
 
 def phases(star: Star, keys: Sequence[str] = (), max_hours: float = MAX_PHASE_HOURS) -> DataFrame:
-    """One row per service and phase, with its label ``Fase`` and its wait in ``micros``.
+    """One row per service and phase: ``from_state``, ``to_state``, ``micros`` and ``Fase``.
 
     A service's events are taken in process order, then by time with untimed ones first. A phase
     runs from the last event of one state to the first of the next that the service visited. It is
-    kept if it has a label, both events have a time and the wait is below ``max_hours``.
+    kept if both have a time and a name, the names differ and the wait is below ``max_hours``.
 
     Only the first and last event in each state matter, and those are aggregates, so no service's
     events are ever sorted.
     """
     # An untimed event enters its state long before any real time, so that phase is not kept.
-    first = f"min(coalesce({EVENT_TIME}, TIMESTAMP_NTZ '-99999-01-01'))"
-    services, names = times_per_state(star, {"entry": first, "exit": f"max({EVENT_TIME})"}, keys)
-    labels = array_literal(starmap(phase_label, product(names, names)), StringType())
-    label = F.get(labels, F.col("origin") * len(names) + F.col("place"))
+    entry = f"min(coalesce({EVENT_TIME}, TIMESTAMP_NTZ '-99999-01-01'))"
+    services, visits = state_visits(star, keys, entered_at=entry, left_at=f"max({EVENT_TIME})")
+
+    def phase_into(place: int) -> Column:
+        # The first state is paired with itself, which the rule on names then drops.
+        visit, before = F.col(visits[place]), F.coalesce(*reversed(visits[: max(place, 1)]))
+        return F.struct(
+            before["name"].alias("from_state"),
+            visit["name"].alias("to_state"),
+            micros_between(before["left_at"], visit["entered_at"]).alias("micros"),
+        )
+
+    steps = F.inline(F.array(*map(phase_into, range(len(visits)))))
     return (
-        _with_steps(services, len(names))
-        .select(SERVICE, *keys, label.alias("Fase"), as_micros(F.col("wait")).alias("micros"))
-        .where(F.isnotnull("Fase") & within_hours(F.col("micros"), max_hours))
+        services.select(SERVICE, *keys, steps)
+        .where(F.col("from_state") != F.col("to_state"))
+        .where(within_hours(F.col("micros"), max_hours))
+        .withColumn("Fase", F.concat("from_state", F.lit(PHASE_SEPARATOR), "to_state"))
     )
 
 
@@ -131,19 +130,3 @@ def with_origin_city(star: Star, services: DataFrame, how: str = "inner") -> Dat
         .join(broadcast_if_small(cities.toDF("Geografia_Key", "ciudad_id")), "Geografia_Key", how)
         .drop("Sede_Origen_Key", "Geografia_Key")
     )
-
-
-def _with_steps(services: DataFrame, state_count: int) -> DataFrame:
-    """A row per state that a service visited, and one of nulls for each other state.
-
-    A row holds the state's ``place``, that of the state visited before, ``origin``, and the
-    ``wait`` from the ``exit`` of that state to the ``entry`` of this.
-    """
-    places = ", ".join(f"nvl2(entry[{place}], {place}, NULL)" for place in range(state_count))
-    visited = (f"get(visited, {number})" for number in range(-1, max(state_count, 1)))
-    steps = ", ".join(
-        f"struct({start} AS origin, {end} AS place, get(entry, {end}) - get(exit, {start}) AS wait)"
-        for start, end in pairwise(visited)
-    )
-    in_order = f"sort_array(cast(array({places}) AS array<int>)) AS visited"
-    return services.selectExpr("*", in_order).selectExpr("*", f"inline(array({steps}))")

@@ -6,17 +6,15 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from recadero.analytics.lifecycle import (
     PHASE_SEPARATOR,
     requests,
     requests_with_outcome,
-    times_per_state,
+    state_visits,
 )
 from recadero.domain import BEFORE_FIRST_STATE, CANCELLED, FINISHED, MAIN_FLOW, MAX_PHASE_HOURS
 from recadero.functions.classify import flow_position
-from recadero.functions.literals import array_literal
 from recadero.functions.temporal import hours_between, month_start
 from recadero.operators.eventlog import transition_times
 from recadero.operators.joins import with_codes
@@ -52,21 +50,14 @@ def state_transitions(spark: SparkSession, source: SourceLocation) -> DataFrame:
 
 def process_variants(spark: SparkSession, source: StarLocation) -> DataFrame:
     """Discover the paths that services take, each state placed at its first visit."""
-    star = open_star(spark, source)
-    services, names = times_per_state(star, {"first_at": f"min({EVENT_TIME})"})
-    visits = [
-        F.expr(f"nvl2(first_at[{place}], struct(first_at[{place}] AS at, {place} AS place), NULL)")
-        for place, name in enumerate(names)
-        if name is not None
-    ]
-    path = F.sort_array(F.array(*visits).cast("array<struct<at: timestamp_ntz, place: int>>"))
-    named = F.transform("path", lambda place: F.get(array_literal(names, StringType()), place))
+    services, visits = state_visits(open_star(spark, source), first_at=f"min({EVENT_TIME})")
+    names = F.sort_array(F.array(*visits))["name"]
+    # A service without a timed visit to a named state has only null names, and is not counted.
     variants = (
-        services.groupBy(path["place"].alias("path"))
-        .count()
-        .groupBy(F.array_join(named, PHASE_SEPARATOR).alias("variant"))
-        .agg(F.sum(F.when(F.exists("path", F.isnotnull), F.col("count"))).alias("services"))
-        .dropna(subset="services")
+        services.select(names.alias("names"))
+        .groupBy(F.array_join("names", PHASE_SEPARATOR).alias("variant"))
+        .agg(F.count(F.array_max("names")).alias("services"))
+        .where(F.col("services") > 0)
     )
     return variants.withColumn("share", F.col("services") / grand_total(variants, "services"))
 

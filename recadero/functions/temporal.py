@@ -18,25 +18,28 @@ from recadero.domain import MONTH_NAMES, WEEKDAY_NAMES
 MICROS_PER_HOUR = 3_600_000_000
 UNKNOWN_PERIOD = "unknown"
 
-_HOUR_AND_MINUTE = r"\A(?:[01][0-9]|2[0-3]):[0-5][0-9]"
-_ANY_TIME = _HOUR_AND_MINUTE + r":[0-5][0-9](?:\.[0-9]{1,6})?\z"
-_WHOLE_MINUTE = _HOUR_AND_MINUTE + r":00(?:\.0{1,6})?\z"
-
 
 def instant(moment: date) -> Column:
     """A date or datetime as a zone-less literal; ``lit`` would apply the machine's zone."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def is_valid_time(text: Column) -> Column:
-    """Whether ``text`` is exactly ``HH:mm:ss``, optionally with up to six decimals."""
-    return text.rlike(_ANY_TIME)
+def time_of_day(text: Column) -> Column:
+    """A time given as text, as that time on 1 January 1970; null if it is malformed.
+
+    A valid time is exactly ``HH:mm:ss``, optionally with one to six decimals. Spark's cast would
+    also take short fields, blanks and a zone. Checking the length and appending zero decimals
+    leaves no room for those, at far less cost than a regular expression.
+    """
+    length = F.octet_length(text)
+    has_decimals = length.between(10, 15) & (text.substr(9, 1) == ".")
+    zeros = F.when(length == 8, ".0").when(has_decimals, "0000000")
+    return F.concat(F.lit("1970-01-01 "), text, zeros).try_cast("timestamp_ntz")
 
 
 def event_time(day: Column, text: Column) -> Column:
     """A date plus a time of day given as text; null if either is missing or malformed."""
-    written = F.concat(day.cast("string"), F.lit(" "), text)
-    return F.when(is_valid_time(text), written.try_cast("timestamp_ntz"))
+    return time_of_day(text) + F.unix_date(day).cast("interval day")
 
 
 def minute_of_day(text: Column, *, whole_minutes_only: bool) -> Column:
@@ -44,8 +47,11 @@ def minute_of_day(text: Column, *, whole_minutes_only: bool) -> Column:
 
     With ``whole_minutes_only``, a time that has seconds or a fraction is null too.
     """
-    minute = 60 * text.substr(1, 2).try_cast("int") + text.substr(4, 2).try_cast("int")
-    return F.when(text.rlike(_WHOLE_MINUTE if whole_minutes_only else _ANY_TIME), minute)
+    counts = time_of_day(text).isNotNull()
+    if whole_minutes_only:
+        counts &= F.lit("00.000000").startswith(text.substr(7, 9))
+    hour, minute = (text.substr(start, 2).try_cast("int") for start in (1, 4))
+    return F.when(counts, 60 * hour + minute)
 
 
 def hour_start(moment: Column) -> Column:
@@ -72,11 +78,7 @@ def period_label(day: Column) -> Column:
 
 def micros_between(start: Column, end: Column) -> Column:
     """Whole microseconds from ``start`` to ``end``. Limits compare on these, without rounding."""
-    return as_micros(end - start)
-
-
-def as_micros(interval: Column) -> Column:
-    return F.call_function("div", interval, F.expr("INTERVAL '0.000001' SECOND"))
+    return F.call_function("div", end - start, F.expr("INTERVAL '0.000001' SECOND"))
 
 
 def as_hours(micros: Column) -> Column:

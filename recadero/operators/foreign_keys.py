@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from recadero.operators.reshape import stack
 
 
-def reference_counts(
+def foreign_key_counts(
     children: Mapping[str, DataFrame],
     parents: Mapping[str, Mapping[str, DataFrame]],
     sentinel: int | None = None,

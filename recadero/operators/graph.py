@@ -25,10 +25,9 @@ def links_by_shared_value(traits: DataFrame, node: str) -> DataFrame:
     Values are compared by their SHA-256 digest, so that long texts are not shuffled.
     """
     digest = F.sha2(F.to_json(F.struct(*traits.drop(node).columns)), 256)
-    digests = traits.select(node, digest.alias("digest"))
+    digests = materialize(traits.select(node, digest.alias("digest")).distinct())
     slices = Slices(digests, ["digest"], [node])
-    linked = with_scans(digests.distinct(), slices, {"lowest": group_min(F.col(node))}, digests)
-    return linked.select(node, "lowest")
+    return with_scans(digests, slices, {"lowest": group_min(F.col(node))}).select(node, "lowest")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -75,7 +75,7 @@ def with_lookups(
 
 
 def with_codes(rows: DataFrame, *code_lists: DataFrame) -> DataFrame:
-    """``with_lookups`` for reference tables that do not grow with activity."""
+    """``with_lookups`` for code lists and other tables that do not grow with activity."""
     for codes in code_lists:
         rows = rows.join(broadcast_if_small(codes), codes.columns[0], "left")
     return rows

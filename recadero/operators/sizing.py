@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Session settings: input below the first two is not worth splitting, and a reference table up to
-# the third is broadcast.
+# Session settings: input below the first two is not worth splitting, and a code table up to the
+# third is broadcast.
 SMALL_INPUT_BYTES = "spark.recadero.smallInputBytes"
 MIN_SLICE_ROWS = "spark.recadero.minSliceRows"
-REFERENCE_TABLE_BYTES = "spark.recadero.referenceTableBytes"
-_DEFAULTS = {SMALL_INPUT_BYTES: 512 << 10, MIN_SLICE_ROWS: 10_000, REFERENCE_TABLE_BYTES: 10 << 20}
+CODE_TABLE_BYTES = "spark.recadero.codeTableBytes"
+_DEFAULTS = {SMALL_INPUT_BYTES: 512 << 10, MIN_SLICE_ROWS: 10_000, CODE_TABLE_BYTES: 10 << 20}
 
 # A slice is the unit of work that a hot key is cut into: a small share of one shuffle partition.
 SLICES_PER_PARTITION = 8
@@ -35,12 +35,12 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark a reference table, such as a code list, for broadcast if its size allows.
+    """Mark a code list, a calendar or the list of cities for broadcast if its size allows.
 
     Such a table has few keys, so shuffling the large side by them would leave most tasks idle. The
     mark prevents that on a cluster that has turned automatic broadcasts off.
     """
-    fits = estimated_bytes(rows) <= _setting(rows, REFERENCE_TABLE_BYTES)
+    fits = estimated_bytes(rows) <= _setting(rows, CODE_TABLE_BYTES)
     return F.broadcast(rows) if fits else rows
 
 

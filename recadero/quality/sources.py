@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from recadero.domain import Calendar
 from recadero.functions.temporal import event_time, minute_of_day, month_start, period_label
-from recadero.operators.references import reference_counts
+from recadero.operators.foreign_keys import foreign_key_counts
 from recadero.operators.sizing import broadcast_if_small
 from recadero.sources import schemas
 from recadero.sources.operational import SourceLocation, open_sources
@@ -39,7 +39,7 @@ def source_orphans(spark: SparkSession, source: SourceLocation) -> DataFrame:
         schemas.COURIERS: {"user_id": sources.persons},
         schemas.CITIES: {"departamento_id": sources.code_list(schemas.PROVINCE_LIST)},
     }
-    return reference_counts({table: sources.table(table) for table in parents}, parents).select(
+    return foreign_key_counts({table: sources.table(table) for table in parents}, parents).select(
         "child_table", "child_column", "total_rows", "null_rows", "orphan_rows", "orphan_ids"
     )
 

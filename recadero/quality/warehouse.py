@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from recadero.domain import UNKNOWN_KEY
 from recadero.functions.classify import translate
-from recadero.operators.references import reference_counts
+from recadero.operators.foreign_keys import foreign_key_counts
 from recadero.operators.reshape import stack
 from recadero.plans.refresh import prepare, publish, published_or_built
 from recadero.session import materialize
@@ -63,7 +63,7 @@ def check_references(read: TableReader) -> DataFrame:
     }
     parent_of = {column: name for keys in FOREIGN_KEYS.values() for column, name in keys.items()}
     kinds = ("null", "sentinel", "orphan", "matched")
-    return reference_counts(tables, parents, UNKNOWN_KEY).select(
+    return foreign_key_counts(tables, parents, UNKNOWN_KEY).select(
         "child_table",
         "child_column",
         translate(F.col("child_column"), parent_of).alias("parent_table"),

@@ -27,6 +27,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_OWN_FOLDER = f"recadero-{uuid.uuid4().hex}"
+
 # The folders that ``materialize`` has written within the current ``dropping_intermediates``.
 _intermediates: ContextVar[list[Folder]] = ContextVar("intermediates")
 
@@ -62,8 +64,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new path in the shared folder. Jobs write there when they are given no target."""
-    return f"{shared_folder(spark)}/recadero/{label}-{uuid.uuid4().hex}"
+    """A new path in this application's own part of the shared folder, which goes when it ends."""
+    own = Folder(spark, f"{shared_folder(spark)}/{_OWN_FOLDER}")
+    own.create_until_exit()
+    return f"{own.path}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -75,7 +79,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = Folder(spark, scratch_folder(spark, "intermediate"))
     rows.write.parquet(folder.path)
-    folder.remove_at_exit()
     _intermediates.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder.path)
 

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 class Database:
     """Connection settings, always given by the caller.
 
-    ``options`` are Spark's JDBC options, such as ``user``, ``password`` and ``driver``. They and
-    the URL, which may hold a password too, are left out of the object's printed form.
+    ``options`` are Spark's JDBC options, such as ``user`` and ``password``. They and the URL,
+    which may hold a password too, are left out of the object's printed form.
     ``connections`` is the most that one read or write opens at a time.
     """
 

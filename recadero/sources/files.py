@@ -54,11 +54,12 @@ class Folder:
     def remove(self) -> None:
         """Drop the folder now. Only for folders that the application made itself."""
         self._fs.delete(self._child(""), True)
-        self._fs.cancelDeleteOnExit(self._child(""))
 
-    def remove_at_exit(self) -> None:
-        """Drop the folder when the application ends. Only for folders that it made itself."""
-        self._fs.deleteOnExit(self._child(""))
+    def create_until_exit(self) -> None:
+        """Make the folder and drop it when the application ends. One that exists is left alone."""
+        if not self.exists():
+            self._fs.mkdirs(self._child(""))
+            self._fs.deleteOnExit(self._child(""))
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

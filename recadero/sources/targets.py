@@ -21,7 +21,7 @@ def target_folder(spark: SparkSession, target: Target, label: str) -> str:
     if target is not None:
         return os.fspath(target)
     folder = scratch_folder(spark, label)
-    logger.info("no target given; writing to %s", folder)
+    logger.info("no target given; this trial run keeps its tables in %s until it ends", folder)
     return folder
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from recadero import plain_sql
-from recadero.operators.sizing import MIN_SLICE_ROWS, REFERENCE_TABLE_BYTES, SMALL_INPUT_BYTES
+from recadero.operators.sizing import CODE_TABLE_BYTES, MIN_SLICE_ROWS, SMALL_INPUT_BYTES
 from recadero.sources.schemas import SCHEMAS
 from recadero.warehouse import model
 
@@ -42,7 +42,7 @@ WAREHOUSE_SQL = (
 # With these, small tables take the paths of large ones: nothing is broadcast, hot keys are split.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    REFERENCE_TABLE_BYTES: "-1",
+    CODE_TABLE_BYTES: "-1",
     SMALL_INPUT_BYTES: "-1",
     MIN_SLICE_ROWS: "1",
 }

@@ -1,7 +1,10 @@
 from __future__ import annotations
 
+import random
+import re
 from datetime import date, datetime, timedelta
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,6 +38,34 @@ def test_malformed_times_give_nothing(values_of):
     assert set(values_of(times + minutes)) == {None}
 
 
+def test_only_exactly_written_times_are_accepted(large):
+    """Valid times, deliberately corrupted in many ways, against a regular expression."""
+    chance = random.Random(4)
+    scraps = [*"0125690::..+- \t\n\0TZ٣", "", "", "UT", "UTC", "GMT", "+1", "+01:", "+0100"]
+    texts = set()
+    for _ in range(200_000):
+        text = chance.choice(("08:05:00", "23:59:59.999999", "00:00:00.0", "1:2:3", "10:20:00.00"))
+        for _ in range(chance.randrange(4)):
+            place = chance.choice((chance.randrange(len(text) + 1), len(text)))
+            text = text[:place] + chance.choice(scraps) + text[place + chance.randrange(3) :]
+        texts.add(text)
+
+    def expected(text):
+        if not re.fullmatch(r"([01][0-9]|2[0-3])(:[0-5][0-9]){2}(\.[0-9]{1,6})?", text):
+            return text, None, None, None
+        time = datetime.strptime(f"2024-03-10 {text[:8]}.{text[9:] or 0}", "%Y-%m-%d %H:%M:%S.%f")
+        minute = 60 * time.hour + time.minute
+        return text, time, minute, None if time.second or time.microsecond else minute
+
+    text = F.col("text")
+    parsed = large.createDataFrame(pa.table({"text": sorted(texts)})).select(
+        text,
+        temporal.event_time(F.lit(date(2024, 3, 10)), text),
+        *(temporal.minute_of_day(text, whole_minutes_only=exact) for exact in (False, True)),
+    )
+    assert set(rows_of(parsed)) == set(map(expected, texts))
+
+
 @pytest.mark.parametrize("exact, expected", [(True, [485, 485, None, None]), (False, [485] * 4)])
 def test_minute_of_day(values_of, exact, expected):
     times = map(F.lit, ("08:05:00", "08:05:00.000000", "08:05:30", "08:05:00.250"))

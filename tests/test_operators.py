@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from recadero.operators import footprint, versioning, windows
 from recadero.operators.asof import as_of_join
 from recadero.operators.footprint import Footprint
+from recadero.operators.foreign_keys import foreign_key_counts
 from recadero.operators.joins import hot_keys, spread_join
 from recadero.operators.keys import with_dense_key, with_missing_keys
 from recadero.operators.quantiles import median, percentile, ranked
-from recadero.operators.references import reference_counts
 from recadero.operators.reshape import fill_days, with_count_rank
 from recadero.operators.slices import SLICE, Slices
 from recadero.operators.spans import overlap_profile, unite_spans
@@ -242,10 +242,10 @@ def test_footprint_keeps_what_a_batch_concerns_and_reaches_the_scan(large, log,
     assert Footprint.of_ids(batch, "id").prune(log, "id").count() == ROWS
 
 
-def test_reference_counts_class_every_row_once(large):
+def test_foreign_key_counts_class_every_row_once(large):
     child = frame(large, [(None,), (-1,), (1,), (1,), (8,), (8,), (9,)], "parent_id bigint")
     parent = frame(large, [(1,), (1,), (2,), (None,)], "id bigint")
-    counts = reference_counts({"child": child}, {"child": {"parent_id": parent}}, sentinel=-1)
+    counts = foreign_key_counts({"child": child}, {"child": {"parent_id": parent}}, sentinel=-1)
     assert rows_of(counts) == [("child", "parent_id", 7, 1, 1, 3, 2, 2)]
 
 
