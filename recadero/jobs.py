@@ -70,6 +70,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         periods.period_partitioned_load,
         validated.fact_validated_load,
         incremental.fact_incremental_load,
+        incremental.merge_recent,
         export.warehouse_database_load,
         summaries.accumulating_snapshot,
         summaries.approx_period_counts,

@@ -10,20 +10,17 @@ import math
 from collections.abc import Mapping
 from itertools import accumulate
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from recadero.functions.literals import array_literal
-from recadero.operators.sizing import (
-    SAMPLE_ROWS_PER_SLICE,
-    SLICES_PER_PARTITION,
-    shuffle_partitions,
-    slice_sample,
-)
+from recadero.operators.sizing import part_sample
 
 RANGE = "_range"
+SAMPLE_ROWS_PER_RANGE = 64
 
 # The low bits of ``monotonically_increasing_id`` count the rows of a partition.
 _PLACE_IN_PARTITION = (1 << 33) - 1
@@ -34,11 +31,12 @@ class IdRanges:
 
     def __init__(self, rows: DataFrame, column: str) -> None:
         self.column, self._cuts = column, []
-        if (sample := slice_sample(rows.select(F.col(column).cast("double")))) is not None:
-            ids = sorted(row[0] for row in sample.collect())
-            slices = len(ids) // SAMPLE_ROWS_PER_SLICE
-            count = min(slices, max(shuffle_partitions(rows), slices // SLICES_PER_PARTITION))
-            self._cuts = sorted({ids[len(ids) * n // count] for n in range(1, count)})
+        ids = rows.select(F.col(column).cast("double"))
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        if (sample := part_sample(ids, cores, SAMPLE_ROWS_PER_RANGE)) is not None:
+            drawn = np.sort(sample.toArrow()[column].to_numpy())
+            count = round(len(drawn) / SAMPLE_ROWS_PER_RANGE)
+            self._cuts = sorted({float(drawn[len(drawn) * n // count]) for n in range(1, count)})
 
     def __len__(self) -> int:
         return len(self._cuts) + 1

@@ -15,8 +15,9 @@ _DEFAULTS = {SMALL_INPUT_BYTES: 512 << 10, MIN_SLICE_ROWS: 10_000, CODE_TABLE_BY
 # A slice is the unit of work that a hot key is cut into: a small share of one shuffle partition.
 SLICES_PER_PARTITION = 8
 SAMPLE_ROWS_PER_SLICE = 16
-MAX_SLICES = 1 << 16
-PREFERRED_SLICE_ROWS = 2_000_000
+
+LARGE_PART_ROWS = 4_000_000
+MAX_PARTS = 1 << 16
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -44,24 +45,27 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits else rows
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def slice_sample(rows: DataFrame) -> DataFrame | None:
+    """A ``part_sample`` in which ``SAMPLE_ROWS_PER_SLICE`` rows stand for one slice of ``rows``."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return part_sample(rows, SLICES_PER_PARTITION * partitions, SAMPLE_ROWS_PER_SLICE)
 
 
-def slice_sample(rows: DataFrame) -> DataFrame | None:
-    """A uniform sample in which ``SAMPLE_ROWS_PER_SLICE`` rows stand for one slice of ``rows``.
+def part_sample(rows: DataFrame, parts: int, rows_per_part: int) -> DataFrame | None:
+    """A uniform sample with ``rows_per_part`` rows for each part that ``rows`` should be cut into.
 
-    It stays near a million rows at most, whatever the data, and only guides how work is split,
-    never a result. None if one slice holds everything.
+    There are fewer ``parts`` than asked for if they would be tiny, and more if they would be large,
+    up to ``MAX_PARTS``; that bounds the sample. It only guides how work is split, never a result.
+    None if one part holds everything.
     """
     if is_small(rows):
         return None
     count = rows.count()
-    wanted = max(SLICES_PER_PARTITION * shuffle_partitions(rows), count // PREFERRED_SLICE_ROWS)
-    slices = min(wanted, count // _setting(rows, MIN_SLICE_ROWS), MAX_SLICES)
-    if slices < 2:
+    most = min(count // _setting(rows, MIN_SLICE_ROWS), MAX_PARTS)
+    parts = min(max(parts, count // LARGE_PART_ROWS), most)
+    if parts < 2:
         return None
-    return rows.sample(fraction=min(1.0, SAMPLE_ROWS_PER_SLICE * slices / count), seed=0)
+    return rows.sample(fraction=min(1.0, rows_per_part * parts / count), seed=0)
 
 
 def _setting(rows: DataFrame, name: str) -> int:

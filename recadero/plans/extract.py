@@ -1,7 +1,7 @@
 """Landing a faithful copy of the operational tables.
 
-The warehouse build reads some tables more than once, so it should work from a copy that holds
-still, not from the live system. The landing area is itself a valid source folder for every job.
+The landing area is a valid source folder for every job, so one extract can serve them all without
+further load on the live system.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ def source_extract(
     sources = open_sources(spark, source)
     sources.check(*tables)
     landing = open_target(spark, target, "landing")
-    replace_side_by_side(landing, tables, sources.table)
+    replace_side_by_side(landing, tables, sources.for_one_scan)
     landing.commit()
     counts = side_by_side(spark, lambda table: landing.read(table).count(), tables)
     for table, count in zip(tables, counts):

@@ -39,13 +39,31 @@ def fact_incremental_load(
     cutoffs: Sequence[date] = DEFAULT_CUTOFFS,
     settings: LoadSettings = LoadSettings(),
 ) -> DataFrame:
-    """Load the fact in batches that end at ``cutoffs``, keeping the keys of earlier batches."""
+    """Load all history in batches that end at ``cutoffs``, keeping the keys of earlier batches."""
     sources, folder = open_sources(spark, source), target_folder(spark, target, "warehouse")
     for batch in dated_batches(sources, cutoffs):
         fact = merge_batch(sources, folder, *batch, settings=settings)
     return fact
 
 
+def merge_recent(
+    spark: SparkSession,
+    source: SourceLocation,
+    target: str,
+    *,
+    since: date,
+    settings: LoadSettings = LoadSettings(),
+) -> DataFrame:
+    """Merge the events and incidents from ``since`` on, and undated ones, as the next batch.
+
+    Rows that are already stored do no harm, so reach back as far as rows can come late.
+    """
+    sources = open_sources(spark, source)
+    _, (_, events, incidents) = dated_batches(sources, [since])
+    batch = Store(spark, target).notes.get("last_batch", 0) + 1
+    return merge_batch(sources, target, batch, events, incidents, settings=settings)
+
+
 def dated_batches(sources: Sources, cutoffs: Sequence[date]) -> Iterator[Batch]:
     """Number, events and incidents of each batch. The last takes the rest, undated rows too."""
 
@@ -90,7 +108,10 @@ def merge_batch(
             partial(_missing_events, sources, warehouse.read_as_inserted(FACT), events),
         )
     inserted = _insert_events(sources, warehouse, events, batch, settings)
-    warehouse.commit(last_fact_key=warehouse.notes.get("last_fact_key", 0) + inserted)
+    warehouse.commit(
+        last_fact_key=warehouse.notes.get("last_fact_key", 0) + inserted,
+        last_batch=max(batch, warehouse.notes.get("last_batch", 0)),
+    )
     logger.info("batch %d: inserted %d fact rows", batch, inserted)
     return warehouse.read(FACT)
 

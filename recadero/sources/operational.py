@@ -6,6 +6,7 @@ import os
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from functools import reduce
+from threading import Lock
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
-from recadero.session import side_by_side
+from recadero.session import scratch_folder, side_by_side
 from recadero.sources import schemas
 from recadero.sources.database import Database
 from recadero.sources.files import Folder
@@ -43,12 +44,23 @@ class Sources(ABC):
     def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
         self._opened: dict[str, DataFrame] = {}
+        self._opening = Lock()
         self._checked: set[str] = set()
 
     def table(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            self._opened[name] = self._read(name)
-        return self._opened[name]
+        """A table that gives the same rows however often a job scans it."""
+        with self._opening:
+            if name not in self._opened:
+                self._opened[name] = self._read(name)
+            return self._opened[name]
+
+    def for_one_scan(self, name: str) -> DataFrame:
+        """``table`` without that promise, for a job that only copies it."""
+        return self.table(name)
+
+    def reopen(self) -> None:
+        """Let later calls to ``table`` see rows that have been added since the earlier ones."""
+        self._opened.clear()
 
     def code_list(self, name: str) -> DataFrame:
         """The catalog rows of one list. Lists are kept by hand and do not grow with activity."""
@@ -167,7 +179,7 @@ class FrameSources(Sources):
 
 
 class DatabaseSources(Sources):
-    """The operational database itself. Land it with ``source_extract`` before heavy work.
+    """The operational database itself. As it keeps changing, jobs work on a copy of each table.
 
     ``relations`` maps a table to its name in the database, or to an aliased subquery, where they
     differ; a ``TIME`` column has to be cast to text there. ``code_lists`` is for systems that keep
@@ -190,11 +202,16 @@ class DatabaseSources(Sources):
     def stamp(self, name: str) -> str:
         return self._relation(name)
 
-    def _read(self, name: str) -> DataFrame:
+    def for_one_scan(self, name: str) -> DataFrame:
         self.check(name)
         declared = SCHEMAS[name].names
         return self._load(name, split_by=declared[0]).select(*declared)
 
+    def _read(self, name: str) -> DataFrame:
+        rows, copy = self.for_one_scan(name), scratch_folder(self.spark, name)
+        rows.write.parquet(copy)
+        return self.spark.read.schema(SCHEMAS[name]).parquet(copy)
+
     def _found_schema(self, name: str) -> StructType:
         try:
             return self._load(name, split_by=None).schema

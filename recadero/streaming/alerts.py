@@ -13,7 +13,6 @@ from recadero.domain import ASSIGNED, REQUESTED
 from recadero.functions.temporal import instant
 from recadero.operators.footprint import Footprint
 from recadero.operators.joins import with_codes
-from recadero.sources import schemas
 from recadero.sources.operational import FolderSources, Sources
 from recadero.sources.store import Store
 from recadero.sources.targets import Target, open_target
@@ -53,8 +52,8 @@ def stream_unassigned_alerts(
     store.declare(WAITING, _ALERT_SCHEMA)
     store.declare(MILESTONES, _MILESTONE_SCHEMA, key=["servicio_id"])
     merge = partial(_merge, sources, timedelta(minutes=minutes))
-    events = feed.read(sources, schemas.EVENTS)
-    return feed.run(f"stream_unassigned_alerts({minutes})", events, store, merge).read(ALERTS)
+    feed.run(f"stream_unassigned_alerts({minutes})", sources, store, merge)
+    return store.read(ALERTS)
 
 
 def _merge(sources: Sources, patience: timedelta, events: DataFrame, store: Store) -> None:

@@ -32,7 +32,7 @@ def stream_event_dedup(
     sources, store = FolderSources(spark, source), open_target(spark, target, DISTINCT_EVENTS)
     store.declare(DISTINCT_EVENTS, _SCHEMA)
     store.declare(EVENT_QUARANTINE, schemas.SCHEMAS[schemas.EVENTS])
-    store = feed.run("stream_event_dedup", feed.read(sources, schemas.EVENTS), store, _merge)
+    feed.run("stream_event_dedup", sources, store, _merge)
     return store.read(DISTINCT_EVENTS).drop("day")
 
 

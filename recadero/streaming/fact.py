@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from recadero.plans.tables import write_missing_dimensions
-from recadero.sources import schemas
 from recadero.sources.operational import FolderSources
 from recadero.sources.store import Store
 from recadero.sources.targets import Target, open_target
@@ -38,5 +37,5 @@ def stream_fact_load(
         rows = fact_rows(for_batch(sources, events), tables.read, settings.time_match)
         tables.append(LIVE_FACT, rows)
 
-    job = f"stream_fact_load({settings.time_match.value})"
-    return feed.run(job, feed.read(sources, schemas.EVENTS), warehouse, merge).read(LIVE_FACT)
+    feed.run(f"stream_fact_load({settings.time_match.value})", sources, warehouse, merge)
+    return warehouse.read(LIVE_FACT)

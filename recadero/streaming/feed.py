@@ -46,17 +46,27 @@ class Feed:
     inbox: SourceFolder | None = None
 
     def read(self, sources: FolderSources, table: str) -> DataFrame:
+        """An operational table as a stream, under its declared schema."""
         if self.inbox is not None:
             sources = FolderSources(sources.spark, self.inbox)
         if self.batch_files:
             return sources.stream(table, {"maxFilesPerTrigger": str(self.batch_files)})
         return sources.stream(table, {"maxBytesPerTrigger": str(self.batch_bytes)})
 
-    def run(self, job: str, rows: DataFrame, store: Store, merge: Merge) -> Store:
-        """Merge each batch of ``rows`` into the tables of ``store``; return it as the run left it.
+    def run(
+        self,
+        job: str,
+        sources: FolderSources,
+        store: Store,
+        merge: Merge,
+        rows: DataFrame | None = None,
+    ) -> None:
+        """Merge each batch of the events, or of other streamed ``rows``, into ``store``.
 
         ``job`` names the job and the settings that its tables depend on. A target belongs to one.
+        Every batch sees the other ``sources`` as they are by then, new services included.
         """
+        rows = self.read(sources, schemas.EVENTS) if rows is None else rows
         checkpoint = f"{store.root}/_checkpoint"
         if store.notes.get("stream", job) != job:
             raise ValueError(f"{store.root} belongs to {store.notes['stream']}, not to {job}")
@@ -68,6 +78,7 @@ class Feed:
             if number <= store.notes.get("batch", -1):
                 logger.info("%s: batch %d was stored before the last stop", job, number)
                 return
+            sources.reopen()
             with dropping_intermediates():
                 merge(batch, store)
             for name in store.names:
@@ -82,7 +93,6 @@ class Feed:
         else:
             writer = writer.trigger(processingTime=f"{self.poll_seconds} seconds")
         writer.start().awaitTermination()
-        return store
 
 
 def batch_star(sources: Sources, events: DataFrame, services: Footprint | None = None) -> LiveStar:

@@ -11,7 +11,6 @@ from recadero.analytics.lifecycle import with_origin_city
 from recadero.domain import REQUESTED
 from recadero.functions.temporal import hour_start
 from recadero.operators.footprint import Footprint
-from recadero.sources import schemas
 from recadero.sources.operational import FolderSources, Sources
 from recadero.sources.store import Store
 from recadero.sources.targets import Target, open_target
@@ -32,8 +31,7 @@ def stream_hourly_requests(
     hour = "day date, hour_start timestamp_ntz"
     store.declare(HOURLY_REQUESTS, f"{hour}, ciudad_id bigint, services bigint", key=_CELL)
     store.declare(COUNTED_REQUESTS, f"{hour}, ciudad_id bigint, {SERVICE} bigint")
-    events = feed.read(sources, schemas.EVENTS)
-    store = feed.run("stream_hourly_requests", events, store, partial(_merge, sources))
+    feed.run("stream_hourly_requests", sources, store, partial(_merge, sources))
     return store.read(HOURLY_REQUESTS).drop("day")
 
 

@@ -52,7 +52,7 @@ def stream_incident_recovery(
     arrivals = reports.unionByName(deliveries, allowMissingColumns=True)
 
     merge = partial(_merge, timedelta(hours=within_hours))
-    store = feed.run(f"stream_incident_recovery({within_hours:g})", arrivals, store, merge)
+    feed.run(f"stream_incident_recovery({within_hours:g})", sources, store, merge, arrivals)
     return store.read(RECOVERIES).select(
         "servicio_id",
         "fecha_novedad",

@@ -12,7 +12,6 @@ from recadero.domain import REQUESTED
 from recadero.functions.temporal import time_slot
 from recadero.operators.footprint import Footprint
 from recadero.operators.spans import unite_spans
-from recadero.sources import schemas
 from recadero.sources.operational import FolderSources, Sources
 from recadero.sources.store import Store
 from recadero.sources.targets import Target, open_target
@@ -44,8 +43,7 @@ def stream_courier_shifts(
     sources, store = FolderSources(spark, source), open_target(spark, target, SHIFTS)
     store.declare(SHIFTS, _SCHEMA, key=["first_day", *_KEY])
     merge = partial(_merge, sources, timedelta(hours=idle_hours))
-    events = feed.read(sources, schemas.EVENTS)
-    store = feed.run(f"stream_courier_shifts({idle_hours:g})", events, store, merge)
+    feed.run(f"stream_courier_shifts({idle_hours:g})", sources, store, merge)
     return store.read(SHIFTS).select(*_COLUMNS)
 
 

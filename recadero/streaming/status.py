@@ -30,8 +30,7 @@ def stream_service_status(
     """Keep each service's latest state. A late event counts, but never displaces a newer one."""
     sources, store = FolderSources(spark, source), open_target(spark, target, SERVICE_STATUS)
     store.declare(SERVICE_STATUS, _SCHEMA, key=["servicio_id"])
-    events = feed.read(sources, schemas.EVENTS)
-    store = feed.run("stream_service_status", events, store, partial(_merge, sources))
+    feed.run("stream_service_status", sources, store, partial(_merge, sources))
     return store.read(SERVICE_STATUS)
 
 

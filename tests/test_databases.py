@@ -48,10 +48,18 @@ def test_an_extract_replaces_the_last_with_a_faithful_copy(
 
 
 def test_a_database_table_is_read_over_several_connections(spark, operational_database):
-    events = open_sources(spark, operational_database).events
+    events = open_sources(spark, operational_database).for_one_scan(schemas.EVENTS)
     assert events.rdd.getNumPartitions() == operational_database.connections
 
 
+def test_a_table_holds_still_while_the_database_changes(spark, golden):
+    database, clients = Database.embedded(), open_sources(spark, golden).clients
+    database.replace(schemas.CLIENTS, clients)
+    opened = open_sources(spark, database).clients
+    database.replace(schemas.CLIENTS, clients.limit(1))
+    assert_same(opened, clients)
+
+
 def test_tables_may_have_other_names_and_lists_tables_of_their_own(spark, golden):
     database, sources = Database.embedded(), open_sources(spark, golden)
     states = sources.code_list(schemas.STATE_LIST)

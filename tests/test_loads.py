@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from recadero.analytics.delays import phase_delays
 from recadero.plans.audit import AUDIT_LOG, load_audit
-from recadero.plans.incremental import dated_batches, merge_batch
+from recadero.plans.incremental import dated_batches, merge_batch, merge_recent
 from recadero.plans.periods import PERIOD, load_by_period, reload_period
 from recadero.plans.validated import QUARANTINE, fact_validated_load
 from recadero.sources import schemas
@@ -113,7 +113,7 @@ def test_batches_keep_keys_correct_incidents_and_survive_a_stop(spark, golden, t
         merge_batch(sources, target, number, failing(events, "hora"), incidents)
     assert stored() == after_first
 
-    merge_batch(sources, target, number, events, incidents)
+    merge_recent(spark, golden, target, since=date(2024, 1, 15))
     after_second = stored()
     assert after_second[:3] == [(1, 1, 3, 1, 2), (2, 2, 3, 1, 2), (3, 4, 3, 2, 2)]
     assert after_second[-1] == (12, 3, 1, 1, 1)

@@ -12,7 +12,7 @@ from recadero.jobs import JOBS, TOPICS
 from recadero.sources import schemas
 from recadero.sources.store import Store
 from recadero.streaming.alerts import stream_unassigned_alerts
-from recadero.streaming.dedup import DISTINCT_EVENTS, EVENT_QUARANTINE, stream_event_dedup
+from recadero.streaming.dedup import DISTINCT_EVENTS, EVENT_QUARANTINE
 from recadero.streaming.feed import Feed
 from recadero.streaming.shifts import stream_courier_shifts
 from recadero.streaming.status import stream_service_status
@@ -112,8 +112,13 @@ def test_a_target_belongs_to_one_job_and_its_settings(spark, golden, tmp_path):
         stream_unassigned_alerts(spark, golden, tmp_path, minutes=45)
 
 
-def test_a_polling_job_takes_in_files_until_it_is_stopped(spark, golden, tmp_path):
-    feed, target = Feed(poll_seconds=1, inbox=tmp_path), tmp_path / "target"
+def test_a_polling_job_takes_in_new_events_and_services_until_it_is_stopped(spark, tmp_path):
+    target = tmp_path / "target"
+    deliver(tmp_path, GOLDEN[schemas.CATALOG], schemas.CATALOG)
+
+    def request(service):
+        deliver(tmp_path, [GOLDEN[schemas.SERVICES][service - 1]], schemas.SERVICES)
+        deliver(tmp_path, [event(service, service, 1, "2024-05-02 10:00:00")])
 
     def wait_for(batch):
         deadline = time.monotonic() + 120
@@ -121,15 +126,15 @@ def test_a_polling_job_takes_in_files_until_it_is_stopped(spark, golden, tmp_pat
             assert time.monotonic() < deadline
             time.sleep(0.2)
 
-    deliver(tmp_path, [event(1, 1, 1, "2024-05-02 10:00:00")])
+    request(1)
     with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(stream_event_dedup, spark, golden, target, feed=feed)
+        feed = Feed(poll_seconds=1)
+        running = pool.submit(stream_service_status, spark, tmp_path, target, feed=feed)
         try:
             wait_for(0)
-            resent = event(2, 1, 1, "2024-05-02 10:00:00.000")
-            deliver(tmp_path, [resent, event(3, 1, 2, "2024-05-02 10:05:00")])
+            request(2)
             wait_for(1)
         finally:
             for query in spark.streams.active:
                 query.stop()
-        assert sorted_rows(running.result().select("event_id")) == [(1,), (3,)]
+        assert sorted_rows(running.result().select("servicio_id")) == [(1,), (2,)]
