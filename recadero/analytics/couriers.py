@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from recadero.analytics.incidents import with_incident_flag
 from recadero.analytics.lifecycle import delivery_micros, first_time_in
 from recadero.domain import ASSIGNED, DELIVERED, FINISHED, REQUESTED
+from recadero.functions.sets import set_contains, small_set
 from recadero.functions.temporal import as_hours
 from recadero.operators.joins import with_codes
 from recadero.operators.picks import value_counts
@@ -41,11 +42,12 @@ def courier_busy_hours(spark: SparkSession, source: StarLocation) -> DataFrame:
     """Count the couriers at work and the services under way in each hour of the day."""
     star = open_star(spark, source)
     work = star.events_in().where(F.col(STATE_NAME) != REQUESTED)
+    services = star.per_service(work, small_set(F.hour(EVENT_TIME)).alias("hours"), keys=[COURIER])
     return (
-        star.per_service(work, by=[F.hour(EVENT_TIME).alias("Hora_Del_Dia")], keys=[COURIER])
+        services.withColumn("Hora_Del_Dia", F.explode(F.sequence(F.lit(0), F.lit(23))))
+        .where(set_contains(F.col("hours"), F.col("Hora_Del_Dia")))
         .groupBy("Hora_Del_Dia", COURIER)
-        .agg(F.count("Hora_Del_Dia").alias("services"))
-        .where(F.col("services") > 0)
+        .agg(F.count("*").alias("services"))
         .join(_courier_ids(star), COURIER, "left")
         .groupBy("Hora_Del_Dia")
         .agg(F.count("mensajero_id").alias("couriers"), F.sum("services").alias("services"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recadero.analytics.lifecycle import (
@@ -15,6 +15,7 @@ from recadero.analytics.lifecycle import (
 )
 from recadero.domain import BEFORE_FIRST_STATE, CANCELLED, FINISHED, MAIN_FLOW, MAX_PHASE_HOURS
 from recadero.functions.classify import flow_position
+from recadero.functions.sets import set_contains, set_size, small_set
 from recadero.functions.temporal import hours_between, month_start
 from recadero.operators.eventlog import transition_times
 from recadero.operators.joins import with_codes
@@ -70,7 +71,7 @@ def process_conformance(spark: SparkSession, source: StarLocation) -> DataFrame:
     # Untimed events sort first. They are passed over here, as a filter would parse all times twice.
     position = F.when(F.col(EVENT_TIME).isNotNull(), F.col("place"))
     is_backward = previous(EVENT_TIME).isNotNull() & (position < previous("place"))
-    furthest, visited = F.max(position), F.bit_count(F.bit_or(_position_bit(position)))
+    furthest, visited = F.max(position), set_size(small_set(position))
     deviations = {
         "skipped_states": furthest - visited,
         "repeated_events": F.count(position) - visited,
@@ -93,7 +94,7 @@ def state_funnel(spark: SparkSession, source: StarLocation) -> DataFrame:
     star = open_star(spark, source)
     position = flow_position(F.col(STATE_NAME))
     services = requests(
-        star, F.bit_or(_position_bit(position)).alias("visited"), F.max(position).alias("furthest")
+        star, small_set(position).alias("visited"), F.max(position).alias("furthest")
     )
     month = month_start(F.col("requested_at")).alias("request_month")
     stages = (
@@ -102,8 +103,9 @@ def state_funnel(spark: SparkSession, source: StarLocation) -> DataFrame:
         .select("*", F.posexplode(F.lit(list(MAIN_FLOW))).alias("index", "state_name"))
         .withColumn("position", F.col("index") + 1)
     )
-    reached = F.sum(F.col("count") * F.bit_get("visited", "position"))
-    stopped = F.sum(F.col("count") * (F.col("furthest") == F.col("position")).cast("int"))
+    stage, count = F.col("position"), F.col("count")
+    reached = F.sum(F.when(set_contains(F.col("visited"), stage), count).otherwise(0))
+    stopped = F.sum(F.when(F.col("furthest") == stage, count).otherwise(0))
     return stages.groupBy("request_month", "position", "state_name").agg(
         reached.alias("reached"),
         stopped.alias("stopped"),
@@ -184,8 +186,3 @@ def event_log_transition_times(
     """Measure the transitions of any Parquet event log, given its case, state and time columns."""
     log = spark.read.parquet(f"{os.fspath(source)}/{table}.parquet")
     return transition_times(log, case, state, time, [tie], max_hours)
-
-
-def _position_bit(position: Column) -> Column:
-    """A set of flow positions is kept as the bits of one integer."""
-    return F.call_function("shiftleft", F.lit(1), position)

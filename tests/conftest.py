@@ -7,6 +7,9 @@ from recadero.session import build_session
 from tests.datasets import GOLDEN, messy_clicks, messy_tables
 from tests.support import AS_IF_LARGE, data_folder, write_tables
 
+# The tests are thousands of short jobs, too short for the JVM's optimising compiler to pay off.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,9 +20,10 @@ def spark(tmp_path_factory):
         "spark.default.parallelism": "8",
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
-        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch} {QUICK_START_JVM}",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*,2]", settings)

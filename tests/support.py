@@ -62,7 +62,7 @@ def started_ahead(request, compute: Callable) -> Iterator[dict[str, Future]]:
         for test in request.session.items
         if test.module is request.module and request.fixturename in test.fixturenames
     ]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {test.name: pool.submit(compute, **test.callspec.params) for test in tests}
     pool.shutdown(cancel_futures=True)
 

@@ -15,7 +15,7 @@ from recadero.models.segments import CLUSTERS, PROFILE, client_usage_clusters
 from recadero.sources import schemas
 from recadero.sources.operational import open_sources
 from recadero.sources.store import Store
-from tests.support import assert_same, data_folder, run_sql, stated
+from tests.support import assert_same, data_folder, run_sql, started_ahead, stated
 
 MODELS = (
     dispatch.delivery_time_model,
@@ -121,21 +121,33 @@ def test_clusters_are_compact_and_stored(spark, scale, tmp_path):
     np.testing.assert_allclose(stored.iloc[:, 2:], means, atol=1e-9)
 
 
+@pytest.fixture(scope="module")
+def figures(request, spark, messy, golden, empty):
+    """The last column of each case's result: its predictions, or its distances."""
+    folders = {"messy": messy, "golden": golden, "empty": empty}
+
+    def run(model, tables="golden", **options):
+        return model(spark, folders[tables], **options).toArrow().columns[-1].to_numpy()
+
+    yield from started_ahead(request, run)
+
+
 @pytest.mark.parametrize("model", MODELS)
 @pytest.mark.parametrize("tables", ["messy", "golden", "empty"])
-def test_odd_or_scarce_rows_give_finite_figures(request, spark, model, tables):
-    result = model(spark, request.getfixturevalue(tables)).toArrow()
-    figures = result.columns[-1].to_numpy()
-    assert np.isfinite(figures).all() and (figures >= 0).all()
-    assert len(figures) > 0 or tables != "messy"
+def test_odd_or_scarce_rows_give_finite_figures(request, figures, model, tables):
+    found = figures[request.node.name].result()
+    assert np.isfinite(found).all() and (found >= 0).all()
+    assert len(found) > 0 or tables != "messy"
 
 
 @pytest.mark.parametrize("model", MODELS[:2])
-def test_without_training_services_there_are_no_rows(spark, golden, model):
-    assert model(spark, golden, cutoff=date(2000, 1, 1)).isEmpty()
+@pytest.mark.parametrize("cutoff", [date(2000, 1, 1)])
+def test_without_training_services_there_are_no_rows(request, figures, model, cutoff):
+    assert len(figures[request.node.name].result()) == 0
 
 
 @pytest.mark.parametrize("model", MODELS[:2])
-def test_one_training_service_is_enough_to_score_the_rest(spark, golden, model):
-    figures = model(spark, golden, cutoff=date(2024, 2, 1)).toArrow().columns[-1].to_numpy()
-    assert len(figures) == 2 and np.isfinite(figures).all()
+@pytest.mark.parametrize("cutoff", [date(2024, 2, 1)])
+def test_a_training_service_or_two_are_enough_to_score_the_rest(request, figures, model, cutoff):
+    found = figures[request.node.name].result()
+    assert len(found) == 2 and np.isfinite(found).all()
