@@ -36,6 +36,7 @@ def receive_client_edits(store: Store, table: str, log: DataFrame) -> DataFrame:
 
 
 def site_edits(log: DataFrame) -> DataFrame:
+    """The log's site edits, under the site table's column names."""
     return _edits_of(log, "sede", "sede_id", SITE_ATTRIBUTES)
 
 

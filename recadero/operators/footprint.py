@@ -33,10 +33,12 @@ class Footprint:
 
     @classmethod
     def of_ids(cls, batch: DataFrame, column: str) -> Footprint:
+        """The footprint of an integer column."""
         return cls(batch.select(column), _ID_BLOCK_BITS, 0, F.lit)
 
     @classmethod
     def of_days(cls, batch: DataFrame, column: str, margin_days: int = 0) -> Footprint:
+        """The footprint of a date or time column, widened by ``margin_days`` on both sides."""
         days = batch.select(F.unix_date(F.col(column).cast("date")))
         return cls(days, 0, margin_days, lambda day: F.date_from_unix_date(F.lit(day)))
 

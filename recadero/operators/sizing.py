@@ -32,6 +32,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def is_small(rows: DataFrame) -> bool:
+    """Whether ``rows`` is too small to be worth sampling or splitting."""
     return estimated_bytes(rows) <= _setting(rows, SMALL_INPUT_BYTES)
 
 

@@ -144,7 +144,9 @@ def _correct_incidents(warehouse: Store, superseding: DataFrame, batch: int) ->
 def _missing_events(sources: Sources, stored: DataFrame, events: DataFrame) -> DataFrame:
     """The ``events`` that have a service but no stored row yet."""
     nearby = Footprint.of_ids(events, "id").prune(stored, EVENT_ID)
-    unseen = events.join(nearby.select(F.col(EVENT_ID).alias("id")), "id", "left_anti")
+    # Sorted ids compress so well that Spark would take millions of them for a small table.
+    loaded = nearby.select(F.col(EVENT_ID).alias("id")).hint("merge")
+    unseen = events.join(loaded, "id", "left_anti")
     services = Footprint.of_ids(events, "servicio_id").prune(sources.services, "id")
     known = services.select(F.col("id").alias("servicio_id"))
     like = events.select("servicio_id")

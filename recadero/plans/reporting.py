@@ -100,19 +100,21 @@ def warehouse_sql(
 
 
 def query_warehouse(spark: SparkSession, warehouse: str | os.PathLike, statement: str) -> DataFrame:
-    """Expose the published tables as temporary views and run ``statement`` over them.
+    """Run ``statement`` with the published tables available under their names.
 
     Spark runs a command as soon as it is given one, so the text is handed over as a subquery,
-    where Spark's own parser accepts nothing but a query. This guards against mistakes; keeping
-    hostile users out is a matter of storage permissions.
+    where Spark's own parser accepts nothing but a query. The names exist for this statement only.
+    This guards against mistakes; keeping hostile users out is a matter of storage permissions.
     """
     published = Store(spark, warehouse).require(model.TABLES)
-    for table in model.TABLES:
-        published.read(table).createOrReplaceTempView(table)
+    tables = {table: published.read(table) for table in model.TABLES}
+    names = ", ".join(f"{table} AS (SELECT * FROM {{{table}}})" for table in tables)
+    query = statement.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
     try:
-        result = spark.sql(f"SELECT * FROM (\n{statement.strip().rstrip(';')}\n)")
+        result = spark.sql(f"WITH {names} SELECT * FROM (\n{query}\n)", **tables)
     except ParseException as error:
-        raise RefusedStatementError("only a single, well-formed query may be run") from error
+        reason = str(error).strip().splitlines()[0]
+        raise RefusedStatementError(f"only a single query may be run: {reason}") from error
     if _RUNS_CODE.search(result._jdf.queryExecution().analyzed().toString()):
         raise RefusedStatementError("a query may not run scripts or Java methods")
     return result

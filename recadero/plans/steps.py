@@ -39,6 +39,8 @@ class Inputs:
 
 @dataclass(frozen=True)
 class Step:
+    """How to build a table, from the sources that it ``reads`` and the tables it ``needs``."""
+
     build: Callable[[Inputs], DataFrame]
     reads: tuple[str, ...] = ()
     needs: tuple[str, ...] = ()

@@ -59,6 +59,7 @@ class Store:
         return list(self._tables)
 
     def require(self, names: Iterable[str]) -> Store:
+        """This store, or ``MissingTableError`` if it lacks one of the tables."""
         missing = [name for name in names if name not in self]
         if missing:
             raise MissingTableError(f"{self.root} holds no published table {', '.join(missing)}")

@@ -40,11 +40,12 @@ def test_a_missing_warehouse_is_reported_and_nothing_is_created(spark, tmp_path)
 
 def test_every_table_can_be_queried_by_name(spark, messy, messy_warehouse):
     assert_warehouse_of(messy, lambda t: query_warehouse(spark, messy_warehouse, f"TABLE {t}"))
+    assert spark.catalog.listTables() == []
 
 
 def test_a_query_may_have_comments_named_parts_and_an_order(spark, messy_warehouse):
     statement = """
-        -- Words such as DROP TABLE are harmless here.
+        -- Words such as DROP TABLE, and {braces}, are harmless here.
         WITH years AS (SELECT Ano, count(*) AS days FROM Dim_Fecha GROUP BY Ano)
         SELECT * FROM years ORDER BY days DESC, Ano DESC;
     """
