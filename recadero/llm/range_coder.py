@@ -39,8 +39,9 @@ _FLOOR, _FULL_RANGE = 1 << _FLOOR_BITS, 1 << (_FLOOR_BITS + _DIGIT_BITS)
 
 _ORDER_2, _ORDER_1, _ORDER_0, _UNIFORM = range(4)
 _PREDICTORS, _SITUATIONS = 4, 8
-_CONTEXT_SLOTS, _CONTEXT_MULTIPLIER = 1 << 11, 1237
-_FIRST_FIT = 16
+# The hashed contexts of orders 2 and 1. A block has far more distinct pairs than distinct ids.
+_CONTEXT_SLOTS, _CONTEXT_MULTIPLIER = (1 << 13, 1 << 11), 40_503
+_FIRST_FIT = 32
 
 # An *entry* holds an id with its first slot and its number of slots in one predictor's share.
 _ID_MASK, _COUNT_SHIFT, _COUNT_MASK, _FIRST_SHIFT = MAX_VOCABULARY - 1, 24, (1 << 15) - 1, 39
@@ -64,17 +65,16 @@ def encode_blocks(ids: np.ndarray, block_ids: int, vocabulary: int) -> list[byte
         model.ids[: len(block), lane] = block
     last_digits = 0
     for steps in model.epochs():
-        for step, entry in zip(steps, model.counted_entries(steps)):
-            actual = model.ids[step].astype(np.int64)
+        for step, is_new, slot, further_slots in zip(steps, *model.fallbacks(steps)):
             second, first, cell = model.predict()
-            is_new, missed_second = entry == 0, second != actual
-            missed_both = missed_second & (first != actual)
-            cell += missed_second.view(np.uint8) + missed_both + (missed_both & is_new)
+            missed_second = (second != model.ids[step]).view(np.uint8)
+            missed_both = (first != model.ids[step]).view(np.uint8) & missed_second
+            cell += missed_second + (missed_both << is_new)
             unit = model.units.take(cell)
-            slot = ((entry >> 16) + actual * is_new) * missed_both
-            slots = np.maximum((entry & 0xFFFF) * missed_both, 1)
-            coder.narrow(model.starts.take(cell) + unit * slot, unit * slots)
-            model.learn(step, actual, cell)
+            fallback_unit = unit * missed_both
+            start = model.starts.take(cell) + fallback_unit * slot
+            coder.narrow(start, unit + fallback_unit * further_slots)
+            model.learn(step, cell)
             if step == len(blocks[-1]) - 1:
                 last_digits = coder.digits_needed(-1)
     digits = coder.finish()
@@ -97,14 +97,15 @@ def decode_blocks(blocks: Sequence[bytes], vocabulary: int) -> np.ndarray:
             np.add(second, _ONE_SLOT, out=predicted[_ORDER_2])
             np.add(first, _ONE_SLOT, out=predicted[_ORDER_1])
             target = coder.target()
-            cell += 2 * (target >= model.starts[2:].take(cell))
+            cell += 2 * (target >= model.starts[2:].take(cell)).view(np.uint8)
             cell += target >= model.starts[1:].take(cell)
             start, unit = model.starts.take(cell), model.units.take(cell)
             # Lanes that are damaged or past their end point anywhere, hence the clipping.
             entry = entries.take(origins.take(cell) + (target - start) // unit, mode="clip")
             slots = (entry >> _COUNT_SHIFT) & _COUNT_MASK
             coder.narrow(start + unit * (entry >> _FIRST_SHIFT), unit * slots)
-            model.learn(step, entry & _ID_MASK, cell)
+            model.ids[step] = entry & _ID_MASK
+            model.learn(step, cell)
     decoded = [lane[:length] for lane, length in zip(_transposed(model.ids), lengths)]
     for number, (block, ids) in enumerate(zip(blocks, decoded)):
         if not block.startswith(_header(ids)):
@@ -121,10 +122,9 @@ class _Mixture:
 
     def __init__(self, lanes: int, steps: int, vocabulary: int) -> None:
         self._lanes, self._vocabulary = np.arange(lanes), vocabulary
-        self.ids = np.zeros((steps, lanes), np.min_scalar_type(vocabulary - 1))
-        self._followers = np.zeros((2, lanes * _CONTEXT_SLOTS), self.ids.dtype)
-        self._first_context = self._lanes * _CONTEXT_SLOTS
-        self._contexts = [self._first_context, self._first_context]
+        self.ids = np.zeros((steps, lanes), np.uint16 if vocabulary <= 1 << 16 else np.uint32)
+        self._followers = [np.zeros(slots * lanes, self.ids.dtype) for slots in _CONTEXT_SLOTS]
+        self._contexts, self._last_ids = [self._lanes, self._lanes], np.zeros_like(self.ids[0])
         self._first_cell = self._situation = self._lanes * _SITUATIONS * _PREDICTORS
         self._wins = np.ones(lanes * _SITUATIONS * _PREDICTORS, np.int32)
 
@@ -133,6 +133,7 @@ class _Mixture:
         start = 0
         while start < len(self.ids):
             stop = min(max(2 * start, _FIRST_FIT), len(self.ids))
+            self._will_fit_again = stop < len(self.ids)
             self._count_ids(start)
             self._weigh_predictors(start)
             yield range(start, stop)
@@ -144,17 +145,24 @@ class _Mixture:
         first = self._followers[_ORDER_1].take(self._contexts[_ORDER_1])
         return second, first, self._situation + (second == first).view(np.uint8) * _PREDICTORS
 
-    def learn(self, step: int, actual: np.ndarray, cell: np.ndarray) -> None:
-        self.ids[step] = actual
+    def learn(self, step: int, cell: np.ndarray) -> None:
+        """A context's slots of all lanes lie together, so frequent contexts stay in the cache."""
+        actual = self.ids[step]
         for followers, context in zip(self._followers, self._contexts):
-            followers[context] = self.ids[step]
-        self._wins[cell] += 1
+            followers[context] = actual
+        if self._will_fit_again:
+            self._wins[cell] += 1
         self._situation = self._first_cell + (cell & (_PREDICTORS - 1)) * (2 * _PREDICTORS)
-        pair = self._contexts[_ORDER_1] * _CONTEXT_MULTIPLIER + actual
-        self._contexts = [self._first_context + (n & (_CONTEXT_SLOTS - 1)) for n in (pair, actual)]
-
-    def counted_entries(self, steps: range) -> np.ndarray:
-        """For encoding: each coming id's order-0 slots as ``first << 16 | count``; 0 if none."""
+        pair = (self._last_ids * _CONTEXT_MULTIPLIER ^ actual) * _CONTEXT_MULTIPLIER >> 3
+        self._last_ids = actual
+        self._contexts = [
+            (context & (slots - 1)) * np.uint32(len(actual)) + self._lanes
+            for context, slots in zip((pair, actual), _CONTEXT_SLOTS)
+        ]
+
+    def fallbacks(self, steps: range) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For encoding the coming ids where orders 2 and 1 miss: whether each is new to its block,
+        its first slot among the uniform or the counted ones, and how many further slots it has."""
         coming = _transposed(self.ids[steps.start : steps.stop])
         found, by_id = np.empty(coming.shape, np.int32), np.zeros(self._vocabulary, np.int32)
         slots = (self._firsts << 16 | self._counts).astype(np.int32)
@@ -163,7 +171,10 @@ class _Mixture:
             by_id[seen] = slots[start:stop]
             found[lane] = by_id.take(coming[lane])
             by_id[seen] = 0
-        return _transposed(found)
+        found = _transposed(found)
+        is_new = (found == 0).view(np.uint8)
+        first = (found >> 16) + self.ids[steps.start : steps.stop].astype(np.int32) * is_new
+        return is_new, first, (found & 0xFFFF) + is_new - 1
 
     def entries_by_slot(self) -> tuple[np.ndarray, np.ndarray]:
         """For decoding: the entry of every slot, and where those of each cell begin."""
@@ -193,8 +204,8 @@ class _Mixture:
         wins = self._wins.reshape(-1, _PREDICTORS)
         spare = (1 << _PROBABILITY_BITS) - slots.sum()
         units = 1 + wins * spare // (wins.sum(axis=1, keepdims=True) * np.maximum(slots, 1))
-        shares = units * slots
-        self.units, self.starts = units.ravel(), (shares.cumsum(axis=1) - shares).ravel()
+        starts = units @ np.triu(np.tile(slots[:, None], _PREDICTORS), 1)
+        self.units, self.starts = units.astype(np.int32).ravel(), starts.astype(np.int32).ravel()
 
 
 class _Encoder:
@@ -247,7 +258,7 @@ class _Decoder:
         self._scale = np.full(len(lanes), _FULL_RANGE >> _PROBABILITY_BITS)
 
     def target(self) -> np.ndarray:
-        return self._code // self._scale
+        return (self._code // self._scale).astype(np.int32)
 
     def narrow(self, start: np.ndarray, size: np.ndarray) -> None:
         self._code -= self._scale * start
@@ -268,7 +279,7 @@ def _header(ids: np.ndarray) -> bytes:
 def _stated_length(block: bytes) -> int:
     if len(block) < _HEADER.size + 8 or len(block) % 4:
         raise DamagedBlock("a block is cut short")
-    if (length := _HEADER.unpack_from(block)[0]) > MAX_BLOCK_IDS:
+    if not 0 < (length := _HEADER.unpack_from(block)[0]) <= MAX_BLOCK_IDS:
         raise DamagedBlock("a block states an impossible length")
     return length
 

@@ -31,9 +31,9 @@ from recadero.llm.range_coder import DamagedBlock, decode_blocks, encode_blocks
 from recadero.llm.tokens import TextEncoder
 from recadero.operators.sizing import broadcast_if_small
 
-BLOCK_IDS = 4096
-FRAME_IDS = 8 << 20
-SHARD_BYTES = 128 << 20
+BLOCK_IDS = 2048
+FRAME_IDS = 3 << 20
+SHARD_BYTES = 32 << 20
 
 _FRAMES = (
     "ids_before long, n_ids long, vocabulary long, "

@@ -17,11 +17,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from recadero.llm.batches import binaries, joined_bytes, lists, ranges
+from recadero.llm.batches import batch_slices, binaries, bounds_of, joined_bytes, lists, ranges
 from recadero.llm.words import is_between
 
 ID_LISTS = pa.list_(pa.int32())
-MEMO_BYTES = 64 << 20
+MEMO_BYTES = 32 << 20
 
 
 def tokenizer_file(name: str | os.PathLike, folder: str | os.PathLike | None = None) -> Path:
@@ -56,11 +56,14 @@ class TextEncoder:
 
 
 class WordMemo:
-    """Remembers the ids that ``encode`` gives to words; starts afresh beyond ``MEMO_BYTES``."""
+    """Remembers the ids that ``encode`` gives to words.
+
+    Beyond ``MEMO_BYTES`` it forgets the later half, since frequent words tend to be met early.
+    """
 
     def __init__(self, encode: Callable[[pa.Array], pa.ListArray]) -> None:
         self._encode = encode
-        self._forget()
+        self._words, self._ids = pa.array([], pa.binary()), pa.array([], ID_LISTS)
 
     def ids(self, data: np.ndarray, bounds: np.ndarray, may_cut: np.ndarray) -> pa.ListArray:
         """The ids of each text, given whether it ``may_cut`` between each two adjacent bytes."""
@@ -74,7 +77,8 @@ class WordMemo:
 
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
         if self._words.nbytes + self._ids.nbytes > MEMO_BYTES:
-            self._forget()
+            half = len(self._words) // 2
+            self._words, self._ids = self._words[:half], self._ids[:half]
         asked_as = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
         remembered = np.flatnonzero(asked_as >= 0)
         rows = np.full(len(words), -1)
@@ -85,21 +89,21 @@ class WordMemo:
             self._words = pa.concat_arrays([self._words, words.take(new)])
         return self._ids.take(rows)
 
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.binary()), pa.array([], ID_LISTS)
-
 
 class _LoadedTokenizer:
     """Cuts texts only where the tokenizer itself would; other kinds get each text whole."""
 
-    _STRINGS_PER_CALL = 4096
+    _BYTES_PER_CALL, _WORDS_PER_STRING = 64 << 10, 64
 
     def __init__(self, definition: str) -> None:
         settings = json.loads(definition)
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.highest_id = max(self._tokenizer.get_vocab().values())
+        vocabulary = self._tokenizer.get_vocab()
+        self.highest_id = max(vocabulary.values())
+        self._token_bytes = np.zeros(self.highest_id + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._added = [token["content"] for token in settings["added_tokens"]]
         splitter = settings["pre_tokenizer"] or {}
         self._is_byte_level = (
@@ -108,7 +112,7 @@ class _LoadedTokenizer:
             and splitter.get("use_regex", True)
             and not splitter["add_prefix_space"]
         )
-        self._memo = WordMemo(self._encode_each)
+        self._memo = WordMemo(self._encode_words)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         data, bounds = joined_bytes(texts)
@@ -127,10 +131,22 @@ class _LoadedTokenizer:
         holds = pc.match_substring_regex(texts, "|".join(escaped)).fill_null(False)
         return np.flatnonzero(holds.to_numpy(zero_copy_only=False))
 
-    def _encode_each(self, values: pa.Array) -> pa.ListArray:
-        strings, encoded = values.cast(pa.string()).to_numpy(zero_copy_only=False), []
-        for start in range(0, len(strings), self._STRINGS_PER_CALL):
-            some = strings[start : start + self._STRINGS_PER_CALL].tolist()
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """The library is twice as fast on strings of many words, whose ids their bytes then part."""
+        data, bounds = joined_bytes(words)
+        starts_string = np.arange(len(bounds)) % self._WORDS_PER_STRING == 0
+        starts_string[1:] |= np.append(~_byte_level_cuts(data), True)[bounds[1:] - 1]
+        strings = binaries(data, bounds[starts_string])
+        ids = self._encode_each(strings).values.to_numpy()
+        token_bounds = bounds_of(self._token_bytes[ids])
+        if token_bounds[-1] != len(data) or len(self._holding_added_tokens(strings.cast("string"))):
+            return self._encode_each(words)
+        return lists(ids, token_bounds.searchsorted(bounds))
+
+    def _encode_each(self, strings: pa.Array) -> pa.ListArray:
+        encoded = []
+        for rows in batch_slices(strings, self._BYTES_PER_CALL):
+            some = strings[rows].cast(pa.string()).to_pylist()
             results = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
             encoded.append(pa.array([result.ids for result in results], ID_LISTS))
         return pa.concat_arrays(encoded)
