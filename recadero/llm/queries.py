@@ -22,7 +22,7 @@ from recadero.llm.simhash import near_duplicate_groups
 from recadero.llm.substrings import cut_repeats
 from recadero.llm.token_files import read_token_files, write_token_files
 from recadero.llm.tokens import TextEncoder, tokenizer_file
-from recadero.llm.unigram import PieceModel, decode_pieces, encode_pieces
+from recadero.llm.unigram import PieceModel, verified_pieces
 from recadero.sources.targets import Target, target_folder
 
 BYTE_LEVEL_TOKENIZER, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
@@ -146,11 +146,11 @@ def sentencepiece_round_trip(
     """Each document's piece ids, and whether they decode to exactly its text."""
     model = PieceModel.load(tokenizer_file(PIECE_MODEL, tokenizer_dir))
     docs = read_documents(spark, corpus)
-    return docs.select("doc_id", "text", encode_pieces("text", model).alias("ids")).select(
+    return docs.select("doc_id", verified_pieces("text", model).alias("pieces")).select(
         "doc_id",
-        F.zeroifnull(F.array_size("ids")).cast("long").alias("n_tokens"),
-        decode_pieces("ids", model).eqNullSafe(F.col("text")).alias("round_trip"),
-        "ids",
+        F.zeroifnull(F.array_size("pieces.ids")).cast("long").alias("n_tokens"),
+        "pieces.round_trip",
+        "pieces.ids",
     )
 
 

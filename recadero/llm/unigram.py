@@ -39,7 +39,8 @@ MARKER, UNKNOWN = "▁", " ⁇ "
 # A character that falls back to bytes scores this much less than the worst piece.
 FALLBACK_PENALTY = 10.0
 
-_LATTICE_BYTES, _IDS_PER_BATCH = 256 << 10, 1 << 20
+_LATTICE_BYTES = 128 << 10
+_VERIFIED = pa.struct({"ids": ID_LISTS, "round_trip": pa.bool_()})
 
 
 @dataclass(frozen=True)
@@ -93,19 +94,39 @@ def decode_pieces(ids: Column | str, model: PieceModel) -> Column:
     Null gives null. Control pieces give nothing, an unknown, null or impossible id gives ``⁇``
     between spaces, and bytes that are no valid UTF-8 give the replacement character.
     """
-    data, bounds = joined_bytes(pa.array([*model.surfaces, UNKNOWN.encode()]))
-    unknown, sizes = len(model.surfaces), np.diff(bounds)
-
-    def decode(id_lists: pa.ListArray) -> pa.Array:
-        flat = id_lists.flatten().fill_null(unknown).to_numpy()
-        flat = np.where((flat >= 0) & (flat < unknown), flat, unknown)
-        ends = bounds_of(sizes[flat])[bounds_of(id_lists.value_lengths().fill_null(0).to_numpy())]
-        spelled = binaries(data.take(ranges(bounds[flat], sizes[flat])), ends).to_pylist()
+    return batchwise(_Speller(model).decode, ids, pa.string())
+
+
+def verified_pieces(text: Column | str, model: PieceModel) -> Column:
+    """A struct of the ``ids`` of ``text``, and whether they decode to it: ``round_trip``.
+
+    Unlike the two columns above side by side, this needs only one Python worker per task.
+    """
+    speller = _Speller(model)
+
+    def verify(texts: pa.Array) -> pa.Array:
+        ids = _segmenter(model).encode(texts)
+        restored = speller.decode(ids)
+        same = pc.coalesce(pc.equal(restored, texts), pc.and_(restored.is_null(), texts.is_null()))
+        return pa.StructArray.from_arrays([ids, same], type=_VERIFIED)
+
+    return batchwise(verify, text, _VERIFIED)
+
+
+class _Speller:
+    def __init__(self, model: PieceModel) -> None:
+        self._surfaces = pa.array([*model.surfaces, UNKNOWN.encode()])
+
+    def decode(self, id_lists: pa.ListArray) -> pa.Array:
+        unknown = len(self._surfaces) - 1
+        ids = id_lists.flatten().fill_null(unknown).to_numpy()
+        pieces = self._surfaces.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
+        data, piece_bounds = joined_bytes(pieces)
+        bounds = piece_bounds[bounds_of(id_lists.value_lengths().fill_null(0).to_numpy())]
+        spelled = binaries(data, bounds).to_pylist()
         texts = [text.removeprefix(b" ").decode(errors="replace") for text in spelled]
         return pa.array(texts, pa.string(), mask=id_lists.is_null())
 
-    return batchwise(decode, ids, pa.string(), _IDS_PER_BATCH)
-
 
 class _Segmenter:
     def __init__(self, model: PieceModel) -> None:
