@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -16,8 +19,8 @@ from recadero.session import (
 )
 
 
-def on_a_cluster(settings):
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def on_a_cluster(settings, master="yarn"):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)
 
 
@@ -36,8 +39,22 @@ def test_only_the_intermediates_of_a_block_are_dropped_after_it(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(on_a_cluster({"spark.checkpoint.dir": "hdfs:///work/"})) == "hdfs:///work"
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(on_a_cluster({}))
+    for master in ("yarn", "local-cluster[2,1,1024]"):
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            shared_folder(on_a_cluster({}, master))
+
+
+def test_a_local_session_without_one_is_left_unchanged_and_leaves_nothing(tmp_path):
+    script = """
+from recadero.session import build_session, materialize
+spark = build_session("local[1]")
+print(materialize(spark.range(3)).inputFiles()[0], spark.sparkContext.getCheckpointDir())
+"""
+    folders = dict(TMPDIR=tmp_path, SPARK_CONF_DIR=tmp_path, PYTHONPATH=Path(__file__).parents[1])
+    environment = os.environ | {name: str(folder) for name, folder in folders.items()}
+    printed = subprocess.check_output([sys.executable, "-c", script], env=environment, text=True)
+    assert f"{tmp_path}/recadero-" in printed and printed.split()[-1] == "None"
+    assert list(tmp_path.glob("recadero-*")) == []
 
 
 def test_a_cluster_must_name_its_database():
