@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -61,21 +61,32 @@ def service_delivery_times(
 
 
 def stalled_services(
-    spark: SparkSession, source: StarLocation, *, idle_hours: float = 24.0
+    spark: SparkSession,
+    source: StarLocation,
+    *,
+    idle_hours: float = 24.0,
+    as_of: datetime | None = None,
 ) -> DataFrame:
-    """List the open services that had been silent for ``idle_hours`` when the calendar ended.
+    """List the open services that have been silent for ``idle_hours``, for dispatchers to chase.
 
-    A service is open until it is finished or cancelled. Only timed events in known states count.
+    The moment is ``as_of``, by default that of the latest event of any service. A finishing or
+    cancelling event closes a service, even without a valid time, unless it is known to come later.
+    Silence runs from the last timed event in a known state; a service with none is not listed.
     """
     star = open_star(spark, source)
-    now = instant(star.calendar.last + timedelta(days=1))
-    is_past = F.col(EVENT_TIME) < now
-    is_end = is_past & F.col(STATE_NAME).isin(domain.FINISHED, domain.CANCELLED)
+    is_later = F.lit(False) if as_of is None else F.col(EVENT_TIME) > instant(as_of)
+    is_end = F.col(STATE_NAME).isin(domain.FINISHED, domain.CANCELLED) & ~is_later.eqNullSafe(True)
+    is_past = F.col(EVENT_TIME).isNotNull() & ~is_later
     services = star.per_service(
         star.events_in(),
         F.max(F.when(is_past, F.struct(EVENT_TIME, STATE_KEY, STATE_NAME))).alias("latest"),
         F.count_if(is_end).alias("endings"),
     )
+    if as_of is None:
+        services = materialize(services)
+        now = services.agg(F.max(F.col("latest")[EVENT_TIME])).scalar()
+    else:
+        now = instant(as_of)
     last_time = F.col("latest")[EVENT_TIME]
     return (
         services.where(F.col("endings") == 0)

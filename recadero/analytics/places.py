@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from recadero.analytics.lifecycle import delivery_micros
-from recadero.functions.temporal import as_hours
+from recadero.analytics.lifecycle import last_time_in
+from recadero.domain import FINISHED, MAX_DELIVERY_HOURS
+from recadero.functions.temporal import as_hours, micros_between, within_hours
 from recadero.operators.graph import page_rank
 from recadero.operators.reshape import top
+from recadero.warehouse.model import EVENT_TIME, STATE_NAME
 from recadero.warehouse.star import Star, StarLocation, open_star
 
 _ENDS = ("Sede_Origen_Key", "Geografia_Destino_Key")
@@ -21,14 +23,28 @@ def top_routes(spark: SparkSession, source: StarLocation, *, limit: int = 20) ->
     return top(routes, "services", limit, "origin_city_id", "destination_city_id")
 
 
-def route_delivery_times(spark: SparkSession, source: StarLocation) -> DataFrame:
-    """Give each route's finished services with their mean and longest delivery time."""
+def route_delivery_times(
+    spark: SparkSession, source: StarLocation, *, max_hours: float = MAX_DELIVERY_HOURS
+) -> DataFrame:
+    """Give each route's finished services with their mean and longest delivery time.
+
+    ``deliveries`` counts every finished service, of which ``untimed`` have no valid closing time
+    and ``outliers`` took ``max_hours`` or more. Only the mean leaves the outliers out.
+    """
     star = open_star(spark, source)
-    services = star.per_service(star.events_in(), delivery_micros().alias("micros"), keys=_ENDS)
-    routes = _by_route(star, services.dropna(subset="micros")).agg(
+    services = star.per_service(
+        star.events_in(),
+        F.bool_or(F.col(STATE_NAME) == FINISHED).alias("is_finished"),
+        micros_between(F.min(EVENT_TIME), last_time_in(FINISHED)).alias("micros"),
+        keys=_ENDS,
+    )
+    is_usual = within_hours(F.col("micros"), max_hours)
+    routes = _by_route(star, services.where("is_finished")).agg(
         F.count("*").alias("deliveries"),
-        as_hours(F.avg("micros")).alias("mean_hours"),
-        as_hours(F.max("micros")).alias("max_hours"),
+        F.count_if(F.col("micros").isNull()).alias("untimed"),
+        F.count_if(~is_usual).alias("outliers"),
+        as_hours(F.avg(F.when(is_usual, F.col("micros")))).alias("mean_hours"),
+        as_hours(F.max("micros")).alias("longest_hours"),
     )
     return _between_known_cities(star, routes)
 
