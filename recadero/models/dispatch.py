@@ -7,7 +7,6 @@ effect, so every service gets a prediction.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 from datetime import date
 
@@ -24,6 +23,8 @@ from recadero.analytics.incidents import with_incident_flag
 from recadero.analytics.lifecycle import delivery_micros, requests
 from recadero.domain import MAX_DELIVERY_HOURS
 from recadero.functions.temporal import as_hours, instant, iso_weekday
+from recadero.models import fitting
+from recadero.models.fitting import load_model
 from recadero.session import materialize
 from recadero.sources.operational import SourceLocation, Sources, open_sources
 from recadero.sources.store import Store
@@ -47,7 +48,6 @@ FEATURES = (
     "weekday",
 )
 HASH_BUCKETS = 1 << 16
-MAX_ITERATIONS = 25
 
 # The ridge penalty, as a number of imagined services with no effect that each category starts with.
 PRIOR_SERVICES = 10
@@ -117,14 +117,6 @@ def dispatch_features(sources: Sources, *aggregates: Column) -> DataFrame:
     )
 
 
-def load_model(spark: SparkSession, target: Target, name: str) -> PipelineModel:
-    """The model last stored under ``name``, for scoring new ``dispatch_features``."""
-    store = Store(spark, target)
-    if name not in store.notes:
-        raise LookupError(f"{store.root} holds no model {name}")
-    return PipelineModel.load(f"{store.root}/{store.notes[name]}")
-
-
 def predict_hours(model: PipelineModel, services: DataFrame) -> DataFrame:
     """Add ``predicted_hours``, kept within the range of delivery times that count."""
     hours = F.least(F.greatest(F.expm1("prediction"), F.lit(0.0)), F.lit(MAX_DELIVERY_HOURS))
@@ -153,12 +145,15 @@ def _train(
         numFeatures=HASH_BUCKETS, inputCols=FEATURES, categoricalCols=FEATURES, outputCol="features"
     )
     learner = regression(
-        regParam=PRIOR_SERVICES / count, standardization=False, maxIter=MAX_ITERATIONS, **parameters
+        regParam=PRIOR_SERVICES / count,
+        standardization=False,
+        tol=fitting.TOLERANCE,
+        maxIter=fitting.ITERATION_LIMIT,
+        **parameters,
     )
     model = Pipeline(stages=[hasher, learner]).fit(past)
-    folder = f"{name}/{uuid.uuid4().hex}"
-    model.save(f"{store.root}/{folder}")
-    store.commit(**{name: folder})
+    fitting.report_convergence(name, model.stages[-1].summary.totalIterations)
+    fitting.save_model(store, name, model)
     return model
 
 

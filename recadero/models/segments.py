@@ -11,6 +11,7 @@ from recadero.analytics.lifecycle import requests
 from recadero.domain import DAY_PARTS, HIGH_URGENCY, MEDIUM_URGENCY
 from recadero.functions.classify import day_part
 from recadero.functions.temporal import is_weekend
+from recadero.models import fitting
 from recadero.operators.joins import with_codes
 from recadero.session import materialize, side_by_side
 from recadero.sources.targets import Target, store_table
@@ -73,8 +74,10 @@ def _traits() -> list[Column]:
 def _best_k_means(points: DataFrame, clusters: int) -> KMeansModel:
     def fit(seed: int) -> KMeansModel:
         # The block solver fails when there are fewer distinct profiles than clusters.
-        k_means = KMeans(k=clusters, seed=seed, initSteps=clusters, maxIter=100, solver="row")
-        return k_means.setPredictionCol("cluster").fit(points)
+        k_means = KMeans(k=clusters, seed=seed, initSteps=clusters, solver="row")
+        model = k_means.setMaxIter(fitting.ITERATION_LIMIT).setPredictionCol("cluster").fit(points)
+        fitting.report_convergence(f"k-means from start {seed}", model.summary.numIter)
+        return model
 
     models = side_by_side(points.sparkSession, fit, range(STARTS))
     return min(models, key=lambda model: model.summary.trainingCost)
