@@ -10,6 +10,7 @@ from recadero.history.edits import CLIENT_ATTRIBUTES, CLIENT_ID, client_edits, r
 from recadero.operators.joins import spread_join
 from recadero.operators.keys import with_missing_keys
 from recadero.operators.picks import first_per_group
+from recadero.operators.sizing import slice_sample_or_empty
 from recadero.operators.versioning import first_versions, versions_from_log, with_valid_version
 from recadero.session import materialize
 from recadero.sources import schemas
@@ -95,12 +96,10 @@ def fact_client_as_of(spark: SparkSession, source: SourceLocation) -> DataFrame:
         "servicio_id",
         event_time(F.col("fecha"), F.col("hora")).alias(EVENT_TIME),
     )
-    linked = spread_join(events, payers, "servicio_id", spread_by=EVENT_ID)
-    return with_valid_version(
-        linked.select(EVENT_ID, CLIENT_ID, EVENT_TIME),
-        versions,
-        CLIENT_ID,
-        EVENT_TIME,
-        ["version", *CLIENT_ATTRIBUTES],
-        spread_by=EVENT_ID,
-    ).withColumnRenamed(CLIENT_ID, "cliente_id")
+    columns = [EVENT_ID, CLIENT_ID, EVENT_TIME]
+    linked = spread_join(events, payers, "servicio_id", spread_by=EVENT_ID).select(columns)
+    # Busy clients are found by linking a small sample, so the large join runs only once.
+    sample = slice_sample_or_empty(events).join(payers, "servicio_id").select(columns)
+    values = ["version", *CLIENT_ATTRIBUTES]
+    matched = with_valid_version(linked, versions, CLIENT_ID, EVENT_TIME, values, sample=sample)
+    return matched.withColumnRenamed(CLIENT_ID, "cliente_id")

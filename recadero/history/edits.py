@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recadero.operators.joins import spread_join
-from recadero.sources.store import Store
+from recadero.sources.store import Ranges, Store
 
 CLIENT_ID = "Cliente_ID_Operacional"
 CLIENT_ATTRIBUTES = ("Nombre_Cliente", "Industria_Cliente")
@@ -29,7 +29,7 @@ def receive_client_edits(store: Store, table: str, log: DataFrame) -> DataFrame:
     all of its edits. A log that brings nothing new concerns no client.
     """
     edits = client_edits(log)
-    store.declare(table, edits.schema)
+    store.declare(table, edits.schema, ranges=Ranges("cambio_id"))
     unseen = store.append(table, edits.distinct().join(store.read(table), "cambio_id", "left_anti"))
     concerned = unseen.select(CLIENT_ID).distinct()
     return spread_join(store.read(table), concerned, CLIENT_ID, "left_semi", spread_by="cambio_id")

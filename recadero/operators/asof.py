@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recadero.operators.sizing import fits_broadcast
+from recadero.operators.sizing import fits_broadcast, slice_sample_or_empty
 from recadero.operators.slices import Slices
 from recadero.operators.windows import first_after, last_before, with_scans
 
@@ -22,6 +22,7 @@ def as_of_join(
     *,
     ties: Sequence[str] = (),
     forward: bool = False,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``values`` of the ``timeline`` row with the same ``key`` that is last at or before each
     row's ``time``; nulls if there is none or the row has no key or time.
@@ -29,11 +30,13 @@ def as_of_join(
     With ``forward``, the first at or after it. Timeline rows of one instant are ordered by ``ties``
     and a null timeline time is before all others. Both tables are sorted into one sequence, so the
     cost is their sum, not the product that a range join has for a busy key. Both are scanned more
-    than once, so materialize one that is costly.
+    than once, so materialize one that is costly; or give a ``slice_sample`` of ``rows`` that is
+    cheaper to come by, and they are scanned only once.
     """
-    asked_for = rows.select(key)
-    if fits_broadcast(asked_for):
-        timeline = timeline.join(asked_for, key, "left_semi")
+    if sample is None:
+        sample = slice_sample_or_empty(rows)
+        if fits_broadcast(asked_for := rows.select(key)):
+            timeline = timeline.join(asked_for, key, "left_semi")
     tie_columns = {f"_tie_{column}": column for column in ties}
     marks = timeline.where(F.col(key).isNotNull()).select(
         key,
@@ -42,10 +45,13 @@ def as_of_join(
         *(F.col(column).alias(name) for name, column in tie_columns.items()),
         F.struct(*values).alias("_values"),
     )
-    probes = rows.withColumns({"_side": F.lit(0), "_spread": F.hash(*rows.columns)})
-    sequence = probes.unionByName(marks, allowMissingColumns=True)
 
-    slices = Slices(sequence, [key], [time, "_side", *tie_columns, "_spread"])
+    def interleaved(probes: DataFrame, marks: DataFrame) -> DataFrame:
+        probes = probes.withColumns({"_side": F.lit(0), "_spread": F.hash(*rows.columns)})
+        return probes.unionByName(marks, allowMissingColumns=True)
+
+    sequence, drawn = interleaved(rows, marks), interleaved(sample, slice_sample_or_empty(marks))
+    slices = Slices(drawn, [key], [time, "_side", *tie_columns, "_spread"], is_sample=True)
     nearest = (first_after if forward else last_before)(F.col("_values"))
     is_probe = F.col("_side") == 0
     matched = with_scans(sequence, slices, {"_nearest": nearest}, sequence.where(~is_probe))

@@ -42,14 +42,16 @@ class Footprint:
         days = batch.select(F.unix_date(F.col(column).cast("date")))
         return cls(days, 0, margin_days, lambda day: F.date_from_unix_date(F.lit(day)))
 
-    def prune(self, table: DataFrame, column: str, until: str | None = None) -> DataFrame:
-        """The rows whose ``column``, or whose span from it to ``until``, meets the footprint."""
+    def meets(self, first: int, last: int) -> bool:
+        """Whether the batch may concern an id, or a day since 1970, from ``first`` to ``last``."""
+        ranges = self._ranges
+        return ranges is None or any(low <= last and first <= high for low, high in ranges)
+
+    def prune(self, table: DataFrame, column: str) -> DataFrame:
+        """The rows whose ``column`` lies within the footprint."""
         if fits_broadcast(table) or self._ranges is None:
             return table
-        meets = (
-            (F.col(until or column) >= self._literal(low)) & (F.col(column) <= self._literal(high))
-            for low, high in self._ranges
-        )
+        meets = (F.col(column).between(*map(self._literal, ends)) for ends in self._ranges)
         return table.where(reduce(or_, meets, F.lit(False)))
 
     @cached_property

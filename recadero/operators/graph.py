@@ -4,18 +4,18 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recadero.operators.joins import spread_join
+from recadero.operators.reshape import grand_total
+from recadero.operators.sizing import Profile
 from recadero.operators.slices import Slices
 from recadero.operators.windows import group_min, with_scans
 from recadero.session import materialize
 
-# Up to this many edges, a few megabytes, iterating in memory beats a Spark job per iteration.
-MAX_IN_MEMORY_EDGES = 100_000
+# PageRank stores its scores, and looks how far they have moved, after every so many steps.
+STEPS_PER_CHECK = 8
 
 
 def links_by_shared_value(traits: DataFrame, node: str) -> DataFrame:
@@ -71,12 +71,7 @@ def _are_stars(edges: DataFrame) -> bool:
     return nodes.where((F.col("points") == 1) & (F.col("degree") > 1)).isEmpty()
 
 
-def page_rank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-13,
-    max_in_memory_edges: int = MAX_IN_MEMORY_EDGES,
-) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
     """``node`` and ``score`` for ``edges`` with one row per ``source`` and ``target``.
 
     A node passes its score on in proportion to the edges' positive ``weight``, or evenly to all
@@ -86,50 +81,45 @@ def page_rank(
     if not 0 < damping < 1:
         raise ValueError("the damping must lie between 0 and 1")
     edges = materialize(edges.select("source", "target", F.col("weight").cast("double")))
-    solve = _rank_in_memory if edges.count() <= max_in_memory_edges else _rank_on_cluster
-    return solve(edges, damping, tolerance, math.ceil(math.log(tolerance / 2, damping)) + 1)
-
-
-def _rank_in_memory(edges: DataFrame, damping: float, tolerance: float, steps: int) -> DataFrame:
-    sources, targets, weights = (column.to_numpy() for column in edges.toArrow().columns)
-    nodes, positions = np.unique(np.concatenate([sources, targets]), return_inverse=True)
-    sources, targets = np.split(positions, 2)
-    shares = weights / np.bincount(sources, weights)[sources]
-    size = max(len(nodes), 1)
-    scores = np.full(len(nodes), 1 / size)
-    for _ in range(steps):
-        received = damping * np.bincount(targets, shares * scores[sources], len(nodes))
-        earlier, scores = scores, received + (1 - received.sum()) / size
-        if np.abs(scores - earlier).sum() < tolerance:
+    ends = edges.select("source", "weight").union(edges.select("target", F.lit(0.0)))
+    nodes = materialize(ends.groupBy("source").agg(F.sum("weight").alias("outgoing")))
+    size, relay = nodes.agg(F.count("*"), F.min("source") - 1).first()
+    if size == 0:
+        return nodes.toDF("node", "score")
+
+    moves = materialize(_moves(edges, nodes, size, relay))
+    senders = Profile(moves.select("source"))
+    base = F.when(F.col("source") != relay, (1 - damping) / size).otherwise(0.0)
+
+    def step(scores: DataFrame) -> DataFrame:
+        sent = spread_join(moves, scores, "source", spread_by="target", like=senders)
+        received = F.sum(F.col("share") * F.col("score")).alias("received")
+        totals = sent.groupBy(F.col("target").alias("source")).agg(received)
+        return totals.select("source", (base + damping * F.col("received")).alias("score"))
+
+    scores = moves.where(F.col("source") == relay).select("target", "share").toDF("source", "score")
+    for _ in range(0, math.ceil(math.log(tolerance / 2, damping)), STEPS_PER_CHECK):
+        earlier = scores.withColumnRenamed("score", "earlier")
+        for _ in range(STEPS_PER_CHECK):
+            scores = step(scores)
+        scores = materialize(scores)
+        moved = F.sum(F.abs(F.col("score") - F.col("earlier")))
+        if scores.join(earlier, "source").agg(moved).first()[0] < tolerance:
             break
-    return edges.sparkSession.createDataFrame(pa.table({"node": nodes, "score": scores}))
+    scores = scores.where(F.col("source") != relay).toDF("node", "score")
+    return scores.withColumn("score", F.col("score") / grand_total(scores, "score"))
 
 
-def _rank_on_cluster(edges: DataFrame, damping: float, tolerance: float, steps: int) -> DataFrame:
-    ends = edges.select(F.col("source").alias("node"), "weight").union(
-        edges.select("target", F.lit(0.0))
+def _moves(edges: DataFrame, nodes: DataFrame, size: int, relay: int) -> DataFrame:
+    """The ``share`` of its score that each ``source`` passes to each ``target``.
+
+    Dead ends pass theirs to an extra ``relay`` node, which passes its own to all. That leaves the
+    ratios of the scores as they are, and makes a step one join and one sum, with no total to fetch.
+    """
+    shares = spread_join(edges, nodes, "source", spread_by="target").select(
+        "source", "target", (F.col("weight") / F.col("outgoing")).alias("share")
     )
-    nodes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("outgoing")))
-    size, senders = nodes.agg(F.count("*"), F.count_if(F.col("outgoing") > 0)).first()
-    scores, sent = nodes.withColumn("score", F.lit(1 / size)), senders / size
-    for _ in range(steps):
-        rates = scores.select(
-            F.col("node").alias("source"), F.try_divide("score", "outgoing").alias("rate")
-        )
-        received = (
-            spread_join(edges, rates, "source", spread_by="target")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(F.col("weight") * F.col("rate")).alias("received"))
-        )
-        score = damping * F.zeroifnull("received") + (1 - damping * sent) / size
-        scores = materialize(
-            scores.join(received, "node", "left").select(
-                "node", "outgoing", score.alias("score"), (score - F.col("score")).alias("move")
-            )
-        )
-        moved, sent = scores.agg(
-            F.sum(F.abs("move")), F.sum(F.when(F.col("outgoing") > 0, F.col("score")))
-        ).first()
-        if moved < tolerance:
-            break
-    return scores.select("node", "score")
+    into_relay = nodes.where(F.col("outgoing") == 0).select("source", F.lit(relay), F.lit(1.0))
+    out_of_relay = nodes.select(F.lit(relay), "source", F.lit(1 / size))
+    keeping_relay = edges.sparkSession.range(1).select(F.lit(relay), F.lit(relay), F.lit(0.0))
+    return shares.union(into_relay).union(out_of_relay).union(keeping_relay)

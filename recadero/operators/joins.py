@@ -8,25 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recadero.functions.literals import is_among
-from recadero.operators.sizing import (
-    SAMPLE_ROWS_PER_SLICE,
-    broadcast_if_small,
-    fits_broadcast,
-    slice_sample,
-)
+from recadero.operators.sizing import Profile, broadcast_if_small, fits_broadcast
 
 _SALT = "_salt"
 
 
-def hot_keys(ids: DataFrame) -> dict[int | None, int]:
-    """The values of a one-column frame that fill more than a slice, and how many slices each."""
-    sample = slice_sample(ids)
-    if sample is None:
-        return {}
-    slices = F.ceil(F.count("*") / SAMPLE_ROWS_PER_SLICE).alias("slices")
-    return dict(sample.groupBy(*ids.columns).agg(slices).where(F.col("slices") > 1).collect())
-
-
 def spread_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -34,43 +20,44 @@ def spread_join(
     how: str = "inner",
     *,
     spread_by: str,
-    like: DataFrame | None = None,
-    provided: Column | None = None,
+    like: DataFrame | Profile | None = None,
 ) -> DataFrame:
     """``rows.join(lookup, key, how)`` on an integer id, for inner, left, semi and anti joins.
 
     If Spark finds ``lookup`` small enough to broadcast, skew does not matter. Otherwise the rows
     of each hot key are dealt to several tasks by a hash of column ``spread_by``, and only those
     keys' lookup rows are repeated. Hashing, unlike a random salt, gives a retried task the same
-    rows. ``like`` is a one-column frame with the same spread of keys that is cheaper to sample,
-    and ``provided`` is a further join condition.
+    rows. ``like`` has the same spread of keys and is cheaper to sample: a one-column frame, or a
+    profile with column ``key`` that other operators use too.
     """
     if fits_broadcast(lookup):
-        return _join(rows, lookup, [key], how, provided)
+        return rows.join(lookup, key, how)
     if how == "inner":
         # Spark overestimates a lookup made by joins, and would sooner broadcast compressed rows.
         lookup = lookup.hint("merge")
-    hot = hot_keys(rows.select(key) if like is None else like)
-    if not hot:
-        return _join(rows, lookup, [key], how, provided)
+    if not isinstance(like, Profile):
+        like = Profile(rows.select(key) if like is None else like.toDF(key))
+    if not (hot := like.hot_keys(key)):
+        return rows.join(lookup, key, how)
 
     slices = _slice_count(key, hot)
     dealt = rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), slices))
     repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return _join(dealt, repeated, [key, _SALT], how, provided).drop(_SALT)
+    return dealt.join(repeated, [key, _SALT], how).drop(_SALT)
 
 
 def with_lookups(
-    rows: DataFrame, *lookups: DataFrame, spread_by: str, like: DataFrame | None = None
+    rows: DataFrame, *lookups: DataFrame, spread_by: str, like: DataFrame | Profile | None = None
 ) -> DataFrame:
     """Left-join each lookup on its first column, which is named after a column of ``rows``.
 
-    Hot keys are looked for in the same columns of ``like``, by default ``rows`` itself.
+    Hot keys are looked for, once, in the same columns of ``like``, by default ``rows`` itself.
     """
-    like = rows if like is None else like
-    for lookup in lookups:
-        key = lookup.columns[0]
-        rows = spread_join(rows, lookup, key, "left", spread_by=spread_by, like=like.select(key))
+    keys = [lookup.columns[0] for lookup in lookups]
+    if not isinstance(like, Profile):
+        like = Profile((rows if like is None else like).select(keys))
+    for key, lookup in zip(keys, lookups):
+        rows = spread_join(rows, lookup, key, "left", spread_by=spread_by, like=like)
     return rows
 
 
@@ -88,14 +75,3 @@ def _slice_count(key: str, hot: dict[int | None, int]) -> Column:
         keys_by_count[1 << (count - 1).bit_length()].append(value)
     counts = (F.when(is_among(key, keys), count) for count, keys in sorted(keys_by_count.items()))
     return F.coalesce(*counts, F.lit(1))
-
-
-def _join(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, provided: Column | None
-) -> DataFrame:
-    if provided is None:
-        return rows.join(lookup, keys, how)
-    renamed = {key: f"_lookup_{key}" for key in keys}
-    same_keys = [F.col(key) == F.col(other) for key, other in renamed.items()]
-    joined = rows.join(lookup.withColumnsRenamed(renamed), [*same_keys, provided], how)
-    return joined.drop(*renamed.values())

@@ -7,48 +7,51 @@ before it. The keys depend on the rows alone, not on their partitioning or on re
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
-import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from recadero.functions.literals import array_literal
-from recadero.operators.sizing import part_sample
+from recadero.functions.literals import array_literal, is_among
+from recadero.operators.sizing import Profile
 
 RANGE = "_range"
-SAMPLE_ROWS_PER_RANGE = 64
 
 # The low bits of ``monotonically_increasing_id`` count the rows of a partition.
 _PLACE_IN_PARTITION = (1 << 33) - 1
 
 
+@dataclass(frozen=True)
 class IdRanges:
-    """Consecutive ranges of the unique integer ``column``, with about as many ``rows`` each."""
+    """Consecutive ranges of the unique integer ``column``; each but the first begins at a cut."""
 
-    def __init__(self, rows: DataFrame, column: str) -> None:
-        self.column, self._cuts = column, []
-        ids = rows.select(F.col(column).cast("double"))
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        if (sample := part_sample(ids, cores, SAMPLE_ROWS_PER_RANGE)) is not None:
-            drawn = np.sort(sample.toArrow()[column].to_numpy())
-            count = round(len(drawn) / SAMPLE_ROWS_PER_RANGE)
-            self._cuts = sorted({float(drawn[len(drawn) * n // count]) for n in range(1, count)})
+    column: str
+    cuts: Sequence[float]
 
     def __len__(self) -> int:
-        return len(self._cuts) + 1
+        return len(self.cuts) + 1
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the number of their range, from 0, in column ``RANGE``."""
-        if not self._cuts:
+        if not self.cuts:
             return rows.withColumn(RANGE, F.lit(0))
-        splits = [-math.inf, *self._cuts, math.inf]
+        splits = [-math.inf, *self.cuts, math.inf]
         ranged = Bucketizer(splits=splits, inputCol=self.column, outputCol=RANGE).transform(rows)
         return ranged.withColumn(RANGE, F.col(RANGE).cast("int"))
 
+    def within(self, rows: DataFrame, numbers: Collection[int]) -> DataFrame:
+        """The ``rows`` of the ranges with these ``numbers``. Their outer bounds reach the scan."""
+        if numbers and min(numbers) > 0:
+            below = math.nextafter(self.cuts[min(numbers) - 1], -math.inf)
+            rows = rows.where(F.col(self.column) >= math.ceil(below))
+        if numbers and max(numbers) < len(self.cuts):
+            rows = rows.where(F.col(self.column) <= int(self.cuts[max(numbers)]) - 1)
+        return self.assign(rows).where(is_among(RANGE, numbers)).drop(RANGE)
+
     def number(
         self, rows: DataFrame, key: str, sizes: Mapping[int, int], after: int = 0
     ) -> DataFrame:
@@ -76,7 +79,8 @@ def with_dense_key(
 
     ``like`` has about the same ids, under the same name, and is sampled in place of ``rows``.
     """
-    ranges, sizes = IdRanges(rows if like is None else like, by), {}
+    profile = Profile((rows if like is None else like).select(by))
+    ranges, sizes = IdRanges(by, profile.cuts(by)), {}
     if len(ranges) > 1:
         sizes = dict(ranges.assign(rows).groupBy(RANGE).count().collect())
     return ranges.number(rows, key, sizes, after)

@@ -2,6 +2,13 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter
+from functools import cached_property
+from threading import Lock
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +22,7 @@ _DEFAULTS = {SMALL_INPUT_BYTES: 512 << 10, MIN_SLICE_ROWS: 10_000, CODE_TABLE_BY
 # A slice is the unit of work that a hot key is cut into: a small share of one shuffle partition.
 SLICES_PER_PARTITION = 8
 SAMPLE_ROWS_PER_SLICE = 16
+SAMPLE_ROWS_PER_RANGE = 64
 
 LARGE_PART_ROWS = 4_000_000
 MAX_PARTS = 1 << 16
@@ -47,26 +55,74 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def slice_sample(rows: DataFrame) -> DataFrame | None:
-    """A ``part_sample`` in which ``SAMPLE_ROWS_PER_SLICE`` rows stand for one slice of ``rows``."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return part_sample(rows, SLICES_PER_PARTITION * partitions, SAMPLE_ROWS_PER_SLICE)
+    """A uniform sample in which ``SAMPLE_ROWS_PER_SLICE`` rows stand for one slice of ``rows``.
+
+    None if one slice holds everything.
+    """
+    profile = Profile(rows)
+    return profile.draw(SAMPLE_ROWS_PER_SLICE * profile.slices) if profile.slices > 1 else None
 
 
-def part_sample(rows: DataFrame, parts: int, rows_per_part: int) -> DataFrame | None:
-    """A uniform sample with ``rows_per_part`` rows for each part that ``rows`` should be cut into.
+def slice_sample_or_empty(rows: DataFrame) -> DataFrame:
+    """``slice_sample`` for a caller that goes on to transform it."""
+    sample = slice_sample(rows)
+    return rows.limit(0) if sample is None else sample
 
-    There are fewer ``parts`` than asked for if they would be tiny, and more if they would be large,
-    up to ``MAX_PARTS``; that bounds the sample. It only guides how work is split, never a result.
-    None if one part holds everything.
+
+class Profile:
+    """One count and one sample of a few id columns, shared by all operators that split the table.
+
+    Both are taken when first needed, and not at all for a small table. ``MAX_PARTS`` bounds the
+    sample. It only guides how work is split, never a result.
     """
-    if is_small(rows):
-        return None
-    count = rows.count()
-    most = min(count // _setting(rows, MIN_SLICE_ROWS), MAX_PARTS)
-    parts = min(max(parts, count // LARGE_PART_ROWS), most)
-    if parts < 2:
-        return None
-    return rows.sample(fraction=min(1.0, rows_per_part * parts / count), seed=0)
+
+    def __init__(self, rows: DataFrame) -> None:
+        self._rows, self._sampling = rows, Lock()
+
+    @property
+    def slices(self) -> int:
+        """Into how many slices to cut the table."""
+        partitions = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return self._parts(SLICES_PER_PARTITION * partitions)
+
+    def hot_keys(self, column: str) -> dict[int | None, int]:
+        """The values that fill more than a slice, and how many slices each."""
+        with self._sampling:
+            if self.slices < 2:
+                return {}
+            values = self._sample[column].to_pylist()
+        filled = {key: count * self.slices / len(values) for key, count in Counter(values).items()}
+        return {key: math.ceil(slices) for key, slices in filled.items() if slices > 1}
+
+    def cuts(self, column: str) -> list[float]:
+        """Ascending values that part the table into ranges of about one task's work each."""
+        with self._sampling:
+            if (count := self._ranges) < 2:
+                return []
+            drawn = np.sort(self._sample[column].to_numpy())
+        return sorted({float(drawn[len(drawn) * n // count]) for n in range(1, count)})
+
+    def draw(self, rows: int) -> DataFrame:
+        """A uniform sample of about so many ``rows``."""
+        return self._rows.sample(fraction=min(1.0, rows / self._count), seed=0)
+
+    @property
+    def _ranges(self) -> int:
+        return self._parts(self._rows.sparkSession.sparkContext.defaultParallelism)
+
+    def _parts(self, wanted: int) -> int:
+        """Fewer parts than ``wanted`` if they would be tiny, and more if they would be large."""
+        most = min(self._count // _setting(self._rows, MIN_SLICE_ROWS), MAX_PARTS)
+        return min(max(wanted, self._count // LARGE_PART_ROWS), most)
+
+    @cached_property
+    def _count(self) -> int:
+        return 0 if is_small(self._rows) else self._rows.count()
+
+    @cached_property
+    def _sample(self) -> pa.Table:
+        rows = max(SAMPLE_ROWS_PER_SLICE * self.slices, SAMPLE_ROWS_PER_RANGE * self._ranges)
+        return self.draw(rows).toArrow()
 
 
 def _setting(rows: DataFrame, name: str) -> int:

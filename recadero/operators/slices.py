@@ -32,14 +32,18 @@ class Slices:
     The slices of large groups are numbered from 1, in order; a small group stays whole, as slice 0.
     The cuts are sampled from ``rows``, but any frame with the same columns can be sliced by them.
     Rows that tie on the whole order stay together, so it should end in a column that parts them.
+    With ``is_sample``, ``rows`` already is such a ``slice_sample``.
     """
 
-    def __init__(self, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> None:
+    def __init__(
+        self, rows: DataFrame, group: Sequence[str], order: Sequence[str], is_sample: bool = False
+    ) -> None:
         self.group, self.order = list(group), list(order)
         self._spark = rows.sparkSession
         self._point = F.struct(*group, F.lit(True).alias("_is_row"), *order)
         self._bounds: list[dict] = []
-        if (sample := slice_sample(rows.select(*group, *order))) is not None:
+        sample = rows if is_sample else slice_sample(rows.select(*group, *order))
+        if sample is not None:
             points = sample.select(self._point.alias("point"))
             self._point_type = points.schema["point"].dataType
             self._bounds = self._lower_bounds(points)

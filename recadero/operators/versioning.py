@@ -13,15 +13,11 @@ from pyspark.sql import functions as F
 
 from recadero.functions.temporal import instant
 from recadero.operators.asof import as_of_join
-from recadero.operators.joins import spread_join
 from recadero.operators.keys import with_dense_key
 from recadero.operators.slices import Slices
 from recadero.operators.windows import first_after, last_before, sum_before, with_scans
 from recadero.session import materialize
 
-# Up to this many versions of a key, trying each on a row is cheaper than sorting the rows.
-MAX_VERSIONS_TO_TRY = 128
-
 
 def first_versions(rows: DataFrame) -> DataFrame:
     """``rows`` as versions that have always been valid and still are."""
@@ -75,21 +71,16 @@ def with_valid_version(
     time: str,
     values: Sequence[str],
     *,
-    spread_by: str,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``values`` of the version that was valid for each row's ``key`` at its ``time``, if any.
 
-    ``versions`` is scanned more than once, so materialize it if it is costly.
+    ``versions`` is scanned more than once, so materialize it if it is costly. ``sample`` is as for
+    ``as_of_join``.
     """
-    moment = F.col(time)
-    has_begun = F.coalesce(F.col("valid_from") <= moment, moment.isNotNull())
-    has_not_ended = F.col("valid_to").isNull() | (moment < F.col("valid_to"))
-    if versions.groupBy(key).count().where(F.col("count") > MAX_VERSIONS_TO_TRY).isEmpty():
-        periods = versions.select(key, "valid_from", "valid_to", *values)
-        is_valid = has_begun & has_not_ended
-        matched = spread_join(rows, periods, key, "left", spread_by=spread_by, provided=is_valid)
-        return matched.select(*rows.columns, *values)
-    latest = as_of_join(materialize(rows), versions, key, time, "valid_from", [*values, "valid_to"])
+    has_not_ended = F.col("valid_to").isNull() | (F.col(time) < F.col("valid_to"))
+    wanted = [*values, "valid_to"]
+    latest = as_of_join(rows, versions, key, time, "valid_from", wanted, sample=sample)
     return latest.select(
         *rows.columns, *(F.when(has_not_ended, F.col(value)).alias(value) for value in values)
     )

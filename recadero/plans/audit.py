@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recadero.functions.temporal import instant
@@ -16,11 +16,10 @@ from recadero.sources.operational import SourceLocation, Sources, open_sources
 from recadero.sources.store import Store
 from recadero.sources.targets import Target, target_folder
 from recadero.warehouse import model
-from recadero.warehouse.dimensions import MINUTES_PER_DAY
 from recadero.warehouse.model import LOADED_AT, LoadSettings
 
 AUDIT_LOG = "load_audit"
-DEFAULT_LOAD_TIME = datetime(2026, 1, 15, 2)
+TRIAL_LOAD_TIME = datetime(2026, 1, 15, 2)
 
 
 def load_audit(
@@ -28,17 +27,23 @@ def load_audit(
     source: SourceLocation,
     target: Target = None,
     *,
-    loaded_at: datetime = DEFAULT_LOAD_TIME,
+    loaded_at: datetime | None = None,
     settings: LoadSettings = LoadSettings(),
 ) -> DataFrame:
     """Refresh with ``loaded_at`` on every row, and log the rows read, dropped and written.
 
-    The time comes from the caller, not from a clock, so that a rerun gives the same tables. The
-    audit rows join those of earlier loads in the same commit that publishes the tables.
+    The time comes from the caller, not from a clock, so that a rerun gives the same tables. Only
+    a trial run, which names no target, may go without one. The audit rows join those of earlier
+    loads in the same commit that publishes the tables.
+
+    Dropped rows are counted by the rule that drops them, not by subtraction, so a row that was lost
+    in any other way shows as a difference.
     """
+    if loaded_at is None and target is not None:
+        raise model.RefusedLoadError("an audited load needs its load time")
     sources, folder = open_sources(spark, source), target_folder(spark, target, "warehouse")
-    settings = replace(settings, loaded_at=loaded_at)
-    progress = prepare(sources, folder, settings)
+    settings = replace(settings, loaded_at=loaded_at or TRIAL_LOAD_TIME)
+    progress = prepare(sources, folder, settings, kind=model.LoadKind.AUDITED)
     warehouse = Store(spark, folder)
     record = warehouse.append(AUDIT_LOG, _audit_record(sources, progress, settings).repartition(1))
     publish(progress, warehouse)
@@ -56,26 +61,32 @@ def _audit_record(sources: Sources, tables: Store, settings: LoadSettings) -> Da
         model.DIM_INCIDENT: sources.code_list(schemas.INCIDENT_TYPE_LIST),
         model.FACT: sources.events,
     }
-    generated = {
-        model.DIM_DATE: settings.calendar.day_count,
-        model.DIM_TIME: MINUTES_PER_DAY,
-        model.DIM_INCIDENT: 1,
+    # The tables that drop a source row if this column of it is no id in that table.
+    required = {
+        model.DIM_GEOGRAPHY: ("departamento_id", sources.code_list(schemas.PROVINCE_LIST)),
+        model.DIM_COURIER: ("user_id", sources.persons),
+        model.FACT: ("servicio_id", sources.services),
     }
     stamp = instant(settings.loaded_at)
 
     def record(table: str) -> DataFrame:
-        read = F.lit(0).cast("bigint")
+        read = dropped = F.lit(0).cast("bigint")
         if table in main_sources:
             read = main_sources[table].agg(F.count("*")).scalar()
+        if table in required:
+            dropped = _count_unmatched(main_sources[table], *required[table])
         written = F.count_if(F.col(LOADED_AT) == stamp).alias("rows_written")
-        dropped = F.col("rows_read") + generated.get(table, 0) - F.col("rows_written")
-        counts = tables.read(table).agg(written).withColumn("rows_read", read)
-        return counts.select(
+        return tables.read(table).agg(written).select(
             F.lit(table).alias("table_name"),
             stamp.alias(LOADED_AT),
-            "rows_read",
+            read.alias("rows_read"),
             dropped.alias("rows_dropped"),
             "rows_written",
         )
 
     return stack(map(record, model.TABLES))
+
+
+def _count_unmatched(rows: DataFrame, reference: str, parents: DataFrame) -> Column:
+    counts = rows.groupBy(F.col(reference).alias("id")).count()
+    return counts.join(parents, "id", "left_anti").agg(F.zeroifnull(F.sum("count"))).scalar()

@@ -15,8 +15,10 @@ from pyspark.sql.types import StringType
 
 from recadero.operators.reshape import stack
 from recadero.session import side_by_side
+from recadero.sources.conversion import with_converted_times
 from recadero.sources.operational import SourceLocation, open_sources
-from recadero.sources.schemas import WAREHOUSE_SOURCES
+from recadero.sources.schemas import EVENTS, WAREHOUSE_SOURCES
+from recadero.sources.store import Store
 from recadero.sources.targets import Target, open_target, replace_side_by_side
 
 logger = logging.getLogger(__name__)
@@ -28,21 +30,41 @@ def source_extract(
     target: Target = None,
     *,
     tables: Sequence[str] = WAREHOUSE_SOURCES,
+    convert_times: bool = False,
 ) -> DataFrame:
     """Copy the operational tables from a database or folder, and profile each landed column.
 
     Nothing is written if a table or column is missing or has the wrong type. The landed tables
-    replace those of the previous extract together, once all are complete.
+    replace those of the previous extract together, once all are complete. With ``convert_times``,
+    the events' date and time may come as text, timestamps or SQL times, and are converted.
     """
-    sources = open_sources(spark, source)
-    sources.check(*tables)
+    landing = land(spark, source, target, tables, convert_times)
+    return stack(column_profile(table, landing.read(table)) for table in tables)
+
+
+def land(
+    spark: SparkSession,
+    source: SourceLocation,
+    target: Target,
+    tables: Sequence[str] = WAREHOUSE_SOURCES,
+    convert_times: bool = False,
+) -> Store:
+    """The copying of ``source_extract`` alone; returns the landing area."""
+    sources, converted = open_sources(spark, source), {}
+    if convert_times and EVENTS in tables:
+        converted[EVENTS] = with_converted_times(sources.as_found(EVENTS))
+    sources.check(*(table for table in tables if table not in converted))
+
+    def rows_of(table: str) -> DataFrame:
+        return converted[table] if table in converted else sources.for_one_scan(table)
+
     landing = open_target(spark, target, "landing")
-    replace_side_by_side(landing, tables, sources.for_one_scan)
+    replace_side_by_side(landing, tables, rows_of)
     landing.commit()
     counts = side_by_side(spark, lambda table: landing.read(table).count(), tables)
     for table, count in zip(tables, counts):
         logger.info("extracted %d rows of %s", count, table)
-    return stack(column_profile(table, landing.read(table)) for table in tables)
+    return landing
 
 
 def column_profile(table: str, rows: DataFrame) -> DataFrame:

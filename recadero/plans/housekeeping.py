@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,4 +21,8 @@ def superseded_folders(spark: SparkSession, target: str | os.PathLike) -> DataFr
     tables = {f"{store.root}/{name}" for store in stores for name in store.names}
     written = {f"{table}/{name}" for table in tables for name in Folder(spark, table).names()}
     unused = written.difference(*(store.folders() for store in stores))
+    partitions = set().union(*(store.partitions() for store in stores))
+    for folder in set(map(posixpath.dirname, partitions)):
+        inside = {f"{folder}/{name}" for name in Folder(spark, folder).names() if "=" in name}
+        unused |= inside - partitions
     return spark.createDataFrame([(path,) for path in sorted(unused)], "folder string")

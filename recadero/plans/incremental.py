@@ -17,15 +17,16 @@ from recadero.plans.tables import write_missing_dimensions
 from recadero.session import dropping_intermediates, materialize, together
 from recadero.sources import schemas
 from recadero.sources.operational import SourceLocation, Sources, open_sources
-from recadero.sources.store import Store
+from recadero.sources.store import Ranges, Store
 from recadero.sources.targets import Target, target_folder
 from recadero.warehouse import model
 from recadero.warehouse.fact import for_batch, latest_incidents, numbered_fact, with_incident_key
-from recadero.warehouse.model import EVENT_ID, FACT, SERVICE, LoadSettings
+from recadero.warehouse.model import EVENT_ID, FACT, SERVICE, Load, LoadKind, LoadSettings
 
 logger = logging.getLogger(__name__)
 
 LATEST_INCIDENTS = "latest_incidents"
+SERVICES_PER_PARTITION = 1 << 18
 DEFAULT_CUTOFFS = (date(2025, 1, 1), date(2025, 12, 1))
 
 Batch = tuple[int, DataFrame, DataFrame]
@@ -37,7 +38,7 @@ def fact_incremental_load(
     target: Target = None,
     *,
     cutoffs: Sequence[date] = DEFAULT_CUTOFFS,
-    settings: LoadSettings = LoadSettings(),
+    settings: LoadSettings | None = None,
 ) -> DataFrame:
     """Load all history in batches that end at ``cutoffs``, keeping the keys of earlier batches."""
     sources, folder = open_sources(spark, source), target_folder(spark, target, "warehouse")
@@ -52,7 +53,7 @@ def merge_recent(
     target: str,
     *,
     since: date,
-    settings: LoadSettings = LoadSettings(),
+    settings: LoadSettings | None = None,
 ) -> DataFrame:
     """Merge the events and incidents from ``since`` on, and undated ones, as the next batch.
 
@@ -86,29 +87,38 @@ def merge_batch(
     events: DataFrame,
     incidents: DataFrame,
     *,
-    settings: LoadSettings = LoadSettings(),
+    settings: LoadSettings | None = None,
 ) -> DataFrame:
     """Insert the events that the fact lacks, correct rows whose latest incident changed, and
     return the fact.
 
-    New rows continue the keys in event id order. Only new and corrected rows are written, in one
-    commit, so a stop leaves the previous table and a repeated batch finds nothing to do.
+    New rows continue the keys in event id order, under the ``settings`` of the first batch. The
+    fact is partitioned by ranges of services, and only partitions with a corrected row are written
+    again. There is one commit, so a stop leaves the previous table, and a repeated batch finds
+    nothing to do.
     """
     warehouse = Store(sources.spark, target)
-    if FACT in warehouse and "inserted_batch" not in warehouse.read_as_inserted(FACT).columns:
-        raise ValueError(f"the fact at {target} was not loaded in batches and cannot take one")
+    load = Load(LoadKind.INCREMENTAL, settings or Load.noted_in(warehouse.notes).settings)
+    if FACT in warehouse and load != Load.noted_in(warehouse.notes):
+        raise model.RefusedLoadError(
+            f"the fact at {target} was not loaded in batches, or under other settings"
+        )
     check_sources(sources, model.TABLES)
-    write_missing_dimensions(sources, warehouse, settings)
+    write_missing_dimensions(sources, warehouse, load.settings)
 
-    superseding = _merge_incidents(warehouse, incidents)
+    # The batch may be a filter on a far larger table, which is thereby read only once.
+    events, superseding = together(
+        sources.spark, partial(materialize, events), partial(_merge_incidents, warehouse, incidents)
+    )
     if FACT in warehouse:
         _, events = together(
             sources.spark,
             partial(_correct_incidents, warehouse, superseding, batch),
-            partial(_missing_events, sources, warehouse.read_as_inserted(FACT), events),
+            partial(_missing_events, sources, warehouse.read(FACT), events),
         )
-    inserted = _insert_events(sources, warehouse, events, batch, settings)
+    inserted = _insert_events(sources, warehouse, events, batch, load.settings)
     warehouse.commit(
+        load=load.note(),
         last_fact_key=warehouse.notes.get("last_fact_key", 0) + inserted,
         last_batch=max(batch, warehouse.notes.get("last_batch", 0)),
     )
@@ -118,9 +128,9 @@ def merge_batch(
 
 def _merge_incidents(warehouse: Store, incidents: DataFrame) -> DataFrame:
     """Keep each service's latest incident so far; return those that this batch brought."""
-    warehouse.declare(LATEST_INCIDENTS, schemas.SCHEMAS[schemas.INCIDENTS], key=["servicio_id"])
-    footprint = Footprint.of_ids(incidents, "servicio_id")
-    known = footprint.prune(warehouse.read(LATEST_INCIDENTS), "servicio_id")
+    ranges = Ranges("servicio_id", SERVICES_PER_PARTITION)
+    warehouse.declare(LATEST_INCIDENTS, schemas.SCHEMAS[schemas.INCIDENTS], ["servicio_id"], ranges)
+    known = warehouse.read(LATEST_INCIDENTS, Footprint.of_ids(incidents, "servicio_id"))
     candidates = known.withColumn("new", F.lit(False)).unionByName(
         incidents.withColumn("new", F.lit(True))
     )
@@ -132,7 +142,7 @@ def _correct_incidents(warehouse: Store, superseding: DataFrame, batch: int) ->
     if superseding.isEmpty():
         return
     types = superseding.select(F.col("servicio_id").alias(SERVICE), "tipo_novedad_id")
-    nearby = Footprint.of_ids(types, SERVICE).prune(warehouse.read(FACT), SERVICE)
+    nearby = warehouse.read(FACT, Footprint.of_ids(types, SERVICE), hidden=True)
     affected = spread_join(nearby, types, SERVICE, spread_by=EVENT_ID)
     rekeyed = with_incident_key(
         affected.withColumnRenamed("Novedad_Key", "stored_key"), warehouse.read(model.DIM_INCIDENT)
@@ -162,7 +172,8 @@ def _insert_events(
         return 0
     received = sources.with_tables({schemas.INCIDENTS: warehouse.read(LATEST_INCIDENTS)})
     last_key = warehouse.notes.get("last_fact_key", 0)
-    rows = numbered_fact(for_batch(received, events), warehouse.read, settings.time_match, last_key)
-    rows = rows.withColumns({"inserted_batch": F.lit(batch), "changed_batch": F.lit(batch)})
-    warehouse.declare(FACT, rows.schema, key=[EVENT_ID])
+    fact = numbered_fact(for_batch(received, events), warehouse.read, settings.time_match, last_key)
+    rows = fact.rows.withColumns({"inserted_batch": F.lit(batch), "changed_batch": F.lit(batch)})
+    ranges = Ranges(SERVICE, SERVICES_PER_PARTITION)
+    warehouse.declare(FACT, rows.schema, [SERVICE, EVENT_ID], ranges)
     return warehouse.append(FACT, rows).count()

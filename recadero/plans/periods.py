@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from recadero.functions.temporal import UNKNOWN_PERIOD, period_label
 from recadero.operators.footprint import Footprint
-from recadero.operators.joins import with_codes
+from recadero.operators.joins import spread_join, with_codes
+from recadero.operators.keys import RANGE, IdRanges
 from recadero.plans.tables import rewrite_dimensions
+from recadero.session import dropping_intermediates, materialize
 from recadero.sources.operational import SourceLocation, Sources, open_sources
 from recadero.sources.store import Store
 from recadero.sources.targets import Target, target_folder
 from recadero.warehouse import model
-from recadero.warehouse.fact import count_linked, for_batch, numbered_fact
-from recadero.warehouse.model import FACT, FACT_COLUMNS, FACT_KEY, SERVICE, LoadSettings
+from recadero.warehouse.fact import fact_rows, for_batch, linked_per_range, numbered_fact
+from recadero.warehouse.model import FACT, FACT_KEY, SERVICE, Load, LoadKind, LoadSettings
 
 PERIOD = "period"
 
@@ -30,7 +32,8 @@ def period_partitioned_load(
     """Store the fact by month and then load one period again, as a drill for real corrections."""
     sources, folder = open_sources(spark, source), target_folder(spark, target, "warehouse")
     _store_by_period(sources, folder, settings)
-    return reload_period(spark, sources, folder, period=period, settings=settings)
+    reload_period(spark, sources, folder, period=period)
+    return period_summary(Store(spark, folder).read(FACT))
 
 
 def load_by_period(
@@ -48,55 +51,57 @@ def load_by_period(
     return period_summary(_store_by_period(open_sources(spark, source), folder, settings))
 
 
+@dropping_intermediates()
 def reload_period(
-    spark: SparkSession,
-    source: SourceLocation,
-    target: str,
-    *,
-    period: str,
-    settings: LoadSettings = LoadSettings(),
+    spark: SparkSession, source: SourceLocation, target: str, *, period: str
 ) -> DataFrame:
-    """Replace one period of a partitioned fact, leaving the files of the others untouched.
+    """Replace one period of a partitioned fact, leaving the others' files alone; summarise it.
 
-    Keys still count through all events. If events were added or removed among the older ones, the
-    period's keys can run into those of another; the reload is then refused.
+    The settings are those of the full load. Keys still count through all events. If events were
+    added or removed among the older ones, the period's keys can run into those of another; the
+    reload is then refused.
     """
     sources = open_sources(spark, source)
     warehouse = Store(spark, target).require(model.TABLES)
-    if PERIOD not in warehouse.read(FACT).columns:
-        raise ValueError(f"the fact at {warehouse.root} is not stored by period")
-    rows = _fact_around(sources, warehouse, period, settings)
-    warehouse.replace_partitions(FACT, rows, PERIOD, only=period)
-
-    keys = warehouse.read(FACT).select(FACT_KEY, PERIOD)
-    reloaded, others = keys.where(F.col(PERIOD) == period), keys.where(F.col(PERIOD) != period)
-    nearby = Footprint.of_ids(reloaded, FACT_KEY).prune(others, FACT_KEY)
-    if not nearby.join(reloaded, FACT_KEY, "left_semi").isEmpty():
-        raise ValueError(f"the keys of {period} now clash with other periods; run a full load")
+    load = Load.noted_in(warehouse.notes)
+    if load.kind is not LoadKind.BY_PERIOD:
+        raise model.RefusedLoadError(f"the fact at {warehouse.root} is not stored by period")
+    events = _numbered_events(sources, warehouse, period)
+    rows = fact_rows(for_batch(sources, events), warehouse.read, load.settings.time_match)
+    rows = rows.join(events.select(F.col("id").alias(model.EVENT_ID), FACT_KEY), model.EVENT_ID)
+    rows = rows.select(FACT_KEY, *model.FACT_COLUMNS, F.lit(period).alias(PERIOD))
+    warehouse.replace_partitions(FACT, rows.sortWithinPartitions(PERIOD, FACT_KEY), PERIOD, period)
+
+    fact, is_own = warehouse.read(FACT), F.col(PERIOD) == period
+    nearby = Footprint.of_ids(events, FACT_KEY).prune(fact.where(~is_own), FACT_KEY)
+    if not nearby.join(events, FACT_KEY, "left_semi").isEmpty():
+        raise model.RefusedLoadError(f"the keys of {period} now clash with others; run a full load")
     warehouse.commit()
-    return period_summary(warehouse)
-
-
-def period_summary(warehouse: Store) -> DataFrame:
-    """Rows, services and key range of each stored period."""
-    return (
-        warehouse.read(FACT)
-        .groupBy(PERIOD)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct(SERVICE).alias("services"),
-            F.min(FACT_KEY).alias("min_key"),
-            F.max(FACT_KEY).alias("max_key"),
-        )
+    return period_summary(fact.where(is_own))
+
+
+def period_summary(fact: DataFrame) -> DataFrame:
+    """Rows, services and key range of each period."""
+    return fact.groupBy(PERIOD).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct(SERVICE).alias("services"),
+        F.min(FACT_KEY).alias("min_key"),
+        F.max(FACT_KEY).alias("max_key"),
     )
 
 
-def _store_by_period(sources: Sources, folder: str, settings: LoadSettings) -> Store:
+def _store_by_period(sources: Sources, folder: str, settings: LoadSettings) -> DataFrame:
     warehouse = Store(sources.spark, folder)
     rewrite_dimensions(sources, warehouse, settings)
-    warehouse.replace_partitions(FACT, _fact_by_period(sources, warehouse, settings), PERIOD)
-    warehouse.commit()
-    return warehouse
+    fact = numbered_fact(sources, warehouse.read, settings.time_match)
+    rows = _with_period(fact.rows, "Fecha_Key", warehouse)
+    warehouse.replace_partitions(FACT, rows.select(FACT_KEY, *model.FACT_COLUMNS, PERIOD), PERIOD)
+    warehouse.commit(
+        load=Load(LoadKind.BY_PERIOD, settings).note(),
+        id_cuts=fact.ranges.cuts,
+        range_sizes=list(fact.sizes.items()),
+    )
+    return warehouse.read(FACT)
 
 
 def _with_period(rows: DataFrame, day: str, warehouse: Store) -> DataFrame:
@@ -106,19 +111,22 @@ def _with_period(rows: DataFrame, day: str, warehouse: Store) -> DataFrame:
     return with_codes(rows, periods).fillna({PERIOD: UNKNOWN_PERIOD})
 
 
-def _fact_by_period(
-    sources: Sources, warehouse: Store, settings: LoadSettings, after: int = 0
-) -> DataFrame:
-    fact = numbered_fact(sources, warehouse.read, settings.time_match, after)
-    return _with_period(fact, "Fecha_Key", warehouse).select(FACT_KEY, *FACT_COLUMNS, PERIOD)
+def _numbered_events(sources: Sources, warehouse: Store, period: str) -> DataFrame:
+    """A period's linked events with their fact keys.
 
+    Only the id ranges that hold such an event are counted again, and without any lookup. The
+    sizes of the others are those noted by the last load.
+    """
 
-def _fact_around(
-    sources: Sources, warehouse: Store, period: str, settings: LoadSettings
-) -> DataFrame:
-    """The fact rows from a period's first event id to its last. Earlier events are only counted."""
-    own = _with_period(sources.events, "fecha", warehouse).where(F.col(PERIOD) == period)
-    first, last = own.agg(F.min("id"), F.max("id")).first()
-    earlier = count_linked(sources.events.where(F.col("id") < first), sources.services)
-    stretch = for_batch(sources, sources.events.where(F.col("id").between(first, last)))
-    return _fact_by_period(stretch, warehouse, settings, after=earlier.first()[0])
+    def own(events: DataFrame) -> DataFrame:
+        return _with_period(events, "fecha", warehouse).where(F.col(PERIOD) == period)
+
+    ranges = IdRanges("id", warehouse.notes["id_cuts"])
+    touched = [n for (n,) in ranges.assign(own(sources.events)).select(RANGE).distinct().collect()]
+    nearby = ranges.within(sources.events, touched)
+    services = Footprint.of_ids(nearby, "servicio_id").prune(sources.services, "id")
+    sizes = dict(warehouse.notes["range_sizes"]) | linked_per_range(nearby, services, ranges)
+    warehouse.notes["range_sizes"] = list(sizes.items())
+    known = services.select(F.col("id").alias("servicio_id"))
+    linked = spread_join(nearby, known, "servicio_id", "left_semi", spread_by="id")
+    return materialize(own(ranges.number(linked, FACT_KEY, sizes)))

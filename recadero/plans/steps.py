@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -104,6 +105,16 @@ def check_sources(sources: Sources, tables: Iterable[str]) -> None:
     sources.check(*(source for table in tables for source in STEPS[table].reads))
 
 
+@contextmanager
+def reported_as_step(table: str) -> Iterator[None]:
+    """Log any failure inside the block as that of a table's step, and raise ``StepError``."""
+    try:
+        yield
+    except Exception as error:
+        logger.error("step %d, %s: failed", step_number(table), table)
+        raise StepError(table) from error
+
+
 def run_steps(
     sources: Sources,
     store: Store,
@@ -118,14 +129,11 @@ def run_steps(
 
     def run(table: str) -> tuple[str, Store, int]:
         draft = store.copy()
-        try:
+        with reported_as_step(table):
             rows = STEPS[table].build(Inputs(sources, draft.read, settings))
             if settings.loaded_at is not None:
                 rows = rows.withColumn(model.LOADED_AT, instant(settings.loaded_at))
             return table, draft, draft.replace(table, rows).count()
-        except Exception as error:
-            logger.error("step %d, %s: failed", step_number(table), table)
-            raise StepError(table) from error
 
     for table, draft, count in side_by_side(sources.spark, run, tables, at_once):
         store.adopt(draft, [table])

@@ -1,13 +1,15 @@
 """Loading one warehouse table on its own.
 
 Each job replaces its table in the warehouse at ``target`` and returns the stored rows. Tables that
-it takes keys from are read as stored, and built first only if they are missing.
+it takes keys from are read as stored, and built first only if they are missing. Unless a job is
+given settings, it keeps to those with which the warehouse was loaded.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +19,7 @@ from recadero.sources.store import Store
 from recadero.sources.targets import Target, open_target
 from recadero.warehouse import model
 from recadero.warehouse.fact import enriched_events
-from recadero.warehouse.model import LoadSettings
+from recadero.warehouse.model import Load, LoadKind, LoadSettings, RefusedLoadError
 
 logger = logging.getLogger(__name__)
 
@@ -27,7 +29,7 @@ def dim_date(
     source: SourceLocation,
     target: Target = None,
     *,
-    settings: LoadSettings = LoadSettings(),
+    settings: LoadSettings | None = None,
 ) -> DataFrame:
     """Load the date dimension: one row per day of the calendar."""
     return load_table(spark, source, target, model.DIM_DATE, settings)
@@ -78,7 +80,7 @@ def fact_state_change(
     source: SourceLocation,
     target: Target = None,
     *,
-    settings: LoadSettings = LoadSettings(),
+    settings: LoadSettings | None = None,
 ) -> DataFrame:
     """Load the fact: one row per state change, with keys from the nine stored dimensions."""
     return load_table(spark, source, target, model.FACT, settings)
@@ -96,12 +98,25 @@ def load_table(
     source: SourceLocation,
     target: Target,
     table: str,
-    settings: LoadSettings = LoadSettings(),
+    settings: LoadSettings | None = None,
 ) -> DataFrame:
-    """Replace one table. If its keys move, stored tables that hold them are rebuilt with it."""
+    """Replace one table. If its keys move, stored tables that hold them are rebuilt with it.
+
+    Of the ``settings``, the date dimension takes the calendar and the fact the time match. The load
+    is refused, and nothing changes, if it would rebuild a fact that was loaded in another way than
+    by a full refresh, or put unaudited rows into an audited warehouse.
+    """
     warehouse = open_target(spark, target, table)
+    load = Load.noted_in(warehouse.notes)
+    if load.kind is LoadKind.AUDITED:
+        raise RefusedLoadError(f"{warehouse.root} is audited; reload it with {load.kind.value}")
+    settings = settings or load.settings
+    if table != model.FACT and model.FACT in warehouse:
+        settings = replace(settings, time_match=load.settings.time_match)
+    if table != model.DIM_DATE and model.DIM_DATE in warehouse:
+        settings = replace(settings, calendar=load.settings.calendar)
     write_tables(open_sources(spark, source), warehouse, [table], settings)
-    warehouse.commit()
+    warehouse.commit(load=Load(load.kind, settings).note())
     return warehouse.read(table)
 
 
@@ -132,13 +147,28 @@ def write_tables(
 
     before = warehouse.copy()
     for stage in STAGES:
+        _refuse_other_facts(before, due)
         for table, _ in run_steps(sources, warehouse, [t for t in stage if t in due], settings):
-            holders = {t for t in model.TABLES if t in before and table in STEPS[t].needs} - due
+            holders = {t for t in _key_holders(table) if t in before} - due
             if holders and _keys_moved(table, before, warehouse):
-                logger.info("keys of %s moved; rebuilding %s", table, ", ".join(sorted(holders)))
+                logger.info("keys of %s moved; they are in %s", table, ", ".join(sorted(holders)))
                 due |= holders
 
 
+def _key_holders(table: str) -> list[str]:
+    holders = [other for other in model.TABLES if table in STEPS[other].needs]
+    return [*holders, model.LIVE_FACT] if holders else []
+
+
+def _refuse_other_facts(warehouse: Store, due: set[str]) -> None:
+    """A rebuild would lose a fact's periods, batches, quarantine or place in a stream."""
+    if model.LIVE_FACT in due:
+        raise RefusedLoadError(f"the live fact at {warehouse.root} holds keys that would move")
+    kind = Load.noted_in(warehouse.notes).kind
+    if model.FACT in due and kind is not LoadKind.FULL:
+        raise RefusedLoadError(f"only {kind.value} can rebuild the fact at {warehouse.root}")
+
+
 def _keys_moved(dimension: str, before: Store, after: Store) -> bool:
     """Whether a key given earlier is gone or now stands for something else."""
     pair = list(model.DIMENSION_KEYS[dimension])

@@ -34,16 +34,17 @@ def fact_validated_load(
     """
     sources = open_sources(spark, source)
     warehouse = open_target(spark, target, "warehouse")
-    rewrite_dimensions(sources, warehouse, LoadSettings(calendar))
+    settings = LoadSettings(calendar, TimeMatch.MINUTE)
+    rewrite_dimensions(sources, warehouse, settings)
 
-    rows = numbered_fact(sources, warehouse.read, TimeMatch.MINUTE)
+    rows = numbered_fact(sources, warehouse.read, settings.time_match).rows
     rows = rows.withColumn("reasons", null_columns(model.NOT_NULL[FACT]))
     warehouse.replace_routed(
         rows,
         F.when(F.col("reasons") == "", FACT).otherwise(QUARANTINE),
         {FACT: [FACT_KEY, *FACT_COLUMNS], QUARANTINE: rows.columns},
     )
-    warehouse.commit()
+    warehouse.commit(load=model.Load(model.LoadKind.VALIDATED, settings).note())
     accepted, rejected = warehouse.read(FACT), warehouse.read(QUARANTINE)
     logger.info("accepted %d fact rows, rejected %d", accepted.count(), rejected.count())
     return rejected.select(EVENT_ID, model.SERVICE, "reasons")

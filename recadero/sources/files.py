@@ -51,6 +51,17 @@ class Folder:
         if self.exists(name) or not self._fs.rename(pending, self._child(name)):
             raise FileExistsError(f"{self.path}/{name}")
 
+    def exchange(self, name: str, replacement: str, keep_as: str) -> None:
+        """Give ``replacement`` the ``name``; its old holder is kept, or restored on failure."""
+        if had_entry := self.exists(name):
+            self._rename(name, keep_as)
+        try:
+            self._rename(replacement, name)
+        except BaseException:
+            if had_entry:
+                self._rename(keep_as, name)
+            raise
+
     def remove(self) -> None:
         """Drop the folder now. Only for folders that the application made itself."""
         self._fs.delete(self._child(""), True)
@@ -61,5 +72,9 @@ class Folder:
             self._fs.mkdirs(self._child(""))
             self._fs.deleteOnExit(self._child(""))
 
+    def _rename(self, name: str, new_name: str) -> None:
+        if self.exists(new_name) or not self._fs.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"cannot rename {self.path}/{name} to {new_name}")
+
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

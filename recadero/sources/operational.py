@@ -82,17 +82,26 @@ class Sources(ABC):
             check_schema(name, schema)
             self._checked.add(name)
 
-    @abstractmethod
     def stamp(self, name: str) -> str:
-        """A text that differs once the table has changed, as far as the storage can tell."""
+        """A text that differs once the table has changed.
+
+        Where the storage cannot tell, this takes a pass over the rows: their number and a checksum.
+        """
+        rows = self.table(name)
+        checksum = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(20, 0)")
+        count, total = rows.agg(F.count("*"), F.sum(checksum)).first()
+        return f"{name} rows={count} checksum={total}"
+
+    @abstractmethod
+    def as_found(self, name: str) -> DataFrame:
+        """The table with the columns and types that it really has, for one scan."""
 
     @abstractmethod
     def _read(self, name: str) -> DataFrame:
         """The table with exactly its declared columns."""
 
-    @abstractmethod
     def _found_schema(self, name: str) -> StructType:
-        """The columns that the table really has."""
+        return self.as_found(name).schema
 
 
 class FolderSources(Sources):
@@ -118,13 +127,13 @@ class FolderSources(Sources):
         self._require(name)
         return self._folder.stamp(f"{name}.parquet")
 
-    def _read(self, name: str) -> DataFrame:
+    def as_found(self, name: str) -> DataFrame:
         self._require(name)
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return self.spark.read.parquet(self.path(name))
 
-    def _found_schema(self, name: str) -> StructType:
+    def _read(self, name: str) -> DataFrame:
         self._require(name)
-        return self.spark.read.parquet(self.path(name)).schema
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def _require(self, name: str) -> None:
         if not self._folder.exists(f"{name}.parquet"):
@@ -141,14 +150,14 @@ class LandedSources(Sources):
     def stamp(self, name: str) -> str:
         return f"{self._landing.root}/{name} version={self._landing.version}"
 
+    def as_found(self, name: str) -> DataFrame:
+        return self._read(name)
+
     def _read(self, name: str) -> DataFrame:
         if name not in self._landing:
             raise SourceError(f"table {name} is missing from {self._landing.root}")
         return self._landing.read(name)
 
-    def _found_schema(self, name: str) -> StructType:
-        return self._read(name).schema
-
 
 class FrameSources(Sources):
     """Tables given as DataFrames, from a catalog or any other reader; the rest from ``others``."""
@@ -160,7 +169,10 @@ class FrameSources(Sources):
         self._tables, self._others = tables, others
 
     def stamp(self, name: str) -> str:
-        return name if name in self._tables else self._fallback(name).stamp(name)
+        return super().stamp(name) if name in self._tables else self._fallback(name).stamp(name)
+
+    def as_found(self, name: str) -> DataFrame:
+        return self._tables[name] if name in self._tables else self._fallback(name).as_found(name)
 
     def _read(self, name: str) -> DataFrame:
         if name in self._tables:
@@ -182,9 +194,9 @@ class DatabaseSources(Sources):
     """The operational database itself. As it keeps changing, jobs work on a copy of each table.
 
     ``relations`` maps a table to its name in the database, or to an aliased subquery, where they
-    differ; a ``TIME`` column has to be cast to text there. ``code_lists`` is for systems that keep
-    each list in a table of its own: it maps a list to a relation with ``id`` and ``nombre``.
-    Integer columns of any width are read as ``bigint``.
+    differ. ``code_lists`` is for systems that keep each list in a table of its own: it maps a list
+    to a relation with ``id`` and ``nombre``. Integer columns of any width are read as ``bigint``;
+    ``source_extract`` can also convert the events' dates and times.
     """
 
     def __init__(
@@ -199,13 +211,13 @@ class DatabaseSources(Sources):
         self._relations = relations or {}
         self._code_lists = code_lists or {}
 
-    def stamp(self, name: str) -> str:
-        return self._relation(name)
+    def as_found(self, name: str) -> DataFrame:
+        first = SCHEMAS[name].names[0]
+        return self._load(name, split_by=first if first in self._found_schema(name).names else None)
 
     def for_one_scan(self, name: str) -> DataFrame:
         self.check(name)
-        declared = SCHEMAS[name].names
-        return self._load(name, split_by=declared[0]).select(*declared)
+        return self.as_found(name).select(SCHEMAS[name].names)
 
     def _read(self, name: str) -> DataFrame:
         rows, copy = self.for_one_scan(name), scratch_folder(self.spark, name)

@@ -2,7 +2,11 @@
 
 Overwriting a Parquet folder empties it first, so a failure loses the table and a reader can meet
 half of one. Here every write goes to a new folder, and a small numbered JSON file then names the
-folders that make up each table. Readers follow the newest such file.
+folders that make up each table. Readers follow the newest such file, and a read is always a plain
+Parquet scan.
+
+A table that grows in batches is partitioned by ranges of an id or a date. A batch reads and writes
+only the partitions that it touches, so its cost does not grow with the table's history.
 """
 
 from __future__ import annotations
@@ -12,28 +16,41 @@ import json
 import os
 import posixpath
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from bisect import bisect_left
+from collections import Counter
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from itertools import groupby
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
-from recadero.operators.picks import first_per_group
+from recadero.operators.footprint import Footprint
+from recadero.session import materialize
 from recadero.sources.files import Folder
 
 PUBLISHED_LOG = "_published"
 PROGRESS_LOG = "_progress"
 
-_CHANGE_NUMBER, _DELETED = "_change_number", "_deleted"
+# A partition that appends have spread over more folders than this is rewritten as one.
+MAX_FOLDERS_PER_PARTITION = 8
+
+_PARTITION, _DELETED = "_range", "_deleted"
 
 
 class MissingTableError(LookupError):
     """A job needs a stored table that is not there."""
 
 
+class Ranges(NamedTuple):
+    """Partitions of ``width`` consecutive ids, or days, of a ``column``."""
+
+    column: str
+    width: int = 1 << 20
+
+
 class Store:
     """The tables under ``root`` as of the last commit, plus this object's own uncommitted writes.
 
@@ -45,9 +62,8 @@ class Store:
         self.spark = spark
         self.root = os.fspath(root).rstrip("/")
         self._log = Folder(spark, f"{self.root}/{log}")
-        commits = [name for name in self._log.names() if name.endswith(".json")]
-        state = json.loads(self._log.read_text(commits[-1])) if commits else {}
-        self.version: int = state.get("version", 0)
+        self.version = self._last_version()
+        state = json.loads(self._log.read_text(_commit_name(self.version))) if self.version else {}
         self.notes: dict[str, Any] = state.get("notes", {})
         self._tables: dict[str, dict] = state.get("tables", {})
 
@@ -65,23 +81,36 @@ class Store:
             raise MissingTableError(f"{self.root} holds no published table {', '.join(missing)}")
         return self
 
-    def read(self, name: str) -> DataFrame:
-        """The table's current rows. Without pending upserts this is a plain Parquet scan."""
-        rows, table = self.read_as_inserted(name), self._tables[name]
-        if not table["changes"]:
-            return rows
-        changes = newest = self._changes(name, table["changes"])
-        if len(table["changes"]) > 1:
-            newest = first_per_group(changes, table["key"], [F.desc(_CHANGE_NUMBER)])
-        same_key = [rows[column].eqNullSafe(changes[column]) for column in table["key"]]
-        return rows.join(changes, same_key, "left_anti").unionByName(self._saved(newest))
-
-    def read_as_inserted(self, name: str) -> DataFrame:
-        """The table before its pending upserts: a cheaper way to columns that these never alter."""
-        return self._scan(self.require([name])._tables[name]["rows"], self._schema(name))
-
-    def declare(self, name: str, schema: StructType | str, key: Sequence[str] = ()) -> None:
-        """Start an empty table unless it exists. Only a table with a ``key`` takes upserts."""
+    def read(self, name: str, near: Footprint | None = None, *, hidden: bool = False) -> DataFrame:
+        """The table's rows, without columns whose names begin with ``_`` unless ``hidden``.
+
+        With ``near``, a footprint in the column that the table is partitioned by, rows outside it
+        may be left out, and their partitions are not even listed.
+        """
+        table = self.require([name])._tables[name]
+        if table.get("changes"):
+            raise ValueError(f"{name} at {self.root} is in an older layout; load it afresh")
+        if near is None:
+            rows = self._scan(name, table["rows"])
+        else:
+            column, width = table["ranges"]
+            folders = self._folders_of(name, lambda n: near.meets(n * width, (n + 1) * width - 1))
+            rows = near.prune(self._scan(name, folders), column)
+        unseen = [column for column in self._schema(name).names if column.startswith("_")]
+        return rows if hidden or not unseen else rows.drop(*unseen)
+
+    def declare(
+        self,
+        name: str,
+        schema: StructType | str,
+        key: Sequence[str] = (),
+        ranges: Ranges | None = None,
+    ) -> None:
+        """Start an empty table unless it exists.
+
+        Only a table with a ``key`` takes upserts. It is partitioned by ``ranges`` of a key column,
+        by default the first.
+        """
         if name not in self:
             schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
             columns = StructType()
@@ -90,13 +119,16 @@ class Store:
             self._tables[name] = {
                 "schema": columns.jsonValue(),
                 "key": list(key),
+                "ranges": ranges or (Ranges(key[0]) if key else None),
                 "rows": [],
-                "changes": [],
             }
 
     def replace(self, name: str, rows: DataFrame, key: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        self._redefine(name, rows.schema, key, [self._write(name, rows)])
+        draft = self.copy()
+        draft._redefine(name, rows.schema, key, [])
+        draft._tables[name]["rows"] = draft._write_rows(name, rows)
+        self.adopt(draft, [name])
         return self.read(name)
 
     def replace_routed(
@@ -127,45 +159,39 @@ class Store:
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows whose keys the table has never held, and return them as stored."""
         self.declare(name, rows.schema)
-        schema = self._schema(name)
-        folder = self._write(name, rows.to(schema))
-        self._tables[name]["rows"].append(folder)
-        return self._scan([folder], schema)
+        added = self._write_rows(name, rows.to(self._schema(name)))
+        self._tables[name]["rows"] += added
+        counts = Counter(map(_partition_of, self._tables[name]["rows"]))
+        if scattered := self._folders_of(name, lambda n: counts[n] > MAX_FOLDERS_PER_PARTITION):
+            self._exchange(name, scattered, self._scan(name, scattered))
+        return self._scan(name, added)
 
     def upsert(self, name: str, rows: DataFrame, deleted: Column | None = None) -> DataFrame:
         """Save each row under its key, or remove the key where ``deleted`` holds.
 
-        ``rows`` has one row per key. Only they are written, whatever the size of the table.
-        Returns the saved rows as stored.
+        ``rows`` has one row per key. Only the partitions that they fall in are written again.
+        Returns the saved rows.
         """
         table = self._tables[name]
         if not table["key"]:
             raise ValueError(f"table {name} was declared without a key")
         deleted = F.lit(False) if deleted is None else deleted
-        rows = rows.sortWithinPartitions(*table["key"])
         if not table["rows"]:
             return self.append(name, rows.where(~deleted))
-        changes = rows.select(
-            *(rows[field.name].cast(field.dataType) for field in self._schema(name)),
-            F.lit(len(table["changes"])).alias(_CHANGE_NUMBER),
-            deleted.alias(_DELETED),
-        )
-        table["changes"].append(self._write(name, changes))
-        return self._saved(self._changes(name, table["changes"][-1:]))
+        columns = (rows[field.name].cast(field.dataType) for field in self._schema(name))
+        changes = materialize(rows.select(*columns, deleted.alias(_DELETED)))
+        saved = changes.where(~F.col(_DELETED)).drop(_DELETED)
+        if touched := {n for (n,) in changes.select(self._partition(name)).distinct().collect()}:
+            folders = self._folders_of(name, touched.__contains__)
+            stored = self._scan(name, folders)
+            same_key = [stored[column].eqNullSafe(changes[column]) for column in table["key"]]
+            self._exchange(name, folders, stored.join(changes, same_key, "left_anti").union(saved))
+        return saved
 
     def forget(self, name: str) -> None:
         """Leave the table out from the next commit on. Its files stay where they are."""
         self._tables.pop(name, None)
 
-    def pending_upserts(self, name: str) -> int:
-        """How many upserts every read of the table has to apply."""
-        return len(self._tables[name]["changes"])
-
-    def compact(self, name: str) -> None:
-        """Rewrite the table as one folder, sorted by key within each file."""
-        key, rows = self._tables[name]["key"], self.read(name)
-        self.replace(name, rows.sortWithinPartitions(*key) if key else rows, key)
-
     def copy(self) -> Store:
         """The same state in a separate object, for a thread to write to."""
         other = copy.copy(self)
@@ -181,27 +207,47 @@ class Store:
         """Show all writes made through this object, and ``notes``, to readers in one step."""
         self.notes.update(notes)
         state = {"version": self.version + 1, "notes": self.notes, "tables": self._tables}
-        self._log.create_text(f"{self.version + 1:012d}.json", json.dumps(state))
+        self._log.create_text(_commit_name(self.version + 1), json.dumps(state))
         self.version += 1
 
     def folders(self) -> set[str]:
         """The paths of the data folders that the tables use now, wholly or in part."""
-        return {
-            "/".join([self.root, *folder.split("/")[:2]])
-            for table in self._tables.values()
-            for folder in table["rows"] + table["changes"]
-        }
+        return {"/".join([self.root, *folder.split("/")[:2]]) for folder in self._all_folders()}
+
+    def partitions(self) -> set[str]:
+        """The paths of the partitions in use within those folders."""
+        return {f"{self.root}/{folder}" for folder in self._all_folders() if "=" in folder}
+
+    def _all_folders(self) -> list[str]:
+        return [folder for table in self._tables.values() for folder in table["rows"]]
+
+    def _last_version(self) -> int:
+        """Commits are numbered without gaps, so a binary search spares listing them."""
+
+        def is_missing(version: int) -> bool:
+            return not self._log.exists(_commit_name(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
     def _schema(self, name: str) -> StructType:
         return StructType.fromJson(self._tables[name]["schema"])
 
-    def _changes(self, name: str, folders: Sequence[str]) -> DataFrame:
-        schema = self._schema(name).add(_CHANGE_NUMBER, "integer").add(_DELETED, "boolean")
-        return self._scan(folders, schema)
+    def _partition(self, name: str) -> Column:
+        column, width = self._tables[name]["ranges"]
+        is_date = self._schema(name)[column].dataType == DateType()
+        value = F.zeroifnull(F.unix_date(column) if is_date else F.col(column))
+        return F.call_function("div", value - F.pmod(value, width), F.lit(width)).alias(_PARTITION)
+
+    def _folders_of(self, name: str, is_wanted: Callable[[int], bool]) -> list[str]:
+        return [folder for folder in self._tables[name]["rows"] if is_wanted(_partition_of(folder))]
 
-    @staticmethod
-    def _saved(changes: DataFrame) -> DataFrame:
-        return changes.where(~F.col(_DELETED)).drop(_CHANGE_NUMBER, _DELETED)
+    def _exchange(self, name: str, folders: Sequence[str], rows: DataFrame) -> None:
+        """Put ``rows`` in the place of those in ``folders``."""
+        kept = sorted(set(self._tables[name]["rows"]).difference(folders))
+        self._tables[name]["rows"] = kept + self._write_rows(name, rows)
 
     def _redefine(
         self, name: str, schema: StructType, key: Sequence[str], folders: list[str]
@@ -210,6 +256,14 @@ class Store:
         self.declare(name, schema, key)
         self._tables[name]["rows"] = folders
 
+    def _write_rows(self, name: str, rows: DataFrame) -> list[str]:
+        """Write one new folder for each partition that ``rows`` fall in."""
+        if not (ranges := self._tables[name].get("ranges")):
+            return [self._write(name, rows)]
+        dealt = rows.select("*", self._partition(name)).hint("rebalance", _PARTITION)
+        in_order = dealt.sortWithinPartitions(_PARTITION, ranges[0])
+        return self._partitions(self._write(name, in_order, _PARTITION))
+
     def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
         folder = f"{name}/{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.root}/{folder}", partitionBy=partition_by)
@@ -219,12 +273,13 @@ class Store:
         entries = Folder(self.spark, f"{self.root}/{folder}").names()
         return [f"{folder}/{entry}" for entry in entries if "=" in entry]
 
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+    def _scan(self, name: str, folders: Sequence[str]) -> DataFrame:
+        schema = self._schema(name)
         if not folders:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
             return self.spark.range(1).select(*nulls).where(F.lit(False))
         paths = [f"{self.root}/{folder}" for folder in folders]
-        if "=" not in folders[0]:
+        if self._tables[name].get("ranges") or "=" not in folders[0]:
             return self.spark.read.schema(schema).parquet(*paths)
         # Spark takes partition values from folder names only below one base path at a time.
         scans = (
@@ -232,3 +287,12 @@ class Store:
             for base, partitions in groupby(paths, key=posixpath.dirname)
         )
         return reduce(DataFrame.union, scans).select(*schema.names)
+
+
+def _commit_name(version: int) -> str:
+    return f"{version:012d}.json"
+
+
+def _partition_of(folder: str) -> int:
+    """The number of a folder's range. A table without ranges is one partition."""
+    return int(folder.partition(f"/{_PARTITION}=")[2] or 0)

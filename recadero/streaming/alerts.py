@@ -48,11 +48,11 @@ def stream_unassigned_alerts(
     service. A late event corrects or withdraws an alert.
     """
     sources, store = FolderSources(spark, source), open_target(spark, target, ALERTS)
-    store.declare(ALERTS, _ALERT_SCHEMA, key=["servicio_id"])
+    store.declare(ALERTS, _ALERT_SCHEMA, ["servicio_id"], feed.by_id("servicio_id"))
     store.declare(WAITING, _ALERT_SCHEMA)
-    store.declare(MILESTONES, _MILESTONE_SCHEMA, key=["servicio_id"])
+    store.declare(MILESTONES, _MILESTONE_SCHEMA, ["servicio_id"], feed.by_id("servicio_id"))
     merge = partial(_merge, sources, timedelta(minutes=minutes))
-    feed.run(f"stream_unassigned_alerts({minutes})", sources, store, merge)
+    feed.run_linked(f"stream_unassigned_alerts({minutes})", sources, store, merge)
     return store.read(ALERTS)
 
 
@@ -66,7 +66,7 @@ def _merge(sources: Sources, patience: timedelta, events: DataFrame, store: Stor
     served = F.col("assigned_at").isNotNull() & (F.col("assigned_at") <= F.col("deadline"))
     still_waiting = store.read(WAITING).join(touched, "servicio_id", "left_anti")
     unserved = touched.where(~served).unionByName(still_waiting)
-    alerted = services.prune(store.read(ALERTS), "servicio_id")
+    alerted = store.read(ALERTS, services)
     withdrawn = touched.where(served).join(alerted, "servicio_id", "left_semi")
 
     overdue = F.col("deadline") < clock
@@ -85,7 +85,7 @@ def _update_milestones(
         first_time_in(ASSIGNED).alias("new_assignment"),
         F.max(EVENT_TIME).alias("newest"),
     )
-    known = services.prune(store.read(MILESTONES), "servicio_id")
+    known = store.read(MILESTONES, services)
     both = news.withColumnRenamed(SERVICE, "servicio_id").join(known, "servicio_id", "left")
     milestones = both.select(
         "servicio_id",

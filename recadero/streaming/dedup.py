@@ -30,8 +30,8 @@ def stream_event_dedup(
     Events that lack one of the three cannot be compared and go to a quarantine table.
     """
     sources, store = FolderSources(spark, source), open_target(spark, target, DISTINCT_EVENTS)
-    store.declare(DISTINCT_EVENTS, _SCHEMA)
-    store.declare(EVENT_QUARANTINE, schemas.SCHEMAS[schemas.EVENTS])
+    store.declare(DISTINCT_EVENTS, _SCHEMA, ranges=feed.by_day("day"))
+    store.declare(EVENT_QUARANTINE, schemas.SCHEMAS[schemas.EVENTS], ranges=feed.by_id("id"))
     feed.run("stream_event_dedup", sources, store, _merge)
     return store.read(DISTINCT_EVENTS).drop("day")
 
@@ -41,7 +41,7 @@ def _merge(events: DataFrame, store: Store) -> None:
     is_incomplete = F.greatest(*(F.col(column).isNull() for column in _IDENTITY))
     store.append(EVENT_QUARANTINE, timed.where(is_incomplete))
 
-    seen = Footprint.of_days(events, "fecha").prune(store.read(DISTINCT_EVENTS), "day")
+    seen = store.read(DISTINCT_EVENTS, Footprint.of_days(events, "fecha"))
     first_copies = (
         timed.groupBy(*_IDENTITY)
         .agg(F.min(F.when(~is_incomplete, F.col("id"))).alias("event_id"))
@@ -49,4 +49,4 @@ def _merge(events: DataFrame, store: Store) -> None:
         .join(seen, _IDENTITY, "left_anti")
         .withColumn("day", F.col("event_time").cast("date"))
     )
-    store.append(DISTINCT_EVENTS, first_copies.sortWithinPartitions("day"))
+    store.append(DISTINCT_EVENTS, first_copies)

@@ -10,9 +10,7 @@ from recadero.sources.store import Store
 from recadero.sources.targets import Target, open_target
 from recadero.streaming.feed import Feed, SourceFolder
 from recadero.warehouse.fact import fact_rows, for_batch
-from recadero.warehouse.model import EVENT_ID, FACT_TYPES, LoadSettings
-
-LIVE_FACT = "live_fact"
+from recadero.warehouse.model import EVENT_ID, FACT_TYPES, LIVE_FACT, LoadSettings
 
 
 def stream_fact_load(
@@ -31,11 +29,12 @@ def stream_fact_load(
     sources, warehouse = FolderSources(spark, source), open_target(spark, target, LIVE_FACT)
     write_missing_dimensions(sources, warehouse, settings)
     columns = {EVENT_ID: "bigint", **FACT_TYPES}
-    warehouse.declare(LIVE_FACT, ", ".join(f"{name} {kind}" for name, kind in columns.items()))
+    schema = ", ".join(f"{name} {kind}" for name, kind in columns.items())
+    warehouse.declare(LIVE_FACT, schema, ranges=feed.by_id(EVENT_ID))
 
     def merge(events: DataFrame, tables: Store) -> None:
         rows = fact_rows(for_batch(sources, events), tables.read, settings.time_match)
         tables.append(LIVE_FACT, rows)
 
-    feed.run(f"stream_fact_load({settings.time_match.value})", sources, warehouse, merge)
+    feed.run_linked(f"stream_fact_load({settings.time_match.value})", sources, warehouse, merge)
     return warehouse.read(LIVE_FACT)

@@ -12,19 +12,24 @@ import logging
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from recadero.operators.footprint import Footprint
-from recadero.session import dropping_intermediates
+from recadero.operators.joins import spread_join
+from recadero.session import dropping_intermediates, materialize
 from recadero.sources import schemas
 from recadero.sources.files import Folder
 from recadero.sources.operational import FolderSources, Sources
-from recadero.sources.store import Store
+from recadero.sources.store import Ranges, Store
 from recadero.warehouse.star import LiveStar
 
 logger = logging.getLogger(__name__)
 
+EARLY_EVENTS = "early_events"
+
 SourceFolder = str | os.PathLike
 Merge = Callable[[DataFrame, Store], None]
 
@@ -35,15 +40,24 @@ class Feed:
 
     Without ``poll_seconds`` it catches up with the files that are there and stops; with it, it
     runs until stopped. A batch is limited by ``batch_files`` if given, else by ``batch_bytes``.
-    A table is compacted once reading it means applying ``compact_after`` upserts. ``inbox`` is a
-    folder that holds the streamed tables, if they do not lie beside those at rest.
+    ``inbox`` is a folder that holds the streamed tables, if they do not lie beside those at rest.
+
+    A new target's tables are partitioned by ``partition_ids`` ids or ``partition_days`` days. A
+    batch rewrites the partitions in which it changes a row, so a busy feed wants narrow ones.
     """
 
     poll_seconds: int | None = None
     batch_files: int | None = None
     batch_bytes: int = 256 << 30
-    compact_after: int = 100
     inbox: SourceFolder | None = None
+    partition_ids: int = 1 << 20
+    partition_days: int = 32
+
+    def by_id(self, column: str) -> Ranges:
+        return Ranges(column, self.partition_ids)
+
+    def by_day(self, column: str) -> Ranges:
+        return Ranges(column, self.partition_days)
 
     def read(self, sources: FolderSources, table: str) -> DataFrame:
         """An operational table as a stream, under its declared schema."""
@@ -68,8 +82,7 @@ class Feed:
         """
         rows = self.read(sources, schemas.EVENTS) if rows is None else rows
         checkpoint = f"{store.root}/_checkpoint"
-        if store.notes.get("stream", job) != job:
-            raise ValueError(f"{store.root} belongs to {store.notes['stream']}, not to {job}")
+        _check_owner(store, job)
         if "batch" in store.notes and not Folder(store.spark, checkpoint).exists():
             raise ValueError(f"{checkpoint} is gone, so it is unknown which files have been loaded")
         store.commit(stream=job)
@@ -81,9 +94,6 @@ class Feed:
             sources.reopen()
             with dropping_intermediates():
                 merge(batch, store)
-            for name in store.names:
-                if store.pending_upserts(name) >= self.compact_after:
-                    store.compact(name)
             store.commit(batch=number)
             logger.info("%s: stored batch %d", job, number)
 
@@ -94,9 +104,56 @@ class Feed:
             writer = writer.trigger(processingTime=f"{self.poll_seconds} seconds")
         writer.start().awaitTermination()
 
+    def run_linked(self, job: str, sources: FolderSources, store: Store, merge: Merge) -> None:
+        """``run`` for a job that needs each event's service.
+
+        An event that arrives before its service waits in table ``EARLY_EVENTS``. It is merged, in
+        the commit that takes it out of there, by the first batch or start that finds the service.
+        """
+        _check_owner(store, job)
+        schema, ranges = schemas.SCHEMAS[schemas.EVENTS], self.by_id("servicio_id")
+        store.declare(EARLY_EVENTS, schema, ["servicio_id", "id"], ranges)
+        with dropping_intermediates():
+            if (released := _release_early_events(sources, store)) is not None:
+                merge(released, store)
+        self.run(job, sources, store, partial(_merge_linked, sources, merge))
+
 
 def batch_star(sources: Sources, events: DataFrame, services: Footprint | None = None) -> LiveStar:
     """The star for one batch of events, reading only services within the batch's footprint."""
     services = services or Footprint.of_ids(events, "servicio_id")
     nearby = services.prune(sources.services, "id")
     return LiveStar(sources.with_tables({schemas.EVENTS: events, schemas.SERVICES: nearby}))
+
+
+def _check_owner(store: Store, job: str) -> None:
+    if store.notes.get("stream", job) != job:
+        raise ValueError(f"{store.root} belongs to {store.notes['stream']}, not to {job}")
+
+
+def _merge_linked(sources: Sources, merge: Merge, events: DataFrame, store: Store) -> None:
+    """Both steps see the same services, so each event is either merged or kept waiting."""
+    released = _release_early_events(sources, store)
+    merge(events if released is None else events.union(released), store)
+    if (early := _by_service(sources, events, "left_anti")) is not None:
+        store.append(EARLY_EVENTS, early)
+
+
+def _release_early_events(sources: Sources, store: Store) -> DataFrame | None:
+    """Take the waiting events whose service has arrived out of their table, uncommitted."""
+    if "batch" not in store.notes:
+        return None
+    if (released := _by_service(sources, store.read(EARLY_EVENTS), "left_semi")) is not None:
+        store.upsert(EARLY_EVENTS, released, deleted=F.lit(True))
+    return released
+
+
+def _by_service(sources: Sources, events: DataFrame, how: str) -> DataFrame | None:
+    """The events that name a service which is known (semi) or unknown (anti); None if none do."""
+    named = events.select("servicio_id").dropna().distinct()
+    known = Footprint.of_ids(events, "servicio_id").prune(sources.services, "id")
+    chosen = materialize(named.join(known, F.col("servicio_id") == F.col("id"), how))
+    if chosen.isEmpty():
+        return None
+    found = spread_join(events, chosen, "servicio_id", "left_semi", spread_by="id")
+    return found.select(events.columns)

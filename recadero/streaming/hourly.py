@@ -28,17 +28,17 @@ def stream_hourly_requests(
 ) -> DataFrame:
     """Keep a count of the services requested per hour and city; an unknown city is null."""
     sources, store = FolderSources(spark, source), open_target(spark, target, HOURLY_REQUESTS)
-    hour = "day date, hour_start timestamp_ntz"
-    store.declare(HOURLY_REQUESTS, f"{hour}, ciudad_id bigint, services bigint", key=_CELL)
-    store.declare(COUNTED_REQUESTS, f"{hour}, ciudad_id bigint, {SERVICE} bigint")
-    feed.run("stream_hourly_requests", sources, store, partial(_merge, sources))
+    cell = "day date, hour_start timestamp_ntz, ciudad_id bigint"
+    store.declare(HOURLY_REQUESTS, f"{cell}, services bigint", _CELL, feed.by_day("day"))
+    store.declare(COUNTED_REQUESTS, f"{cell}, {SERVICE} bigint", ranges=feed.by_day("day"))
+    feed.run_linked("stream_hourly_requests", sources, store, partial(_merge, sources))
     return store.read(HOURLY_REQUESTS).drop("day")
 
 
 def _merge(sources: Sources, events: DataFrame, store: Store) -> None:
     star, days = batch_star(sources, events), Footprint.of_days(events, "fecha")
     hour = hour_start(F.col(EVENT_TIME)).alias("hour_start")
-    counted = days.prune(store.read(COUNTED_REQUESTS), "day")
+    counted = store.read(COUNTED_REQUESTS, days)
     requested, timed = star.events_in(REQUESTED), F.count(EVENT_TIME).alias("timed")
     services = star.per_service(requested, timed, by=[hour], keys=["Sede_Origen_Key"])
     requests = (
@@ -46,11 +46,11 @@ def _merge(sources: Sources, events: DataFrame, store: Store) -> None:
         .join(counted, [SERVICE, "hour_start"], "left_anti")
         .withColumn("day", F.col("hour_start").cast("date"))
     )
-    uncounted = store.append(COUNTED_REQUESTS, requests.sortWithinPartitions("day"))
+    uncounted = store.append(COUNTED_REQUESTS, requests)
 
     added = uncounted.groupBy(*_CELL).agg(F.count("*").alias("added"))
     totals = (
-        added.unionByName(days.prune(store.read(HOURLY_REQUESTS), "day"), allowMissingColumns=True)
+        added.unionByName(store.read(HOURLY_REQUESTS, days), allowMissingColumns=True)
         .groupBy(*_CELL)
         .agg((F.sum("added") + F.zeroifnull(F.sum("services"))).alias("services"))
         .dropna(subset="services")

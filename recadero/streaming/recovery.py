@@ -39,8 +39,9 @@ def stream_incident_recovery(
     """
     sources, store = FolderSources(spark, source), open_target(spark, target, RECOVERIES)
     delivery = "day date, servicio_id bigint, delivered_at timestamp_ntz"
-    store.declare(DELIVERIES, delivery)
-    store.declare(RECOVERIES, f"{delivery}, fecha_novedad timestamp_ntz", key=_REPORT)
+    by_day = feed.by_day("day")
+    store.declare(DELIVERIES, delivery, ranges=by_day)
+    store.declare(RECOVERIES, f"{delivery}, fecha_novedad timestamp_ntz", _REPORT, by_day)
 
     states = sources.codes(schemas.STATE_LIST, "estado_id", "name")
     deliveries = (
@@ -65,10 +66,10 @@ def _merge(limit: timedelta, arrivals: DataFrame, store: Store) -> None:
     day = F.coalesce("fecha_novedad", "delivered_at").cast("date")
     arrivals = arrivals.withColumn("day", day).dropna(subset=["servicio_id", "day"])
     delivered = arrivals.dropna(subset="delivered_at").distinct()
-    store.append(DELIVERIES, delivered.sortWithinPartitions("day"))
+    store.append(DELIVERIES, delivered)
 
     days = Footprint.of_days(arrivals, "day", margin_days=limit.days + 1)
-    stored = days.prune(store.read(RECOVERIES), "day").withColumn("is_stored", F.lit(True))
+    stored = store.read(RECOVERIES, days).withColumn("is_stored", F.lit(True))
     reports = (
         arrivals.dropna(subset="fecha_novedad")
         .unionByName(stored, allowMissingColumns=True)
@@ -77,7 +78,7 @@ def _merge(limit: timedelta, arrivals: DataFrame, store: Store) -> None:
     )
     matched = as_of_join(
         reports,
-        days.prune(store.read(DELIVERIES), "day"),
+        store.read(DELIVERIES, days),
         "servicio_id",
         "fecha_novedad",
         "delivered_at",

@@ -41,9 +41,9 @@ def stream_courier_shifts(
     A late event can extend a stored shift or unite two.
     """
     sources, store = FolderSources(spark, source), open_target(spark, target, SHIFTS)
-    store.declare(SHIFTS, _SCHEMA, key=["first_day", *_KEY])
+    store.declare(SHIFTS, _SCHEMA, ["first_day", *_KEY], feed.by_day("first_day"))
     merge = partial(_merge, sources, timedelta(hours=idle_hours))
-    feed.run(f"stream_courier_shifts({idle_hours:g})", sources, store, merge)
+    feed.run_linked(f"stream_courier_shifts({idle_hours:g})", sources, store, merge)
     return store.read(SHIFTS).select(*_COLUMNS)
 
 
@@ -57,8 +57,10 @@ def _merge(sources: Sources, gap: timedelta, events: DataFrame, store: Store) ->
         by=[time_slot(F.col(EVENT_TIME), gap).alias("slot")],
         keys=["mensajero_id"],
     )
-    days = Footprint.of_days(events, "fecha", margin_days=gap.days + 1)
-    nearby = days.prune(store.read(SHIFTS), "first_day", until="last_day").select(*_COLUMNS)
+    # A shift is stored under its first day, so the search reaches as far as the longest one does.
+    longest = store.notes.get("longest_shift_days", 0)
+    days = Footprint.of_days(events, "fecha", margin_days=longest + gap.days + 1)
+    nearby = store.read(SHIFTS, days).select(*_COLUMNS)
     spans = activity.select(*_COLUMNS).dropna().unionByName(nearby)
     known = star.courier.select(F.col("Mensajero_ID_Operacional").alias("mensajero_id"))
     shifts = unite_spans(spans, *_COLUMNS, gap).join(known, "mensajero_id")
@@ -71,4 +73,6 @@ def _merge(sources: Sources, gap: timedelta, events: DataFrame, store: Store) ->
         .withColumn("first_day", F.col("shift_start").cast("date"))
         .withColumn("last_day", F.col("shift_end").cast("date"))
     )
-    store.upsert(SHIFTS, changes, deleted=F.col("event_count").isNull())
+    saved = store.upsert(SHIFTS, changes, deleted=F.col("event_count").isNull())
+    (longest_saved,) = saved.agg(F.max(F.datediff("last_day", "first_day"))).first()
+    store.notes["longest_shift_days"] = max(longest, longest_saved or 0)

@@ -29,8 +29,8 @@ def stream_service_status(
 ) -> DataFrame:
     """Keep each service's latest state. A late event counts, but never displaces a newer one."""
     sources, store = FolderSources(spark, source), open_target(spark, target, SERVICE_STATUS)
-    store.declare(SERVICE_STATUS, _SCHEMA, key=["servicio_id"])
-    feed.run("stream_service_status", sources, store, partial(_merge, sources))
+    store.declare(SERVICE_STATUS, _SCHEMA, ["servicio_id"], feed.by_id("servicio_id"))
+    feed.run_linked("stream_service_status", sources, store, partial(_merge, sources))
     return store.read(SERVICE_STATUS)
 
 
@@ -47,7 +47,7 @@ def _merge(sources: Sources, events: DataFrame, store: Store) -> None:
     status = (
         news.where(F.col("added") > 0)
         .withColumnRenamed(SERVICE, "servicio_id")
-        .join(services.prune(store.read(SERVICE_STATUS), "servicio_id"), "servicio_id", "left")
+        .join(store.read(SERVICE_STATUS, services), "servicio_id", "left")
         .withColumn("current", F.greatest("newest", F.struct("updated_at", "estado_id")))
         .select(
             "servicio_id",

@@ -94,18 +94,22 @@ def site_members(sources: Sources) -> DataFrame:
     )
 
 
-def site_dimension(sources: Sources, read: TableReader) -> DataFrame:
+def keyed_sites(sources: Sources, read: TableReader) -> DataFrame:
     """Every site, pointing to its owner (null if unknown) and its city (-1 if unknown)."""
     owners = key_map(read, model.DIM_CLIENT, "cliente_id")
     owned = with_lookups(site_members(sources), owners, spread_by="Sede_ID_Operacional")
-    sites = with_codes(owned, key_map(read, model.DIM_GEOGRAPHY, "ciudad_id")).select(
+    return with_codes(owned, key_map(read, model.DIM_GEOGRAPHY, "ciudad_id")).select(
         "Sede_ID_Operacional",
         "Nombre_Sede",
         "Cliente_Key",
         "Direccion_Sede",
         F.coalesce("Geografia_Key", F.lit(domain.UNKNOWN_KEY)).alias("Geografia_Key"),
     )
-    return _numbered(model.DIM_SITE, sites, sources.sites)
+
+
+def site_dimension(sources: Sources, read: TableReader) -> DataFrame:
+    """The ``keyed_sites``, numbered."""
+    return _numbered(model.DIM_SITE, keyed_sites(sources, read), sources.sites)
 
 
 def usual_vehicles(sources: Sources) -> DataFrame:

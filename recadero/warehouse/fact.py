@@ -6,6 +6,8 @@ so the events, by far the largest table, meet only one large join.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from recadero.operators.footprint import Footprint
 from recadero.operators.joins import spread_join, with_codes, with_lookups
 from recadero.operators.keys import RANGE, IdRanges
 from recadero.operators.picks import first_per_group
-from recadero.operators.sizing import fits_broadcast
+from recadero.operators.sizing import Profile, fits_broadcast
 from recadero.session import materialize, together
 from recadero.sources import schemas
 from recadero.sources.operational import Sources
@@ -86,6 +88,8 @@ def enriched_events(sources: Sources) -> DataFrame:
 
 def service_keys(sources: Sources, read: TableReader) -> DataFrame:
     """The fact columns that all events of a service share, by ``servicio_id``."""
+    references = ["usuario_id", "cliente_id", "mensajero_id", "destino_id"]
+    profile = Profile(sources.services.select(references))
     origins = with_lookups(
         sources.requesters.withColumnRenamed("id", "usuario_id"),
         key_map(read, model.DIM_SITE, "sede_id", "Sede_Origen_Key"),
@@ -97,13 +101,14 @@ def service_keys(sources: Sources, read: TableReader) -> DataFrame:
         key_map(read, model.DIM_CLIENT, "cliente_id"),
         key_map(read, model.DIM_COURIER, "mensajero_id"),
         spread_by="servicio_id",
+        like=profile,
     )
     # The destination comes last so that its long address passes through the fewest shuffles.
     services = with_lookups(
         services.join(latest_incidents(sources.incidents), "servicio_id", "left"),
         sources.destinations.toDF("destino_id", "ciudad_id", "Direccion_Destino"),
         spread_by="servicio_id",
-        like=sources.services,
+        like=profile,
     )
     services = with_codes(
         with_incident_key(services, read(model.DIM_INCIDENT)),
@@ -139,39 +144,58 @@ def fact_rows(
     sources: Sources, read: TableReader, time_match: TimeMatch = TimeMatch.EXACT
 ) -> DataFrame:
     """The fact rows of all linked events, under the event's own id."""
-    rows = _with_event_columns(_with_service_keys(sources, read), read, time_match)
-    return rows.select(EVENT_ID, *FACT_COLUMNS)
+    rows = spread_join(sources.events, service_keys(sources, read), "servicio_id", spread_by="id")
+    return _with_event_columns(rows, read, time_match).select(EVENT_ID, *FACT_COLUMNS)
+
+
+@dataclass(frozen=True)
+class NumberedFact:
+    """Fact ``rows`` with a dense key, and the ``sizes`` of the id ``ranges`` behind that key.
+
+    The rows also have the event's id, and its date if the calendar lacks that.
+    """
+
+    rows: DataFrame
+    ranges: IdRanges
+    sizes: dict[int, int]
 
 
 def numbered_fact(
     sources: Sources, read: TableReader, time_match: TimeMatch = TimeMatch.EXACT, after: int = 0
-) -> DataFrame:
-    """``fact_rows`` with a dense key too, which counts from ``after + 1`` in event id order."""
-    rows, (ranges, sizes) = together(
-        sources.spark, lambda: _with_service_keys(sources, read), lambda: _event_ranges(sources)
-    )
+) -> NumberedFact:
+    """``fact_rows`` with a key that counts from ``after + 1`` in event id order.
+
+    One count and one sample of the events give both the id ranges and the hot services.
+    """
+    events = sources.events
+    profile = Profile(events.select("id", "servicio_id"))
+
+    def join_services() -> DataFrame:
+        services = service_keys(sources, read)
+        return spread_join(events, services, "servicio_id", spread_by="id", like=profile)
+
+    def size_ranges() -> tuple[IdRanges, dict[int, int]]:
+        ranges = IdRanges("id", profile.cuts("id"))
+        return ranges, linked_per_range(events, sources.services, ranges)
+
+    rows, (ranges, sizes) = together(sources.spark, join_services, size_ranges)
     rows = _with_event_columns(ranges.number(rows, FACT_KEY, sizes, after), read, time_match)
-    return rows.select(EVENT_ID, FACT_KEY, *FACT_COLUMNS)
+    outside = F.when(F.col("Fecha_Key").isNull(), F.col("fecha")).alias(model.UNLISTED_DATE)
+    return NumberedFact(rows.select(EVENT_ID, FACT_KEY, *FACT_COLUMNS, outside), ranges, sizes)
 
 
 def fact_table(
     sources: Sources, read: TableReader, time_match: TimeMatch = TimeMatch.EXACT
 ) -> DataFrame:
     """The fact as the warehouse stores it."""
-    return numbered_fact(sources, read, time_match).drop(EVENT_ID)
+    return numbered_fact(sources, read, time_match).rows.drop(EVENT_ID)
 
 
-def _event_ranges(sources: Sources) -> tuple[IdRanges, dict[int, int]]:
-    """Ranges of event ids and the fact rows in each, counted without the costly lookups."""
-    ranges = IdRanges(sources.events, "id")
+def linked_per_range(events: DataFrame, services: DataFrame, ranges: IdRanges) -> dict[int, int]:
+    """The fact rows in each range, counted without the costly lookups; a lone range needs none."""
     if len(ranges) == 1:
-        return ranges, {}
-    sizes = count_linked(ranges.assign(sources.events), sources.services, RANGE)
-    return ranges, dict(sizes.collect())
-
-
-def _with_service_keys(sources: Sources, read: TableReader) -> DataFrame:
-    return spread_join(sources.events, service_keys(sources, read), "servicio_id", spread_by="id")
+        return {}
+    return dict(count_linked(ranges.assign(events), services, RANGE).collect())
 
 
 def _with_event_columns(rows: DataFrame, read: TableReader, time_match: TimeMatch) -> DataFrame:

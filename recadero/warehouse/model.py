@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 from enum import Enum
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -21,6 +22,7 @@ DIM_URGENCY = "Dim_Urgencia_Servicio"
 DIM_STATE = "Dim_Estado_Servicio"
 DIM_INCIDENT = "Dim_Novedad"
 FACT = "Fact_Cambio_Estado_Servicio"
+LIVE_FACT = "live_fact"
 
 # Each dimension's surrogate key and the natural key that it stands for, in load order.
 DIMENSION_KEYS = {
@@ -44,6 +46,8 @@ STATE_KEY = "Estado_Servicio_Key"
 STATE_NAME = "Nombre_Estado"
 EVENT_TIME = "Timestamp_Estado"
 LOADED_AT = "loaded_at"
+# A hidden column of the stored fact: the event's date, where the calendar has no key for it.
+UNLISTED_DATE = "_unlisted_date"
 
 # The fact's columns after its own key.
 FACT_TYPES = {
@@ -127,6 +131,47 @@ class LoadSettings:
     loaded_at: datetime | None = None
 
 
+class LoadKind(Enum):
+    """The way in which a warehouse's fact was loaded, by the name of the job that does it."""
+
+    FULL = "warehouse_refresh"
+    AUDITED = "load_audit"
+    BY_PERIOD = "load_by_period"
+    VALIDATED = "fact_validated_load"
+    INCREMENTAL = "fact_incremental_load"
+    WITH_PLACEHOLDERS = "load_with_placeholders"
+
+
+class RefusedLoadError(ValueError):
+    """A job would leave the stored warehouse in another form than it was loaded in."""
+
+
+@dataclass(frozen=True)
+class Load:
+    """How a warehouse was loaded. It is noted in the commit, so later jobs can keep to it."""
+
+    kind: LoadKind = LoadKind.FULL
+    settings: LoadSettings = LoadSettings()
+
+    @classmethod
+    def noted_in(cls, notes: Mapping[str, Any]) -> Load:
+        if (note := notes.get("load")) is None:
+            return cls()
+        calendar = Calendar(*map(date.fromisoformat, note["calendar"]))
+        loaded_at = note["loaded_at"] and datetime.fromisoformat(note["loaded_at"])
+        settings = LoadSettings(calendar, TimeMatch(note["time_match"]), loaded_at)
+        return cls(LoadKind(note["kind"]), settings)
+
+    def note(self) -> dict[str, Any]:
+        calendar, loaded_at = self.settings.calendar, self.settings.loaded_at
+        return {
+            "kind": self.kind.value,
+            "calendar": [calendar.first.isoformat(), calendar.last.isoformat()],
+            "time_match": self.settings.time_match.value,
+            "loaded_at": loaded_at and loaded_at.isoformat(),
+        }
+
+
 def surrogate_key(table: str) -> str:
     """The name of a warehouse table's first column."""
     return FACT_KEY if table == FACT else DIMENSION_KEYS[table][0]

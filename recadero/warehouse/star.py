@@ -20,6 +20,7 @@ from recadero.operators.joins import spread_join, with_codes, with_lookups
 from recadero.operators.sizing import broadcast_if_small
 from recadero.operators.slices import Slices
 from recadero.sources.operational import SourceLocation, Sources, open_sources
+from recadero.sources.schemas import SourceError
 from recadero.sources.store import Store
 from recadero.warehouse import dimensions, model
 from recadero.warehouse.fact import latest_incidents, with_incident_key
@@ -105,11 +106,18 @@ class Star(ABC):
 
 
 class StoredStar(Star):
-    """One published version of the warehouse; later loads do not show through."""
+    """One published version of the warehouse; later loads do not show through.
 
-    def __init__(self, store: Store) -> None:
+    ``within`` narrows the stored calendar to a part of it.
+    """
+
+    def __init__(self, store: Store, within: Calendar | None = None) -> None:
         self._store = store.require(model.TABLES)
         self.events = store.read(model.FACT).select(model.FACT_KEY, *model.FACT_COLUMNS)
+        if within is not None:
+            self.date = self.date.where(F.col("Fecha_Completa").between(within.first, within.last))
+            if self.date.count() < within.day_count:
+                raise SourceError(f"{store.root} lacks some of those days; run calendar_extension")
 
     @cached_property
     def calendar(self) -> Calendar:
@@ -223,10 +231,15 @@ def find_warehouse(spark: SparkSession, source: SourceLocation) -> Store | None:
     return None
 
 
-def open_star(spark: SparkSession, source: StarLocation) -> Star:
-    """The warehouse published at ``source`` if there is one, else its operational tables."""
+def open_star(spark: SparkSession, source: StarLocation, calendar: Calendar | None = None) -> Star:
+    """The warehouse published at ``source`` if there is one, else its operational tables.
+
+    Without a ``calendar``, a warehouse has its stored one and operational tables the default.
+    """
     if isinstance(source, Star):
+        if calendar is not None and calendar != source.calendar:
+            raise ValueError("a star that is already open keeps its own calendar")
         return source
     if (warehouse := find_warehouse(spark, source)) is not None:
-        return StoredStar(warehouse)
-    return LiveStar(open_sources(spark, source))
+        return StoredStar(warehouse, calendar)
+    return LiveStar(open_sources(spark, source), LoadSettings(calendar or Calendar()))

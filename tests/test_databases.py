@@ -7,21 +7,30 @@ from __future__ import annotations
 
 import logging
 import traceback
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from recadero.analytics.demand import services_by_month
 from recadero.plans.export import warehouse_database_load
-from recadero.plans.extract import source_extract
+from recadero.plans.extract import land, source_extract
 from recadero.plans.refresh import warehouse_refresh
 from recadero.sources import schemas
 from recadero.sources.database import Database
 from recadero.sources.operational import DatabaseSources, open_sources
 from recadero.sources.schemas import WAREHOUSE_SOURCES, SourceError
+from recadero.sources.store import Store
 from recadero.warehouse import model
 from tests.datasets import GOLDEN
-from tests.support import assert_same, assert_warehouse_of, stated, write_tables
+from tests.support import (
+    assert_same,
+    assert_warehouse_of,
+    rows_of,
+    sorted_rows,
+    stated,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -118,3 +127,43 @@ def test_the_warehouse_arrives_unchanged_even_if_a_task_inserts_twice(
     assert loaded == [*model.DIMENSIONS, model.FACT, model.FACT]
     assert_same(report, stated(messy, "warehouse_database_load"))
     assert_warehouse_of(messy, lambda table: database.read(spark, database.quoted(table)))
+
+
+@pytest.mark.parametrize("day_type", ["string", "timestamp_ntz", "timestamp"])
+def test_dates_of_other_types_are_converted_only_on_request(large, messy, tmp_path, day_type):
+    sources = open_sources(large, messy)
+    retyped = sources.events.withColumn("fecha", F.col("fecha").cast(day_type))
+    sources = sources.with_tables({schemas.EVENTS: retyped})
+    with pytest.raises(SourceError, match=f"column fecha is {day_type}, not date"):
+        land(large, sources, tmp_path, [schemas.EVENTS])
+    landed = land(large, sources, tmp_path, [schemas.EVENTS], convert_times=True)
+    expected = [
+        (event_id, day, clock and clock.isoformat("microseconds"))
+        for event_id, day, clock in rows_of(stated(messy, "parsed_events").select([0, 3, 5]))
+    ]
+    converted = landed.read(schemas.EVENTS).select("id", "fecha", "hora")
+    assert sorted_rows(converted) == sorted(expected)
+
+
+def test_sql_times_and_timestamps_are_converted(spark, tmp_path):
+    database = Database.embedded()
+    values = (
+        "(VALUES (1, 2, 3, TIMESTAMP('2024-03-10 02:30:00'), TIME('02:30:07'))) "
+        'AS events("id", "servicio_id", "estado_id", "fecha", "hora")'
+    )
+    sources = DatabaseSources(spark, database, {schemas.EVENTS: values})
+    source_extract(spark, sources, tmp_path, tables=[schemas.EVENTS], convert_times=True)
+    landed = open_sources(spark, tmp_path)
+    landed.check(schemas.EVENTS)
+    assert rows_of(landed.events) == [(1, 2, 3, date(2024, 3, 10), "02:30:07.000000")]
+
+
+# Dates that are malformed on purpose for the test.
+@pytest.mark.parametrize("text", ["2024-02-30", "2024", "2024-06-30 mañana", ""])
+def test_text_that_is_no_date_lands_nothing(spark, golden, tmp_path, text):
+    sources = open_sources(spark, golden)
+    day = F.when(F.col("id") == 5, text).otherwise(F.col("fecha").cast("string"))
+    sources = sources.with_tables({schemas.EVENTS: sources.events.withColumn("fecha", day)})
+    with pytest.raises(Exception, match="fecha is no date"):
+        land(spark, sources, tmp_path, [schemas.CLIENTS, schemas.EVENTS], convert_times=True)
+    assert Store(spark, tmp_path).names == []

@@ -59,11 +59,11 @@ def test_hub_scores_are_the_fixed_point(request, spark, tables):
     assert scores == pytest.approx(solved_ranks(edges, 0.85), rel=1e-9)
 
 
-def test_a_graph_too_large_for_memory_gets_the_same_scores(spark):
-    edges = [(1, 2, 3), (1, 3, 1), (2, 1, 5), (2, 4, 5), (5, 1, 2)]
-    table = spark.createDataFrame(edges, "source bigint, target bigint, weight bigint")
-    scores = page_rank(table, damping=0.2, tolerance=1e-7, max_in_memory_edges=0)
-    assert dict(rows_of(scores)) == pytest.approx(solved_ranks(edges, 0.2), abs=1e-7)
+def test_dead_ends_and_a_hot_node_get_the_scores_of_the_direct_solution(large):
+    edges = [(1, 2, 3), (2, 1, 5), (2, 4, 5), (0, 1, 2), *((1, leaf, 1) for leaf in range(5, 90))]
+    table = large.createDataFrame(edges, "source bigint, target bigint, weight bigint")
+    scores = page_rank(table, damping=0.85, tolerance=1e-8)
+    assert dict(rows_of(scores)) == pytest.approx(solved_ranks(edges, 0.85), abs=1e-8)
 
 
 @pytest.mark.parametrize("session, tables", [("spark", "sample"), ("large", "messy")])

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from recadero.analytics.delays import phase_delays
+from recadero.plans import periods
 from recadero.plans.audit import AUDIT_LOG, load_audit
 from recadero.plans.incremental import dated_batches, merge_batch, merge_recent
 from recadero.plans.periods import PERIOD, load_by_period, reload_period
@@ -16,6 +17,7 @@ from recadero.plans.validated import QUARANTINE, fact_validated_load
 from recadero.sources import schemas
 from recadero.sources.operational import open_sources
 from recadero.sources.store import Store
+from recadero.warehouse import dimensions
 from recadero.warehouse.model import EVENT_ID, FACT, FACT_COLUMNS, FACT_KEY, LOADED_AT, TABLES
 from tests.datasets import GOLDEN, event
 from tests.support import (
@@ -45,6 +47,35 @@ def test_audited_loads_stamp_every_row_and_keep_earlier_records(spark, golden, t
     assert_warehouse_of(golden, lambda table: warehouse.read(table).drop(LOADED_AT))
 
 
+def test_a_real_audited_load_needs_its_time(spark, golden, tmp_path):
+    with pytest.raises(ValueError, match="needs its load time"):
+        load_audit(spark, golden, tmp_path / "warehouse")
+    assert not (tmp_path / "warehouse").exists()
+
+
+def test_the_audit_shows_a_row_that_no_rule_dropped(spark, golden, monkeypatch):
+    build = dimensions.geography_dimension
+    monkeypatch.setattr(dimensions, "geography_dimension", lambda sources: build(sources).limit(1))
+    counts = {row[0]: row[2:] for row in rows_of(load_audit(spark, golden))}
+    assert counts["Dim_Geografia"] == (3, 1, 1)
+
+
+def test_a_reload_looks_up_only_its_own_period(large, messy, tmp_path, monkeypatch):
+    load_by_period(large, messy, tmp_path)
+    looked_up, fact_rows = [], periods.fact_rows
+
+    def counting(sources, *arguments):
+        looked_up.append(sources.events.count())
+        return fact_rows(sources, *arguments)
+
+    monkeypatch.setattr(periods, "fact_rows", counting)
+    for period in ("2024-01", "unknown"):
+        ((_, row_count, *_),) = rows_of(reload_period(large, messy, tmp_path, period=period))
+        assert looked_up.pop() == row_count
+    assert len(Store(large, tmp_path).notes["id_cuts"]) > 1
+    assert_same(Store(large, tmp_path).read(FACT).drop(PERIOD), stated(messy, "fact_state_change"))
+
+
 class TestPeriods:
     @pytest.fixture(scope="class")
     @classmethod
@@ -121,6 +152,7 @@ def test_batches_keep_keys_correct_incidents_and_survive_a_stop(spark, golden, t
     merge_batch(sources, target, number, events, incidents)
     merge_batch(sources, target, *first)
     assert stored() == after_second
+    assert "Join" not in physical_plan(Store(spark, target).read(FACT))
     assert_same(phase_delays(spark, target), stated(golden, "phase_delays"))
 
 

@@ -16,10 +16,11 @@ from recadero.operators import footprint, versioning, windows
 from recadero.operators.asof import as_of_join
 from recadero.operators.footprint import Footprint
 from recadero.operators.foreign_keys import foreign_key_counts
-from recadero.operators.joins import hot_keys, spread_join
+from recadero.operators.joins import spread_join
 from recadero.operators.keys import with_dense_key, with_missing_keys
 from recadero.operators.quantiles import median, percentile, ranked
 from recadero.operators.reshape import fill_days, with_count_rank
+from recadero.operators.sizing import Profile
 from recadero.operators.slices import SLICE, Slices
 from recadero.operators.spans import overlap_profile, unite_spans
 from recadero.session import materialize
@@ -116,7 +117,7 @@ class TestSpreadJoin:
         assert_same(joined, log.join(labels, "key", how))
 
     def test_hot_keys_get_slices_in_proportion(self, log):
-        hot = hot_keys(log.select("key"))
+        hot = Profile(log.select("key")).hot_keys("key")
         assert set(hot) == {HOT, None}
         assert hot[HOT] > 2 * hot[None] > 10
 
@@ -176,18 +177,16 @@ def test_as_of_join_equals_a_search_of_the_whole_timeline(log, forward):
     assert sorted_rows(joined) == [(*row, nearest(*row[1:])) for row in sorted_rows(probes)]
 
 
-def test_a_long_history_is_matched_like_a_short_one(log, monkeypatch):
+def test_valid_versions_are_those_of_a_range_join(log):
     edits = log.dropna(subset="key").groupBy("key", "time").agg(F.max("value").alias("value"))
     edits = edits.withColumn("deleted", F.col("value").isNull())
     versions = materialize(versioning.versions_from_log(edits, "key", "time", "deleted", ["value"]))
-    matches = []
-    for limit in (0, ROWS):
-        monkeypatch.setattr(versioning, "MAX_VERSIONS_TO_TRY", limit)
-        matches.append(
-            versioning.with_valid_version(log, versions, "key", "time", ["version"], spread_by="id")
-        )
-    assert ["Window" in physical_plan(match) for match in matches] == [True, False]
-    assert_same(*matches)
+    matched = versioning.with_valid_version(log, versions, "key", "time", ["version"])
+    is_valid = F.expr(
+        "key = owner AND coalesce(valid_from, time) <= time AND coalesce(time < valid_to, true)"
+    )
+    periods = versions.selectExpr("key AS owner", "valid_from", "valid_to", "version")
+    assert_same(matched, log.join(periods, is_valid, "left").select(matched.columns))
 
 
 def test_quantiles_are_exact(log):

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from recadero.jobs import JOBS
+from recadero.operators.sizing import Profile
 from recadero.sources.operational import open_sources
 from recadero.sources.store import Store
 from recadero.warehouse.fact import fact_table
@@ -52,3 +53,24 @@ def test_the_fact_is_never_shuffled_by_a_code(spark, messy, messy_warehouse):
         "mensajero_id",
         "destino_id",
     }
+
+
+def test_the_fact_build_samples_events_and_services_once_each(
+    large, messy, messy_warehouse, monkeypatch
+):
+    sampled, draw = [], Profile.draw
+
+    def recording(profile, rows):
+        sampled.append((sample := draw(profile, rows)).columns)
+        return sample
+
+    monkeypatch.setattr(Profile, "draw", recording)
+    fact_table(open_sources(large, messy), Store(large, messy_warehouse).read)
+    services = ["usuario_id", "cliente_id", "mensajero_id", "destino_id"]
+    assert sorted(sampled) == [["id", "servicio_id"], ["sede_id"], services]
+
+
+def test_client_versions_are_matched_with_one_pass_over_the_linked_events(large, sample):
+    plan = physical_plan(JOBS["fact_client_as_of"](large, sample))
+    assert len(re.findall(r"ReadSchema: struct<id:bigint,servicio_id", plan)) == 1
+    assert ["Cliente_ID_Operacional", "_slice"] in shuffle_keys(plan)

@@ -3,19 +3,32 @@
 from __future__ import annotations
 
 import logging
+from datetime import date, datetime
 
 import pytest
 
+from recadero.domain import Calendar
+from recadero.jobs import JOBS
 from recadero.plans.refresh import resume_refresh, warehouse_refresh
 from recadero.plans.steps import StepError
-from recadero.plans.tables import dim_client, dim_site
+from recadero.plans.tables import dim_client, dim_date, dim_site
 from recadero.quality.warehouse import check_constraints, constraint_report, referential_integrity
 from recadero.sources import schemas
+from recadero.sources.database import Database
 from recadero.sources.operational import open_sources
 from recadero.sources.store import Store
 from recadero.warehouse import model
+from recadero.warehouse.model import LoadSettings, TimeMatch
 from tests.datasets import GOLDEN
-from tests.support import assert_warehouse_of, failing, rows_of, write_rows, write_tables
+from tests.support import (
+    assert_same,
+    assert_warehouse_of,
+    failing,
+    rows_of,
+    started_ahead,
+    write_rows,
+    write_tables,
+)
 
 EARLIER_CLIENT = (50, "Antes", None)
 
@@ -43,7 +56,7 @@ def test_readers_keep_the_old_warehouse_until_a_resumed_run_ends(spark, golden,
 def test_a_failed_step_is_logged_and_no_later_one_runs(spark, golden, tmp_path, caplog):
     sources = breaking(spark, golden, schemas.SITES, "nombre")
     with caplog.at_level(logging.INFO, "recadero"), pytest.raises(StepError):
-        warehouse_refresh(spark, sources, tmp_path, steps_at_once=1)
+        warehouse_refresh(spark, sources, tmp_path)
     steps = [message for message in caplog.messages if message.startswith("step")]
     assert steps[-2:] == ["step 4, Dim_Geografia: stored 2 rows", "step 5, Dim_Sede: failed"]
     assert not any((tmp_path / table).exists() for table in model.TABLES[5:])
@@ -64,6 +77,71 @@ def test_resuming_rebuilds_what_a_changed_source_has_made_stale(spark, tmp_path)
     assert_warehouse_of(source, Store(spark, target).read)
 
 
+@pytest.mark.parametrize("kind", ["frames", "database"])
+def test_resuming_notices_a_change_that_the_storage_does_not_show(spark, golden, tmp_path, kind):
+    files, database = open_sources(spark, golden), Database.embedded()
+
+    def with_clients(clients, events):
+        if kind == "database":
+            database.replace(schemas.CLIENTS, clients)
+        tables = {name: files.table(name) for name in GOLDEN if name != schemas.CLIENTS}
+        others = {"frames": files.with_tables({schemas.CLIENTS: clients}), "database": database}
+        return open_sources(spark, others[kind]).with_tables(tables | {schemas.EVENTS: events})
+
+    with pytest.raises(StepError, match="step 10"):
+        earlier = files.clients.where("cliente_id > 100")
+        warehouse_refresh(spark, with_clients(earlier, failing(files.events, "hora")), tmp_path)
+    resumed = resume_refresh(spark, with_clients(files.clients, files.events), tmp_path)
+    assert runs_by_step(resumed) == [1, 1, 2, 1, 2, 1, 1, 1, 1, 2]
+    assert_warehouse_of(golden, Store(spark, tmp_path).read)
+
+
+def test_a_dimension_reload_keeps_the_settings_of_the_fact(spark, golden, renumbered, tmp_path):
+    settings = LoadSettings(Calendar(date(2022, 12, 31), date(2024, 3, 1)), TimeMatch.MINUTE)
+    warehouse_refresh(spark, golden, tmp_path, settings=settings, steps_at_once=4)
+    before = Store(spark, tmp_path).read(model.FACT)
+    assert before.where("Hora_Key IS NULL").count() == 1
+    dim_client(spark, renumbered, tmp_path)
+    dim_date(spark, renumbered, tmp_path)
+    expected = before.withColumn("Cliente_Key", before.Cliente_Key + 1)
+    assert_same(Store(spark, tmp_path).read(model.FACT), expected)
+
+
+@pytest.fixture(scope="module")
+def renumbered(tmp_path_factory):
+    """The golden tables with a client that moves all other clients' keys."""
+    clients = [*GOLDEN[schemas.CLIENTS], EARLIER_CLIENT]
+    return write_tables(tmp_path_factory.mktemp("renumbered"), {**GOLDEN, schemas.CLIENTS: clients})
+
+
+@pytest.fixture(scope="module")
+def other_loads(request, spark, golden, tmp_path_factory):
+    def run(job, options):
+        JOBS[job](spark, golden, target := tmp_path_factory.mktemp(job), **options)
+        return target
+
+    yield from started_ahead(request, run)
+
+
+@pytest.mark.parametrize(
+    "job, options",
+    [
+        ("load_by_period", {}),
+        ("load_audit", {"loaded_at": datetime(2024, 5, 1)}),
+        ("fact_validated_load", {}),
+        ("fact_incremental_load", {"cutoffs": []}),
+        ("load_with_placeholders", {}),
+        ("stream_fact_load", {}),
+    ],
+)
+def test_a_fact_of_another_form_is_kept(request, spark, other_loads, renumbered, job, options):
+    target = other_loads[request.node.name].result()
+    version = Store(spark, target).version
+    with pytest.raises(model.RefusedLoadError):
+        dim_client(spark, renumbered, target)
+    assert Store(spark, target).version == version
+
+
 def test_one_dimension_alone_rebuilds_other_tables_only_if_its_keys_move(spark, golden, tmp_path):
     target = tmp_path / "warehouse"
     warehouse_refresh(spark, golden, target)

@@ -1,18 +1,22 @@
 from __future__ import annotations
 
+from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from recadero.operators.footprint import Footprint
 from recadero.plans.housekeeping import superseded_folders
-from recadero.sources.store import MissingTableError, Store
-from tests.support import failing, rows_of, sorted_rows
+from recadero.sources.store import MAX_FOLDERS_PER_PARTITION, MissingTableError, Ranges, Store
+from tests.support import arrow_table, failing, physical_plan, rows_of, sorted_rows
 
 
 @pytest.fixture
 def table(spark):
-    return lambda *rows: spark.createDataFrame(list(rows), "id bigint, name string").coalesce(1)
+    schema = pa.schema({"id": pa.int64(), "name": pa.string()})
+    return lambda *rows: spark.createDataFrame(arrow_table(schema, rows)).coalesce(1)
 
 
 @pytest.fixture
@@ -54,16 +58,33 @@ def test_a_failed_write_leaves_the_table(store):
     assert published(store) == before
 
 
-def test_the_newest_upsert_wins_before_and_after_compaction(store, table):
+def test_the_newest_upsert_wins(store, table):
     is_gone = F.col("name") == "gone"
     store.upsert("names", table((1, "gone"), (None, "d"), (3, "e")), deleted=is_gone)
     store.upsert("names", table((1, "back"), (2, "gone"), (3, "f")), deleted=is_gone)
     store.commit()
     assert published(store) == [(1, "back"), (3, "f"), (None, "d")]
 
-    store.compact("names")
-    assert store.pending_upserts("names") == 0
-    assert sorted_rows(store.read("names")) == published(store)
+
+def test_thirty_batches_leave_few_folders_and_touch_only_their_partitions(spark, table, tmp_path):
+    store, expected = Store(spark, tmp_path), dict.fromkeys(range(-10, 30), "old")
+    store.declare("names", "id bigint, name string", ["id"], Ranges("id", 10))
+    store.append("names", table(*expected.items()))
+    at_rest = {path for path in store.read("names").inputFiles() if "range=1/" not in path}
+    for batch in range(30):
+        expected |= {100 + batch: "new", 10 + batch % 10: f"edit {batch}"}
+        store.append("names", table((100 + batch, "new")))
+        store.upsert("names", table((10 + batch % 10, f"edit {batch}")))
+        store.commit()
+
+    reopened = Store(spark, tmp_path)
+    rows = reopened.read("names")
+    assert reopened.version == 30 and sorted_rows(rows) == sorted(expected.items())
+    assert "Join" not in physical_plan(rows) and at_rest <= set(rows.inputFiles())
+    per_partition = Counter(path.split("/")[-2] for path in rows.inputFiles())
+    assert max(per_partition.values()) <= MAX_FOLDERS_PER_PARTITION
+    nearby = reopened.read("names", Footprint.of_ids(table((-3, "")), "id"))
+    assert [path.split("/")[-2] for path in nearby.inputFiles()] == ["_range=-1"]
 
 
 def test_a_writer_that_missed_a_commit_is_refused(spark, store):
@@ -79,3 +100,12 @@ def test_superseded_folders_are_listed_but_kept(spark, store, table):
     store.commit()
     assert rows_of(superseded_folders(spark, store.root)) == [(old,)]
     assert Path(old).exists()
+
+
+def test_a_rewritten_partition_is_superseded_alone(spark, store, table):
+    store.replace("names", table((1, "a"), (1 << 30, "b")), key=["id"])
+    rewritten, kept = sorted(store.partitions())
+    store.upsert("names", table((1, "c")))
+    store.commit()
+    listed = rows_of(superseded_folders(spark, store.root))
+    assert (rewritten,) in listed and not any(kept.startswith(folder) for (folder,) in listed)

@@ -13,13 +13,20 @@ from recadero.sources import schemas
 from recadero.sources.store import Store
 from recadero.streaming.alerts import stream_unassigned_alerts
 from recadero.streaming.dedup import DISTINCT_EVENTS, EVENT_QUARANTINE
-from recadero.streaming.feed import Feed
+from recadero.streaming.feed import EARLY_EVENTS, Feed
 from recadero.streaming.shifts import stream_courier_shifts
 from recadero.streaming.status import stream_service_status
 from tests.datasets import GOLDEN, event, messy_tables
 from tests.support import assert_same, rows_of, sorted_rows, started_ahead, stated, write_rows
 
 DELIVERIES = 3
+LINKED_STREAMS = [
+    "stream_fact_load",
+    "stream_hourly_requests",
+    "stream_service_status",
+    "stream_unassigned_alerts",
+    "stream_courier_shifts",
+]
 
 
 def deliver(inbox, rows, table=schemas.EVENTS):
@@ -35,7 +42,7 @@ def outcomes(request, large, messy, tmp_path_factory):
     tables, root = messy_tables(), tmp_path_factory.mktemp("streams")
 
     def run(job):
-        feed = Feed(batch_files=1, compact_after=2, inbox=root / job / "inbox")
+        feed = Feed(batch_files=1, partition_ids=3_000, inbox=root / job / "inbox")
         for parts in ([0], [1, 2]):
             for part in parts:
                 for table in (schemas.EVENTS, schemas.INCIDENTS):
@@ -60,6 +67,35 @@ def test_late_rows_and_a_restart_change_nothing(request, outcomes, messy, job):
     assert_same(actual, expected)
 
 
+@pytest.fixture(scope="module")
+def early_outcomes(request, spark, tmp_path_factory):
+    """All events come before two of their services: one arrives with a batch, one without any."""
+
+    def run(job):
+        root = tmp_path_factory.mktemp(job)
+        for table, rows in GOLDEN.items():
+            if table not in (schemas.EVENTS, schemas.SERVICES):
+                deliver(root, rows, table)
+        services, events = GOLDEN[schemas.SERVICES], GOLDEN[schemas.EVENTS]
+        arrivals = [(services[2:], events[:-2]), (services[:1], events[-2:]), (services[1:2], [])]
+        for new_services, new_events in arrivals:
+            deliver(root, new_services, schemas.SERVICES)
+            if new_events:
+                deliver(root, new_events)
+            JOBS[job](spark, root, root / "target")
+        result = JOBS[job](spark, root, root / "target").toArrow()
+        return result, rows_of(Store(spark, root / "target").read(EARLY_EVENTS).select("id"))
+
+    yield from started_ahead(request, run)
+
+
+@pytest.mark.parametrize("job", LINKED_STREAMS)
+def test_an_event_that_precedes_its_service_counts_once(request, early_outcomes, golden, job):
+    actual, still_waiting = early_outcomes[request.node.name].result()
+    assert_same(actual, stated(golden, job))
+    assert still_waiting == [(13,)]
+
+
 @pytest.mark.parametrize("batch_is_stored", [False, True])
 def test_a_replayed_batch_counts_once(spark, golden, tmp_path, monkeypatch, batch_is_stored):
     feed, target = Feed(batch_files=1, inbox=tmp_path), tmp_path / "target"
