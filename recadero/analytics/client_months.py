@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from recadero.domain import MONTH_NAMES
+from recadero.domain import Calendar
 from recadero.functions.literals import array_literal
 from recadero.functions.temporal import month_label, month_name
 from recadero.session import materialize
@@ -18,9 +19,11 @@ from recadero.warehouse.star import Star, StarLocation, open_star
 NAME = "Nombre_Cliente"
 
 
-def client_month_grid(spark: SparkSession, source: StarLocation) -> DataFrame:
+def client_month_grid(
+    spark: SparkSession, source: StarLocation, *, calendar: Calendar | None = None
+) -> DataFrame:
     """Count the services of every client name in every active month, zeros included."""
-    matrix, active = _matrix(open_star(spark, source))
+    matrix, active = _matrix(open_star(spark, source, calendar))
     counts = F.array(*map(str, active)).cast("array<bigint>")
     # Sorting before the names expand into their months sorts that many times fewer rows.
     cells = (
@@ -39,26 +42,32 @@ def client_month_grid(spark: SparkSession, source: StarLocation) -> DataFrame:
     )
 
 
-def client_month_pivot(spark: SparkSession, source: StarLocation) -> DataFrame:
+def client_month_pivot(
+    spark: SparkSession, source: StarLocation, *, calendar: Calendar | None = None
+) -> DataFrame:
     """Lay out services per client name and month, one column per month of the calendar.
 
     The columns do not depend on the data: that of a month without activity is all null.
     """
-    star = open_star(spark, source)
+    star = open_star(spark, source, calendar)
     matrix, active = _matrix(star)
     shown = [100 * year + month for year, month in star.calendar.months]
     idle = {str(month): F.lit(None).cast("bigint") for month in shown if month not in active}
     return _labelled(matrix.withColumns(idle), shown, separator="_")
 
 
-def client_month_matrix(spark: SparkSession, source: StarLocation) -> DataFrame:
+def client_month_matrix(
+    spark: SparkSession, source: StarLocation, *, calendar: Calendar | None = None
+) -> DataFrame:
     """Lay out services per client name and active month, under labels such as ``Enero 2024``."""
-    return _labelled(*_matrix(open_star(spark, source)), separator=" ")
+    return _labelled(*_matrix(open_star(spark, source, calendar)), separator=" ")
 
 
-def client_month_density(spark: SparkSession, source: StarLocation) -> DataFrame:
+def client_month_density(
+    spark: SparkSession, source: StarLocation, *, calendar: Calendar | None = None
+) -> DataFrame:
     """Report the size of the client by month matrix and the percentage of its cells in use."""
-    counts, active = _counts(open_star(spark, source))
+    counts, active = _counts(open_star(spark, source, calendar))
     names, used = F.count("*"), F.zeroifnull(F.sum("months"))
     cells = names * len(active)
     return (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recadero.analytics.lifecycle import requests, with_origin_city
-from recadero.domain import DAY_PARTS, REQUESTED, WEEKDAY_NAMES
+from recadero.domain import DAY_PARTS, REQUESTED, WEEKDAY_NAMES, Calendar
 from recadero.functions.classify import day_part
 from recadero.functions.temporal import month_label, month_name, weekday_name
 from recadero.operators.joins import with_codes
@@ -17,9 +17,11 @@ from recadero.warehouse.star import Star, StarLocation, open_star
 DAYS_IN_52_WEEKS = 364
 
 
-def services_by_month(spark: SparkSession, source: StarLocation) -> DataFrame:
+def services_by_month(
+    spark: SparkSession, source: StarLocation, *, calendar: Calendar | None = None
+) -> DataFrame:
     """Count the services with any event in each month, in calendar order."""
-    star = open_star(spark, source)
+    star = open_star(spark, source, calendar)
     return (
         _count_services(star, star.dated(star.events), "Ano", "Numero_Mes")
         .orderBy("Ano", "Numero_Mes")
@@ -32,9 +34,11 @@ def services_by_month(spark: SparkSession, source: StarLocation) -> DataFrame:
     )
 
 
-def requests_by_weekday(spark: SparkSession, source: StarLocation) -> DataFrame:
+def requests_by_weekday(
+    spark: SparkSession, source: StarLocation, *, calendar: Calendar | None = None
+) -> DataFrame:
     """Count the services requested on each weekday, Monday first."""
-    star = open_star(spark, source)
+    star = open_star(spark, source, calendar)
     return (
         _count_services(star, star.dated(star.events_in(REQUESTED)), "Numero_Dia_Semana")
         .orderBy("Numero_Dia_Semana")
@@ -54,9 +58,11 @@ def requests_by_hour(spark: SparkSession, source: StarLocation) -> DataFrame:
     return _count_services(star, requested, "Hora_Del_Dia").orderBy("Hora_Del_Dia")
 
 
-def requests_by_day_part(spark: SparkSession, source: StarLocation) -> DataFrame:
+def requests_by_day_part(
+    spark: SparkSession, source: StarLocation, *, calendar: Calendar | None = None
+) -> DataFrame:
     """Count the services requested in every weekday and part of the day, at whatever second."""
-    star = open_star(spark, source)
+    star = open_star(spark, source, calendar)
     cell = ["Numero_Dia_Semana", "Franja_Horaria"]
     requested = (
         star.dated(star.events_in(REQUESTED))
@@ -81,11 +87,13 @@ def requests_by_day_part(spark: SparkSession, source: StarLocation) -> DataFrame
     )
 
 
-def daily_demand_trend(spark: SparkSession, source: StarLocation) -> DataFrame:
+def daily_demand_trend(
+    spark: SparkSession, source: StarLocation, *, calendar: Calendar | None = None
+) -> DataFrame:
     """Give each city's requests per day, their 7-day mean, and the same weekday a year before."""
     by_day = Window.partitionBy("ciudad_id").orderBy("day")
     full_week = F.row_number().over(by_day) >= 7
-    return daily_requests(open_star(spark, source)).withColumns(
+    return daily_requests(open_star(spark, source, calendar)).withColumns(
         {
             "mean_7_days": F.when(full_week, F.avg("requests").over(by_day.rowsBetween(-6, 0))),
             "requests_year_before": F.lag("requests", DAYS_IN_52_WEEKS).over(by_day),

@@ -13,7 +13,14 @@ from recadero.analytics.lifecycle import (
     requests_with_outcome,
     state_visits,
 )
-from recadero.domain import BEFORE_FIRST_STATE, CANCELLED, FINISHED, MAIN_FLOW, MAX_PHASE_HOURS
+from recadero.domain import (
+    BEFORE_FIRST_STATE,
+    CANCELLED,
+    FINISHED,
+    MAIN_FLOW,
+    MAX_PHASE_HOURS,
+    Calendar,
+)
 from recadero.functions.classify import flow_position
 from recadero.functions.sets import set_contains, set_size, small_set
 from recadero.functions.temporal import hours_between, month_start
@@ -113,9 +120,11 @@ def state_funnel(spark: SparkSession, source: StarLocation) -> DataFrame:
     )
 
 
-def daily_backlog(spark: SparkSession, source: StarLocation) -> DataFrame:
+def daily_backlog(
+    spark: SparkSession, source: StarLocation, *, calendar: Calendar | None = None
+) -> DataFrame:
     """Count the services opened, closed and still open on each day of the calendar."""
-    star = open_star(spark, source)
+    star = open_star(spark, source, calendar)
     first, last = F.lit(star.calendar.first), F.lit(star.calendar.last)
     moments = requests_with_outcome(star, [FINISHED, CANCELLED]).unpivot(
         [], ["requested_at", "outcome_at"], "kind", "moment"

@@ -8,8 +8,9 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from recadero.domain import Calendar
 from recadero.sources.operational import SourceLocation, open_sources
-from recadero.warehouse.model import SERVICE
+from recadero.warehouse.model import SERVICE, LoadSettings
 from recadero.warehouse.star import LiveStar
 
 # The levels of the two drill-down hierarchies, coarsest first, with the columns that each fills.
@@ -26,7 +27,9 @@ PLACE_LEVELS = {
 }
 
 
-def demand_rollup(spark: SparkSession, source: SourceLocation) -> DataFrame:
+def demand_rollup(
+    spark: SparkSession, source: SourceLocation, *, calendar: Calendar = Calendar()
+) -> DataFrame:
     """Count events and distinct services for every combination of time level and place level.
 
     A service has one destination, and it is marked once per period, in its first month there.
@@ -34,7 +37,7 @@ def demand_rollup(spark: SparkSession, source: SourceLocation) -> DataFrame:
     cities instead of multiplying the events twelvefold.
     """
     sources = open_sources(spark, source)
-    star = LiveStar(sources)
+    star = LiveStar(sources, LoadSettings(calendar))
     month, city = TIME_LEVELS["month"], PLACE_LEVELS["city"]
     service_months = star.per_service(
         star.dated(star.events),

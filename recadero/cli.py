@@ -28,7 +28,7 @@ from recadero.sources.operational import DatabaseSources
 from recadero.sources.schemas import SourceError
 from recadero.sources.store import MissingTableError
 from recadero.streaming.feed import Feed
-from recadero.warehouse.model import LoadSettings, TimeMatch
+from recadero.warehouse.model import LoadSettings, RefusedLoadError, TimeMatch
 
 # Groups of settings, with the prefix that the names of their options take.
 _GROUPS = {LoadSettings: "", Feed: "", Calendar: "calendar_"}
@@ -37,6 +37,8 @@ _ARGUMENT_HELP = {
     "source": "a folder of tables, or a .json file with a database's connection settings",
     "target": "the folder in which the job keeps its tables",
     "warehouse": "the folder of a published warehouse",
+    "old": "the folder of the earlier warehouse",
+    "new": "the folder of the later warehouse",
     "statement": "a SQL query",
 }
 
@@ -53,7 +55,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     job = JOBS[given["job"]]
     try:
         result = job(spark, **_values_for(job, given))
-    except (SourceError, MissingTableError, RefusedStatementError) as error:
+    except (SourceError, MissingTableError, RefusedLoadError, RefusedStatementError) as error:
         print(f"{given['job']}: {error}", file=sys.stderr)
         return 1
     if given["save"]:
@@ -105,14 +107,14 @@ def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, kind: Any, default: Any) -> None:
-    if kind in _GROUPS:
-        for field, field_kind in get_type_hints(kind).items():
-            _add_option(command, _GROUPS[kind] + field, field_kind, getattr(default, field))
+    if (group := _main_type(kind)) in _GROUPS:
+        for field, field_kind in get_type_hints(group).items():
+            _add_option(command, _GROUPS[group] + field, field_kind, getattr(default, field, None))
         return
     required = default is inspect.Parameter.empty
     command.add_argument(
         "--" + name.replace("_", "-"),
-        type=_reader((get_args(kind) or [kind])[0]),
+        type=_reader(_main_type(kind)),
         nargs="+" if get_origin(kind) is Sequence else None,
         required=required,
         help=None if required or default is None else f"default: {_as_text(default)}",
@@ -123,13 +125,20 @@ def _values_for(owner: Callable, given: dict[str, Any], prefix: str = "") -> dic
     """The keyword arguments that the command line gives a job or a group of settings."""
     values = {}
     for name, kind in get_type_hints(owner).items():
-        if kind in _GROUPS:
-            values[name] = kind(**_values_for(kind, given, _GROUPS[kind]))
+        if (group := _main_type(kind)) in _GROUPS:
+            if fields := _values_for(group, given, _GROUPS[group]):
+                default = inspect.signature(owner).parameters[name].default
+                values[name] = dataclasses.replace(default or group(), **fields)
         elif prefix + name in given:
             values[name] = given[prefix + name]
     return values
 
 
+def _main_type(kind: Any) -> type:
+    """The type itself, or that of a sequence's items or of an optional value."""
+    return (get_args(kind) or [kind])[0]
+
+
 def _reader(kind: type) -> Callable[[str], Any]:
     special = {
         date: date.fromisoformat,

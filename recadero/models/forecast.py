@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recadero.analytics.demand import daily_requests
+from recadero.domain import Calendar
 from recadero.functions.temporal import iso_weekday
 from recadero.operators.reshape import grand_total
 from recadero.session import materialize
@@ -22,14 +23,18 @@ SHARE_HALF_LIFE_DAYS = 180
 
 
 def demand_forecast(
-    spark: SparkSession, source: StarLocation, *, first_day: date = DEFAULT_FIRST_DAY
+    spark: SparkSession,
+    source: StarLocation,
+    *,
+    first_day: date = DEFAULT_FIRST_DAY,
+    calendar: Calendar | None = None,
 ) -> DataFrame:
     """Forecast requests per city from ``first_day`` to the calendar's end, from earlier days only.
 
     Most cities have too few requests to show a pattern of their own. The national total is
     therefore forecast first, and then divided by each city's recent share of it.
     """
-    daily = materialize(daily_requests(open_star(spark, source)))
+    daily = materialize(daily_requests(open_star(spark, source, calendar)))
     age = F.datediff(F.lit(first_day), "day")
     history, ahead = daily.where(age > 0), daily.where(age <= 0)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recadero.analytics.lifecycle import first_time_in
-from recadero.domain import MAIN_FLOW
+from recadero.domain import MAIN_FLOW, Calendar
 from recadero.sources.targets import Target, store_table
 from recadero.warehouse.model import SERVICE
 from recadero.warehouse.star import Star, StarLocation, open_star
@@ -34,13 +34,17 @@ def accumulating_snapshot(
 
 
 def approx_period_counts(
-    spark: SparkSession, source: StarLocation, target: Target = None
+    spark: SparkSession,
+    source: StarLocation,
+    target: Target = None,
+    *,
+    calendar: Calendar | None = None,
 ) -> DataFrame:
     """Estimate distinct services and clients per month, quarter and year from daily sketches.
 
     Exact distinct counts cannot be added up across days. The stored sketches can be united.
     """
-    sketches = daily_sketches(open_star(spark, source))
+    sketches = daily_sketches(open_star(spark, source, calendar))
     return period_counts(store_table(spark, target, DAILY_SKETCHES, sketches))
 
 

@@ -42,3 +42,9 @@ def test_a_connection_file_names_a_database_source(spark, golden, tmp_path):
 def test_a_missing_warehouse_is_a_message_and_a_failure_status(spark, tmp_path, capsys):
     assert main(["query_warehouse", str(tmp_path), "SELECT 1"], spark) == 1
     assert "holds no published table" in capsys.readouterr().err
+
+
+def test_an_analysis_of_the_operational_tables_takes_any_calendar(spark, sample, capsys):
+    for options in ([], ["--calendar-last", "2026-12-31"]):
+        assert main(["services_by_month", sample, *options], spark) == 0
+        assert ("Enero 2026" in capsys.readouterr().out) == bool(options)
