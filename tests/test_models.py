@@ -5,23 +5,35 @@ from __future__ import annotations
 from datetime import date
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from recadero import plain_sql
-from recadero.models import dispatch
+from recadero.models import churn, dispatch, fitting
+from recadero.models.attribution import pickup_delay_attribution
 from recadero.models.forecast import DEFAULT_FIRST_DAY, demand_forecast
 from recadero.models.segments import CLUSTERS, PROFILE, client_usage_clusters
 from recadero.sources import schemas
 from recadero.sources.operational import open_sources
 from recadero.sources.store import Store
-from tests.support import assert_same, data_folder, run_sql, started_ahead, stated
+from tests.support import (
+    assert_same,
+    data_folder,
+    rows_of,
+    run_sql,
+    sorted_rows,
+    started_ahead,
+    stated,
+)
 
 MODELS = (
     dispatch.delivery_time_model,
     dispatch.incident_risk_model,
     demand_forecast,
     client_usage_clusters,
+    churn.client_churn_model,
+    pickup_delay_attribution,
 )
 
 REQUESTED_SERVICES = plain_sql.expand(
@@ -151,3 +163,41 @@ def test_without_training_services_there_are_no_rows(request, figures, model, cu
 def test_a_training_service_or_two_are_enough_to_score_the_rest(request, figures, model, cutoff):
     found = figures[request.node.name].result()
     assert len(found) == 2 and np.isfinite(found).all()
+
+
+def test_a_fit_that_reaches_the_iteration_limit_says_so(spark, messy, monkeypatch, caplog):
+    monkeypatch.setattr(fitting, "ITERATION_LIMIT", 2)
+    dispatch.incident_risk_model(spark, messy)
+    assert "incident_risk_model has not converged after 2 iterations" in caplog.messages
+
+
+@pytest.mark.parametrize("session, tables", [("spark", "sample"), ("large", "messy")])
+def test_delay_factors_solve_the_normal_equations(request, session, tables):
+    session, folder = map(request.getfixturevalue, (session, tables))
+    waits = stated(folder, "pickup_excesses").to_pandas()
+    design = pd.get_dummies(waits, ["courier", "client"], columns=["mensajero_id", "cliente_id"])
+    names, matrix = design.columns[1:], design.to_numpy(float)[:, 1:]
+    effects = np.linalg.solve(matrix.T @ matrix + 5 * np.eye(len(names)), matrix.T @ waits.excess)
+    found = {f"{a}_{b}": rest for a, b, *rest in rows_of(pickup_delay_attribution(session, folder))}
+    assert sorted(found) == sorted(names)
+    expected = np.stack([matrix.sum(axis=0), np.exp(effects)], axis=1)
+    np.testing.assert_allclose([found[name] for name in names], expected, rtol=1e-8)
+
+
+def test_churn_risk_is_accurate_and_blind_to_later_activity(spark, tmp_path):
+    folder = data_folder("sf0.1")
+    result = churn.client_churn_model(spark, folder, tmp_path)
+    assert_same(result.drop("risk"), stated(folder, "client_lapses"))
+    risks, lapsed = map(np.array, zip(*rows_of(result.select("risk", "lapsed"))))
+    assert (risks[lapsed, None] > risks[~lapsed]).mean() >= 0.8
+    assert ((risks - lapsed) ** 2).mean() <= 0.75 * lapsed.var()
+    assert_same(churn.score_clients(spark, folder, tmp_path), result.drop("lapsed"))
+
+    sources = open_sources(spark, folder)
+    known = {
+        schemas.EVENTS: sources.events.where(F.col("fecha") < churn.DEFAULT_CUTOFF),
+        schemas.INCIDENTS: sources.incidents.where(F.col("fecha_novedad") < churn.DEFAULT_CUTOFF),
+    }
+    blind = churn.client_churn_model(spark, sources.with_tables(known))
+    both = (sorted_rows(scored.select("cliente_id", "risk")) for scored in (blind, result))
+    np.testing.assert_allclose(*both, atol=1e-6)
