@@ -26,20 +26,24 @@ from recadero.history.clients import fact_client_as_of, scd2_client_history
 from recadero.history.couriers import scd2_courier_history
 from recadero.history.sites import scd2_site_history
 from recadero.history.upsert import dim_client_upsert
-from recadero.models import dispatch, forecast, segments
+from recadero.models import attribution, churn, dispatch, forecast, segments
 from recadero.plans import (
     audit,
+    catalog,
     export,
+    extension,
     extract,
     housekeeping,
     incremental,
     periods,
+    placeholders,
     refresh,
     reporting,
     summaries,
     tables,
     validated,
 )
+from recadero.quality.changes import compare_warehouses
 from recadero.quality.sources import source_orphans, source_reconciliation
 from recadero.quality.warehouse import constraint_report, referential_integrity
 from recadero.streaming import alerts, dedup, fact, hourly, recovery, shifts, status
@@ -62,6 +66,7 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         tables.dim_incident,
         tables.state_events_enriched,
         tables.fact_state_change,
+        extension.calendar_extension,
     ),
     "Other ways to load": (
         audit.load_audit,
@@ -71,6 +76,9 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         validated.fact_validated_load,
         incremental.fact_incremental_load,
         incremental.merge_recent,
+        placeholders.load_with_placeholders,
+        placeholders.fill_placeholders,
+        placeholders.late_dimension_members,
         export.warehouse_database_load,
         summaries.accumulating_snapshot,
         summaries.approx_period_counts,
@@ -88,12 +96,15 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         source_reconciliation,
         constraint_report,
         referential_integrity,
+        compare_warehouses,
     ),
     "Reporting": (
         reporting.answer_questions,
         reporting.query_warehouse,
         reporting.business_report,
         reporting.warehouse_sql,
+        catalog.publish_catalog,
+        catalog.warehouse_catalog,
     ),
     "Demand": (
         demand.services_by_month,
@@ -170,6 +181,9 @@ TOPICS: dict[str, tuple[Job, ...]] = {
         dispatch.score_services,
         forecast.demand_forecast,
         segments.client_usage_clusters,
+        churn.client_churn_model,
+        churn.score_clients,
+        attribution.pickup_delay_attribution,
     ),
 }
 
