@@ -132,7 +132,7 @@ class _LoadedTokenizer:
         return np.flatnonzero(holds.to_numpy(zero_copy_only=False))
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """The library is twice as fast on strings of many words, whose ids their bytes then part."""
+        """The library is twice as fast on strings of many words; byte counts then part the ids."""
         data, bounds = joined_bytes(words)
         starts_string = np.arange(len(bounds)) % self._WORDS_PER_STRING == 0
         starts_string[1:] |= np.append(~_byte_level_cuts(data), True)[bounds[1:] - 1]

@@ -67,7 +67,8 @@ def test_the_bands_meet_the_miss_probability(template, window):
 def test_scattered_phrases_and_other_versions_are_no_match():
     words = TEMPLATES[3].text.split()
     apart = f" {prose(200, 0)} ".join(" ".join(words[n : n + 6]) for n in range(0, len(words), 3))
-    assert scanned([apart, "under the Apache License, Version 1.1", "all rights", "reserved"]) == [[]] * 4
+    texts = [apart, "under the Apache License, Version 1.1", "all rights", "reserved"]
+    assert scanned(texts) == [[]] * len(texts)
 
 
 def test_odd_rows_have_no_match_and_a_long_text_has_all_of_its_own(spark):
@@ -76,7 +77,8 @@ def test_odd_rows_have_no_match_and_a_long_text_has_all_of_its_own(spark):
     found = docs.select("doc_id", find_licenses("text").alias("found"))
     results = rows_of(found.select("*", strictest_category(found["found"])))
     assert len(results) == docs.count()
-    assert [(n, len(m), kind) for n, m, kind in results if m or kind] == [(99, 2_000, "proprietary")]
+    flagged = [(n, len(matches), kind) for n, matches, kind in results if matches or kind]
+    assert flagged == [(99, 2_000, "proprietary")]
 
 
 def test_unusable_templates_are_refused(spark, monkeypatch):

@@ -32,7 +32,7 @@ def plain_neighbours(queries, candidates, k):
 @pytest.mark.parametrize("length", [1, 64, 2_000])
 def test_the_brackets_hold_every_product_and_are_narrow(length):
     rng = np.random.default_rng(length)
-    left, right = (rng.normal(size=(60, length)) * 10.0 ** rng.integers(-30, 30, (60, 1)) for _ in "lr")
+    left, right = rng.normal(size=(2, 60, length)) * 10.0 ** rng.integers(-30, 30, (2, 60, 1))
     lower, upper = Quantised(left).brackets(Quantised(right))
     assert (lower <= left @ right.T).all() and (left @ right.T <= upper).all()
     sizes = np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
@@ -57,7 +57,8 @@ def test_odd_vectors_take_no_part(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, math.inf], [-math.inf, 1.0]]
     repeated = [usable[0], (2, [9.0, 9.0]), (None, [5.0, 5.0])]
     table = vectors(spark, [*usable, *alone, *enumerate(odd, start=10), *repeated])
-    assert sorted_rows(nearest_neighbours(table, table, 20)) == list(plain_neighbours(usable, usable, 20))
+    found = nearest_neighbours(table, table, 20)
+    assert sorted_rows(found) == list(plain_neighbours(usable, usable, 20))
     assert nearest_neighbours(table, vectors(spark, []), 1).isEmpty()
     assert nearest_neighbours(vectors(spark, []), table, 1).isEmpty()
 

@@ -37,7 +37,7 @@ def plain_counts(text):
     lines = [line for line in (text or "").split("\n") if re.search(r"[^ \t-\r]", line)]
     windows = [tuple(words[start : start + 8]) for start in range(len(words) - 7)]
     seen = Counter(windows)
-    covered = {n + step for n, window in enumerate(windows) if seen[window] > 1 for step in range(8)}
+    covered = {n + step for n, own in enumerate(windows) if seen[own] > 1 for step in range(8)}
     symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(covered)
 

@@ -65,7 +65,8 @@ def test_groups_of_odd_rows_copies_and_chains_of_near_copies(large):
     for step in range(60):
         words[step * 40] = "edited"
         chain.append(" ".join(words))
-    rows = [*odd_rows(), *enumerate([*chain[::-1], *["A Copy of THIS", "a copy\nof this"] * 200], 60)]
+    copies = ["A Copy of THIS", "a copy\nof this"] * 200
+    rows = [*odd_rows(), *enumerate([*chain[::-1], *copies], start=60)]
     groups = near_duplicate_groups(with_clashing_columns(documents(large, rows)))
     expected = plain_groups(rows)
     assert Counter((n, value & ALL_BITS, g) for n, value, g in rows_of(groups)) == Counter(expected)

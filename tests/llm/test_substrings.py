@@ -65,7 +65,7 @@ def test_the_earliest_holder_of_a_block_need_not_be_the_source(spark):
 
 
 def test_the_rest_of_a_text_and_its_row_stay_as_they_are(spark):
-    untouched = [(1, "a b  c"), (1, "a b  c"), (4, None), (5, " "), (6, "k l m k l m"), (None, "a b c")]
+    untouched = [(1, "a b  c")] * 2 + [(4, None), (5, " "), (6, "k l m k l m"), (None, "a b c")]
     before = documents(spark, [*untouched, (2, " é\n\na\tb c\n y  z\n"), (3, "a b c")])
     after = documents(spark, [*untouched, (2, " é\n\ny  z\n")])
     assert_same(drop_repeats(with_clashing_columns(before), 3), with_clashing_columns(after))

@@ -116,7 +116,9 @@ def test_files_hold_every_odd_row_in_id_order(spark, encoder, tmp_path):
     rows.sort(key=lambda row: (row[0] is not None, row[0]))
     ids = [np.array([*library_ids(text), 2], "<u4") for _, text in rows]
     starts = accumulate(map(len, ids), initial=0)
-    assert stored == [(row[0], s, len(own), own.tobytes()) for row, s, own in zip(rows, starts, ids)]
+    for found, (doc_id, _), start, own in zip(stored, rows, starts, ids):
+        assert found == (doc_id, start, len(own), own.tobytes())
+    assert len(stored) == len(rows)
 
 
 def test_an_empty_table_makes_an_empty_store(spark, encoder, tmp_path):

@@ -46,7 +46,7 @@ def unigram_file(library, model):
         return bytes([number << 3 | 2, len(payload)]) + payload
 
     def piece(n, score):
-        kind = 6 if library.is_byte(n) else 3 if library.is_control(n) else 1 + library.is_unknown(n)
+        kind = max(1, 2 * library.is_unknown(n), 3 * library.is_control(n), 6 * library.is_byte(n))
         text = field(1, library.id_to_piece(n).encode())
         return field(1, text + struct.pack("<BfBB", 0x15, score or 0, 0x18, kind))
 
@@ -60,15 +60,17 @@ def unigram_file(library, model):
 def test_the_trie_finds_every_key_at_every_place(odd_keys, dense_keys):
     keys = {key: n for n, key in enumerate(odd_keys | {key.encode() for key in dense_keys})}
     data = b"".join(keys) + b"\x00\xff"
-    walk = DoubleArrayTrie(keys).matches(np.frombuffer(data, np.uint8), np.full(len(data), len(data)))
+    limits = np.full(len(data), len(data))
+    walk = DoubleArrayTrie(keys).matches(np.frombuffer(data, np.uint8), limits)
     found = {(start, size, n) for size, starts, ids in walk for start, n in zip(starts, ids)}
-    places = range(len(data))
-    assert found == {(p, len(k), n) for k, n in keys.items() for p in places if data.startswith(k, p)}
+    occurring = ((at, key) for key in keys for at in range(len(data)) if data.startswith(key, at))
+    assert found == {(at, len(key), keys[key]) for at, key in occurring}
 
 
 @pytest.mark.parametrize("extra", [{}, {"b a": -1.5}], ids=["within words", "across words"])
 def test_viterbi_finds_the_best_of_all_segmentations(spark, extra):
-    scores = {" ": -3.0, "a": -2.0, "b": -2.5, "ab": -3.0, "aba": -6.5, " a": -4.0, "bb": -1.0} | extra
+    scores = {" ": -3.0, "a": -2.0, "b": -2.5, "ab": -3.0, "aba": -6.5, " a": -4.0, "bb": -1.0}
+    scores |= extra
     model, rng = small_model(scores), np.random.default_rng(0)
     texts = ["".join(rng.choice(list("ab "), size, p=[0.4, 0.4, 0.2])) for size in range(1, 14)] * 3
 
