@@ -40,7 +40,7 @@ _FLOOR, _FULL_RANGE = 1 << _FLOOR_BITS, 1 << (_FLOOR_BITS + _DIGIT_BITS)
 _ORDER_2, _ORDER_1, _ORDER_0, _UNIFORM = range(4)
 _PREDICTORS, _SITUATIONS = 4, 8
 # The hashed contexts of orders 2 and 1. A block has far more distinct pairs than distinct ids.
-_CONTEXT_SLOTS, _CONTEXT_MULTIPLIER = (1 << 13, 1 << 11), 40_503
+_PAIR_BITS, _ID_SLOTS, _MULTIPLIER = 13, 1 << 10, 40_503
 _FIRST_FIT = 32
 
 # An *entry* holds an id with its first slot and its number of slots in one predictor's share.
@@ -69,12 +69,13 @@ def encode_blocks(ids: np.ndarray, block_ids: int, vocabulary: int) -> list[byte
             second, first, cell = model.predict()
             missed_second = (second != model.ids[step]).view(np.uint8)
             missed_both = (first != model.ids[step]).view(np.uint8) & missed_second
-            cell += missed_second + (missed_both << is_new)
+            winner = missed_second + (missed_both << is_new)
+            cell += winner.astype(np.int64)
             unit = model.units.take(cell)
-            fallback_unit = unit * missed_both
+            fallback_unit = unit * missed_both.astype(np.int32)
             start = model.starts.take(cell) + fallback_unit * slot
             coder.narrow(start, unit + fallback_unit * further_slots)
-            model.learn(step, cell)
+            model.learn(step, winner, cell)
             if step == len(blocks[-1]) - 1:
                 last_digits = coder.digits_needed(-1)
     digits = coder.finish()
@@ -97,15 +98,16 @@ def decode_blocks(blocks: Sequence[bytes], vocabulary: int) -> np.ndarray:
             np.add(second, _ONE_SLOT, out=predicted[_ORDER_2])
             np.add(first, _ONE_SLOT, out=predicted[_ORDER_1])
             target = coder.target()
-            cell += 2 * (target >= model.starts[2:].take(cell)).view(np.uint8)
-            cell += target >= model.starts[1:].take(cell)
+            shares = model.starts.reshape(-1, _PREDICTORS).take(cell // _PREDICTORS, axis=0)
+            winner = sum((shares[:, n] <= target).view(np.uint8) for n in range(1, _PREDICTORS))
+            cell += winner.astype(np.int64)
             start, unit = model.starts.take(cell), model.units.take(cell)
             # Lanes that are damaged or past their end point anywhere, hence the clipping.
             entry = entries.take(origins.take(cell) + (target - start) // unit, mode="clip")
             slots = (entry >> _COUNT_SHIFT) & _COUNT_MASK
             coder.narrow(start + unit * (entry >> _FIRST_SHIFT), unit * slots)
             model.ids[step] = entry & _ID_MASK
-            model.learn(step, cell)
+            model.learn(step, winner, cell)
     decoded = [lane[:length] for lane, length in zip(_transposed(model.ids), lengths)]
     for number, (block, ids) in enumerate(zip(blocks, decoded)):
         if not block.startswith(_header(ids)):
@@ -123,10 +125,12 @@ class _Mixture:
     def __init__(self, lanes: int, steps: int, vocabulary: int) -> None:
         self._lanes, self._vocabulary = np.arange(lanes), vocabulary
         self.ids = np.zeros((steps, lanes), np.uint16 if vocabulary <= 1 << 16 else np.uint32)
-        self._followers = [np.zeros(slots * lanes, self.ids.dtype) for slots in _CONTEXT_SLOTS]
-        self._contexts, self._last_ids = [self._lanes, self._lanes], np.zeros_like(self.ids[0])
-        self._first_cell = self._situation = self._lanes * _SITUATIONS * _PREDICTORS
-        self._wins = np.ones(lanes * _SITUATIONS * _PREDICTORS, np.int32)
+        self._after_pair = np.zeros(lanes << _PAIR_BITS, self.ids.dtype)
+        self._after_id = np.zeros(lanes * _ID_SLOTS, self.ids.dtype)
+        self._pair = self._first_pair = self._lanes << _PAIR_BITS
+        self._id, self._first_cell = self._lanes, self._lanes * _SITUATIONS * _PREDICTORS
+        self._last_ids, self._last_winner = np.zeros_like(self.ids[0]), np.zeros(lanes, np.uint8)
+        self._wins = np.ones(lanes * _SITUATIONS * _PREDICTORS, np.int64)
 
     def epochs(self) -> Iterator[range]:
         """The stretches of steps, before each of which the counts and weights are fitted."""
@@ -141,24 +145,20 @@ class _Mixture:
 
     def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids that orders 2 and 1 expect, and the first cell of each lane's situation."""
-        second = self._followers[_ORDER_2].take(self._contexts[_ORDER_2])
-        first = self._followers[_ORDER_1].take(self._contexts[_ORDER_1])
-        return second, first, self._situation + (second == first).view(np.uint8) * _PREDICTORS
-
-    def learn(self, step: int, cell: np.ndarray) -> None:
-        """A context's slots of all lanes lie together, so frequent contexts stay in the cache."""
-        actual = self.ids[step]
-        for followers, context in zip(self._followers, self._contexts):
-            followers[context] = actual
+        second = self._after_pair.take(self._pair)
+        first = self._after_id.take(self._id)
+        situation = 2 * self._last_winner + (second == first).view(np.uint8)
+        return second, first, self._first_cell + (situation * _PREDICTORS).astype(np.int64)
+
+    def learn(self, step: int, winner: np.ndarray, cell: np.ndarray) -> None:
+        actual = self._after_pair[self._pair] = self._after_id[self._id] = self.ids[step]
         if self._will_fit_again:
-            self._wins[cell] += 1
-        self._situation = self._first_cell + (cell & (_PREDICTORS - 1)) * (2 * _PREDICTORS)
-        pair = (self._last_ids * _CONTEXT_MULTIPLIER ^ actual) * _CONTEXT_MULTIPLIER >> 3
-        self._last_ids = actual
-        self._contexts = [
-            (context & (slots - 1)) * np.uint32(len(actual)) + self._lanes
-            for context, slots in zip((pair, actual), _CONTEXT_SLOTS)
-        ]
+            np.add.at(self._wins, cell, 1)
+        pair = (self._last_ids * _MULTIPLIER ^ actual) * _MULTIPLIER
+        self._pair = self._first_pair + (pair >> 8 * pair.itemsize - _PAIR_BITS).astype(np.int64)
+        # An id's slots of all lanes lie together, so those of frequent ids stay in the cache.
+        self._id = (actual & _ID_SLOTS - 1).astype(np.int64) * len(actual) + self._lanes
+        self._last_ids, self._last_winner = actual, winner
 
     def fallbacks(self, steps: range) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For encoding the coming ids where orders 2 and 1 miss: whether each is new to its block,

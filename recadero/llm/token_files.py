@@ -29,7 +29,8 @@ from recadero.llm.batches import (
 )
 from recadero.llm.range_coder import DamagedBlock, decode_blocks, encode_blocks
 from recadero.llm.tokens import TextEncoder
-from recadero.operators.sizing import broadcast_if_small
+from recadero.operators.keys import RANGE, IdRanges
+from recadero.operators.sizing import MAX_PARTS, broadcast_if_small, estimated_bytes
 
 BLOCK_IDS = 2048
 FRAME_IDS = 3 << 20
@@ -42,7 +43,7 @@ _FRAMES = (
 _SHARDS = "shard int, shard_start long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 _IDS_PER_BATCH = 1 << 20
-_MIN_SHARD_BYTES = 1 << 20
+_MIN_SHARD_BYTES, _MIN_SHARD_ROWS = 512 << 10, 8
 
 # Frames are few, large and already compressed; each becomes a row group that one task can take.
 _FRAME_OPTIONS = {
@@ -67,10 +68,6 @@ def write_token_files(
     their texts. Other columns are ignored. An empty table makes an empty store.
     """
     importable_in_tasks()
-    spark, rows = docs.sparkSession, docs.select(F.col("doc_id").cast("long"), "text")
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    to_share_out = min(spark.sparkContext.defaultParallelism, size // _MIN_SHARD_BYTES)
-    shards = max(1, to_share_out, math.ceil(size / SHARD_BYTES))
 
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before, vocabulary = 0, encoder.vocabulary_size()
@@ -83,12 +80,11 @@ def write_token_files(
             )
             before += len(ids)
 
-    ordered = rows.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id", "text")
-    coded = ordered.mapInArrow(frames, _FRAMES).withColumn("shard", F.spark_partition_id())
+    coded = _in_shards(docs).mapInArrow(frames, _FRAMES).withColumn("shard", F.spark_partition_id())
     coded.write.options(**_FRAME_OPTIONS).parquet(f"{folder}/frames")
 
     # One row per shard, so this window is small. Written last, it also marks the store complete.
-    sizes = _frames(spark, folder).groupBy("shard").agg(F.sum("n_ids").alias("n_ids"))
+    sizes = _frames(docs.sparkSession, folder).groupBy("shard").agg(F.sum("n_ids").alias("n_ids"))
     start = F.sum("n_ids").over(Window.orderBy("shard")) - F.col("n_ids")
     sizes.select("shard", start.alias("shard_start")).write.parquet(f"{folder}/shards")
 
@@ -104,6 +100,19 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return _frames(spark, folder).join(shards, "shard").mapInArrow(_documents, _DOCUMENTS)
 
 
+def _in_shards(docs: DataFrame) -> DataFrame:
+    """One sorted partition per shard. Ranges come from the ids alone, so texts are read once."""
+    rows = docs.select(F.col("doc_id").cast("long"), "text")
+    rows = rows.withColumn("place", F.coalesce(F.col("doc_id").cast("double"), F.lit(-math.inf)))
+    size, cores = estimated_bytes(docs), docs.sparkSession.sparkContext.defaultParallelism
+    wanted = max(min(cores, size // _MIN_SHARD_BYTES), size // SHARD_BYTES + 1)
+    count = min(wanted, rows.count() // _MIN_SHARD_ROWS + 1, MAX_PARTS)
+    cuts = rows.approxQuantile("place", [n / count for n in range(count)], 0.05 / count)[1:]
+    ranges = IdRanges("place", sorted(set(cuts) - {-math.inf}))
+    dealt = ranges.assign(rows).repartitionById(len(ranges), RANGE)
+    return dealt.select("doc_id", "text").sortWithinPartitions("doc_id", "text")
+
+
 def _frames(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(f"{_FRAMES}, shard int").parquet(f"{folder}/frames")
 
@@ -117,6 +126,7 @@ def _tokenized(
     def gathered() -> tuple[pa.Array, np.ndarray, np.ndarray]:
         doc_ids, lengths, ids = zip(*parts)
         parts.clear()
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(doc_ids), np.concatenate(lengths), np.concatenate(ids)
 
     for batch in batches:
