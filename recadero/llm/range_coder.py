@@ -13,7 +13,8 @@ counts and the weights are fitted again whenever the block has doubled in length
 
 Every block starts from an empty model and carries its length and a CRC-32 of its ids, so it can be
 decoded and verified alone. Coding is sequential within a block, so NumPy advances many blocks side
-by side, one *lane* each.
+by side, one *lane* each. The decoder has to learn as it goes; the encoder knows all ids, and works
+out the same predictions for a whole block at once.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ from __future__ import annotations
 import struct
 import zlib
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
 
 import numpy as np
 
@@ -42,10 +42,10 @@ _PREDICTORS, _SITUATIONS = 4, 8
 # The hashed contexts of orders 2 and 1. A block has far more distinct pairs than distinct ids.
 _PAIR_BITS, _ID_SLOTS, _MULTIPLIER = 13, 1 << 10, 40_503
 _FIRST_FIT = 32
+_IDS_IN_CACHE = 1 << 16
 
-# An *entry* holds an id with its first slot and its number of slots in one predictor's share.
-_ID_MASK, _COUNT_SHIFT, _COUNT_MASK, _FIRST_SHIFT = MAX_VOCABULARY - 1, 24, (1 << 15) - 1, 39
-_ONE_SLOT = np.int64(1 << _COUNT_SHIFT)
+# An *entry* holds an id with its first slot in one predictor's share, and its further slots there.
+_ID_MASK, _SLOTS_SHIFT, _SLOTS_MASK, _FIRST_SHIFT = MAX_VOCABULARY - 1, 24, (1 << 15) - 1, 39
 
 
 class DamagedBlock(ValueError):
@@ -59,25 +59,18 @@ def encode_blocks(ids: np.ndarray, block_ids: int, vocabulary: int) -> list[byte
     blocks = [ids[start : start + block_ids] for start in range(0, len(ids), block_ids)]
     if not blocks:
         return []
-    model = _Mixture(len(blocks), len(blocks[0]), vocabulary)
-    coder = _Encoder(len(blocks), len(blocks[0]))
-    for lane, block in enumerate(blocks):
-        model.ids[: len(block), lane] = block
-    last_digits = 0
-    for steps in model.epochs():
-        for step, is_new, slot, further_slots in zip(steps, *model.fallbacks(steps)):
-            second, first, cell = model.predict()
-            missed_second = (second != model.ids[step]).view(np.uint8)
-            missed_both = (first != model.ids[step]).view(np.uint8) & missed_second
-            winner = missed_second + (missed_both << is_new)
-            cell += winner.astype(np.int64)
-            unit = model.units.take(cell)
-            fallback_unit = unit * missed_both.astype(np.int32)
-            start = model.starts.take(cell) + fallback_unit * slot
-            coder.narrow(start, unit + fallback_unit * further_slots)
-            model.learn(step, winner, cell)
-            if step == len(blocks[-1]) - 1:
-                last_digits = coder.digits_needed(-1)
+    lanes = np.zeros((len(blocks), len(blocks[0])), _id_type(vocabulary))
+    lanes.ravel()[: len(ids)] = ids
+    starts, sizes = np.empty((2, *lanes.T.shape), np.int32)
+    for first in range(0, len(lanes), at_once := _IDS_IN_CACHE // block_ids):
+        some = slice(first, first + at_once)
+        starts.T[some], sizes.T[some] = _intervals(lanes[some], vocabulary)
+    coder = _Encoder(*lanes.shape)
+    for step in range(len(blocks[-1])):
+        coder.narrow(starts[step], sizes[step])
+    last_digits = coder.digits_needed(-1)
+    for step in range(len(blocks[-1]), len(starts)):
+        coder.narrow(starts[step], sizes[step])
     digits = coder.finish()
     digits[-1] = digits[-1][:last_digits]
     return [_header(block) + coded.tobytes() for block, coded in zip(blocks, digits)]
@@ -88,124 +81,174 @@ def decode_blocks(blocks: Sequence[bytes], vocabulary: int) -> np.ndarray:
     if not blocks:
         return np.zeros(0, np.uint32)
     lengths = [_stated_length(block) for block in blocks]
-    model = _Mixture(len(blocks), max(lengths), vocabulary)
     coder = _Decoder([np.frombuffer(block, "<u4", offset=_HEADER.size) for block in blocks])
-    for steps in model.epochs():
-        entries, origins = model.entries_by_slot()
-        predicted = entries[: 2 * len(blocks)].reshape(2, -1)
-        for step in steps:
-            second, first, cell = model.predict()
-            np.add(second, _ONE_SLOT, out=predicted[_ORDER_2])
-            np.add(first, _ONE_SLOT, out=predicted[_ORDER_1])
-            target = coder.target()
-            shares = model.starts.reshape(-1, _PREDICTORS).take(cell // _PREDICTORS, axis=0)
-            winner = sum((shares[:, n] <= target).view(np.uint8) for n in range(1, _PREDICTORS))
-            cell += winner.astype(np.int64)
-            start, unit = model.starts.take(cell), model.units.take(cell)
+    lanes = np.zeros((len(blocks), max(lengths)), _id_type(vocabulary))
+    followers, mixer = _Followers(len(lanes), lanes.dtype), _Mixer(len(lanes), vocabulary)
+    winner = np.zeros(len(lanes), np.uint8)
+    for epoch in _epochs(max(lengths)):
+        starts, units = mixer.shares(epoch.start)
+        entries, origins = _entries_by_slot(lanes[:, : epoch.start], vocabulary)
+        predicted = entries[: 2 * len(lanes)].reshape(2, -1)
+        found = np.empty(lanes[:, epoch].T.shape, lanes.dtype)
+        outcomes = np.empty(found.shape, np.uint8)
+        for ids, outcome in zip(found, outcomes):
+            second, first = predicted[_ORDER_2], predicted[_ORDER_1] = followers.predict()
+            situation, target = _situation(winner, second == first), coder.target()
+            cell = mixer.first_cells + situation
+            is_upper = (target >= starts[2:].take(cell)).view(np.uint8)
+            cell += (winner := is_upper + is_upper)
+            is_next = (target >= starts[1:].take(cell)).view(np.uint8)
+            cell += is_next
+            winner += is_next
+            start, unit = starts.take(cell), units.take(cell)
             # Lanes that are damaged or past their end point anywhere, hence the clipping.
             entry = entries.take(origins.take(cell) + (target - start) // unit, mode="clip")
-            slots = (entry >> _COUNT_SHIFT) & _COUNT_MASK
-            coder.narrow(start + unit * (entry >> _FIRST_SHIFT), unit * slots)
-            model.ids[step] = entry & _ID_MASK
-            model.learn(step, winner, cell)
-    decoded = [lane[:length] for lane, length in zip(_transposed(model.ids), lengths)]
+            slots = (entry >> _SLOTS_SHIFT).astype(np.int32) & _SLOTS_MASK
+            start += unit * (entry >> _FIRST_SHIFT).astype(np.int32)
+            coder.narrow(start, unit + unit * slots)
+            ids[:] = entry & _ID_MASK
+            followers.learn(ids)
+            np.add(situation, winner, out=outcome)
+        lanes[:, epoch] = _transposed(found)
+        if epoch.stop < max(lengths):
+            mixer.learn(mixer.first_cells + outcomes)
+    decoded = [lane[:length] for lane, length in zip(lanes, lengths)]
     for number, (block, ids) in enumerate(zip(blocks, decoded)):
         if not block.startswith(_header(ids)):
             raise DamagedBlock(f"block {number} does not match its checksum")
     return np.concatenate(decoded)
 
 
-class _Mixture:
-    """The model of each lane, which encoder and decoder build alike from the ids so far.
+def _epochs(steps: int) -> Iterator[slice]:
+    """The stretches of a block, before each of which the counts and weights are fitted."""
+    start = 0
+    while start < steps:
+        yield slice(start, start := min(max(2 * start, _FIRST_FIT), steps))
 
-    A *cell* is one predictor in one situation of one lane. Its share of the code space begins at
-    ``starts[cell]`` and consists of equal slots of size ``units[cell]``.
-    """
 
-    def __init__(self, lanes: int, steps: int, vocabulary: int) -> None:
-        self._lanes, self._vocabulary = np.arange(lanes), vocabulary
-        self.ids = np.zeros((steps, lanes), np.uint16 if vocabulary <= 1 << 16 else np.uint32)
-        self._after_pair = np.zeros(lanes << _PAIR_BITS, self.ids.dtype)
-        self._after_id = np.zeros(lanes * _ID_SLOTS, self.ids.dtype)
-        self._pair = self._first_pair = self._lanes << _PAIR_BITS
-        self._id, self._first_cell = self._lanes, self._lanes * _SITUATIONS * _PREDICTORS
-        self._last_ids, self._last_winner = np.zeros_like(self.ids[0]), np.zeros(lanes, np.uint8)
+def _pair_slot(before_last: np.ndarray, last: np.ndarray) -> np.ndarray:
+    return (before_last * _MULTIPLIER ^ last) * _MULTIPLIER >> 8 * last.itemsize - _PAIR_BITS
+
+
+def _situation(last_winner: np.ndarray, orders_agree: np.ndarray) -> np.ndarray:
+    """Where the cells of the weights to use begin, within those of a lane."""
+    return (2 * last_winner + orders_agree.view(np.uint8)) * _PREDICTORS
+
+
+class _Mixer:
+    """The mixing weights. A *cell* is one predictor in one situation of one lane."""
+
+    def __init__(self, lanes: int, vocabulary: int) -> None:
+        self.first_cells = np.arange(lanes) * _SITUATIONS * _PREDICTORS
         self._wins = np.ones(lanes * _SITUATIONS * _PREDICTORS, np.int64)
+        self._vocabulary = vocabulary
 
-    def epochs(self) -> Iterator[range]:
-        """The stretches of steps, before each of which the counts and weights are fitted."""
-        start = 0
-        while start < len(self.ids):
-            stop = min(max(2 * start, _FIRST_FIT), len(self.ids))
-            self._will_fit_again = stop < len(self.ids)
-            self._count_ids(start)
-            self._weigh_predictors(start)
-            yield range(start, stop)
-            start = stop
-
-    def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ids that orders 2 and 1 expect, and the first cell of each lane's situation."""
-        second = self._after_pair.take(self._pair)
-        first = self._after_id.take(self._id)
-        situation = 2 * self._last_winner + (second == first).view(np.uint8)
-        return second, first, self._first_cell + (situation * _PREDICTORS).astype(np.int64)
-
-    def learn(self, step: int, winner: np.ndarray, cell: np.ndarray) -> None:
-        actual = self._after_pair[self._pair] = self._after_id[self._id] = self.ids[step]
-        if self._will_fit_again:
-            np.add.at(self._wins, cell, 1)
-        pair = (self._last_ids * _MULTIPLIER ^ actual) * _MULTIPLIER
-        self._pair = self._first_pair + (pair >> 8 * pair.itemsize - _PAIR_BITS).astype(np.int64)
-        # An id's slots of all lanes lie together, so those of frequent ids stay in the cache.
-        self._id = (actual & _ID_SLOTS - 1).astype(np.int64) * len(actual) + self._lanes
-        self._last_ids, self._last_winner = actual, winner
-
-    def fallbacks(self, steps: range) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For encoding the coming ids where orders 2 and 1 miss: whether each is new to its block,
-        its first slot among the uniform or the counted ones, and how many further slots it has."""
-        coming = _transposed(self.ids[steps.start : steps.stop])
-        found, by_id = np.empty(coming.shape, np.int32), np.zeros(self._vocabulary, np.int32)
-        slots = (self._firsts << 16 | self._counts).astype(np.int32)
-        for lane, (start, stop) in enumerate(pairwise(self._lane_bounds.tolist())):
-            seen = self._seen[start:stop]
-            by_id[seen] = slots[start:stop]
-            found[lane] = by_id.take(coming[lane])
-            by_id[seen] = 0
-        found = _transposed(found)
-        is_new = (found == 0).view(np.uint8)
-        first = (found >> 16) + self.ids[steps.start : steps.stop].astype(np.int32) * is_new
-        return is_new, first, (found & 0xFFFF) + is_new - 1
-
-    def entries_by_slot(self) -> tuple[np.ndarray, np.ndarray]:
-        """For decoding: the entry of every slot, and where those of each cell begin."""
-        lanes, every_id = len(self._lanes), np.arange(self._vocabulary)
-        counted = self._firsts << _FIRST_SHIFT | self._counts << _COUNT_SHIFT | self._seen
-        uniform = every_id << _FIRST_SHIFT | _ONE_SLOT | every_id
-        single = np.concatenate([np.zeros(2 * lanes, np.int64), uniform])
-        repeats = np.concatenate([np.ones(len(single), np.int64), self._counts])
-        origins = np.empty((lanes, _SITUATIONS, _PREDICTORS), np.int64)
-        origins[..., _ORDER_2] = self._lanes[:, None]
-        origins[..., _ORDER_1] = lanes + self._lanes[:, None]
-        origins[..., _UNIFORM] = 2 * lanes
-        origins[..., _ORDER_0] = len(single) + self._lanes[:, None] * (self._counts.sum() // lanes)
-        return np.concatenate([single, counted]).repeat(repeats), origins.ravel()
-
-    def _count_ids(self, known: int) -> None:
-        ranked = _transposed(self.ids[:known])
-        ranked.sort(axis=1)
-        is_first = np.ones(ranked.shape, bool)
-        is_first[:, 1:] = ranked[:, 1:] != ranked[:, :-1]
-        runs = np.flatnonzero(is_first)
-        self._seen, self._counts = ranked.take(runs).astype(int), np.diff(runs, append=ranked.size)
-        self._firsts, self._lane_bounds = runs % max(known, 1), bounds_of(is_first.sum(axis=1))
-
-    def _weigh_predictors(self, known: int) -> None:
-        slots = np.array([1, 1, known, self._vocabulary])
-        wins = self._wins.reshape(-1, _PREDICTORS)
+    def learn(self, winning_cells: np.ndarray) -> None:
+        self._wins += np.bincount(winning_cells.ravel(), minlength=len(self._wins))
+
+    def shares(self, known: int) -> tuple[np.ndarray, np.ndarray]:
+        """Per cell, after ``known`` ids: where its code space starts, and the size of each slot."""
+        slots = np.array([1, 1, known, self._vocabulary])[:, None]
+        wins = self._wins.reshape(-1, _PREDICTORS).T.copy()
         spare = (1 << _PROBABILITY_BITS) - slots.sum()
-        units = 1 + wins * spare // (wins.sum(axis=1, keepdims=True) * np.maximum(slots, 1))
-        starts = units @ np.triu(np.tile(slots[:, None], _PREDICTORS), 1)
-        self.units, self.starts = units.astype(np.int32).ravel(), starts.astype(np.int32).ravel()
+        units = 1 + wins * spare // (wins.sum(axis=0) * np.maximum(slots, 1))
+        starts = (units * slots).cumsum(axis=0) - units * slots
+        return starts.astype(np.int32).ravel("F"), units.astype(np.int32).ravel("F")
+
+
+def _intervals(ids: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
+    """For encoding: the start and the size of the code space of every id in these lanes."""
+    last = _delayed(ids)
+    second = _last_followers(_pair_slot(_delayed(last), last), ids)
+    first = _last_followers(last & _ID_SLOTS - 1, ids)
+    smaller, equal = _ranks_among_known(ids)
+    is_new, missed_second = (equal == 0).view(np.uint8), (second != ids).view(np.uint8)
+    missed_both = missed_second & (first != ids).view(np.uint8)
+    winner = missed_second + missed_both + (missed_both & is_new)
+    outcomes = _situation(_delayed(winner), second == first) + winner
+
+    mixer, (starts, sizes) = _Mixer(len(ids), vocabulary), np.empty((2, *ids.shape), np.int32)
+    for epoch in _epochs(ids.shape[1]):
+        cells = mixer.first_cells[:, None] + outcomes[:, epoch]
+        starts[:, epoch], sizes[:, epoch] = (own.take(cells) for own in mixer.shares(epoch.start))
+        mixer.learn(cells)
+    starts += sizes * (np.where(is_new, ids, smaller) * missed_both).astype(np.int32)
+    return starts, sizes * np.maximum(equal * missed_both, 1)
+
+
+def _delayed(values: np.ndarray) -> np.ndarray:
+    delayed = np.zeros_like(values)
+    delayed[:, 1:] = values[:, :-1]
+    return delayed
+
+
+def _grouped(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The flat places of each lane by value and then by step, and which repeat the value before."""
+    order = values.argsort(axis=1, kind="stable")
+    order += np.arange(0, values.size, values.shape[1])[:, None]
+    ranked = values.take(order)
+    repeats = ranked == _delayed(ranked)
+    repeats[:, 0] = False
+    return order, repeats
+
+
+def _last_followers(contexts: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """At every step, the id that came when the lane last had the same context, or else 0."""
+    order, repeats = _grouped(contexts.astype(np.uint16))
+    followers = np.empty_like(ids)
+    followers.put(order, _delayed(ids.take(order)) * repeats)
+    return followers
+
+
+def _ranks_among_known(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How many of the lane's ids before each one's epoch are smaller, and how many are equal."""
+    order, repeats = _grouped(ids)
+    codes = np.empty(ids.shape, np.int64)
+    codes.put(order, np.cumsum(~repeats))
+    counts = np.zeros(codes.max() + 1, np.int64)
+    smaller, equal = np.empty((2, *ids.shape), np.uint16)
+    for epoch in _epochs(ids.shape[1]):
+        own, in_earlier_lanes = codes[:, epoch].copy(), np.arange(len(ids))[:, None] * epoch.start
+        smaller[:, epoch] = bounds_of(counts).take(own) - in_earlier_lanes
+        equal[:, epoch] = counts.take(own)
+        counts += np.bincount(own.ravel(), minlength=len(counts))
+    return smaller, equal
+
+
+class _Followers:
+    """For decoding: ``_last_followers`` of orders 2 and 1, step by step."""
+
+    def __init__(self, lanes: int, id_type: np.dtype) -> None:
+        self._after_pair = np.zeros(lanes << _PAIR_BITS, id_type)
+        self._after_id = np.zeros(lanes * _ID_SLOTS, id_type)
+        self._id = self._lanes = np.arange(lanes)
+        self._pair = self._first_pair = self._lanes << _PAIR_BITS
+        self._last = np.zeros(lanes, id_type)
+
+    def predict(self) -> tuple[np.ndarray, np.ndarray]:
+        return self._after_pair.take(self._pair), self._after_id.take(self._id)
+
+    def learn(self, ids: np.ndarray) -> None:
+        self._after_pair[self._pair] = self._after_id[self._id] = ids
+        self._pair, self._last = self._first_pair + _pair_slot(self._last, ids), ids
+        # An id's slots of all lanes lie together, so those of frequent ids stay in the cache.
+        self._id = (ids & _ID_SLOTS - 1).astype(np.int32) * len(ids) + self._lanes
+
+
+def _entries_by_slot(known: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
+    """For decoding: the entry of every slot, and where those of each cell begin."""
+    lanes, steps = known.shape
+    ranked, is_first = np.sort(known, axis=1), np.ones(known.shape, bool)
+    is_first[:, 1:] = ranked[:, 1:] != ranked[:, :-1]
+    runs = np.flatnonzero(is_first)
+    counts, every_id = np.diff(runs, append=known.size), np.arange(vocabulary)
+    counted = runs % max(steps, 1) << _FIRST_SHIFT | counts - 1 << _SLOTS_SHIFT | ranked.take(runs)
+    single = np.concatenate([np.zeros(2 * lanes, np.int64), every_id << _FIRST_SHIFT | every_id])
+    repeats = np.concatenate([np.ones(len(single), np.int64), counts])
+    lane, origins = np.arange(lanes)[:, None], np.empty((lanes, _SITUATIONS, _PREDICTORS), np.int32)
+    origins[..., _ORDER_2], origins[..., _ORDER_1] = lane, lanes + lane
+    origins[..., _UNIFORM], origins[..., _ORDER_0] = 2 * lanes, len(single) + lane * steps
+    return np.concatenate([single, counted]).repeat(repeats), origins.ravel()
 
 
 class _Encoder:
@@ -272,6 +315,10 @@ class _Decoder:
         self._scale = width >> _PROBABILITY_BITS
 
 
+def _id_type(vocabulary: int) -> type:
+    return np.uint16 if vocabulary <= 1 << 16 else np.uint32
+
+
 def _header(ids: np.ndarray) -> bytes:
     return _HEADER.pack(len(ids), zlib.crc32(ids.astype("<u4")))
 

@@ -21,7 +21,10 @@ from recadero.llm.batches import batch_slices, binaries, bounds_of, joined_bytes
 from recadero.llm.words import is_between
 
 ID_LISTS = pa.list_(pa.int32())
-MEMO_BYTES = 32 << 20
+MEMO_BYTES = 64 << 20
+
+_SLOT_BITS = 23
+_BYTE_HASHES = np.random.default_rng(0).integers(1 << _SLOT_BITS, size=1 << 16)
 
 
 def tokenizer_file(name: str | os.PathLike, folder: str | os.PathLike | None = None) -> Path:
@@ -56,14 +59,15 @@ class TextEncoder:
 
 
 class WordMemo:
-    """Remembers the ids that ``encode`` gives to words.
+    """Remembers the ids that ``encode`` gives to words, and finds them again by a hash table.
 
     Beyond ``MEMO_BYTES`` it forgets the later half, since frequent words tend to be met early.
     """
 
     def __init__(self, encode: Callable[[pa.Array], pa.ListArray]) -> None:
         self._encode = encode
-        self._words, self._ids = pa.array([], pa.binary()), pa.array([], ID_LISTS)
+        self._words, self._ids = _Rows(np.uint8), _Rows(np.int32)
+        self._row_of_slot = np.zeros(1 << _SLOT_BITS, np.int32)
 
     def ids(self, data: np.ndarray, bounds: np.ndarray, may_cut: np.ndarray) -> pa.ListArray:
         """The ids of each text, given whether it ``may_cut`` between each two adjacent bytes."""
@@ -76,18 +80,59 @@ class WordMemo:
         return lists(by_word.values, by_word.offsets.to_numpy()[np.searchsorted(cuts, bounds)])
 
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        """A word that lost its slot to another, or was forgotten, is simply encoded again."""
         if self._words.nbytes + self._ids.nbytes > MEMO_BYTES:
-            half = len(self._words) // 2
-            self._words, self._ids = self._words[:half], self._ids[:half]
-        asked_as = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
-        remembered = np.flatnonzero(asked_as >= 0)
-        rows = np.full(len(words), -1)
-        rows[asked_as[remembered]] = remembered
-        if len(new := np.flatnonzero(rows < 0)):
-            rows[new] = len(self._words) + np.arange(len(new))
-            self._ids = pa.concat_arrays([self._ids, self._encode(words.take(new))])
-            self._words = pa.concat_arrays([self._words, words.take(new)])
-        return self._ids.take(rows)
+            self._words.count = self._ids.count = max(self._ids.count // 2, 1)
+        data, bounds = joined_bytes(words)
+        slots = _slots(data, bounds)
+        rows = self._row_of_slot.take(slots).clip(max=self._ids.count - 1)
+        differs = pc.not_equal(self._words.as_binaries().take(rows), words)
+        if len(new := np.flatnonzero(differs.to_numpy(zero_copy_only=False))):
+            unseen = words.take(new)
+            ids = self._encode(unseen)
+            self._row_of_slot[slots[new]] = rows[new] = self._ids.count + np.arange(len(new))
+            self._words.extend(*joined_bytes(unseen))
+            self._ids.extend(ids.values.to_numpy(), ids.offsets.to_numpy())
+        return self._ids.as_lists().take(rows)
+
+
+class _Rows:
+    """Rows of any length, at first one empty one, in buffers that Arrow can read in place."""
+
+    def __init__(self, kind: type) -> None:
+        self.count, self._values, self._bounds = 1, np.zeros(0, kind), np.zeros(2, np.int32)
+
+    @property
+    def nbytes(self) -> int:
+        return int(self._bounds[self.count]) * self._values.itemsize + 4 * self.count
+
+    def extend(self, values: np.ndarray, bounds: np.ndarray) -> None:
+        end = int(self._bounds[self.count])
+        self._values = _overwritten(self._values, end, values)
+        self._bounds = _overwritten(self._bounds, self.count, end + bounds)
+        self.count += len(bounds) - 1
+
+    def as_binaries(self) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._values)]
+        return pa.Array.from_buffers(pa.binary(), self.count, buffers)
+
+    def as_lists(self) -> pa.ListArray:
+        return lists(self._values, self._bounds[: self.count + 1])
+
+
+def _overwritten(buffer: np.ndarray, start: int, values: np.ndarray) -> np.ndarray:
+    """``buffer``, or a larger one that begins like it, with ``values`` from ``start`` on."""
+    if (end := start + len(values)) > len(buffer):
+        kept, buffer = buffer[:start], np.zeros(2 * end, buffer.dtype)
+        buffer[:start] = kept
+    buffer[start:end] = values
+    return buffer
+
+
+def _slots(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A hash of each non-empty word: the sum of a random number per byte and place in the word."""
+    cells = (ranges(0, np.diff(bounds)) & 0xFF) << 8 | data
+    return np.add.reduceat(_BYTE_HASHES.take(cells), bounds[:-1]) & (1 << _SLOT_BITS) - 1
 
 
 class _LoadedTokenizer:
