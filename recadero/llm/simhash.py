@@ -84,8 +84,9 @@ def drop_near_duplicates(
     Of repeated rows one stays. Rows with a null id go.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    firsts = groups.where(F.col("doc_id") == F.col("component_id"))
-    return docs.join(firsts, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
+    kept = docs.join(firsts, docs["doc_id"] == firsts["doc_id"], "left_semi")
+    return kept.dropDuplicates(["doc_id"])
 
 
 def near_links(

@@ -49,8 +49,8 @@ _PROBE = np.dtype("<u4")
 _IS_BLOCK, _IN_SEVERAL_DOCUMENTS = 1, 2
 _FLAGS = _IS_BLOCK | _IN_SEVERAL_DOCUMENTS
 
-# A window's fingerprint with the lowest and highest id of the shard's documents that hold it.
-_GROWN = np.dtype([("high", "<u8"), ("low", "<u8"), ("first", "<i8"), ("last", "<i8")])
+# A window's fingerprint with the lowest id that holds it in a shard, and whether a higher one does.
+_GROWN = np.dtype([("high", "<u8"), ("low", "<u8"), ("first", "<i8"), ("recurs", "?")])
 # The same with the lowest id in the whole corpus.
 _CONFIRMED = np.dtype([("high", "<u8"), ("low", "<u8"), ("first", "<i8")])
 
@@ -143,7 +143,10 @@ class _Search:
         order = np.lexsort((ids, low, high))
         bounds = run_bounds(high[order], low[order])
         first, last = order[bounds[:-1]], order[bounds[1:] - 1]
-        grown = np.rec.fromarrays([high[first], low[first], ids[first], ids[last]], dtype=_GROWN)
+        columns = [high[first], low[first], ids[first], ids[first] < ids[last]]
+        # In the order of their documents, the ids in a packet compress to almost nothing.
+        order = np.lexsort((ids[first], self._buckets(high[first])))
+        grown = np.rec.fromarrays(columns, dtype=_GROWN)[order]
         return _packets(shard.number, self._buckets(grown["high"]), grown)
 
     def cut(self, rows: pa.Table, confirmed: pa.Table) -> pa.Table:
@@ -247,7 +250,7 @@ def _confirmed(packets: pa.Table) -> pa.Table:
     bounds = run_bounds(grown["high"][order], grown["low"][order])
     first = np.empty(len(grown), np.int64)
     first[order] = np.repeat(grown["first"][order[bounds[:-1]]], np.diff(bounds))
-    repeated = first < grown["last"]
+    repeated = (first < grown["first"]) | grown["recurs"]
     confirmed = np.rec.fromarrays([grown["high"], grown["low"], first], dtype=_CONFIRMED)[repeated]
     return _packets(shards[repeated], packets["bucket"][0].as_py(), confirmed)
 

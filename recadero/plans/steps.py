@@ -7,7 +7,8 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from recadero.functions.temporal import instant
 from recadero.session import side_by_side
@@ -133,7 +134,8 @@ def run_steps(
             rows = STEPS[table].build(Inputs(sources, draft.read, settings))
             if settings.loaded_at is not None:
                 rows = rows.withColumn(model.LOADED_AT, instant(settings.loaded_at))
-            return table, draft, draft.replace(table, rows).count()
+            draft.replace(table, rows.observe(written := Observation(), F.count("*").alias("rows")))
+            return table, draft, written.get["rows"]
 
     for table, draft, count in side_by_side(sources.spark, run, tables, at_once):
         store.adopt(draft, [table])
