@@ -28,7 +28,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the lowest id, of each SimHash group. Rows with a null id go."""
+    """Keep one row of each SimHash group: that with the lowest id, a null id coming last."""
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 

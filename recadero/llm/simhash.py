@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from recadero.llm.batches import batch_slices, batchwise, bounded_slices, ranges, run_bounds
+from recadero.llm.expressions import record
 from recadero.operators.graph import connected_components
 from recadero.operators.joins import spread_join
 from recadero.operators.sizing import broadcast_if_small
@@ -79,14 +80,19 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
-    """One row of each group of near duplicates, unchanged: that with the lowest id.
+    """Exactly one row of each group of near duplicates, unchanged: that with the lowest id.
 
-    Of repeated rows one stays. Rows with a null id go.
+    A null id counts as the highest. Rows that share an id are told apart by a hash of their texts,
+    so each is judged in its own group. Of rows that share the text as well, one stays.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    kept = docs.join(firsts, docs["doc_id"] == firsts["doc_id"], "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    identity = record(
+        unnamed=F.isnull("doc_id"), number=F.zeroifnull("doc_id"), digest=F.xxhash64("text")
+    )
+    rows = docs.select(identity.alias("doc_id"), F.struct("*").alias("row"))
+    groups = near_duplicate_groups(rows.select("doc_id", "row.text"), shingle_words, max_distance)
+    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id.*")
+    kept = rows.select("doc_id.*", "row").join(firsts, firsts.columns, "left_semi")
+    return kept.dropDuplicates(firsts.columns).select("row.*")
 
 
 def near_links(

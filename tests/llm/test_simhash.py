@@ -12,8 +12,9 @@ from xxhash import xxh64_intdigest
 
 from recadero.llm.queries import simhash_dedup
 from recadero.llm.simhash import drop_near_duplicates, near_duplicate_groups, near_links
+from recadero.session import materialize
 from tests.llm.corpus import documents, odd_rows, prose, sample_rows, with_clashing_columns
-from tests.support import assert_same, rows_of, sorted_rows
+from tests.support import assert_same, physical_plan, rows_of, sorted_rows
 
 ALL_BITS = (1 << 64) - 1
 
@@ -77,10 +78,17 @@ def test_groups_of_odd_rows_copies_and_chains_of_near_copies(large):
 
 
 def test_one_row_of_each_group_stays(spark):
-    rows = [(3, "a b c"), (2, "A b  c"), (5, "x"), (5, "x"), (7, None), (8, ""), (None, "no id")]
-    kept = drop_near_duplicates(with_clashing_columns(documents(spark, rows)))
-    expected = documents(spark, [(2, "A b  c"), (5, "x"), (7, None)])
-    assert_same(kept, with_clashing_columns(expected))
+    rows = [(3, "a b c"), (2, "A b  c"), (5, "x"), (5, "x"), (7, None), (8, ""), (None, "X")]
+    alone_in_their_groups = [(None, "no id"), (2, "shares a kept id"), (3, "shares a dropped id")]
+    docs = with_clashing_columns(documents(spark, rows + alone_in_their_groups))
+    expected = documents(spark, [(2, "A b  c"), (5, "x"), (7, None), *alone_in_their_groups])
+    assert_same(drop_near_duplicates(docs), with_clashing_columns(expected))
+
+
+def test_dropping_rows_shuffles_the_texts_once(large):
+    docs = materialize(documents(large, [(1, "a b c"), (2, "a b c"), (3, "d e f")]))
+    plan = physical_plan(drop_near_duplicates(docs))
+    assert "Exchange" not in plan[: plan.index("LeftSemi")]
 
 
 def test_the_job_matches_a_comparison_of_all_pairs(spark, sample):
