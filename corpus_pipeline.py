@@ -17,6 +17,10 @@ from recadero.llm.simhash import drop_near_duplicates
 from recadero.llm.substrings import drop_repeats
 from recadero.session import materialize
 
+# Large shards save shuffled hashes only where they hold copies, which are gone before passages are
+# cut. Small ones leave room for the tokenizer, which stays loaded in the same Python workers.
+SHARD_BYTES = 4 << 20
+
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are not mainly in one of the corpus's labelled languages.
@@ -34,7 +38,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 or more words that an earlier document holds; drop what they empty."""
-    return _with_true_length(drop_repeats(docs, window=50))
+    return _with_true_length(drop_repeats(docs, window=50, shard_bytes=SHARD_BYTES))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -28,6 +28,7 @@ PLACEMENT = ("sequence_id", "offset", "partition", "partition_sequences", "parti
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _PACKED = ", ".join(f"{name} long" for name in ("item", "length", *PLACEMENT)) + ", loose boolean"
 _STAIRCASES = 20
+_TEXT_BYTES_AT_ONCE = 1 << 20
 
 
 def cut_documents(docs: DataFrame, encoder: TextEncoder, capacity: int) -> DataFrame:
@@ -41,8 +42,9 @@ def cut_documents(docs: DataFrame, encoder: TextEncoder, capacity: int) -> DataF
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in batch_slices(batch["text"]):
+            for rows in batch_slices(batch["text"], _TEXT_BYTES_AT_ONCE):
                 yield _pieces(batch["doc_id"][rows], *encoder.encode(batch["text"][rows]), capacity)
+                pa.default_memory_pool().release_unused()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PIECES)
 

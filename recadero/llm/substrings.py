@@ -93,10 +93,10 @@ def cut_repeats(docs: DataFrame, window: int = 50, shard_bytes: int = SHARD_BYTE
     )
 
 
-def drop_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
+def drop_repeats(docs: DataFrame, window: int = 50, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """``cut_repeats`` with just the columns of ``docs``, and without rows that lost every word."""
     wrapped = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others"))
-    cut = cut_repeats(wrapped, window).where("n_removed = 0 OR n_removed < n_words")
+    cut = cut_repeats(wrapped, window, shard_bytes).where("n_removed = 0 OR n_removed < n_words")
     return cut.select("text", "others.*").select(docs.columns)
 
 
