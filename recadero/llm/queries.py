@@ -34,7 +34,10 @@ def read_documents(spark: SparkSession, corpus: str) -> DataFrame:
 
 
 def is_held_out() -> Column:
-    """Whether a document is in the fifth, chosen by its id, that models do not learn from."""
+    """Whether a document is in the fifth, chosen by its id, that models do not learn from.
+
+    A null id gives null. Such a document is not learned from either, but still gets a prediction.
+    """
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
