@@ -25,8 +25,8 @@ SHARD_BYTES = 4 << 20
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are not mainly in one of the corpus's labelled languages.
 
-    That includes null and empty texts and those without letters, and all if none is labelled. A
-    document's own label plays no part in its verdict, and may be null.
+    That includes null and empty texts, those without letters or in a script that no labelled text
+    uses, and all if none is labelled. Labels only train the model, and may be null.
     """
     return keep_identified(docs, fit_language_model(docs.where(~is_held_out())))
 

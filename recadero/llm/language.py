@@ -4,7 +4,8 @@ Each word is taken to come from one language, with a likelihood given by its byt
 Expectation-maximisation finds the proportions of languages that explain a document best, and a
 language joins the document's set only if it raises the log-likelihood by more than a penalty (after
 Lui, Lau and Baldwin, "Automatic Detection and Language Identification of Multilingual Documents",
-2014).
+2014). One more component, under which all n-grams are equally likely, takes the words that no
+learned language explains better than chance, such as those of a script that the model never saw.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ _BUCKETS = 1 << _BUCKET_BITS
 _POOLED_WEIGHT = 0.01
 # No word is less likely than this in a language, relative to its best one: names and loans occur.
 _LOAN_LIKELIHOOD = 1e-3
+# The prior probability that a whole text is in none of the learned languages.
+_UNLEARNED_PRIOR = 0.01
 # EM ends once the log-likelihood per word is provably this close to its maximum.
 _TOLERANCE = 1e-3
 
@@ -92,6 +95,10 @@ def identify_language(text: Column | str, model: LanguageModel, penalty: float =
     ``penalty`` to the log-likelihood, plus half the logarithm of the number of words. Ties go to
     the language that sorts first. A null text, one without letters, and any text under a model
     that knows no language, get ``und``, a score of 0 and an empty mixture.
+
+    Words of an unlearned script appear in the mixture as ``und``. The main language of a text with
+    letters is still a learned one, but its score is 0 if it has no share. An unlearned language in
+    a learned script passes for the language that it resembles most.
     """
 
     def identify(texts: pa.Array) -> pa.Array:
@@ -141,7 +148,7 @@ def estimate_shares(likelihoods: np.ndarray) -> tuple[np.ndarray, float]:
 def _explain(likelihoods: np.ndarray, model: LanguageModel, penalty: float) -> dict:
     """Start from the best single language, and try the others in order of their shares."""
     alone = np.ones(len(likelihoods)) @ np.log(likelihoods)
-    evidence = alone + model.log_priors
+    evidence = alone + np.append(model.log_priors, math.log(_UNLEARNED_PRIOR))
     chosen = [int(evidence.argmax())]
     shares, fit = np.ones(1), alone[chosen[0]]
     cost = penalty + math.log(len(likelihoods)) / 2
@@ -151,10 +158,16 @@ def _explain(likelihoods: np.ndarray, model: LanguageModel, penalty: float) -> d
             wider_shares, wider_fit = estimate_shares(likelihoods[:, [*chosen, language]])
             if wider_fit - fit > cost:
                 chosen, shares, fit = [*chosen, language], wider_shares, wider_fit
-    mixture = [{"lang": model.languages[n], "share": share} for n, share in zip(chosen, shares)]
-    mixture.sort(key=lambda part: (-part["share"], part["lang"]))
-    score = shares.max() if len(chosen) > 1 else 1 / np.exp(evidence - evidence.max()).sum()
-    return {"lang": mixture[0]["lang"], "score": min(score, 1.0), "mixture": mixture}
+    return _verdict(dict(zip(chosen, shares)), evidence[:-1], model.languages)
+
+
+def _verdict(shares: dict[int, float], evidence: np.ndarray, languages: tuple[str, ...]) -> dict:
+    """Name the chosen components, and score the largest that is one of the ``languages``."""
+    names, ranked = (*languages, UNDETERMINED), sorted(shares, key=lambda n: (-shares[n], n))
+    main = next((n for n in ranked if n < len(languages)), int(evidence.argmax()))
+    score = 1 / np.exp(evidence - evidence.max()).sum() if ranked == [main] else shares.get(main, 0)
+    mixture = [{"lang": names[n], "share": shares[n]} for n in ranked]
+    return {"lang": names[main], "score": min(score, 1.0), "mixture": mixture}
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> dict[str, np.ndarray]:
@@ -188,9 +201,13 @@ class _Ngrams:
         return sum(np.bincount(buckets, weights, _BUCKETS) for buckets in self._buckets)
 
     def likelihoods(self, model: LanguageModel) -> np.ndarray:
-        """Per word and language, relative to the word's best. The orders' evidence is averaged."""
+        """Per word, for each language and then for chance, relative to the word's best.
+
+        The evidence of the n-gram orders is averaged.
+        """
         firsts = np.cumsum(self._places) - self._places
-        scores = np.empty((len(model.languages), len(firsts)))
+        scores = np.empty((len(model.languages) + 1, len(firsts)))
+        scores[-1] = -math.log(_BUCKETS) * _LONGEST_NGRAM * self._places
         for score, table in zip(scores, model.log_probabilities):
             score[:] = np.add.reduceat(sum(map(table.take, self._buckets)), firsts)
         relative = np.exp((scores - scores.max(axis=0)) / _LONGEST_NGRAM)

@@ -19,6 +19,7 @@ from tests.support import assert_same, rows_of, sorted_rows
 
 # Three languages made up for the test, by their syllables.
 SYLLABLES = {"aa": "ka lo mi ne su ta", "bb": "schr ütz pfe gor wyk", "cc": "да не кот мир эх"}
+UNLEARNED = "λο μι νε σου τα ρη"
 
 
 def text_in(**words):
@@ -58,6 +59,22 @@ def test_a_few_loan_words_do_not_pay_for_a_second_language(spark, model):
     assert found == {"lang": "aa", "score": 1.0, "mixture": [{"lang": "aa", "share": 1.0}]}
 
 
+def test_an_unlearned_script_has_its_own_share_and_lowers_the_score(spark, model):
+    texts = [prose(50, 0, UNLEARNED), "日本語のテキスト", f"{text_in(bb=30)} {prose(70, 0, UNLEARNED)}"]
+    *unknown, mixed = identified(spark, model, texts)
+    for found in unknown:
+        assert found["lang"] in SYLLABLES and found["score"] == 0
+        assert found["mixture"] == [{"lang": "und", "share": 1.0}]
+    assert mixed["lang"] == "bb" and mixed["score"] == pytest.approx(0.3, abs=0.03)
+    assert [part["lang"] for part in mixed["mixture"]] == ["und", "bb"]
+
+
+def test_the_filter_drops_an_unlearned_script_but_not_a_quotation_in_it(spark, model):
+    quoting = f"{text_in(aa=80)} {prose(20, 0, UNLEARNED)}"
+    docs = documents(spark, [(1, prose(100, 0, UNLEARNED)), (2, quoting)])
+    assert rows_of(keep_identified(docs, model)) == [(2, quoting)]
+
+
 def test_only_texts_without_letters_are_undetermined(spark, model):
     texts = [text for _, text in odd_rows()]
     for text, found in zip(texts, identified(spark, model, texts), strict=True):
