@@ -27,8 +27,9 @@ _ACCESS_KEY = r"AKIA[A-Z0-9]{16,}"
 _HEX_DIGEST = r"[0-9a-f]{24,}"
 
 _CANDIDATE = r"[A-Za-z0-9+/_-]{20,}={0,2}"
-# Words in one case and numbers are no candidates, with or without separators.
-_WORD_OR_NUMBER = r"\A(?:[A-Z]?[a-z+/_-]*|[A-Z+/_-]*|[0-9+/_-]*)=*\z"
+# A candidate mixes cases, or letters and digits, between two separators. A chain of numbers and of
+# words that are capitalised or in one case, such as a header's name or a path, does not.
+_MIXED = r"[a-z][A-Z]|[A-Z]{2}[a-z]|[A-Za-z][0-9]|[0-9][A-Za-z]"
 
 # P-values are rounded up to this many steps per halving, which bounds the table of their counts.
 _STEPS_PER_HALVING, _SMALLEST_P = 8, 2.0**-64
@@ -120,7 +121,7 @@ def redact_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataF
 
 
 def _is_candidate(token: Column) -> Column:
-    return ~token.rlike(_WORD_OR_NUMBER)
+    return token.rlike(_MIXED)
 
 
 def _tested(token: Column) -> Column:
