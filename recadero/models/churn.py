@@ -58,8 +58,8 @@ def client_churn_model(
     if (model := _train(clients.where(~is_now))) is None:
         scored = clients.where(is_now).withColumn("risk", F.lit(0.5))
     else:
-        fitting.save_model(open_target(spark, target, "models"), CHURN_MODEL, model)
-        scored = predict_risk(model, clients.where(is_now))
+        stored = fitting.save_model(open_target(spark, target, "models"), CHURN_MODEL, model)
+        scored = predict_risk(stored, clients.where(is_now))
     return scored.select("cliente_id", "requests", "lapsed", "risk")
 
 

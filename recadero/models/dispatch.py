@@ -153,8 +153,7 @@ def _train(
     )
     model = Pipeline(stages=[hasher, learner]).fit(past)
     fitting.report_convergence(name, model.stages[-1].summary.totalIterations)
-    fitting.save_model(store, name, model)
-    return model
+    return fitting.save_model(store, name, model)
 
 
 def _score(

@@ -26,11 +26,16 @@ def report_convergence(name: str, iterations: int) -> None:
         logger.info("%s converged after %d iterations", name, iterations)
 
 
-def save_model(store: Store, name: str, model: PipelineModel) -> None:
-    """Store ``model`` in a new folder, and commit that as the one under ``name``."""
+def save_model(store: Store, name: str, model: PipelineModel) -> PipelineModel:
+    """Store ``model`` in a new folder, commit that under ``name``, and return the stored copy.
+
+    Score with the copy. A freshly fitted model holds its session in its training summary, and
+    cannot be sent to tasks once that session has observed a metric, as every refresh does.
+    """
     folder = f"{name}/{uuid.uuid4().hex}"
     model.save(f"{store.root}/{folder}")
     store.commit(**{name: folder})
+    return PipelineModel.load(f"{store.root}/{folder}")
 
 
 def load_model(spark: SparkSession, target: Target, name: str) -> PipelineModel:
