@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from recadero.operators.reshape import stack
 from recadero.plans.refresh import published_or_built
@@ -61,16 +62,35 @@ def register_views(spark: SparkSession, catalog: str | os.PathLike) -> None:
 
 
 def column_dictionary(table: str, rows: DataFrame) -> DataFrame:
-    """Per column, in one pass: its position, and the exact rows, nulls and distinct values."""
-    entries = (
-        F.struct(
+    """Per column: its position, and the exact rows, nulls and distinct values.
+
+    Each column is read and counted alone. Counted together, every distinct value would take the
+    room of a whole row, and one task would hold those of all columns.
+    """
+    return stack(
+        _column_counts(rows, column).select(
             F.lit(table).alias("table_name"),
             F.lit(column).alias("column_name"),
             F.lit(position).alias("position"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.col(column).isNull()).alias("null_count"),
-            F.count_distinct(column).alias("distinct_count"),
+            "*",
         )
         for position, column in enumerate(rows.columns, start=1)
     )
-    return rows.agg(F.array(*entries).alias("columns")).select(F.inline("columns"))
+
+
+def _column_counts(rows: DataFrame, column: str) -> DataFrame:
+    """Up to 64 neighbouring integers share a group, as the bits of one number."""
+    group, distinct = F.col("value"), F.col("value").isNotNull().cast("int")
+    if isinstance(rows.schema[column].dataType, IntegralType):
+        group = F.shiftright("value", 6)
+        distinct = F.expr("bit_count(bit_or(shiftleft(1L, int(value & 63))))")
+    groups = (
+        rows.select(F.col(column).alias("value"))
+        .groupBy(group.alias("group"))
+        .agg(F.count("*").alias("rows"), distinct.alias("values"))
+    )
+    return groups.agg(
+        F.zeroifnull(F.sum("rows")).alias("row_count"),
+        F.zeroifnull(F.sum(F.when(F.isnull("group"), F.col("rows")))).alias("null_count"),
+        F.zeroifnull(F.sum("values")).alias("distinct_count"),
+    )

@@ -26,6 +26,7 @@ from tests.support import (
     assert_warehouse_of,
     failing,
     files_under,
+    physical_plan,
     rows_of,
     sorted_rows,
     write_tables,
@@ -82,6 +83,17 @@ def test_other_tools_read_the_last_good_publication_by_name(
     assert pq.read_table(place / "current" / catalog.DICTIONARY).num_rows == 59
 
 
+def test_the_dictionary_counts_each_column_alone_and_exactly(spark):
+    numbers = [None, None, -(2**63), -65, -64, -1, -1, 0, 31, 32, 63, 64, 2**63 - 1]
+    texts = [None, "", "a", "A", "a "] + ["a"] * 8
+    rows = spark.createDataFrame(zip(numbers, texts), "number bigint, text string")
+    dictionary = catalog.column_dictionary("t", rows)
+    assert "Expand" not in physical_plan(dictionary)
+    assert sorted_rows(dictionary) == [("t", "number", 1, 13, 2, 10), ("t", "text", 2, 13, 1, 4)]
+    of_nothing = catalog.column_dictionary("t", rows.limit(0))
+    assert sorted_rows(of_nothing) == [("t", "number", 1, 0, 0, 0), ("t", "text", 2, 0, 0, 0)]
+
+
 def test_late_records_fill_their_placeholders_and_nothing_else(spark, tmp_path):
     def with_edits(name, *edits):
         tables = {
