@@ -13,11 +13,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Session settings: input below the first two is not worth splitting, and a code table up to the
-# third is broadcast.
+# third is broadcast. The fourth is the size of an id range, whose whole rows one task sorts, and
+# sorts again if it writes them to several folders.
 SMALL_INPUT_BYTES = "spark.recadero.smallInputBytes"
 MIN_SLICE_ROWS = "spark.recadero.minSliceRows"
 CODE_TABLE_BYTES = "spark.recadero.codeTableBytes"
-_DEFAULTS = {SMALL_INPUT_BYTES: 512 << 10, MIN_SLICE_ROWS: 10_000, CODE_TABLE_BYTES: 10 << 20}
+RANGE_ROWS = "spark.recadero.rangeRows"
+_DEFAULTS = {
+    SMALL_INPUT_BYTES: 512 << 10,
+    MIN_SLICE_ROWS: 10_000,
+    CODE_TABLE_BYTES: 10 << 20,
+    RANGE_ROWS: 500_000,
+}
 
 # A slice is the unit of work that a hot key is cut into: a small share of one shuffle partition.
 SLICES_PER_PARTITION = 8
@@ -108,7 +115,8 @@ class Profile:
 
     @property
     def _ranges(self) -> int:
-        return self._parts(self._rows.sparkSession.sparkContext.defaultParallelism)
+        cores = self._rows.sparkSession.sparkContext.defaultParallelism
+        return self._parts(max(cores, math.ceil(self._count / _setting(self._rows, RANGE_ROWS))))
 
     def _parts(self, wanted: int) -> int:
         """Fewer parts than ``wanted`` if they would be tiny, and more if they would be large."""

@@ -5,8 +5,10 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from recadero.jobs import JOBS
+from recadero.operators.keys import with_dense_key
 from recadero.operators.sizing import Profile
 from recadero.sources.operational import open_sources
 from recadero.sources.store import Store
@@ -74,3 +76,9 @@ def test_client_versions_are_matched_with_one_pass_over_the_linked_events(large,
     plan = physical_plan(JOBS["fact_client_as_of"](large, sample))
     assert len(re.findall(r"ReadSchema: struct<id:bigint,servicio_id", plan)) == 1
     assert ["Cliente_ID_Operacional", "_slice"] in shuffle_keys(plan)
+
+
+def test_a_larger_table_is_numbered_in_more_tasks_not_larger_ones(spark):
+    numbered = with_dense_key(spark.range(8_000_000), "key", "id")
+    tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("key")).collect()
+    assert max(rows for _, rows in tasks) < 800_000
