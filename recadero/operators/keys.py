@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -36,12 +36,29 @@ class IdRanges:
         return len(self.cuts) + 1
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with the number of their range, from 0, in column ``RANGE``."""
+        """``rows`` with the number of their range, from 0, in column ``RANGE``; nulls are in 0."""
         if not self.cuts:
             return rows.withColumn(RANGE, F.lit(0))
         splits = [-math.inf, *self.cuts, math.inf]
         ranged = Bucketizer(splits=splits, inputCol=self.column, outputCol=RANGE).transform(rows)
-        return ranged.withColumn(RANGE, F.col(RANGE).cast("int"))
+        return ranged.withColumn(RANGE, F.zeroifnull(F.col(RANGE).cast("int")))
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        """``assign``, with one partition per range."""
+        return self.assign(rows).repartitionById(len(self), RANGE)
+
+    def references(self, rows: DataFrame, key: str) -> DataFrame:
+        """Each value of column ``key``, once for every ``RANGE`` in which ``rows`` have it."""
+        # Ids compress so well that Spark would take millions of them for a small table.
+        return self.assign(rows).select(key, RANGE).distinct().hint("merge")
+
+    def join(self, dealt: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        """Join ``dealt`` rows, where they lie, to a ``lookup`` that was joined to ``references``.
+
+        Only the lookup moves. A range gets one row per key that it uses, however hot the key is.
+        """
+        sent = lookup.repartitionById(len(self), RANGE)
+        return dealt.join(sent.hint("shuffle_hash"), [RANGE, key], how)
 
     def within(self, rows: DataFrame, numbers: Collection[int]) -> DataFrame:
         """The ``rows`` of the ranges with these ``numbers``. Their outer bounds reach the scan."""
@@ -60,17 +77,27 @@ class IdRanges:
         A partition is exactly one range, sorted by the unique id, so a row has the same place in
         it on every attempt. Files written from the result cover one stretch of ids each.
         """
-        starts = accumulate((sizes.get(n, 0) for n in range(len(self) - 1)), initial=after + 1)
-        start = F.get(array_literal(starts, LongType()), RANGE)
         place = F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_PARTITION)
         return (
-            self.assign(rows)
-            .repartitionById(len(self), RANGE)
+            self.deal(rows)
             .sortWithinPartitions(self.column)
-            .select((start + place).alias(key), "*")
+            .select((self._first_key(sizes, after) + place).alias(key), "*")
             .drop(RANGE)
         )
 
+    def number_dealt(
+        self, dealt: DataFrame, key: str, sizes: Mapping[int, int], after: int = 0
+    ) -> DataFrame:
+        """``number`` for rows that already lie in their ranges, without another shuffle."""
+        if not self.cuts:
+            return self.number(dealt, key, sizes, after)
+        place = F.row_number().over(Window.partitionBy(RANGE).orderBy(self.column)) - 1
+        return dealt.select((self._first_key(sizes, after) + place).alias(key), "*").drop(RANGE)
+
+    def _first_key(self, sizes: Mapping[int, int], after: int) -> Column:
+        starts = accumulate((sizes.get(n, 0) for n in range(len(self) - 1)), initial=after + 1)
+        return F.get(array_literal(starts, LongType()), RANGE)
+
 
 def with_dense_key(
     rows: DataFrame, key: str, by: str, *, after: int = 0, like: DataFrame | None = None

@@ -106,7 +106,9 @@ class Profile:
         with self._sampling:
             if (count := self._ranges) < 2:
                 return []
-            drawn = np.sort(self._sample[column].to_numpy())
+            drawn = np.sort(self._sample[column].drop_null().to_numpy())
+        if not len(drawn):
+            return []
         return sorted({float(drawn[len(drawn) * n // count]) for n in range(1, count)})
 
     def draw(self, rows: int) -> DataFrame:

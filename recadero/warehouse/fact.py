@@ -1,12 +1,14 @@
 """The transaction fact: one row per state change of a service.
 
 Six of its nine keys belong to the service, not to the event. They are looked up once per service,
-so the events, by far the largest table, meet only one large join.
+and then sent to the ranges of event ids in which the service occurs. So the events, by far the
+largest table, are shuffled only once, and before they take on the service's columns.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -86,8 +88,11 @@ def enriched_events(sources: Sources) -> DataFrame:
     )
 
 
-def service_keys(sources: Sources, read: TableReader) -> DataFrame:
-    """The fact columns that all events of a service share, by ``servicio_id``."""
+def service_keys(sources: Sources, read: TableReader, ranges: IdRanges | None = None) -> DataFrame:
+    """The fact columns that all events of a service share, by ``servicio_id``.
+
+    With ``ranges`` of the events, a service has one row for each ``RANGE`` in which it occurs.
+    """
     references = ["usuario_id", "cliente_id", "mensajero_id", "destino_id"]
     profile = Profile(sources.services.select(references))
     origins = with_lookups(
@@ -103,6 +108,8 @@ def service_keys(sources: Sources, read: TableReader) -> DataFrame:
         spread_by="servicio_id",
         like=profile,
     )
+    if ranges is not None:
+        services = services.join(ranges.references(sources.events, "servicio_id"), "servicio_id")
     # The destination comes last so that its long address passes through the fewest shuffles.
     services = with_lookups(
         services.join(latest_incidents(sources.incidents), "servicio_id", "left"),
@@ -115,7 +122,7 @@ def service_keys(sources: Sources, read: TableReader) -> DataFrame:
         key_map(read, model.DIM_URGENCY, "tipo_servicio_id"),
         key_map(read, model.DIM_GEOGRAPHY, "ciudad_id", "Geografia_Destino_Key"),
     )
-    shared = [column for column in FACT_COLUMNS if column in services.columns]
+    shared = [column for column in (RANGE, *FACT_COLUMNS) if column in services.columns]
     return services.select("servicio_id", *shared).fillna(
         {"Mensajero_Key": UNKNOWN_KEY, "Urgencia_Servicio_Key": UNKNOWN_KEY}
     )
@@ -143,8 +150,9 @@ def for_batch(sources: Sources, events: DataFrame) -> Sources:
 def fact_rows(
     sources: Sources, read: TableReader, time_match: TimeMatch = TimeMatch.EXACT
 ) -> DataFrame:
-    """The fact rows of all linked events, under the event's own id."""
-    rows = spread_join(sources.events, service_keys(sources, read), "servicio_id", spread_by="id")
+    """The fact rows of all linked events, under the event's own id and in ranges of it."""
+    profile = Profile(sources.events.select("id", "servicio_id"))
+    rows = _with_service_columns(sources, read, IdRanges("id", profile.cuts("id")), profile)
     return _with_event_columns(rows, read, time_match).select(EVENT_ID, *FACT_COLUMNS)
 
 
@@ -163,23 +171,16 @@ class NumberedFact:
 def numbered_fact(
     sources: Sources, read: TableReader, time_match: TimeMatch = TimeMatch.EXACT, after: int = 0
 ) -> NumberedFact:
-    """``fact_rows`` with a key that counts from ``after + 1`` in event id order.
-
-    One count and one sample of the events give both the id ranges and the hot services.
-    """
+    """``fact_rows`` with a key that counts from ``after + 1`` in event id order."""
     events = sources.events
     profile = Profile(events.select("id", "servicio_id"))
-
-    def join_services() -> DataFrame:
-        services = service_keys(sources, read)
-        return spread_join(events, services, "servicio_id", spread_by="id", like=profile)
-
-    def size_ranges() -> tuple[IdRanges, dict[int, int]]:
-        ranges = IdRanges("id", profile.cuts("id"))
-        return ranges, linked_per_range(events, sources.services, ranges)
-
-    rows, (ranges, sizes) = together(sources.spark, join_services, size_ranges)
-    rows = _with_event_columns(ranges.number(rows, FACT_KEY, sizes, after), read, time_match)
+    ranges = IdRanges("id", profile.cuts("id"))
+    rows, sizes = together(
+        sources.spark,
+        partial(_with_service_columns, sources, read, ranges, profile),
+        partial(linked_per_range, events, sources.services, ranges),
+    )
+    rows = _with_event_columns(ranges.number_dealt(rows, FACT_KEY, sizes, after), read, time_match)
     outside = F.when(F.col("Fecha_Key").isNull(), F.col("fecha")).alias(model.UNLISTED_DATE)
     return NumberedFact(rows.select(EVENT_ID, FACT_KEY, *FACT_COLUMNS, outside), ranges, sizes)
 
@@ -198,6 +199,17 @@ def linked_per_range(events: DataFrame, services: DataFrame, ranges: IdRanges) -
     return dict(count_linked(ranges.assign(events), services, RANGE).collect())
 
 
+def _with_service_columns(
+    sources: Sources, read: TableReader, ranges: IdRanges, profile: Profile
+) -> DataFrame:
+    """The linked events, dealt to their ``ranges``; a lone range needs no list of its services."""
+    events = sources.events
+    if len(ranges) > 1:
+        return ranges.join(ranges.deal(events), service_keys(sources, read, ranges), "servicio_id")
+    services = service_keys(sources, read)
+    return ranges.deal(spread_join(events, services, "servicio_id", spread_by="id", like=profile))
+
+
 def _with_event_columns(rows: DataFrame, read: TableReader, time_match: TimeMatch) -> DataFrame:
     """Add the fact columns that come from the event itself."""
     minutes = read(model.DIM_TIME).selectExpr(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
@@ -153,6 +154,14 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(frame: DataFrame) -> list[list[str]]:
+    """The columns that each shuffle of the plan carries."""
+    explain = frame.sparkSession._jvm.PythonSQLUtils.explainString
+    plan = explain(frame._jdf.queryExecution(), "formatted")
+    inputs = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan)
+    return [re.findall(r"(\w+)#", columns) for columns in inputs]
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
 

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from recadero.jobs import JOBS
 from recadero.operators.keys import with_dense_key
 from recadero.operators.sizing import Profile
+from recadero.sources import schemas
 from recadero.sources.operational import open_sources
 from recadero.sources.store import Store
-from recadero.warehouse.fact import fact_table
-from tests.support import physical_plan
+from recadero.warehouse.fact import fact_rows, fact_table
+from recadero.warehouse.model import EVENT_ID, FACT_KEY, UNLISTED_DATE
+from tests.support import assert_same, physical_plan, shuffled_columns, stated
 
 
 def shuffle_keys(plan: str) -> list[list[str]]:
@@ -82,3 +84,18 @@ def test_a_larger_table_is_numbered_in_more_tasks_not_larger_ones(spark):
     numbered = with_dense_key(spark.range(8_000_000), "key", "id")
     tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("key")).collect()
     assert max(rows for _, rows in tasks) < 800_000
+
+
+def test_events_are_shuffled_once_and_without_their_services(large, messy, messy_warehouse):
+    fact = fact_table(open_sources(large, messy), Store(large, messy_warehouse).read)
+    of_events = [set(columns) for columns in shuffled_columns(fact) if "hora" in columns]
+    assert of_events == [{"id", "servicio_id", "estado_id", "fecha", "hora", "_range"}]
+    assert_same(fact.drop(UNLISTED_DATE), stated(messy, "fact_state_change"))
+
+
+def test_an_event_without_an_id_still_finds_its_service(large, messy, messy_warehouse):
+    sources = open_sources(large, messy)
+    events = sources.events.withColumn("id", F.when(F.col("id") % 2 == 0, F.col("id")))
+    read = Store(large, messy_warehouse).read
+    rows = fact_rows(sources.with_tables({schemas.EVENTS: events}), read)
+    assert_same(rows.drop(EVENT_ID), stated(messy, "fact_state_change").drop_columns(FACT_KEY))
