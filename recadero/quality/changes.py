@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from recadero.domain import NO_INCIDENT_KEY, UNKNOWN_KEY
 from recadero.operators.joins import with_lookups
+from recadero.operators.keys import RANGE, IdRanges
 from recadero.operators.reshape import stack
+from recadero.operators.sizing import Profile, estimated_bytes
 from recadero.session import dropping_intermediates, materialize, side_by_side
 from recadero.sources.store import Store
 from recadero.sources.targets import Target, open_target
@@ -34,22 +36,23 @@ def compare_warehouses(
 
     def differing_members(table: str) -> tuple[DataFrame, DataFrame | None]:
         """Also the members whose key has moved or gone, if there are any."""
-        rows, key = materialize(_differing_rows(table, before, after)), model.surrogate_key(table)
+        rows = materialize(_differing_rows(*_sides(table, before, after)))
+        key = model.surrogate_key(table)
         moved = rows.where(F.col("old").isNotNull() & ~_is_same(key))
         return rows, None if moved.isEmpty() else moved.select(f"old.{key}", F.struct(f"new.{key}"))
 
     found = dict(zip(model.DIMENSIONS, side_by_side(spark, differing_members, model.DIMENSIONS)))
     moves = {table: moved for table, (_, moved) in found.items() if moved is not None}
-    differing = {table: rows for table, (rows, _) in found.items()}
-    differing[model.FACT] = _differing_rows(model.FACT, before, after)
-    classified = (_classified(table, differing[table], moves, before) for table in model.TABLES)
+    differing = {t: _with_moves(t, rows, moves, before) for t, (rows, _) in found.items()}
+    differing[model.FACT] = _differing_facts(before, after, moves)
+    classified = (_classified(table, differing[table]) for table in model.TABLES)
     changes = report.replace(CHANGES, stack(classified))
     report.commit(old_version=before.version, new_version=after.version)
     return changes
 
 
-def _differing_rows(table: str, before: Store, after: Store) -> DataFrame:
-    """``row_id`` with the ``old`` and ``new`` row, over the columns that both tables have."""
+def _sides(table: str, before: Store, after: Store) -> tuple[DataFrame, DataFrame]:
+    """``row_id`` with the ``old`` row, and with the ``new``, over the columns that both have."""
     key, shared = model.surrogate_key(table), set(after.read(table).columns) - {model.LOADED_AT}
     columns = [column for column in before.read(table).columns if column in shared]
     has_own_id = table not in (model.DIM_DATE, model.DIM_TIME, model.FACT)
@@ -61,27 +64,58 @@ def _differing_rows(table: str, before: Store, after: Store) -> DataFrame:
         store.read(table).withColumns(identity).select(*identity, F.struct(*columns).alias(side))
         for store, side in ((before, "old"), (after, "new"))
     )
-    return old.join(new, list(identity), "full").where(~F.col("old").eqNullSafe(F.col("new")))
+    return old, new
 
 
-def _classified(
+def _differing_rows(old: DataFrame, new: DataFrame) -> DataFrame:
+    identity = [column for column in (RANGE, "row_id", "is_special") if column in new.columns]
+    return old.join(new, identity, "full").where(~F.col("old").eqNullSafe(F.col("new")))
+
+
+def _differing_facts(before: Store, after: Store, moves: dict[str, DataFrame]) -> DataFrame:
+    """Each fact is shuffled once, to ranges of its key. The moves go to the ranges they concern."""
+    old, new = _sides(model.FACT, before, after)
+    larger = max(old, new, key=estimated_bytes)
+    ranges = IdRanges("row_id", Profile(larger.select("row_id")).cuts("row_id"))
+    dealt = ranges.deal(old)
+    for column, lookup in _lookups(model.FACT, moves).items():
+        used = ranges.references(old.select("row_id", f"old.{column}"), column)
+        dealt = ranges.join(
+            dealt.select("*", f"old.{column}"), used.join(lookup, column), column, "left"
+        )
+    return _differing_rows(dealt, ranges.deal(new))
+
+
+def _with_moves(
     table: str, rows: DataFrame, moves: dict[str, DataFrame], before: Store
 ) -> DataFrame:
-    """Only foreign keys into a dimension whose keys have moved need a lookup."""
-    key, parents = model.surrogate_key(table), model.FOREIGN_KEYS.get(table, {})
-    moved = [column for column, parent in parents.items() if parent in moves]
-    rows = with_lookups(
-        rows.select("*", *(f"old.{column}" for column in moved)),
-        *(moves[parents[column]].toDF(column, f"{column}_move") for column in moved),
+    lookups = _lookups(table, moves)
+    return with_lookups(
+        rows.select("*", *(f"old.{column}" for column in lookups)),
+        *lookups.values(),
         spread_by="row_id",
         like=before.read(table),
     )
 
+
+def _lookups(table: str, moves: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Only foreign keys into a dimension whose keys have moved need a lookup."""
+    return {
+        column: moves[parent].toDF(column, f"{column}_move")
+        for column, parent in model.FOREIGN_KEYS.get(table, {}).items()
+        if parent in moves
+    }
+
+
+def _classified(table: str, rows: DataFrame) -> DataFrame:
+    """The report on differing ``rows`` that have the moves of their foreign keys."""
+    key, parents = model.surrogate_key(table), model.FOREIGN_KEYS.get(table, {})
+
     def is_unchanged(column: str) -> Column:
         if column not in parents:
             return _is_same(column)
         was, now = (F.coalesce(f"{side}.{column}", F.lit(UNKNOWN_KEY)) for side in ("old", "new"))
-        if column in moved:
+        if f"{column}_move" in rows.columns:
             move = F.col(f"{column}_move")
             was = F.when(move.isNull(), was).otherwise(move[model.surrogate_key(parents[column])])
         return was.eqNullSafe(now)

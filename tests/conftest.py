@@ -1,11 +1,14 @@
 from __future__ import annotations
 
+from collections import defaultdict
+
 import pytest
 
 from recadero.plans.refresh import warehouse_refresh
 from recadero.session import build_session
+from recadero.sources.store import Store
 from tests.datasets import GOLDEN, messy_clicks, messy_tables
-from tests.support import AS_IF_LARGE, data_folder, write_tables
+from tests.support import AS_IF_LARGE, data_folder, shuffled_columns, write_tables
 
 # The tests are thousands of short jobs, too short for the JVM's optimising compiler to pay off.
 QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -67,3 +70,16 @@ def messy_warehouse(spark, messy, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("warehouse"))
     warehouse_refresh(spark, messy, folder)
     return folder
+
+
+@pytest.fixture
+def shuffles(monkeypatch):
+    """By stored table, the columns of each shuffle that led up to a write during the test."""
+    found, write = defaultdict(list), Store._write
+
+    def recording(store, name, rows, *arguments, **options):
+        found[name] += shuffled_columns(rows)
+        return write(store, name, rows, *arguments, **options)
+
+    monkeypatch.setattr(Store, "_write", recording)
+    return found

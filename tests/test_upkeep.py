@@ -15,7 +15,7 @@ from recadero.plans.extension import MONTHLY_SERVICES, calendar_extension
 from recadero.plans.periods import load_by_period
 from recadero.plans.placeholders import fill_placeholders, load_with_placeholders
 from recadero.plans.refresh import warehouse_refresh
-from recadero.quality.changes import compare_warehouses
+from recadero.quality.changes import CHANGES, compare_warehouses
 from recadero.sources import schemas
 from recadero.sources.schemas import SourceError
 from recadero.sources.store import MissingTableError, Store
@@ -163,3 +163,20 @@ def test_the_change_report_tells_changes_from_renumbering(spark, large, messy_wa
     assert {row[2] for row in found} == {"added", "removed", "changed", "rekeyed"}
     assert compare_warehouses(spark, new, new).isEmpty()
     assert files == files_under(new) | files_under(messy_warehouse)
+
+
+def test_the_change_report_shuffles_each_fact_once(
+    spark, large, messy_warehouse, tmp_path, shuffles
+):
+    old, new = Store(spark, messy_warehouse), Store(spark, tmp_path)
+    for table in model.TABLES:
+        rows = old.read(table)
+        if "Mensajero_Key" in rows.columns:
+            rows = rows.replace(1, 1000, "Mensajero_Key")
+        new.replace(table, rows)
+    new.commit()
+
+    found = rows_of(compare_warehouses(large, old.root, new.root))
+    assert Counter(found) == Counter(plain_changes(old, new))
+    sides = [side for columns in shuffles[CHANGES] for side in columns if side in ("old", "new")]
+    assert sorted(sides) == ["new", "old"]
