@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recadero.operators.footprint import Footprint
-from recadero.operators.joins import spread_join
+from recadero.operators.keys import IdRanges
 from recadero.plans.steps import check_sources
 from recadero.plans.tables import write_missing_dimensions
 from recadero.session import dropping_intermediates, materialize, together
@@ -20,13 +20,20 @@ from recadero.sources.operational import SourceLocation, Sources, open_sources
 from recadero.sources.store import Ranges, Store
 from recadero.sources.targets import Target, target_folder
 from recadero.warehouse import model
-from recadero.warehouse.fact import for_batch, latest_incidents, numbered_fact, with_incident_key
+from recadero.warehouse.fact import (
+    count_linked,
+    for_batch,
+    latest_incidents,
+    numbered_fact,
+    with_incident_key,
+)
 from recadero.warehouse.model import EVENT_ID, FACT, SERVICE, Load, LoadKind, LoadSettings
 
 logger = logging.getLogger(__name__)
 
 LATEST_INCIDENTS = "latest_incidents"
 SERVICES_PER_PARTITION = 1 << 18
+MAX_FILES_PER_RANGE = 32
 DEFAULT_CUTOFFS = (date(2025, 1, 1), date(2025, 12, 1))
 
 Batch = tuple[int, DataFrame, DataFrame]
@@ -114,7 +121,7 @@ def merge_batch(
         _, events = together(
             sources.spark,
             partial(_correct_incidents, warehouse, superseding, batch),
-            partial(_missing_events, sources, warehouse.read(FACT), events),
+            partial(_missing_events, warehouse.read(FACT), events),
         )
     inserted = _insert_events(sources, warehouse, events, batch, load.settings)
     warehouse.commit(
@@ -142,33 +149,46 @@ def _correct_incidents(warehouse: Store, superseding: DataFrame, batch: int) ->
     if superseding.isEmpty():
         return
     types = superseding.select(F.col("servicio_id").alias(SERVICE), "tipo_novedad_id")
-    nearby = warehouse.read(FACT, Footprint.of_ids(types, SERVICE), hidden=True)
-    affected = spread_join(nearby, types, SERVICE, spread_by=EVENT_ID)
-    rekeyed = with_incident_key(
-        affected.withColumnRenamed("Novedad_Key", "stored_key"), warehouse.read(model.DIM_INCIDENT)
-    )
-    changed = rekeyed.where(F.col("Novedad_Key") != F.col("stored_key"))
-    warehouse.upsert(FACT, changed.withColumn("changed_batch", F.lit(batch)))
-
-
-def _missing_events(sources: Sources, stored: DataFrame, events: DataFrame) -> DataFrame:
-    """The ``events`` that have a service but no stored row yet."""
+    nearby = warehouse.read(FACT, Footprint.of_ids(types, SERVICE))
+    keys = with_incident_key(types, warehouse.read(model.DIM_INCIDENT))
+    keys = keys.withColumnRenamed("Novedad_Key", "new_key")
+    differs = F.col("Novedad_Key") != F.col("new_key")
+    changed = nearby.select(SERVICE, "Novedad_Key").distinct().join(keys, SERVICE).where(differs)
+    values = {
+        "Novedad_Key": F.col("new_key"),
+        "changed_batch": F.when(differs, batch).otherwise(F.col("changed_batch")),
+    }
+    warehouse.update(FACT, changed.select(SERVICE, "new_key").distinct(), values)
+
+
+def _missing_events(stored: DataFrame, events: DataFrame) -> DataFrame:
+    """The ``events`` that have no stored row yet. If all are new, only their ids are shuffled."""
     nearby = Footprint.of_ids(events, "id").prune(stored, EVENT_ID)
     # Sorted ids compress so well that Spark would take millions of them for a small table.
     loaded = nearby.select(F.col(EVENT_ID).alias("id")).hint("merge")
-    unseen = events.join(loaded, "id", "left_anti")
+    repeated = materialize(events.select("id").join(loaded, "id", "left_semi"))
+    if repeated.isEmpty():
+        return events
+    return materialize(events.join(repeated.hint("merge"), "id", "left_anti"))
+
+
+def _any_linked(sources: Sources, events: DataFrame) -> bool:
     services = Footprint.of_ids(events, "servicio_id").prune(sources.services, "id")
-    known = services.select(F.col("id").alias("servicio_id"))
-    like = events.select("servicio_id")
-    linked = spread_join(unseen, known, "servicio_id", "left_semi", spread_by="id", like=like)
-    return materialize(linked)
+    return count_linked(events, services).first()["count"] > 0
+
+
+def _is_clustered(events: DataFrame, ranges: IdRanges) -> bool:
+    """Whether the id ranges meet so few partitions that each can write its rows where they lie."""
+    partition = F.floor(F.col("servicio_id") / SERVICES_PER_PARTITION)
+    files = ranges.references(events.withColumn("partition", partition), "partition").count()
+    return files <= MAX_FILES_PER_RANGE * len(ranges)
 
 
 def _insert_events(
     sources: Sources, warehouse: Store, events: DataFrame, batch: int, settings: LoadSettings
 ) -> int:
     """Append rows for new ``events``, and return their number."""
-    if FACT in warehouse and events.isEmpty():
+    if FACT in warehouse and not _any_linked(sources, events):
         return 0
     received = sources.with_tables({schemas.INCIDENTS: warehouse.read(LATEST_INCIDENTS)})
     last_key = warehouse.notes.get("last_fact_key", 0)
@@ -176,4 +196,4 @@ def _insert_events(
     rows = fact.rows.withColumns({"inserted_batch": F.lit(batch), "changed_batch": F.lit(batch)})
     ranges = Ranges(SERVICE, SERVICES_PER_PARTITION)
     warehouse.declare(FACT, rows.schema, [SERVICE, EVENT_ID], ranges)
-    return warehouse.append(FACT, rows).count()
+    return warehouse.append(FACT, rows, clustered=_is_clustered(events, fact.ranges)).count()

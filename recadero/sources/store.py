@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from recadero.operators.footprint import Footprint
-from recadero.session import materialize
+from recadero.session import materialize, side_by_side
 from recadero.sources.files import Folder
 
 PUBLISHED_LOG = "_published"
@@ -156,10 +156,13 @@ class Store:
         written = self._partitions(self._write(name, rows, column))
         self._redefine(name, rows.schema, (), kept + written)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows whose keys the table has never held, and return them as stored."""
+    def append(self, name: str, rows: DataFrame, *, clustered: bool = False) -> DataFrame:
+        """Add rows whose keys the table has never held, and return them as stored.
+
+        ``clustered`` says that each task's rows fall in few partitions, so they need no shuffle.
+        """
         self.declare(name, rows.schema)
-        added = self._write_rows(name, rows.to(self._schema(name)))
+        added = self._write_rows(name, rows.to(self._schema(name)), clustered)
         self._tables[name]["rows"] += added
         counts = Counter(map(_partition_of, self._tables[name]["rows"]))
         if scattered := self._folders_of(name, lambda n: counts[n] > MAX_FOLDERS_PER_PARTITION):
@@ -188,6 +191,28 @@ class Store:
             self._exchange(name, folders, stored.join(changes, same_key, "left_anti").union(saved))
         return saved
 
+    def update(self, name: str, changes: DataFrame, values: Mapping[str, Column]) -> None:
+        """Set columns to ``values`` in the rows that ``changes`` match, without a shuffle.
+
+        ``changes`` has one row per value of the column that the table is partitioned by, and any
+        new columns that ``values`` use. Each partition that it touches is written again with its
+        own changes broadcast, of which there are no more than the partition is wide.
+        """
+        (column, _), columns = self._tables[name]["ranges"], self._schema(name).names
+        changes = materialize(changes.select("*", self._partition(name)))
+        is_matched = F.col(_PARTITION).isNotNull()
+        updated = {c: F.when(is_matched, value).otherwise(F.col(c)) for c, value in values.items()}
+
+        def rewrite(number: int) -> str:
+            stored = self._scan(name, self._folders_of(name, lambda n: n == number))
+            own = F.broadcast(changes.where(F.col(_PARTITION) == number))
+            rows = stored.join(own, column, "left").withColumns(updated).select(columns)
+            return self._write(name, rows.to(self._schema(name)), as_partition=number)
+
+        touched = {n for (n,) in changes.select(_PARTITION).distinct().collect()}
+        written = list(side_by_side(self.spark, rewrite, sorted(touched)))
+        self._tables[name]["rows"] = self._folders_of(name, lambda n: n not in touched) + written
+
     def forget(self, name: str) -> None:
         """Leave the table out from the next commit on. Its files stay where they are."""
         self._tables.pop(name, None)
@@ -256,17 +281,27 @@ class Store:
         self.declare(name, schema, key)
         self._tables[name]["rows"] = folders
 
-    def _write_rows(self, name: str, rows: DataFrame) -> list[str]:
+    def _write_rows(self, name: str, rows: DataFrame, clustered: bool = False) -> list[str]:
         """Write one new folder for each partition that ``rows`` fall in."""
         if not (ranges := self._tables[name].get("ranges")):
             return [self._write(name, rows)]
-        dealt = rows.select("*", self._partition(name)).hint("rebalance", _PARTITION)
+        dealt = rows.select("*", self._partition(name))
+        if not clustered:
+            dealt = dealt.hint("rebalance", _PARTITION)
         in_order = dealt.sortWithinPartitions(_PARTITION, ranges[0])
         return self._partitions(self._write(name, in_order, _PARTITION))
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
+    def _write(
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        as_partition: int | None = None,
+    ) -> str:
         folder = f"{name}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.root}/{folder}", partitionBy=partition_by)
+        if as_partition is not None:
+            folder += f"/{_PARTITION}={as_partition}"
+        rows.write.parquet(f"{self.root}/{folder}", partitionBy=partition_by, compression="zstd")
         return folder
 
     def _partitions(self, folder: str) -> list[str]:

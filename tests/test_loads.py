@@ -9,9 +9,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from recadero.analytics.delays import phase_delays
-from recadero.plans import periods
+from recadero.operators.sizing import CODE_TABLE_BYTES
+from recadero.plans import incremental, periods
 from recadero.plans.audit import AUDIT_LOG, load_audit
-from recadero.plans.incremental import dated_batches, merge_batch, merge_recent
+from recadero.plans.incremental import (
+    dated_batches,
+    fact_incremental_load,
+    merge_batch,
+    merge_recent,
+)
 from recadero.plans.periods import PERIOD, load_by_period, reload_period
 from recadero.plans.validated import QUARANTINE, fact_validated_load
 from recadero.sources import schemas
@@ -21,6 +27,7 @@ from recadero.warehouse import dimensions
 from recadero.warehouse.model import EVENT_ID, FACT, FACT_COLUMNS, FACT_KEY, LOADED_AT, TABLES
 from tests.datasets import GOLDEN, event
 from tests.support import (
+    AS_IF_LARGE,
     assert_same,
     assert_warehouse_of,
     failing,
@@ -160,3 +167,16 @@ def test_a_fact_without_event_ids_takes_no_batch(spark, messy, messy_warehouse):
     sources = open_sources(spark, messy)
     with pytest.raises(ValueError, match="not loaded in batches"):
         merge_batch(sources, messy_warehouse, 1, sources.events, sources.incidents)
+
+
+def test_batches_insert_and_correct_without_shuffling_fact_rows(
+    spark, messy, shuffles, monkeypatch
+):
+    session = spark.newSession()
+    for name in AS_IF_LARGE.keys() - {CODE_TABLE_BYTES}:
+        session.conf.set(name, AS_IF_LARGE[name])
+    monkeypatch.setattr(incremental, "SERVICES_PER_PARTITION", 256)
+    fact = fact_incremental_load(session, messy)
+    assert_same(fact, stated(messy, "fact_incremental_load"))
+    assert not fact.where("changed_batch > inserted_batch").isEmpty()
+    assert shuffles[FACT] and not [columns for columns in shuffles[FACT] if FACT_KEY in columns]
