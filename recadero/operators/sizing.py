@@ -51,14 +51,18 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _setting(rows, SMALL_INPUT_BYTES)
 
 
+def is_code_sized(rows: DataFrame) -> bool:
+    """Whether ``rows`` is small enough to be marked for broadcast."""
+    return estimated_bytes(rows) <= _setting(rows, CODE_TABLE_BYTES)
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark a code list, a calendar or the list of cities for broadcast if its size allows.
 
     Such a table has few keys, so shuffling the large side by them would leave most tasks idle. The
     mark prevents that on a cluster that has turned automatic broadcasts off.
     """
-    fits = estimated_bytes(rows) <= _setting(rows, CODE_TABLE_BYTES)
-    return F.broadcast(rows) if fits else rows
+    return F.broadcast(rows) if is_code_sized(rows) else rows
 
 
 def slice_sample(rows: DataFrame) -> DataFrame | None:

@@ -34,7 +34,7 @@ def stream_fact_load(
 
     def merge(events: DataFrame, tables: Store) -> None:
         rows = fact_rows(for_batch(sources, events), tables.read, settings.time_match)
-        tables.append(LIVE_FACT, rows)
+        tables.append(LIVE_FACT, rows, clustered=True)
 
     feed.run_linked(f"stream_fact_load({settings.time_match.value})", sources, warehouse, merge)
     return warehouse.read(LIVE_FACT)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from recadero.operators.footprint import Footprint
 from recadero.operators.joins import spread_join
+from recadero.operators.sizing import is_code_sized
 from recadero.session import dropping_intermediates, materialize
 from recadero.sources import schemas
 from recadero.sources.files import Folder
@@ -155,5 +156,8 @@ def _by_service(sources: Sources, events: DataFrame, how: str) -> DataFrame | No
     chosen = materialize(named.join(known, F.col("servicio_id") == F.col("id"), how))
     if chosen.isEmpty():
         return None
-    found = spread_join(events, chosen, "servicio_id", "left_semi", spread_by="id")
+    if is_code_sized(chosen):
+        found = events.join(F.broadcast(chosen), "servicio_id", "left_semi")
+    else:
+        found = spread_join(events, chosen, "servicio_id", "left_semi", spread_by="id")
     return found.select(events.columns)

@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from recadero.jobs import JOBS
 from recadero.operators.keys import with_dense_key
-from recadero.operators.sizing import Profile
+from recadero.operators.sizing import CODE_TABLE_BYTES, Profile
 from recadero.sources import schemas
 from recadero.sources.operational import open_sources
 from recadero.sources.store import Store
+from recadero.streaming.fact import stream_fact_load
+from recadero.streaming.feed import EARLY_EVENTS
 from recadero.warehouse.fact import fact_rows, fact_table
-from recadero.warehouse.model import EVENT_ID, FACT_KEY, UNLISTED_DATE
-from tests.support import assert_same, physical_plan, shuffled_columns, stated
+from recadero.warehouse.model import EVENT_ID, FACT_KEY, LIVE_FACT, UNLISTED_DATE
+from tests.support import AS_IF_LARGE, assert_same, physical_plan, shuffled_columns, stated
 
 
 def shuffle_keys(plan: str) -> list[list[str]]:
@@ -99,3 +101,13 @@ def test_an_event_without_an_id_still_finds_its_service(large, messy, messy_ware
     read = Store(large, messy_warehouse).read
     rows = fact_rows(sources.with_tables({schemas.EVENTS: events}), read)
     assert_same(rows.drop(EVENT_ID), stated(messy, "fact_state_change").drop_columns(FACT_KEY))
+
+
+def test_streamed_events_are_shuffled_once(spark, messy, shuffles):
+    session = spark.newSession()
+    for name in AS_IF_LARGE.keys() - {CODE_TABLE_BYTES}:
+        session.conf.set(name, AS_IF_LARGE[name])
+    assert_same(stream_fact_load(session, messy), stated(messy, "stream_fact_load"))
+    (of_events,) = (columns for columns in shuffles[LIVE_FACT] if {"hora", EVENT_ID} & {*columns})
+    assert "Direccion_Destino" not in of_events
+    assert len(shuffles[EARLY_EVENTS]) == 1, "only the waiting events, to their partitions"
