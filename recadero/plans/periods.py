@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recadero.functions.temporal import UNKNOWN_PERIOD, period_label
 from recadero.operators.footprint import Footprint
-from recadero.operators.joins import spread_join, with_codes
+from recadero.operators.idsets import ids_in_word, word_of
+from recadero.operators.joins import with_codes
 from recadero.operators.keys import RANGE, IdRanges
 from recadero.plans.tables import rewrite_dimensions
 from recadero.session import dropping_intermediates, materialize
@@ -67,9 +68,8 @@ def reload_period(
     if load.kind is not LoadKind.BY_PERIOD:
         raise model.RefusedLoadError(f"the fact at {warehouse.root} is not stored by period")
     events = _numbered_events(sources, warehouse, period)
-    rows = fact_rows(for_batch(sources, events), warehouse.read, load.settings.time_match)
-    rows = rows.join(events.select(F.col("id").alias(model.EVENT_ID), FACT_KEY), model.EVENT_ID)
-    rows = rows.select(FACT_KEY, *model.FACT_COLUMNS, F.lit(period).alias(PERIOD))
+    rows = fact_rows(for_batch(sources, events), warehouse.read, load.settings.time_match, events)
+    rows = rows.withColumn(PERIOD, F.lit(period))
     warehouse.replace_partitions(FACT, rows.sortWithinPartitions(PERIOD, FACT_KEY), PERIOD, period)
 
     fact, is_own = warehouse.read(FACT), F.col(PERIOD) == period
@@ -82,19 +82,25 @@ def reload_period(
 
 def period_summary(fact: DataFrame) -> DataFrame:
     """Rows, services and key range of each period."""
-    return fact.groupBy(PERIOD).agg(
+    words = fact.groupBy(PERIOD, word_of(SERVICE)).agg(
         F.count("*").alias("row_count"),
-        F.count_distinct(SERVICE).alias("services"),
+        ids_in_word(SERVICE).alias("services"),
         F.min(FACT_KEY).alias("min_key"),
         F.max(FACT_KEY).alias("max_key"),
     )
+    return words.groupBy(PERIOD).agg(
+        F.sum("row_count").alias("row_count"),
+        F.sum("services").alias("services"),
+        F.min("min_key").alias("min_key"),
+        F.max("max_key").alias("max_key"),
+    )
 
 
 def _store_by_period(sources: Sources, folder: str, settings: LoadSettings) -> DataFrame:
     warehouse = Store(sources.spark, folder)
     rewrite_dimensions(sources, warehouse, settings)
     fact = numbered_fact(sources, warehouse.read, settings.time_match)
-    rows = _with_period(fact.rows, "Fecha_Key", warehouse)
+    rows = _with_period(fact.rows, warehouse)
     warehouse.replace_partitions(FACT, rows.select(FACT_KEY, *model.FACT_COLUMNS, PERIOD), PERIOD)
     warehouse.commit(
         load=Load(LoadKind.BY_PERIOD, settings).note(),
@@ -104,29 +110,35 @@ def _store_by_period(sources: Sources, folder: str, settings: LoadSettings) -> D
     return warehouse.read(FACT)
 
 
-def _with_period(rows: DataFrame, day: str, warehouse: Store) -> DataFrame:
-    """Add the period of column ``day``, which is ``Fecha_Key`` or the date ``fecha``."""
-    calendar = warehouse.read(model.DIM_DATE).withColumnRenamed("Fecha_Completa", "fecha")
-    periods = calendar.select(day, period_label(F.col("fecha")).alias(PERIOD))
+def _with_period(rows: DataFrame, warehouse: Store) -> DataFrame:
+    """Add the period of each row's ``Fecha_Key``."""
+    label = period_label(F.col("Fecha_Completa")).alias(PERIOD)
+    periods = warehouse.read(model.DIM_DATE).select("Fecha_Key", label)
     return with_codes(rows, periods).fillna({PERIOD: UNKNOWN_PERIOD})
 
 
+def _falls_in(period: str, warehouse: Store) -> Column:
+    """Whether an event is of ``period``. As a range of dates, the filter reaches the file scan."""
+    days, day = warehouse.read(model.DIM_DATE), F.col("Fecha_Completa")
+    if period != UNKNOWN_PERIOD:
+        days = days.where(period_label(day) == period)
+    inside = F.col("fecha").between(*map(F.lit, days.agg(F.min(day), F.max(day)).first()))
+    return ~inside.eqNullSafe(True) if period == UNKNOWN_PERIOD else inside
+
+
 def _numbered_events(sources: Sources, warehouse: Store, period: str) -> DataFrame:
     """A period's linked events with their fact keys.
 
-    Only the id ranges that hold such an event are counted again, and without any lookup. The
-    sizes of the others are those noted by the last load.
+    Only the id ranges that hold such an event are counted again, without any lookup and with one
+    shuffle of their events. The sizes of the others are those noted by the last load.
     """
-
-    def own(events: DataFrame) -> DataFrame:
-        return _with_period(events, "fecha", warehouse).where(F.col(PERIOD) == period)
-
-    ranges = IdRanges("id", warehouse.notes["id_cuts"])
-    touched = [n for (n,) in ranges.assign(own(sources.events)).select(RANGE).distinct().collect()]
-    nearby = ranges.within(sources.events, touched)
+    ranges, is_own = IdRanges("id", warehouse.notes["id_cuts"]), _falls_in(period, warehouse)
+    own = ranges.assign(sources.events.where(is_own))
+    nearby = ranges.within(sources.events, [n for (n,) in own.select(RANGE).distinct().collect()])
     services = Footprint.of_ids(nearby, "servicio_id").prune(sources.services, "id")
     sizes = dict(warehouse.notes["range_sizes"]) | linked_per_range(nearby, services, ranges)
     warehouse.notes["range_sizes"] = list(sizes.items())
-    known = services.select(F.col("id").alias("servicio_id"))
-    linked = spread_join(nearby, known, "servicio_id", "left_semi", spread_by="id")
-    return materialize(own(ranges.number(linked, FACT_KEY, sizes)))
+    existing = services.select(F.col("id").alias("servicio_id"))
+    known = ranges.references(nearby, "servicio_id").join(existing, "servicio_id", "left_semi")
+    linked = ranges.join(ranges.deal(nearby), known, "servicio_id")
+    return materialize(ranges.number_dealt(linked, FACT_KEY, sizes).where(is_own))

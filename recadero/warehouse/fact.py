@@ -148,12 +148,19 @@ def for_batch(sources: Sources, events: DataFrame) -> Sources:
 
 
 def fact_rows(
-    sources: Sources, read: TableReader, time_match: TimeMatch = TimeMatch.EXACT
+    sources: Sources,
+    read: TableReader,
+    time_match: TimeMatch = TimeMatch.EXACT,
+    keyed: DataFrame | None = None,
 ) -> DataFrame:
-    """The fact rows of all linked events, under the event's own id and in ranges of it."""
-    profile = Profile(sources.events.select("id", "servicio_id"))
-    rows = _with_service_columns(sources, read, IdRanges("id", profile.cuts("id")), profile)
-    return _with_event_columns(rows, read, time_match).select(EVENT_ID, *FACT_COLUMNS)
+    """The fact rows of all linked events, under the event's own id and in ranges of it.
+
+    Given the same events ``keyed`` with their ``FACT_KEY``, the rows come under that key instead.
+    """
+    events, key = (sources.events, EVENT_ID) if keyed is None else (keyed, FACT_KEY)
+    profile = Profile(events.select("id", "servicio_id"))
+    rows = _with_service_columns(events, sources, read, IdRanges("id", profile.cuts("id")), profile)
+    return _with_event_columns(rows, read, time_match).select(key, *FACT_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -177,7 +184,7 @@ def numbered_fact(
     ranges = IdRanges("id", profile.cuts("id"))
     rows, sizes = together(
         sources.spark,
-        partial(_with_service_columns, sources, read, ranges, profile),
+        partial(_with_service_columns, events, sources, read, ranges, profile),
         partial(linked_per_range, events, sources.services, ranges),
     )
     rows = _with_event_columns(ranges.number_dealt(rows, FACT_KEY, sizes, after), read, time_match)
@@ -200,10 +207,9 @@ def linked_per_range(events: DataFrame, services: DataFrame, ranges: IdRanges) -
 
 
 def _with_service_columns(
-    sources: Sources, read: TableReader, ranges: IdRanges, profile: Profile
+    events: DataFrame, sources: Sources, read: TableReader, ranges: IdRanges, profile: Profile
 ) -> DataFrame:
     """The linked events, dealt to their ``ranges``; a lone range needs no list of its services."""
-    events = sources.events
     if len(ranges) > 1:
         return ranges.join(ranges.deal(events), service_keys(sources, read, ranges), "servicio_id")
     services = service_keys(sources, read)

@@ -34,6 +34,7 @@ from tests.support import (
     files_under,
     physical_plan,
     rows_of,
+    shuffled_columns,
     sorted_rows,
     stated,
     write_tables,
@@ -83,6 +84,24 @@ def test_a_reload_looks_up_only_its_own_period(large, messy, tmp_path, monkeypat
     assert_same(Store(large, tmp_path).read(FACT).drop(PERIOD), stated(messy, "fact_state_change"))
 
 
+def test_a_reload_shuffles_no_fact_rows_and_numbers_events_in_one_shuffle(
+    spark, messy, tmp_path, shuffles, monkeypatch
+):
+    session, numbering, materialize = spark.newSession(), [], periods.materialize
+    for name in AS_IF_LARGE.keys() - {CODE_TABLE_BYTES}:
+        session.conf.set(name, AS_IF_LARGE[name])
+
+    def recording(rows):
+        numbering.extend(shuffled_columns(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(periods, "materialize", recording)
+    summary = periods.period_partitioned_load(session, messy, tmp_path, period="2024-01")
+    assert_same(summary, stated(messy, "period_partitioned_load"))
+    assert sum("hora" in columns for columns in numbering) == 1
+    assert not any("Timestamp_Estado" in columns for columns in shuffles[FACT])
+
+
 class TestPeriods:
     @pytest.fixture(scope="class")
     @classmethod
