@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from recadero.analytics.demand import services_by_month
 from recadero.domain import Calendar
+from recadero.operators.idsets import ids_in_word, word_of
 from recadero.operators.joins import with_codes
 from recadero.operators.keys import highest_key, with_dense_key
 from recadero.plans.refresh import published_or_built
@@ -45,18 +46,23 @@ def calendar_extension(
     monthly = services_by_month(spark, StoredStar(warehouse))
     store_table(spark, target or f"{warehouse.root}/report", MONTHLY_SERVICES, monthly)
 
-    counts = (F.count("*").alias("fact_rows"), F.count_distinct(SERVICE).alias("services"))
-    activity = warehouse.read(FACT).groupBy("Fecha_Key").agg(*counts)
-    days = warehouse.read(DIM_DATE).join(activity, "Fecha_Key", "left")
-    return days.fillna(0, ["fact_rows", "services"])
+    counts = {"fact_rows": F.count("*"), "services": ids_in_word(SERVICE)}
+    activity = (
+        warehouse.read(FACT)
+        .groupBy("Fecha_Key", word_of(SERVICE))
+        .agg(*(count.alias(name) for name, count in counts.items()))
+        .groupBy("Fecha_Key")
+        .agg(*(F.sum(name).alias(name) for name in counts))
+    )
+    return warehouse.read(DIM_DATE).join(activity, "Fecha_Key", "left").fillna(0, list(counts))
 
 
 def extend_calendar(warehouse: Store, calendar: Calendar) -> None:
     """Add the days that the stored calendar needs to reach over ``calendar``, in one commit.
 
     Stored days keep their keys, and new ones take the next in date order. The fact remembers the
-    dates that it had no key for, so it is corrected in one pass without a shuffle. If no day is
-    missing, nothing is written.
+    dates that it had no key for, so only its files with an added day are written again, without a
+    shuffle. If no day is missing, nothing is written.
     """
     load, stored = Load.noted_in(warehouse.notes), StoredStar(warehouse).calendar
     wider = Calendar(min(stored.first, calendar.first), max(stored.last, calendar.last))
@@ -78,7 +84,10 @@ def extend_calendar(warehouse: Store, calendar: Calendar) -> None:
         "Fecha_Key": F.coalesce("Fecha_Key", "new_key"),
         UNLISTED_DATE: F.when(F.col("new_key").isNull(), F.col(UNLISTED_DATE)),
     }
-    corrected = with_codes(fact, new_keys).withColumns(corrections)
-    warehouse.replace(FACT, corrected.select(fact.columns))
+    warehouse.rewrite_files(
+        FACT,
+        F.col(UNLISTED_DATE).between(wider.first, wider.last),
+        lambda rows: with_codes(rows, new_keys).withColumns(corrections),
+    )
     warehouse.commit(load=Load(load.kind, replace(load.settings, calendar=wider)).note())
     logger.info("the calendar now runs from %s to %s", wider.first, wider.last)

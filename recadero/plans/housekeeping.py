@@ -8,21 +8,24 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from recadero.sources.files import Folder
-from recadero.sources.store import PROGRESS_LOG, Store
+from recadero.sources.store import DATA_FILE, PROGRESS_LOG, Store
 
 
 def superseded_folders(spark: SparkSession, target: str | os.PathLike) -> DataFrame:
     """List the data folders that neither the published tables nor an unfinished refresh use.
 
     Loads never delete, because a reader may still be on the version before. Once no such reader
-    and no load is running, these folders can go.
+    and no load is running, these folders can go. Of a folder that is still partly in use, the
+    superseded partitions or files are listed.
     """
     stores = (Store(spark, target), Store(spark, target, PROGRESS_LOG))
     tables = {f"{store.root}/{name}" for store in stores for name in store.names}
     written = {f"{table}/{name}" for table in tables for name in Folder(spark, table).names()}
     unused = written.difference(*(store.folders() for store in stores))
-    partitions = set().union(*(store.partitions() for store in stores))
-    for folder in set(map(posixpath.dirname, partitions)):
-        inside = {f"{folder}/{name}" for name in Folder(spark, folder).names() if "=" in name}
-        unused |= inside - partitions
+    parts = set().union(*(store.partitions() | store.single_files() for store in stores))
+    whole = set().union(*(store.whole_folders() for store in stores))
+    for folder in set(map(posixpath.dirname, parts)) - whole:
+        names = Folder(spark, folder).names()
+        inside = {f"{folder}/{name}" for name in names if "=" in name or name.endswith(DATA_FILE)}
+        unused |= inside - parts
     return spark.createDataFrame([(path,) for path in sorted(unused)], "folder string")

@@ -38,6 +38,7 @@ PROGRESS_LOG = "_progress"
 MAX_FOLDERS_PER_PARTITION = 8
 
 _PARTITION, _DELETED = "_range", "_deleted"
+DATA_FILE = ".parquet"
 
 
 class MissingTableError(LookupError):
@@ -213,6 +214,25 @@ class Store:
         written = list(side_by_side(self.spark, rewrite, sorted(touched)))
         self._tables[name]["rows"] = self._folders_of(name, lambda n: n not in touched) + written
 
+    def rewrite_files(
+        self, name: str, holding: Column, change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Pass the files with a row for which ``holding`` is true through ``change``, whole.
+
+        The table must have no partitions. Its other files stay in use as they are.
+        """
+        table = self.require([name])._tables[name]
+        if table.get("ranges") or any("=" in folder for folder in table["rows"]):
+            raise ValueError(f"table {name} is partitioned")
+        if not table["rows"]:
+            return
+        found = self._scan(name, table["rows"]).where(holding).select("_metadata.file_name")
+        names = {file_name for (file_name,) in found.distinct().collect()}
+        files = {file for folder in table["rows"] for file in self._files(folder)}
+        if touched := {file for file in files if posixpath.basename(file) in names}:
+            rows = change(self._scan(name, sorted(touched))).to(self._schema(name))
+            table["rows"] = [*sorted(files - touched), self._write(name, rows)]
+
     def forget(self, name: str) -> None:
         """Leave the table out from the next commit on. Its files stay where they are."""
         self._tables.pop(name, None)
@@ -239,10 +259,18 @@ class Store:
         """The paths of the data folders that the tables use now, wholly or in part."""
         return {"/".join([self.root, *folder.split("/")[:2]]) for folder in self._all_folders()}
 
+    def whole_folders(self) -> set[str]:
+        """Those of the ``folders`` of which every file is in use."""
+        return self.folders() & {f"{self.root}/{folder}" for folder in self._all_folders()}
+
     def partitions(self) -> set[str]:
         """The paths of the partitions in use within those folders."""
         return {f"{self.root}/{folder}" for folder in self._all_folders() if "=" in folder}
 
+    def single_files(self) -> set[str]:
+        """The paths of the files in use within folders of which others have been rewritten."""
+        return {f"{self.root}/{path}" for path in self._all_folders() if path.endswith(DATA_FILE)}
+
     def _all_folders(self) -> list[str]:
         return [folder for table in self._tables.values() for folder in table["rows"]]
 
@@ -308,6 +336,12 @@ class Store:
         entries = Folder(self.spark, f"{self.root}/{folder}").names()
         return [f"{folder}/{entry}" for entry in entries if "=" in entry]
 
+    def _files(self, path: str) -> list[str]:
+        if path.endswith(DATA_FILE):
+            return [path]
+        entries = Folder(self.spark, f"{self.root}/{path}").names()
+        return [f"{path}/{entry}" for entry in entries if entry.endswith(DATA_FILE)]
+
     def _scan(self, name: str, folders: Sequence[str]) -> DataFrame:
         schema = self._schema(name)
         if not folders:

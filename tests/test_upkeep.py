@@ -10,8 +10,10 @@ import pytest
 
 from recadero.analytics.demand import services_by_month
 from recadero.domain import Calendar
+from recadero.operators.sizing import MIN_SLICE_ROWS, SMALL_INPUT_BYTES
 from recadero.plans import catalog
 from recadero.plans.extension import MONTHLY_SERVICES, calendar_extension
+from recadero.plans.housekeeping import superseded_folders
 from recadero.plans.periods import load_by_period
 from recadero.plans.placeholders import fill_placeholders, load_with_placeholders
 from recadero.plans.refresh import warehouse_refresh
@@ -29,6 +31,7 @@ from tests.support import (
     physical_plan,
     rows_of,
     sorted_rows,
+    stated,
     write_tables,
 )
 
@@ -58,6 +61,26 @@ def test_a_wider_calendar_dates_rows_whatever_their_time_and_only_once(spark, tm
     assert rows_of(months) == [(2027, "Enero", 1, "Enero 2027")]
 
 
+def test_a_wider_calendar_rewrites_only_the_files_with_an_added_day(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(SMALL_INPUT_BYTES, "-1")
+    session.conf.set(MIN_SLICE_ROWS, "1")
+    events = [*GOLDEN[schemas.EVENTS], event(14, 5, 2, "2026-01-02 08:00:00")]
+    source, target = write_tables(tmp_path, {**GOLDEN, schemas.EVENTS: events}), tmp_path / "out"
+    warehouse_refresh(session, source, target, steps_at_once=4)
+    before = {str(path) for path in (target / model.FACT).rglob("*.parquet")}
+    undated = {path for path in before if pq.read_table(path)[model.UNLISTED_DATE].drop_null()}
+    assert undated and undated < before
+
+    assert_same(calendar_extension(session, target), stated(source, "calendar_extension"))
+    fact = Store(session, target).read(model.FACT)
+    assert_same(fact.drop("Fecha_Key"), stated(source, "fact_state_change").drop("Fecha_Key"))
+    in_use = {path.removeprefix("file://") for path in fact.inputFiles()}
+    assert before - in_use == undated
+    listed = tuple(path for (path,) in rows_of(superseded_folders(session, target)))
+    assert not any(path.startswith(listed) for path in in_use | before)
+
+
 def test_a_fact_stored_by_period_keeps_its_calendar(spark, golden, tmp_path):
     load_by_period(spark, golden, tmp_path)
     with pytest.raises(model.RefusedLoadError, match="run load_by_period"):
