@@ -116,5 +116,6 @@ def daily_requests(star: Star) -> DataFrame:
 
 def _count_services(star: Star, events: DataFrame, *groups: str) -> DataFrame:
     """``Total_Servicios``: the exact number of distinct services in each non-null group."""
-    services = star.per_service(events, by=groups).groupBy(*groups)
-    return services.agg(F.count(groups[-1]).alias("Total_Servicios")).where("Total_Servicios > 0")
+    counts = star.count_services(events, *groups)
+    total = F.when(F.col(groups[-1]).isNotNull(), F.col("count")).otherwise(0)
+    return counts.select(*groups, total.alias("Total_Servicios")).where("Total_Servicios > 0")

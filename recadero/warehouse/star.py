@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from recadero.domain import Calendar
 from recadero.functions.temporal import event_time, minute_of_day
+from recadero.operators.idsets import ids_in_word, word_of
 from recadero.operators.joins import spread_join, with_codes, with_lookups
 from recadero.operators.sizing import broadcast_if_small
 from recadero.operators.slices import Slices
@@ -73,6 +74,10 @@ class Star(ABC):
         """One row per service that has an event, with the fact's service-level ``keys``."""
         return self.per_service(self.events, keys=keys)
 
+    def count_services(self, events: DataFrame, *by: str) -> DataFrame:
+        """Column ``count``: the exact number of existing services in each group of ``events``."""
+        return self.per_service(events, by=by).groupBy(*by).count()
+
     def lookup(self, services: DataFrame, members: DataFrame, how: str = "inner") -> DataFrame:
         """Join per-service rows to a growing dimension whose first column is named like the key."""
         key = members.columns[0]
@@ -123,6 +128,10 @@ class StoredStar(Star):
     def calendar(self) -> Calendar:
         return Calendar(*self.date.agg(F.min("Fecha_Completa"), F.max("Fecha_Completa")).first())
 
+    def count_services(self, events, *by):
+        words = events.groupBy(*by, word_of(SERVICE)).agg(ids_in_word(SERVICE).alias("count"))
+        return words.groupBy(*by).agg(F.sum("count").alias("count"))
+
     def per_service(self, events, *aggregates, by=(), keys=()):
         return _grouped(events, [SERVICE, *by, *keys], aggregates)
 

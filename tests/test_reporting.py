@@ -13,7 +13,15 @@ from recadero.plans.reporting import (
 )
 from recadero.sources.schemas import SourceError
 from recadero.sources.store import MissingTableError, Store
-from tests.support import assert_same, assert_warehouse_of, files_under, rows_of, stated
+from recadero.warehouse.model import SERVICE
+from tests.support import (
+    assert_same,
+    assert_warehouse_of,
+    files_under,
+    rows_of,
+    shuffled_columns,
+    stated,
+)
 
 
 def test_answers_are_saved_outside_the_warehouse(spark, messy, messy_warehouse, tmp_path):
@@ -75,3 +83,12 @@ def test_anything_but_a_plain_query_is_refused(spark, messy_warehouse, statement
     with pytest.raises(RefusedStatementError):
         query_warehouse(spark, messy_warehouse, statement)
     assert files_under(messy_warehouse) == before
+
+
+@pytest.mark.parametrize("question", list(QUESTIONS)[:3], ids=lambda question: question.__name__)
+def test_stored_services_are_counted_without_a_shuffled_row_each(
+    spark, messy, messy_warehouse, question
+):
+    answer = question(spark, messy_warehouse)
+    assert not any(SERVICE in columns for columns in shuffled_columns(answer))
+    assert_same(answer, stated(messy, question.__name__))
