@@ -6,9 +6,11 @@ Scattered ids take a word each, and so never more rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_WORD, _BITS = "_word", "_bits"
+
 
 def word_of(column: str) -> Column:
     """The word that holds an id. Group by it to use ``ids_in_word``."""
@@ -20,6 +22,24 @@ def ids_in_word(column: str) -> Column:
     return F.zeroifnull(F.bit_count(_bits(column)))
 
 
+def distinct_ids(rows: DataFrame, column: str, *by: str) -> DataFrame:
+    """Each non-null id in ``column``, once for every value of ``by`` with which it occurs."""
+    return _unpacked(_packed(rows, column, *by), column, *by)
+
+
+def _packed(rows: DataFrame, column: str, *by: str) -> DataFrame:
+    return rows.groupBy(word_of(column).alias(_WORD), *by).agg(_bits(column).alias(_BITS))
+
+
+def _unpacked(words: DataFrame, column: str, *by: str) -> DataFrame:
+    place = F.col("_place")
+    return (
+        words.withColumn("_place", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where(F.bit_get(_BITS, place) == 1)
+        .select((F.shiftleft(_WORD, 6) + place).alias(column), *by)
+    )
+
+
 def _bits(column: str) -> Column:
     place = F.col(column).bitwiseAND(63).cast("int")
     return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))

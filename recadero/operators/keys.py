@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from recadero.functions.literals import array_literal, is_among
+from recadero.operators.idsets import distinct_ids
 from recadero.operators.sizing import Profile
 
 RANGE = "_range"
@@ -48,9 +49,9 @@ class IdRanges:
         return self.assign(rows).repartitionById(len(self), RANGE)
 
     def references(self, rows: DataFrame, key: str) -> DataFrame:
-        """Each value of column ``key``, once for every ``RANGE`` in which ``rows`` have it."""
+        """Each id in column ``key``, once for every ``RANGE`` in which ``rows`` have it."""
         # Ids compress so well that Spark would take millions of them for a small table.
-        return self.assign(rows).select(key, RANGE).distinct().hint("merge")
+        return distinct_ids(self.assign(rows), key, RANGE).hint("merge")
 
     def join(self, dealt: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
         """Join ``dealt`` rows, where they lie, to a ``lookup`` that was joined to ``references``.

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from recadero.operators import idsets
-from tests.support import sorted_rows
+from recadero.operators.keys import IdRanges
+from tests.support import shuffled_columns, sorted_rows
 
 IDS = [-(2**63), -65, -64, -1, 0, 31, 32, 63, 64, 2**63 - 1]
 
@@ -20,3 +21,9 @@ def rows(spark):
 def test_ids_are_counted_exactly(rows):
     words = rows.groupBy("part", idsets.word_of("id")).agg(idsets.ids_in_word("id").alias("ids"))
     assert sorted_rows(words.groupBy("part").agg(F.sum("ids"))) == [(1, len(IDS)), (2, 1), (3, 0)]
+
+
+def test_ranges_list_their_references_without_a_shuffled_row_each(rows):
+    references = IdRanges("part", [2.0, 3.0]).references(rows, "id")
+    assert not any("id" in columns for columns in shuffled_columns(references))
+    assert sorted_rows(references) == sorted([*((value, 0) for value in IDS), (63, 1)])
