@@ -27,6 +27,14 @@ def distinct_ids(rows: DataFrame, column: str, *by: str) -> DataFrame:
     return _unpacked(_packed(rows, column, *by), column, *by)
 
 
+def missing_ids(rows: DataFrame, known: DataFrame, column: str, *by: str) -> DataFrame:
+    """Those ``distinct_ids`` of ``rows`` that ``known``, with the same columns, lacks."""
+    present = _packed(known, column, *by).withColumnRenamed(_BITS, "_known")
+    absent = F.col(_BITS).bitwiseAND(F.bitwise_not(F.zeroifnull("_known")))
+    words = _packed(rows, column, *by).join(present, [_WORD, *by], "left").withColumn(_BITS, absent)
+    return _unpacked(words.where(F.col(_BITS) != 0), column, *by)
+
+
 def _packed(rows: DataFrame, column: str, *by: str) -> DataFrame:
     return rows.groupBy(word_of(column).alias(_WORD), *by).agg(_bits(column).alias(_BITS))
 

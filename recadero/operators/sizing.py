@@ -33,6 +33,7 @@ SAMPLE_ROWS_PER_RANGE = 64
 
 LARGE_PART_ROWS = 4_000_000
 MAX_PARTS = 1 << 16
+ID_BYTES = 8
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -56,6 +57,12 @@ def is_code_sized(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _setting(rows, CODE_TABLE_BYTES)
 
 
+def are_few(ids: DataFrame) -> bool:
+    """``is_code_sized`` for computed ids, whose number Spark cannot estimate. Counts them."""
+    limit = _setting(ids, CODE_TABLE_BYTES)
+    return limit >= 0 and ID_BYTES * ids.count() <= limit
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark a code list, a calendar or the list of cities for broadcast if its size allows.
 

@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recadero.functions.temporal import instant
+from recadero.operators.idsets import missing_ids
 from recadero.operators.reshape import stack
+from recadero.operators.sizing import are_few
 from recadero.plans.refresh import prepare, publish
 from recadero.sources import schemas
 from recadero.sources.operational import SourceLocation, Sources, open_sources
@@ -88,5 +90,10 @@ def _audit_record(sources: Sources, tables: Store, settings: LoadSettings) -> Da
 
 
 def _count_unmatched(rows: DataFrame, reference: str, parents: DataFrame) -> Column:
-    counts = rows.groupBy(F.col(reference).alias("id")).count()
+    """A few missing ids are sent to the rows. With many, the rows are counted per id and joined."""
+    ids = rows.select(F.col(reference).alias("id"))
+    if are_few(missing := missing_ids(ids, parents, "id")):
+        marked = ids.join(F.broadcast(missing.withColumn("is_missing", F.lit(True))), "id", "left")
+        return marked.agg(F.count_if(F.col("id").isNull() | F.col("is_missing"))).scalar()
+    counts = ids.groupBy("id").count()
     return counts.join(parents, "id", "left_anti").agg(F.zeroifnull(F.sum("count"))).scalar()

@@ -27,3 +27,9 @@ def test_ranges_list_their_references_without_a_shuffled_row_each(rows):
     references = IdRanges("part", [2.0, 3.0]).references(rows, "id")
     assert not any("id" in columns for columns in shuffled_columns(references))
     assert sorted_rows(references) == sorted([*((value, 0) for value in IDS), (63, 1)])
+
+
+def test_missing_ids_are_those_that_the_other_table_lacks(spark, rows):
+    known = spark.createDataFrame([(value,) for value in [None, 7, *IDS[::2] * 2]], "id bigint")
+    assert sorted_rows(idsets.missing_ids(rows, known, "id")) == [(value,) for value in IDS[1::2]]
+    assert idsets.missing_ids(rows, known.limit(0), "id").count() == len(IDS)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from recadero.analytics.delays import phase_delays
 from recadero.operators.sizing import CODE_TABLE_BYTES
-from recadero.plans import incremental, periods
+from recadero.plans import audit, incremental, periods
 from recadero.plans.audit import AUDIT_LOG, load_audit
 from recadero.plans.incremental import (
     dated_batches,
@@ -55,6 +55,14 @@ def test_audited_loads_stamp_every_row_and_keep_earlier_records(spark, golden, t
     assert_warehouse_of(golden, lambda table: warehouse.read(table).drop(LOADED_AT))
 
 
+def test_the_audit_counts_dropped_rows_per_id_only_if_many_ids_are_missing(spark, large):
+    for session, counts_per_id in ((spark, False), (large, True)):
+        rows = session.createDataFrame([(1,), (1,), (7,), (7,), (200,), (None,)], "parent bigint")
+        count = session.range(1).select(audit._count_unmatched(rows, "parent", session.range(5)))
+        assert ("HashAggregate(keys=[id#" in physical_plan(count)) == counts_per_id
+        assert rows_of(count) == [(4,)]
+
+
 def test_a_real_audited_load_needs_its_time(spark, golden, tmp_path):
     with pytest.raises(ValueError, match="needs its load time"):
         load_audit(spark, golden, tmp_path / "warehouse")
