@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recadero.history.edits import EDIT_ORDER, SITE_ATTRIBUTES, client_edits, site_edits
+from recadero.operators.idsets import distinct_ids, missing_ids
 from recadero.operators.keys import highest_key, with_dense_key
 from recadero.operators.picks import first_per_group
 from recadero.operators.reshape import stack
+from recadero.operators.sizing import broadcast_if_small
 from recadero.plans.tables import rewrite_dimensions
 from recadero.session import dropping_intermediates, materialize
 from recadero.sources import schemas
@@ -19,7 +21,6 @@ from recadero.warehouse import model
 from recadero.warehouse.dimensions import keyed_sites
 from recadero.warehouse.fact import fact_table
 from recadero.warehouse.model import DIM_CLIENT, DIM_SITE, FACT, Load, LoadKind, LoadSettings
-from recadero.warehouse.star import LiveStar
 
 # One row per placeholder, with the edit that last filled it, if any.
 PLACEHOLDERS = "placeholder_members"
@@ -58,9 +59,8 @@ def load_with_placeholders(
     """
     sources, warehouse = open_sources(spark, source), open_target(spark, target, "warehouse")
     rewrite_dimensions(sources, warehouse, settings)
-    keys = list(_FACT_KEYS.values())
-    named = materialize(LiveStar(sources).active_services(*keys).select(keys).distinct())
-    added = [_add_placeholders(warehouse, table, named) for table in _FACT_KEYS]
+    named = _named_members(sources)
+    added = [_add_placeholders(warehouse, table, named[table]) for table in _FACT_KEYS]
     warehouse.replace(PLACEHOLDERS, stack(added), key=["member_id", "table_name"])
     warehouse.replace(FACT, fact_table(sources, warehouse.read, settings.time_match))
     warehouse.commit(load=Load(LoadKind.WITH_PLACEHOLDERS, settings).note())
@@ -108,10 +108,18 @@ def member_report(warehouse: Store) -> DataFrame:
     return stack(map(members, _FACT_KEYS))
 
 
+def _named_members(sources: Sources) -> dict[str, DataFrame]:
+    """By dimension, the ids that services with an event refer to, with repeats and nulls."""
+    with_event = sources.events.select(F.col("servicio_id").alias("id"))
+    idle = materialize(missing_ids(sources.services, with_event, "id"))
+    active = sources.services.dropna(subset="id").join(broadcast_if_small(idle), "id", "left_anti")
+    requesters = sources.requesters.join(distinct_ids(active, "usuario_id").toDF("id"), "id")
+    return {DIM_CLIENT: active.select("cliente_id"), DIM_SITE: requesters.select("sede_id")}
+
+
 def _add_placeholders(warehouse: Store, table: str, named: DataFrame) -> DataFrame:
     (key, natural), dimension = model.DIMENSION_KEYS[table], warehouse.read(table)
-    ids = named.select(F.col(_FACT_KEYS[table]).alias(natural)).dropna().distinct()
-    missing = materialize(ids.join(dimension, natural, "left_anti"))
+    missing = materialize(missing_ids(named.toDF(natural), dimension, natural))
     keyed = with_dense_key(missing, key, natural, after=highest_key(dimension, key))
     return warehouse.append(table, keyed).select(
         F.col(natural).alias("member_id"),

@@ -11,7 +11,7 @@ import pytest
 from recadero.analytics.demand import services_by_month
 from recadero.domain import Calendar
 from recadero.operators.sizing import MIN_SLICE_ROWS, SMALL_INPUT_BYTES
-from recadero.plans import catalog
+from recadero.plans import catalog, placeholders
 from recadero.plans.extension import MONTHLY_SERVICES, calendar_extension
 from recadero.plans.housekeeping import superseded_folders
 from recadero.plans.periods import load_by_period
@@ -30,6 +30,7 @@ from tests.support import (
     files_under,
     physical_plan,
     rows_of,
+    shuffled_columns,
     sorted_rows,
     stated,
     write_tables,
@@ -117,6 +118,19 @@ def test_the_dictionary_counts_each_column_alone_and_exactly(spark):
     assert sorted_rows(of_nothing) == [("t", "number", 1, 0, 0, 0), ("t", "text", 2, 0, 0, 0)]
 
 
+def test_missing_members_are_found_without_shuffling_services(spark, messy, monkeypatch):
+    shuffled, materialize = set(), placeholders.materialize
+
+    def recording(rows):
+        shuffled.update(*shuffled_columns(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(placeholders, "materialize", recording)
+    members = placeholders.late_dimension_members(spark, messy)
+    assert_same(members, stated(messy, "late_dimension_members"))
+    assert shuffled and not shuffled & {model.SERVICE, "servicio_id", "usuario_id"}
+
+
 def test_late_records_fill_their_placeholders_and_nothing_else(spark, tmp_path):
     def with_edits(name, *edits):
         tables = {
