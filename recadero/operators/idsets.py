@@ -22,6 +22,12 @@ def ids_in_word(column: str) -> Column:
     return F.zeroifnull(F.bit_count(_bits(column)))
 
 
+def has_repeats(rows: DataFrame, column: str) -> bool:
+    """Whether any non-null id occurs twice."""
+    repeats = (F.count(column) - ids_in_word(column)).alias("repeats")
+    return not rows.groupBy(word_of(column)).agg(repeats).where("repeats > 0").isEmpty()
+
+
 def distinct_ids(rows: DataFrame, column: str, *by: str) -> DataFrame:
     """Each non-null id in ``column``, once for every value of ``by`` with which it occurs."""
     return _unpacked(_packed(rows, column, *by), column, *by)

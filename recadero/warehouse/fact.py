@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from recadero.domain import NO_INCIDENT_KEY, UNKNOWN_KEY
 from recadero.functions.temporal import event_time, minute_of_day
 from recadero.operators.footprint import Footprint
+from recadero.operators.idsets import has_repeats, missing_ids
 from recadero.operators.joins import spread_join, with_codes, with_lookups
 from recadero.operators.keys import RANGE, IdRanges
 from recadero.operators.picks import first_per_group
-from recadero.operators.sizing import Profile, fits_broadcast
+from recadero.operators.sizing import Profile, are_few, fits_broadcast
 from recadero.session import materialize, together
 from recadero.sources import schemas
 from recadero.sources.operational import Sources
@@ -200,9 +201,18 @@ def fact_table(
 
 
 def linked_per_range(events: DataFrame, services: DataFrame, ranges: IdRanges) -> dict[int, int]:
-    """The fact rows in each range, counted without the costly lookups; a lone range needs none."""
+    """The fact rows in each range, counted without the costly lookups; a lone range needs none.
+
+    If few services are missing and none is listed twice, the events are counted where they lie.
+    """
     if len(ranges) == 1:
         return {}
+    known = services.select(F.col("id").alias("servicio_id"))
+    missing = missing_ids(events, known, "servicio_id")
+    if are_few(missing) and not has_repeats(services, "id"):
+        named = events.dropna(subset="servicio_id")
+        linked = named.join(F.broadcast(missing), "servicio_id", "left_anti")
+        return dict(ranges.assign(linked).groupBy(RANGE).count().collect())
     return dict(count_linked(ranges.assign(events), services, RANGE).collect())
 
 

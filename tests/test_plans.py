@@ -8,14 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from recadero.jobs import JOBS
-from recadero.operators.keys import with_dense_key
+from recadero.operators.keys import IdRanges, with_dense_key
 from recadero.operators.sizing import CODE_TABLE_BYTES, Profile
 from recadero.sources import schemas
 from recadero.sources.operational import open_sources
 from recadero.sources.store import Store
 from recadero.streaming.fact import stream_fact_load
 from recadero.streaming.feed import EARLY_EVENTS
-from recadero.warehouse.fact import fact_rows, fact_table
+from recadero.warehouse.fact import fact_rows, fact_table, linked_per_range
 from recadero.warehouse.model import EVENT_ID, FACT_KEY, LIVE_FACT, UNLISTED_DATE
 from tests.support import AS_IF_LARGE, assert_same, physical_plan, shuffled_columns, stated
 
@@ -95,6 +95,19 @@ def test_events_are_shuffled_once_and_without_their_services(large, messy, messy
     assert_same(fact.drop(UNLISTED_DATE), stated(messy, "fact_state_change"))
 
 
+def test_ranges_are_sized_without_a_count_per_service(spark, large, monkeypatch):
+    def sizes(session, service_ids):
+        references = enumerate([1, 1, 2, None, 9, 1, 70, 9])
+        events = session.createDataFrame(references, "id bigint, servicio_id bigint")
+        services = session.createDataFrame([(value,) for value in service_ids], "id bigint")
+        return linked_per_range(events, services, IdRanges("id", [4.0, 7.0]))
+
+    assert sizes(large, [1, 2, 70, None]) == {0: 3, 1: 2}
+    assert sizes(spark, [1, 2, 2, 70]) == {0: 4, 1: 2}
+    monkeypatch.delattr("recadero.warehouse.fact.count_linked")
+    assert sizes(spark, [1, 2, 70, None]) == {0: 3, 1: 2}
+
+
 def test_an_event_without_an_id_still_finds_its_service(large, messy, messy_warehouse):
     sources = open_sources(large, messy)
     events = sources.events.withColumn("id", F.when(F.col("id") % 2 == 0, F.col("id")))
