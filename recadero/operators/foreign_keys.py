@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recadero.functions.literals import is_among
+from recadero.operators.idsets import missing_ids
 from recadero.operators.reshape import stack
 
 
@@ -14,6 +16,8 @@ def foreign_key_counts(
     children: Mapping[str, DataFrame],
     parents: Mapping[str, Mapping[str, DataFrame]],
     sentinel: int | None = None,
+    *,
+    expect_intact: bool = False,
 ) -> DataFrame:
     """Classify the rows behind every reference from a child table's column to a parent's ids.
 
@@ -24,6 +28,9 @@ def foreign_key_counts(
 
     Each child is scanned once. Child values and parent ids are then counted together instead of
     joined, so a hot value shrinks before the shuffle and a repeated parent id multiplies nothing.
+
+    With ``expect_intact``, an extra scan first compares the sets of ids. Only the references that
+    turn out to have orphans are then shuffled value by value. The result is the same.
     """
     references = [(table, column) for table, columns in parents.items() for column in columns]
     pieces = []
@@ -34,8 +41,11 @@ def foreign_key_counts(
     for number, (table, column) in enumerate(references):
         parent = parents[table][column]
         pieces.append(parent.select(F.lit(number), parent.columns[0], F.lit(0), F.lit(True)))
-    placeholders = pieces[0].sparkSession.range(0, len(references), numPartitions=1)
-    pieces.append(placeholders.select(F.col("id").cast("int"), F.lit(None), F.lit(0), F.lit(False)))
+    entries = stack(piece.toDF("reference", "value", "rows", "in_parent") for piece in pieces)
+    if expect_intact:
+        entries = _with_matches_merged(entries, sentinel)
+    numbers = entries.sparkSession.range(0, len(references), numPartitions=1)
+    placeholders = numbers.select(F.col("id").cast("int"), F.lit(None), F.lit(0), F.lit(False))
 
     value = F.col("value")
     kind = (
@@ -46,7 +56,7 @@ def foreign_key_counts(
     )
     tables, columns = (F.lit(list(names))[F.col("reference")] for names in zip(*references))
     return (
-        stack(piece.toDF("reference", "value", "rows", "in_parent") for piece in pieces)
+        entries.union(placeholders)
         .groupBy("reference", "value")
         .agg(F.sum("rows").alias("rows"), F.bool_or("in_parent").alias("in_parent"))
         .groupBy(tables.alias("child_table"), columns.alias("child_column"))
@@ -59,3 +69,16 @@ def foreign_key_counts(
             F.count_if(kind == "orphan").alias("orphan_ids"),
         )
     )
+
+
+def _with_matches_merged(entries: DataFrame, sentinel: int | None) -> DataFrame:
+    """In each reference without orphans, let one value stand for all that match."""
+    value, in_parent = F.col("value"), F.col("in_parent")
+    is_id = value.isNotNull() & ~value.eqNullSafe(F.lit(sentinel))
+    orphans = missing_ids(entries.where(~in_parent), entries.where(in_parent), "value", "reference")
+    broken = [number for (number,) in orphans.where(is_id).select("reference").distinct().collect()]
+    matches = is_id & ~is_among("reference", broken)
+    stand_in = 1 if sentinel == 0 else 0
+    return entries.withColumns(
+        {"value": F.when(matches, stand_in).otherwise(value), "in_parent": in_parent | matches}
+    )

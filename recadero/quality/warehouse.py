@@ -63,7 +63,7 @@ def check_references(read: TableReader) -> DataFrame:
     }
     parent_of = {column: name for keys in FOREIGN_KEYS.values() for column, name in keys.items()}
     kinds = ("null", "sentinel", "orphan", "matched")
-    return foreign_key_counts(tables, parents, UNKNOWN_KEY).select(
+    return foreign_key_counts(tables, parents, UNKNOWN_KEY, expect_intact=True).select(
         "child_table",
         "child_column",
         translate(F.col("child_column"), parent_of).alias("parent_table"),

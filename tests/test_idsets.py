@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from recadero.operators import idsets
+from recadero.operators.foreign_keys import foreign_key_counts
 from recadero.operators.keys import IdRanges
 from tests.support import shuffled_columns, sorted_rows
 
@@ -33,3 +34,14 @@ def test_missing_ids_are_those_that_the_other_table_lacks(spark, rows):
     known = spark.createDataFrame([(value,) for value in [None, 7, *IDS[::2] * 2]], "id bigint")
     assert sorted_rows(idsets.missing_ids(rows, known, "id")) == [(value,) for value in IDS[1::2]]
     assert idsets.missing_ids(rows, known.limit(0), "id").count() == len(IDS)
+
+
+@pytest.mark.parametrize("sentinel", [-1, 0, None])
+def test_comparing_sets_of_ids_first_changes_no_count_of_references(spark, sentinel):
+    values = [(0, 0), (1, 9), (2, 9), (2, 70), (2, 1), (None, None), (sentinel, sentinel)]
+    children = {"child": spark.createDataFrame(values, "intact bigint, broken bigint")}
+    parents = {"child": {"intact": spark.range(3), "broken": spark.range(3)}}
+    counts = foreign_key_counts(children, parents, sentinel, expect_intact=True)
+    assert sorted_rows(counts) == sorted_rows(foreign_key_counts(children, parents, sentinel))
+    orphans = counts.select("child_column", "orphan_rows", "orphan_ids")
+    assert sorted_rows(orphans) == [("broken", 3, 2), ("intact", 0, 0)]
