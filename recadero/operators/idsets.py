@@ -6,10 +6,10 @@ Scattered ids take a word each, and so never more rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_WORD, _BITS = "_word", "_bits"
+_WORD, _BITS, _FIRST_KEY = "_word", "_bits", "_first_key"
 
 
 def word_of(column: str) -> Column:
@@ -41,6 +41,37 @@ def missing_ids(rows: DataFrame, known: DataFrame, column: str, *by: str) -> Dat
     return _unpacked(words.where(F.col(_BITS) != 0), column, *by)
 
 
+def key_runs(keys: DataFrame) -> DataFrame:
+    """A lookup from an id to an integer key, as sets of ids whose keys count up from a first one.
+
+    Keys that were given in the order of the ids take one row per word. A key out of turn or a
+    repeated id begins another row.
+    """
+    column, key = keys.columns
+    in_word = Window.partitionBy(_WORD).orderBy(column, key)
+    last_id, last_key = (F.lag(name).over(in_word) for name in (column, key))
+    continues = (F.col(column) > last_id) & (F.col(key) == last_key + 1)
+    so_far = in_word.orderBy(column, key, "_begins").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        keys.dropna(subset=column)
+        .withColumn(_WORD, word_of(column))
+        .withColumn("_begins", F.when(continues, 0).otherwise(1))
+        .withColumn("_run", F.sum("_begins").over(so_far))
+        .groupBy(_WORD, "_run")
+        .agg(_bits(column).alias(_BITS), F.min(key).alias(_FIRST_KEY))
+        .drop("_run")
+    )
+
+
+def with_key_from_runs(rows: DataFrame, runs: DataFrame, column: str, key: str) -> DataFrame:
+    """Left-join the lookup that ``key_runs`` packed: add the ``key`` of the id in ``column``."""
+    bits, place = F.col(_BITS), _place(column)
+    is_listed = (word_of(column) == F.col(_WORD)) & (F.bit_get(bits, place) == 1)
+    below = F.bitwise_not(F.call_function("shiftleft", F.lit(-1).cast("bigint"), place))
+    found = F.col(_FIRST_KEY) + F.bit_count(bits.bitwiseAND(below))
+    return rows.join(runs, is_listed, "left").select(*rows.columns, found.alias(key))
+
+
 def _packed(rows: DataFrame, column: str, *by: str) -> DataFrame:
     return rows.groupBy(word_of(column).alias(_WORD), *by).agg(_bits(column).alias(_BITS))
 
@@ -55,5 +86,8 @@ def _unpacked(words: DataFrame, column: str, *by: str) -> DataFrame:
 
 
 def _bits(column: str) -> Column:
-    place = F.col(column).bitwiseAND(63).cast("int")
-    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), _place(column)))
+
+
+def _place(column: str) -> Column:
+    return F.col(column).bitwiseAND(63).cast("int")

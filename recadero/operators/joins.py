@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recadero.functions.literals import is_among
-from recadero.operators.sizing import Profile, broadcast_if_small, fits_broadcast
+from recadero.operators.idsets import key_runs, with_key_from_runs
+from recadero.operators.sizing import Profile, are_few, broadcast_if_small, fits_broadcast
 
 _SALT = "_salt"
 
@@ -61,6 +62,20 @@ def with_lookups(
     return rows
 
 
+def with_keys(rows: DataFrame, *key_maps: DataFrame, spread_by: str, like: Profile) -> DataFrame:
+    """``with_lookups`` for maps from an id to a surrogate key.
+
+    A map that is too large to broadcast mostly fits as ``key_runs``, which spares ``rows`` a
+    shuffle. Few ``rows`` are cheaper to shuffle than the map is to pack.
+    """
+    for keys in key_maps:
+        if not fits_broadcast(keys) and like.slices > 1 and are_few(runs := key_runs(keys)):
+            rows = with_key_from_runs(rows, F.broadcast(runs), *keys.columns)
+        else:
+            rows = with_lookups(rows, keys, spread_by=spread_by, like=like)
+    return rows
+
+
 def with_codes(rows: DataFrame, *code_lists: DataFrame) -> DataFrame:
     """``with_lookups`` for code lists and other tables that do not grow with activity."""
     for codes in code_lists:

@@ -60,7 +60,7 @@ def is_code_sized(rows: DataFrame) -> bool:
 def are_few(ids: DataFrame) -> bool:
     """``is_code_sized`` for computed ids, whose number Spark cannot estimate. Counts them."""
     limit = _setting(ids, CODE_TABLE_BYTES)
-    return limit >= 0 and ID_BYTES * ids.count() <= limit
+    return limit >= 0 and ID_BYTES * len(ids.columns) * ids.count() <= limit
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

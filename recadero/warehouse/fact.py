@@ -17,7 +17,7 @@ from recadero.domain import NO_INCIDENT_KEY, UNKNOWN_KEY
 from recadero.functions.temporal import event_time, minute_of_day
 from recadero.operators.footprint import Footprint
 from recadero.operators.idsets import has_repeats, missing_ids
-from recadero.operators.joins import spread_join, with_codes, with_lookups
+from recadero.operators.joins import spread_join, with_codes, with_keys, with_lookups
 from recadero.operators.keys import RANGE, IdRanges
 from recadero.operators.picks import first_per_group
 from recadero.operators.sizing import Profile, are_few, fits_broadcast
@@ -104,6 +104,11 @@ def service_keys(sources: Sources, read: TableReader, ranges: IdRanges | None =
     services = with_lookups(
         sources.services.withColumnRenamed("id", "servicio_id"),
         origins.select("usuario_id", "Sede_Origen_Key"),
+        spread_by="servicio_id",
+        like=profile,
+    )
+    services = with_keys(
+        services,
         key_map(read, model.DIM_CLIENT, "cliente_id"),
         key_map(read, model.DIM_COURIER, "mensajero_id"),
         spread_by="servicio_id",
@@ -196,8 +201,13 @@ def numbered_fact(
 def fact_table(
     sources: Sources, read: TableReader, time_match: TimeMatch = TimeMatch.EXACT
 ) -> DataFrame:
-    """The fact as the warehouse stores it."""
-    return numbered_fact(sources, read, time_match).rows.drop(EVENT_ID)
+    """The fact as the warehouse stores it.
+
+    Within a file, a service's rows lie together so that their shared columns compress. In event
+    order they would lie further apart the busier the business is.
+    """
+    rows = numbered_fact(sources, read, time_match).rows.drop(EVENT_ID)
+    return rows.sortWithinPartitions(model.SERVICE)
 
 
 def linked_per_range(events: DataFrame, services: DataFrame, ranges: IdRanges) -> dict[int, int]:

@@ -36,6 +36,25 @@ def test_missing_ids_are_those_that_the_other_table_lacks(spark, rows):
     assert idsets.missing_ids(rows, known.limit(0), "id").count() == len(IDS)
 
 
+@pytest.mark.parametrize(
+    ("pairs", "run_count"),
+    [
+        (list(zip(IDS, range(1, 11))), 6),
+        (list(zip(IDS, range(10, 0, -1))), 10),
+        ([(0, 1), (31, 9), (32, 3), (63, 4)], 3),
+        ([(None, 1), (0, 2), (31, 3), (31, 4), (32, 5), (32, 5), (63, 6), (64, None)], 4),
+        ([], 0),
+    ],
+    ids=["in order", "reversed", "late member", "repeats and nulls", "empty"],
+)
+def test_keys_from_runs_are_those_that_a_join_finds(spark, rows, pairs, run_count):
+    keys = spark.createDataFrame(pairs, "id bigint, key bigint")
+    runs = idsets.key_runs(keys)
+    assert runs.count() == run_count
+    joined = rows.join(keys, "id", "left").select("part", "id", "key")
+    assert sorted_rows(idsets.with_key_from_runs(rows, runs, "id", "key")) == sorted_rows(joined)
+
+
 @pytest.mark.parametrize("sentinel", [-1, 0, None])
 def test_comparing_sets_of_ids_first_changes_no_count_of_references(spark, sentinel):
     values = [(0, 0), (1, 9), (2, 9), (2, 70), (2, 1), (None, None), (sentinel, sentinel)]

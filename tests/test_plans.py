@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from recadero.sources.store import Store
 from recadero.streaming.fact import stream_fact_load
 from recadero.streaming.feed import EARLY_EVENTS
 from recadero.warehouse.fact import fact_rows, fact_table, linked_per_range
-from recadero.warehouse.model import EVENT_ID, FACT_KEY, LIVE_FACT, UNLISTED_DATE
+from recadero.warehouse.model import EVENT_ID, FACT, FACT_KEY, LIVE_FACT, SERVICE, UNLISTED_DATE
 from tests.support import AS_IF_LARGE, assert_same, physical_plan, shuffled_columns, stated
 
 
@@ -95,6 +96,22 @@ def test_events_are_shuffled_once_and_without_their_services(large, messy, messy
     assert_same(fact.drop(UNLISTED_DATE), stated(messy, "fact_state_change"))
 
 
+def test_many_services_are_not_shuffled_by_client_or_courier(spark, messy, messy_warehouse):
+    session = spark.newSession()
+    for name in AS_IF_LARGE.keys() - {CODE_TABLE_BYTES}:
+        session.conf.set(name, AS_IF_LARGE[name])
+    fact = fact_table(open_sources(session, messy), Store(session, messy_warehouse).read)
+    shuffled = {key for keys in shuffle_keys(physical_plan(fact)) for key in keys}
+    assert not shuffled & {"cliente_id", "mensajero_id"}
+    assert_same(fact.drop(UNLISTED_DATE), stated(messy, "fact_state_change"))
+
+
+def test_the_rows_of_a_service_lie_together_in_each_stored_file(spark, messy_warehouse):
+    files = Store(spark, messy_warehouse).read(FACT).inputFiles()
+    by_file = [pq.read_table(file)[SERVICE].to_pylist() for file in files]
+    assert any(by_file) and all(services == sorted(services) for services in by_file)
+
+
 def test_ranges_are_sized_without_a_count_per_service(spark, large, monkeypatch):
     def sizes(session, service_ids):
         references = enumerate([1, 1, 2, None, 9, 1, 70, 9])
