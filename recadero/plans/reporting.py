@@ -16,6 +16,7 @@ from recadero.analytics.delays import avg_delivery_hours, phase_delays
 from recadero.analytics.demand import requests_by_hour, requests_by_weekday, services_by_month
 from recadero.analytics.incidents import incident_frequency
 from recadero.operators.reshape import stack
+from recadero.operators.sizing import are_few, is_code_sized
 from recadero.plans.refresh import published_or_built
 from recadero.sources.operational import SourceLocation
 from recadero.sources.store import Store
@@ -36,14 +37,27 @@ QUESTIONS = {
     incident_frequency: "Total_Ocurrencias",
 }
 
-ACTIVITY_BY_URGENCY_AND_VEHICLE = """
+# Couriers and services are held as the words of ``idsets``: a bit for each of 64 consecutive ids.
+_COURIERS_BY_VEHICLE = """
+SELECT Tipo_Vehiculo, Mensajero_Key >> 6 AS word, bit_or(1L << (Mensajero_Key & 63)) AS couriers
+FROM Dim_Mensajero
+GROUP BY ALL
+"""
+_ACTIVITY_BY_URGENCY_AND_VEHICLE = """
+WITH vehicles AS ({vehicles}),
+per_word AS (
+    SELECT {hint} Ano, Trimestre, Categoria_Urgencia, Tipo_Vehiculo, Servicio_ID_Operacional >> 6,
+           sum(Contador_Estados) AS states,
+           bit_count(bit_or(1L << (Servicio_ID_Operacional & 63))) AS services
+    FROM Fact_Cambio_Estado_Servicio
+    JOIN Dim_Fecha USING (Fecha_Key)
+    JOIN Dim_Urgencia_Servicio USING (Urgencia_Servicio_Key)
+    JOIN vehicles ON word = (Mensajero_Key >> 6) AND bit_get(couriers, Mensajero_Key & 63) = 1
+    GROUP BY ALL
+)
 SELECT Ano, Trimestre, Categoria_Urgencia, Tipo_Vehiculo,
-       sum(Contador_Estados) AS Total_Estados,
-       count(DISTINCT Servicio_ID_Operacional) AS Total_Servicios
-FROM Fact_Cambio_Estado_Servicio
-JOIN Dim_Fecha USING (Fecha_Key)
-JOIN Dim_Urgencia_Servicio USING (Urgencia_Servicio_Key)
-JOIN Dim_Mensajero USING (Mensajero_Key)
+       sum(states) AS Total_Estados, zeroifnull(sum(services)) AS Total_Servicios
+FROM per_word
 GROUP BY ALL
 """
 
@@ -90,13 +104,30 @@ def answer_questions(
 
 
 def warehouse_sql(
-    spark: SparkSession, source: SourceLocation, *, statement: str = ACTIVITY_BY_URGENCY_AND_VEHICLE
+    spark: SparkSession, source: SourceLocation, *, statement: str | None = None
 ) -> DataFrame:
     """Run a read-only SQL query over the ten warehouse tables, by their names.
 
     ``source`` is a published warehouse, or operational tables from which one is built first.
+    Without a ``statement``, it counts states and services by quarter, urgency and vehicle.
+    """
+    warehouse = published_or_built(spark, source)
+    if statement is None:
+        statement = activity_statement(warehouse)
+    return query_warehouse(spark, warehouse.root, statement)
+
+
+def activity_statement(warehouse: Store) -> str:
+    """SQL for the states and the exact number of services by quarter, urgency and vehicle.
+
+    Millions of couriers fit a broadcast as sets of bits, so the fact is summed where it lies.
     """
-    return query_warehouse(spark, published_or_built(spark, source).root, statement)
+    vehicles = query_warehouse(warehouse.spark, warehouse.root, _COURIERS_BY_VEHICLE)
+    small = [t for t in (model.DIM_DATE, model.DIM_URGENCY) if is_code_sized(warehouse.read(t))]
+    if are_few(vehicles):
+        small.append("vehicles")
+    hint = f"/*+ BROADCAST({', '.join(small)}) */" if small else ""
+    return _ACTIVITY_BY_URGENCY_AND_VEHICLE.format(vehicles=_COURIERS_BY_VEHICLE, hint=hint)
 
 
 def query_warehouse(spark: SparkSession, warehouse: str | os.PathLike, statement: str) -> DataFrame:

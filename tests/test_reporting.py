@@ -10,6 +10,7 @@ from recadero.plans.reporting import (
     answer_questions,
     business_report,
     query_warehouse,
+    warehouse_sql,
 )
 from recadero.sources.schemas import SourceError
 from recadero.sources.store import MissingTableError, Store
@@ -18,6 +19,7 @@ from tests.support import (
     assert_same,
     assert_warehouse_of,
     files_under,
+    physical_plan,
     rows_of,
     shuffled_columns,
     stated,
@@ -92,3 +94,17 @@ def test_stored_services_are_counted_without_a_shuffled_row_each(
     answer = question(spark, messy_warehouse)
     assert not any(SERVICE in columns for columns in shuffled_columns(answer))
     assert_same(answer, stated(messy, question.__name__))
+
+
+def test_activity_is_counted_without_shuffling_fact_rows(spark, messy, messy_warehouse):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    activity = warehouse_sql(session, messy_warehouse)
+    assert not any(SERVICE in columns for columns in shuffled_columns(activity))
+    assert_same(activity, stated(messy, "warehouse_sql"))
+
+
+def test_activity_is_the_same_if_nothing_may_be_broadcast(large, messy, messy_warehouse):
+    activity = warehouse_sql(large, messy_warehouse)
+    assert "Broadcast" not in physical_plan(activity)
+    assert_same(activity, stated(messy, "warehouse_sql"))
